@@ -1,0 +1,13 @@
+"""Joining a stream to a table that does not change while the job runs."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from cohortsmith.sinks.scratch import materialize
+
+
+def join_static(stream: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
+    """Inner-join `lookup`, which is computed once and not again for every batch."""
+    return stream.join(materialize(lookup.filter(F.col(key).isNotNull())), key)
