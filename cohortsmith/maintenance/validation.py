@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortsmith.functions.columns import any_of
+from cohortsmith.sinks.tables import write_table
 from cohortsmith.sources.schemas import check_schema
 
 # Verdicts for missing values, in order of precedence. These rows are quarantined.
@@ -50,12 +51,7 @@ def validate_facts(facts: DataFrame, output_dir: str) -> ValidatedFacts:
     judged = check_schema(facts, "metric_facts").withColumn("verdict", fact_verdict())
     needed = [name for columns in _MISSING_VALUE_VERDICTS.values() for name in columns]
     unusable = any_of(map(F.isnull, needed))
-
-    def stored(rows: DataFrame, name: str) -> DataFrame:
-        rows.write.parquet(f"{output_dir}/{name}")
-        return facts.sparkSession.read.schema(judged.schema).parquet(f"{output_dir}/{name}")
-
     return ValidatedFacts(
-        accepted=stored(judged.filter(~unusable), "accepted"),
-        quarantined=stored(judged.filter(unusable), "quarantine"),
+        accepted=write_table(judged.filter(~unusable), f"{output_dir}/accepted"),
+        quarantined=write_table(judged.filter(unusable), f"{output_dir}/quarantine"),
     )

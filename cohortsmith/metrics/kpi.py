@@ -38,7 +38,7 @@ def kpi_metric(tables: Warehouse, scope: Scope) -> DataFrame:
 
 def kpi_by_window(tables: Warehouse, scopes: Sequence[Scope]) -> DataFrame:
     facts = bind_scopes(tables["metric_facts"], scopes, "metric_date", ("client", "metric"))
-    return ratio_metric(facts, [*WINDOW, *KPI_KEYS])
+    return ratio_metric(facts, [*KPI_KEYS, *WINDOW])
 
 
 def peer_rows(

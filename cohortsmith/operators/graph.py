@@ -26,7 +26,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     components = merges.pop()
     for merged in reversed(merges):
         components = _relabel(merged, "component", components)
-    return components
+    return materialize(components)
 
 
 def nearest_roots(steps: DataFrame, roots: DataFrame) -> DataFrame:

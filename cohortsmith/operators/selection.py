@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortsmith.errors import InvalidJobError, require_columns
-from cohortsmith.functions.columns import column
+from cohortsmith.functions.columns import column, is_true
 from cohortsmith.functions.numeric import measured
 from cohortsmith.operators.ranking import percentile_rank
 
@@ -108,8 +108,8 @@ class Labels:
 
 
 def in_tails(value: Column, at_most: Column, at_least: Column) -> Column:
-    """True where `value` lies in either tail. A null bound means that there is no such tail."""
-    return (value <= at_most) | (value >= at_least)
+    """Whether `value` lies in either tail; never null. A null bound means no such tail."""
+    return is_true((value <= at_most) | (value >= at_least))
 
 
 def select_cohort(df: DataFrame, selection: Selection, by: Sequence[str] = ()) -> DataFrame:

@@ -37,18 +37,18 @@ Store = Callable[[DataFrame], DataFrame]
 
 @dataclass(frozen=True)
 class JobResult:
-    """A published cohort, read back from its output."""
+    """A job's cohort and stage counts. Once published, the cohort is read from its output."""
 
     cohort: DataFrame
     counts: StageCounts
-    output_name: str
+    output_name: str | None = None
 
 
 class JobPlan:
     """A job bound to tables. Building one checks the whole job and reads no facts.
 
-    `cohort` is the job's result as one lazy frame, for inspection and for small inputs. `run`
-    builds the same stages, but stores each frame that several later stages read.
+    `cohort` is the job's result as one lazy frame, for inspection and for small inputs.
+    `compute` builds the same stages, but stores each frame that several later stages read.
     """
 
     def __init__(self, job: Job, tables: Warehouse, kinds: SourceKinds | None = None):
@@ -65,20 +65,24 @@ class JobPlan:
             if self._is_primary(step.source):
                 warn_of_self_comparison(job.name)
 
+    def compute(self) -> JobResult:
+        """Compute the cohort, most extreme member first, without publishing it."""
+        rows = materialize(self._rows)
+        cohort = self._stages(rows, store=materialize)
+        before = rows.agg(F.count("*"), F.count_if(self._valid), F.count_if(self._eligible))
+        counts = StageCounts(*before.first(), rows_out=cohort.count())
+        logger.info("job %s: %s", self.job.name, counts)
+        return JobResult(cohort, counts)
+
     def run(
         self, output_dir: str, run_date: date | None = None, format: str = "parquet"
     ) -> JobResult:
-        """Compute the cohort and publish it as a new version, most extreme member first."""
+        """Compute the cohort and publish it as a new dated version under `output_dir`."""
         check_format(format)
-        job, folder = self.job, OutputFolder(self._tables.spark, output_dir)
-        rows = materialize(self._rows)
-        name = output_name(job.name, job.labels.cohort_id, run_date or date.today())
-        version = folder.publish(self._stages(rows, store=materialize), name, format)
-        cohort = folder.read(version)
-        before = rows.agg(F.count("*"), F.count_if(self._valid), F.count_if(self._eligible))
-        counts = StageCounts(*before.first(), rows_out=cohort.count())
-        logger.info("job %s: %s, output %s", job.name, counts, version)
-        return JobResult(cohort, counts, version)
+        result, folder = self.compute(), OutputFolder(self._tables.spark, output_dir)
+        name = output_name(self.job.name, self.job.labels.cohort_id, run_date or date.today())
+        version = folder.publish(result.cohort, name, format)
+        return JobResult(folder.read(version), result.counts, version)
 
     def _stages(self, rows: DataFrame, store: Store) -> DataFrame:
         job = self.job

@@ -17,11 +17,13 @@ from typing import Any
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cohortsmith.errors import InvalidJobError
 from cohortsmith.sinks.location import Location
 from cohortsmith.sources.cohort_files import CSV_DIALECT, csv_reader
+from cohortsmith.sources.parameters import parameter_frame
 
 RECEIPT = "_receipt.json"
 
@@ -61,16 +63,29 @@ class OutputFolder:
         self.seal(staged, version)
         return version
 
-    def read(self, name: str) -> DataFrame:
-        """A complete output, with the schema that it was written with."""
-        receipt = self.receipt(name)
-        if receipt is None:
-            raise InvalidJobError(f"{self.root} holds no complete output named {name!r}")
-        if receipt["format"] == "csv":
+    def read(self, name: str, *alike: str) -> DataFrame:
+        """A complete output as it was written, and any others of the same format and schema."""
+        receipts = [self.receipt(each) for each in (name, *alike)]
+        if None in receipts:
+            missing = (name, *alike)[receipts.index(None)]
+            raise InvalidJobError(f"{self.root} holds no complete output named {missing!r}")
+        format, schema = receipts[0]["format"], receipts[0]["schema"]
+        if format == "csv":
             reader = csv_reader(self.spark).option("lineSep", "\n")
         else:
-            reader = self.spark.read.format(receipt["format"])
-        return reader.schema(StructType.fromJson(receipt["schema"])).load(str(self.root / name))
+            reader = self.spark.read.format(format)
+        paths = [str(self.root / each) for each in (name, *alike)]
+        return reader.schema(StructType.fromJson(schema)).load(paths)
+
+    def row_counts(self, names: Sequence[str]) -> DataFrame:
+        """`output_name, row_count` of outputs of one format and schema, counted in one scan."""
+        listed = parameter_frame(
+            self.spark, [(name, 0) for name in names], "output_name string, row_count bigint"
+        )
+        if names:
+            folder = F.regexp_extract("_metadata.file_path", "([^/]+)/[^/]+$", 1)
+            listed = listed.union(self.read(*names).select(folder, F.lit(1)))
+        return listed.groupBy("output_name").agg(F.sum("row_count").alias("row_count"))
 
     def names(self) -> list[str]:
         """The names of all complete outputs."""

@@ -7,13 +7,12 @@ from pyspark.sql import functions as F
 
 from cohortsmith.metrics.adherence import ADHERENCE_KEYS, checklist_score
 from cohortsmith.metrics.calls import SALES_CALLS, CallRules, kept_legs, stitch_calls
-from cohortsmith.metrics.events import SALES_CHECKLIST, Checklist, behaviour_marks, checklist_hits
-from cohortsmith.operators.joins import null_safe_join
+from cohortsmith.metrics.events import SALES_CHECKLIST, Checklist, behaviour_masks, checklist_hits
+from cohortsmith.operators.joins import lookup_join, null_safe_join
 from cohortsmith.scope import DateWindow
 from cohortsmith.sinks.scratch import materialize
 from cohortsmith.sources.parameters import parameter_frame
 from cohortsmith.sources.warehouse import Warehouse
-from cohortsmith.streaming.joins import join_static
 from cohortsmith.streaming.live_table import LiveTable, kept_by_key, rolled_up
 
 
@@ -41,26 +40,26 @@ def live_adherence(
     """Adherence of every client, unit and expert, as events arrive for calls already known.
 
     `behaviour_events` is bound to a stream and the other tables are static. The calls are
-    stitched once and start with no behaviour; the stream keeps one bit mask for each.
+    stitched once and start with no behaviour; the stream keeps one bit mask per id.
     """
     events = tables["behaviour_events"]
     silent = tables.bind(behaviour_events=parameter_frame(tables.spark, [], events.schema))
     call = ["reservation_id", *ADHERENCE_KEYS, "opportunity"]
     calls = materialize(stitch_calls(silent, [window], rules).select(*call))
-    marks = behaviour_marks(events, [window], rules.checklist).select("call_id", "mask")
-    heard = join_static(marks, _ids_of(calls, kept_legs(tables, [window], rules)), "call_id")
+    ids = materialize(_ids_of(calls, kept_legs(tables, [window], rules)))
 
     def score(masks: DataFrame) -> DataFrame:
-        scored = masks.withColumn("behaviours", rules.checklist.score("mask"))
-        return checklist_score(scored, ADHERENCE_KEYS, rules.checklist)
+        shown = rules.checklist.score(F.bit_or("mask")).alias("behaviours")
+        return checklist_score(masks.groupBy(*call).agg(shown), ADHERENCE_KEYS, rules.checklist)
 
     return rolled_up(
-        heard.groupBy(*call).agg(F.bit_or("mask").alias("mask")),
+        behaviour_masks(events, window, rules.checklist),
         folder,
-        detail_keys=call,
+        detail_keys=["call_id"],
         keys=ADHERENCE_KEYS,
+        attach=lambda masks: lookup_join(ids, masks, ["call_id"]),
         roll_up=score,
-        starting_details=calls.withColumn("mask", F.lit(0)),
+        baseline=calls.withColumn("mask", F.lit(0).cast("long")),
     )
 
 

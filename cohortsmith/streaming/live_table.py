@@ -68,28 +68,35 @@ def rolled_up(
     detail_keys: Sequence[str],
     keys: Sequence[str],
     roll_up: Transform,
-    starting_details: DataFrame | None = None,
+    attach: Transform = lambda details: details,
+    baseline: DataFrame | None = None,
 ) -> LiveTable:
     """Keep an aggregate of a streaming aggregate, which Spark cannot do without a watermark.
 
-    `details` is mirrored in a table of its own. After each batch, `roll_up` recomputes from that
-    table the groups that the batch touched; `keys` must be among `detail_keys`. Both steps are
-    idempotent, so a stop between them does no harm. `starting_details` are stored at once and
-    stand until the stream replaces them.
+    `details` is mirrored in a table of its own. After each batch, `attach` joins static tables
+    to give the details their `keys`, and `roll_up` recomputes the groups that the batch touched.
+    As that join follows the streaming aggregate, a hot key reaches it as a single row. Rows of
+    `baseline` enter every roll-up, so their groups are listed before anything has arrived. Both
+    writes are idempotent, and a stop between them does no harm.
     """
     spark = details.sparkSession
     detail_table = KeyedTable(spark, f"{folder}/details", details.schema, detail_keys)
-    table = KeyedTable(spark, f"{folder}/table", roll_up(detail_table.read()).schema, keys)
 
-    def apply(changed: DataFrame, change_id: str) -> None:
+    def all_rows() -> DataFrame:
+        rows = attach(detail_table.read())
+        return rows if baseline is None else rows.unionByName(baseline, allowMissingColumns=True)
+
+    table = KeyedTable(spark, f"{folder}/table", roll_up(all_rows()).schema, keys)
+    if baseline is not None:
+        table.upsert(roll_up(baseline), "baseline")
+
+    def store(changed: DataFrame, batch_id: int) -> None:
+        change_id = f"batch-{batch_id}"
         _upsert_batch(detail_table, changed, change_id)
-        touched = detail_table.changes(change_id).select(*keys).distinct()
-        affected = null_safe_join(detail_table.read(), touched, keys, "left_semi")
-        table.upsert(roll_up(affected), change_id)
+        touched = attach(detail_table.changes(change_id)).select(*keys).distinct()
+        table.upsert(roll_up(null_safe_join(all_rows(), touched, keys, "left_semi")), change_id)
 
-    if starting_details is not None and not table.has_applied("start"):
-        apply(starting_details, "start")
-    return _updating(details, folder, lambda rows, batch_id: apply(rows, f"batch-{batch_id}"), table)
+    return _updating(details, folder, store, table)
 
 
 def _upsert_batch(
