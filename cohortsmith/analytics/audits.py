@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cohortsmith.functions.columns import is_true
 from cohortsmith.functions.numeric import indicator, quotient
 from cohortsmith.functions.temporal import parse_date, utc_date
-from cohortsmith.functions.text import normalized_login
+from cohortsmith.functions.text import normalized_key
 from cohortsmith.metrics.events import (
     LOCAL_DAYS,
     SALES_CHECKLIST,
@@ -85,7 +85,7 @@ def roster_conflicts(actions: DataFrame, roster: DataFrame) -> DataFrame:
     """
     days = staff_actions(actions).groupBy("login", "action_date").agg(F.count("*").alias("actions"))
     periods = roster.select(
-        normalized_login("login").alias("login"), "expert_id", "valid_from", "valid_to"
+        normalized_key("login").alias("login"), "expert_id", "valid_from", "valid_to"
     )
     holders = (
         join_effective_dated(days, periods.distinct(), "login", "action_date")

@@ -17,9 +17,9 @@ def canonical_id(raw: ColumnOrName) -> Column:
     return F.get(F.regexp_extract_all(column(raw), F.lit(r"\A0*([0-9]++)\z"), 1), 0)
 
 
-def normalized_login(login: ColumnOrName) -> Column:
-    """A login without outer spaces, in lower case."""
-    return F.lower(F.trim(column(login)))
+def normalized_key(key: ColumnOrName) -> Column:
+    """A hand-typed key, such as a login, without outer spaces and in lower case."""
+    return F.lower(F.trim(column(key)))
 
 
 def dimension_code(name: ColumnOrName, length: int = 1) -> Column:

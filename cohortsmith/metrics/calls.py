@@ -115,6 +115,11 @@ def call_facts(
     )
 
 
+def attach_call_facts(rows: DataFrame, facts: DataFrame) -> DataFrame:
+    """Add `facts` to rows with a call id and a window. No row is lost or multiplied."""
+    return lookup_join(rows, facts, CALL, "left")
+
+
 def inbound_rollup(
     tables: Warehouse,
     windows: Sequence[DateWindow],
@@ -160,7 +165,7 @@ def outbound_rollup(
     legs = kept_legs(tables, windows, rules).withColumnsRenamed(
         {"outbound_reservation_id": "reservation_id", "originating_id": "employee"}
     )
-    under_parent = lookup_join(legs, facts, CALL, "left").withColumn(
+    under_parent = attach_call_facts(legs, facts).withColumn(
         "reservation_id", F.col("inbound_reservation_id")
     )
     waited = F.when(F.col("disposition").isin(*rules.given_up), F.col("abandon_sec")).otherwise(0)

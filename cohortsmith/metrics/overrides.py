@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortsmith.functions.temporal import shifted_date
-from cohortsmith.functions.text import normalized_login
+from cohortsmith.functions.text import normalized_key
 from cohortsmith.metrics.events import FIXED_SHIFT_HOURS
 from cohortsmith.operators.aggregates import dedup_rate
 from cohortsmith.operators.filters import default_dimensions
@@ -42,7 +42,7 @@ def staff_actions(actions: DataFrame, self_service: str = SELF_SERVICE_ACTOR) ->
     """The actions that some employee took, with their `login` and local `action_date`."""
     return actions.filter(F.trim("created_by") != self_service).withColumns(
         {
-            "login": normalized_login("created_by"),
+            "login": normalized_key("created_by"),
             "action_date": shifted_date("created_at", FIXED_SHIFT_HOURS),
         }
     )
@@ -86,7 +86,7 @@ def _resolve(
     holders = roster.select("login", "valid_from", "valid_to", F.col("expert_id").alias("held_by"))
     matched = join_effective_dated(
         staff_actions(actions).join(lines, "line_id", "left"),
-        holders.withColumn("login", normalized_login("login")),
+        holders.withColumn("login", normalized_key("login")),
         "login",
         at=F.when(consult_roster, F.coalesce("segdate", "action_date")),
     )

@@ -7,8 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortsmith.functions.temporal import elapsed_seconds
-from cohortsmith.operators.aggregates import ratio_metric
+from cohortsmith.operators.durations import Moments, mean_duration
 from cohortsmith.operators.filters import Segment, segment_filter
 from cohortsmith.operators.windows import WINDOW, bind_window, in_scopes
 from cohortsmith.scope import Scope, windows_of
@@ -30,24 +29,9 @@ def transfer_duration(tables: Warehouse, scope: Scope) -> DataFrame:
 
 
 def transfer_duration_by_window(tables: Warehouse, scopes: Sequence[Scope]) -> DataFrame:
-    dials = (
-        client_transfers(tables, scopes)
-        .groupBy(*WINDOW, "reservation_id", "outdial_segstart")
-        .agg(F.count("*").alias("dials"), F.count("dialed_number").alias("numbers"))
-    )
-    hang_ups = (
-        scoped_tags(tables, scopes)
-        .groupBy("reservation_id", *TAG_KEYS, "segstop")
-        .agg(F.count("*").alias("tags"))
-    )
-    seconds = elapsed_seconds("outdial_segstart", "segstop")
-    return ratio_metric(
-        dials.join(hang_ups, "reservation_id"),
-        [*WINDOW, *TAG_KEYS],
-        num=seconds * F.col("dials") * F.col("tags"),
-        den=F.col("numbers") * F.col("tags"),
-        scale=0,
-    )
+    dials = Moments(client_transfers(tables, scopes), "outdial_segstart", by=WINDOW)
+    hang_ups = Moments(scoped_tags(tables, scopes), "segstop", by=TAG_KEYS)
+    return mean_duration(dials, hang_ups, on="reservation_id", counted="dialed_number")
 
 
 def client_transfers(tables: Warehouse, scopes: Sequence[Scope]) -> DataFrame:

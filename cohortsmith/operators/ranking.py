@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from cohortsmith.functions.columns import ColumnOrName, column
@@ -24,40 +24,55 @@ _OCTAVE_LIMIT = 1075.0
 _POSITION_BITS = 33
 
 
-def value_ranks(df: DataFrame, value: ColumnOrName = "calc", by: Sequence[str] = ()) -> DataFrame:
-    """One row per peer group `by` and distinct value: `ranked_value, ties, peers, percentile`.
+def running_totals(
+    counts: DataFrame, by: Sequence[str], value: str, amount: str, band: Column
+) -> DataFrame:
+    """To rows unique by `by` and `value`, add the group's `amount` `below` each and in `total`.
 
-    Rows collapse to counts per value before the first shuffle. The running count is then taken
-    in two levels: over the values within a narrow band, and over the totals of the bands. A task
-    thus sees one band's distinct values or one group's band totals, but never the group's rows.
-    Rows without a value are counted apart and get no percentile.
+    `band` cuts the values into ranges and must never fall as the value rises. The sum is taken
+    in two levels: over the values within a band, and over the totals of the bands. A task thus
+    sees one band's values or one group's band totals, but never a whole group.
     """
-    group = [*by, "_unranked"]
-    counts = (
-        df.groupBy(*map(column, by), measured(value).alias("ranked_value"))
-        .agg(F.count("*").alias("ties"))
-        .withColumns({"_unranked": F.isnull("ranked_value"), "_band": _band("ranked_value")})
-    )
-    whole_group = Window.partitionBy(*map(column, group))
+    banded, group = counts.withColumn("_band", band), list(map(column, by))
+    whole_group = Window.partitionBy(*group)
     bands = (
-        counts.groupBy(*map(column, group), "_band")
-        .agg(F.sum("ties").alias("_size"))
+        banded.groupBy(*group, "_band")
+        .agg(F.sum(amount).alias("_size"))
         .select(
-            *map(column, group),
+            *group,
             "_band",
             _sum_before("_size", whole_group.orderBy("_band")).alias("_in_lower_bands"),
-            F.sum("_size").over(whole_group).alias("peers"),
+            F.sum("_size").over(whole_group).alias("total"),
         )
     )
-    one_band = Window.partitionBy(*map(column, group), "_band").orderBy("ranked_value")
-    in_band = counts.withColumn("_lower_in_band", _sum_before("ties", one_band))
-    mean_rank = F.col("_in_lower_bands") + F.col("_lower_in_band") + (F.col("ties") + 1) / 2
-    return null_safe_join(in_band, bands, [*group, "_band"]).select(
+    one_band = Window.partitionBy("_band", *group).orderBy(value)
+    in_band = banded.withColumn("below", _sum_before(amount, one_band))
+    return (
+        null_safe_join(in_band, bands, ["_band", *by])
+        .withColumn("below", F.col("below") + F.col("_in_lower_bands"))
+        .drop("_band", "_in_lower_bands")
+    )
+
+
+def value_ranks(df: DataFrame, value: ColumnOrName = "calc", by: Sequence[str] = ()) -> DataFrame:
+    """One row per peer group `by` and distinct value: `ranked_value, ties, peers, percentile`.
+
+    Rows collapse to counts per value before the first shuffle, so ties cost nothing however many
+    they are. Rows without a value are counted apart and get no percentile.
+    """
+    counts = (
+        df.groupBy(*map(column, by), measured(value).alias("ranked_value"))
+        .agg(F.count("*").alias("ties"))
+        .withColumn("_unranked", F.isnull("ranked_value"))
+    )
+    band = _band("ranked_value")
+    mean_rank = F.col("below") + (F.col("ties") + 1) / 2
+    return running_totals(counts, [*by, "_unranked"], "ranked_value", "ties", band).select(
         *map(column, by),
         "ranked_value",
         "ties",
-        "peers",
-        F.when(~F.col("_unranked"), mean_rank / F.col("peers")).alias("percentile"),
+        F.col("total").alias("peers"),
+        F.when(~F.col("_unranked"), mean_rank / F.col("total")).alias("percentile"),
     )
 
 
@@ -82,7 +97,7 @@ def percentile_rank(
         *map(column, by), F.col("ranked_value").alias("_value"), *added
     )
     rows = df.withColumn("_value", measured(value)).drop(name)
-    return null_safe_join(rows, ranks, [*by, "_value"]).drop("_value")
+    return null_safe_join(rows, ranks, ["_value", *by]).drop("_value")
 
 
 def number_rows(df: DataFrame, order: Sequence[Column], name: str = "sort_pos") -> DataFrame:
@@ -109,6 +124,6 @@ def _band(value: str) -> Column:
     return F.signum(value).cast("long") * F.floor((octave + _OCTAVE_LIMIT) * BANDS_PER_OCTAVE)
 
 
-def _sum_before(amount: str, ordered: Window) -> Column:
+def _sum_before(amount: str, ordered: WindowSpec) -> Column:
     up_to_here = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return F.sum(amount).over(up_to_here) - F.col(amount)

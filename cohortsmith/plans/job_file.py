@@ -18,6 +18,7 @@ from cohortsmith.operators.selection import Labels, Selection
 from cohortsmith.plans.job import UNNAMED, Comparison, Enrichment, Job, Source
 from cohortsmith.plans.kinds import SourceKinds
 from cohortsmith.plans.report import VALIDATED, JobReport, require_job_name
+from cohortsmith.plans.rolling import roll_forward
 from cohortsmith.plans.runner import JobPlan
 from cohortsmith.sinks.location import Location
 from cohortsmith.sinks.outputs import check_format
@@ -164,21 +165,26 @@ def run_job_file(
     only: str | None = None,
     dry_run: bool = False,
     run_date: date | None = None,
+    weeks_later: int = 0,
     format: str = "parquet",
     kinds: SourceKinds | None = None,
 ) -> list[JobReport]:
     """Run the file's jobs, or those named `only`. A dry run validates them and stops.
 
     All jobs are validated before the first reads any facts. A job that fails, whether in
-    validation or at work, is reported and does not stop the others.
+    validation or at work, is reported and does not stop the others. `weeks_later` reuses the file
+    of an earlier week: its jobs get the window of `run_date`, and their cohort ids rise.
     """
     require_job_name(only, job_file.names)
     check_format(format)
+    run_date = run_date or date.today()
     plans, reports = {}, {}
     for job_no, name in enumerate(job_file.names, start=1):
         if only in (None, name):
             try:
-                plans[job_no] = JobPlan(job_file.job(job_no - 1), tables, kinds)
+                job = job_file.job(job_no - 1)
+                job = roll_forward(job, run_date, weeks_later) if weeks_later else job
+                plans[job_no] = JobPlan(job, tables, kinds)
                 reports[job_no] = JobReport(job_no, name, VALIDATED)
             except Exception as error:
                 reports[job_no] = JobReport.failure(job_no, name, error)
@@ -188,9 +194,7 @@ def run_job_file(
     return list(reports.values())
 
 
-def _attempt(
-    job_no: int, plan: JobPlan, output_dir: str, run_date: date | None, format: str
-) -> JobReport:
+def _attempt(job_no: int, plan: JobPlan, output_dir: str, run_date: date, format: str) -> JobReport:
     try:
         result = plan.run(output_dir, run_date, format)
     except Exception as error:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +16,9 @@ from cohortsmith.operators.aggregates import MEASURES, ratio_metric
 from cohortsmith.operators.filters import Eligibility, scope_filter
 from cohortsmith.operators.selection import Labels, Selection
 from cohortsmith.plans.job import Comparison, Enrichment, Job, Source
+from cohortsmith.plans.job_file import JobFile, run_job_file
 from cohortsmith.plans.kinds import Inputs, SourceKinds
+from cohortsmith.plans.report import summary_frame
 from cohortsmith.plans.runner import run_job
 from cohortsmith.queries.standard import (
     DATES,
@@ -30,6 +33,7 @@ from cohortsmith.queries.standard import (
 from cohortsmith.scope import Scope
 from cohortsmith.sources.warehouse import Warehouse
 
+_THIS_FOLDER = f"file://{Path(__file__).resolve().parent}"
 _REPORTS = "https://reports.example.invalid"
 _PROGRAMME_INPUTS = {**DATES, "client": PROGRAMME}
 
@@ -178,7 +182,7 @@ LOCK_OVERRIDES = Job(
 HOTLINE_SHARE = Job(
     name="hotline share",
     source=Source(
-        sql_template=f"file://{Path(__file__).resolve().with_name('hotline_share.sql')}",
+        sql_template=f"{_THIS_FOLDER}/hotline_share.sql",
         extra_params={"hotline": "555-0100"},
     ),
     inputs={**DATES, "client": "Quelvo", "hotline": "555-0101"},
@@ -273,6 +277,20 @@ def custom_metric(spark: SparkSession, data_dir: str, output_dir: str | None = N
     return cohort.select("expert_id", *MEASURES, "percentile")
 
 
+def cohort_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """A job from a YAML file that uses every stage: long holders who also transfer slowly."""
+    job_file = JobFile.load(spark, f"{_THIS_FOLDER}/example_jobs.yml")
+    return _publish(job_file.job(0), spark, data_dir, output_dir)
+
+
+def stage_counts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Run the whole example job file, and report each job's rows after each stage."""
+    job_file = JobFile.load(spark, f"{_THIS_FOLDER}/example_jobs.yml")
+    job_file = replace(job_file, output_dir=output_folder(spark, output_dir))
+    reports = run_job_file(job_file, Warehouse.from_folder(spark, data_dir), run_date=RUN_DATE)
+    return summary_frame(spark, reports).drop("reason")
+
+
 def wrap_share(tables: Warehouse, inputs: Inputs) -> DataFrame:
     """Each expert's wrap-up time as a share of their handling time, in one call direction."""
     dated = scope_filter(tables["call_segments"], Scope.from_inputs(inputs, ()), "event_date")

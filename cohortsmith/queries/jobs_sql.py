@@ -41,6 +41,7 @@ def _skipping_checklist(members: str) -> str:
 
 
 _KPI_DIMENSIONS = ["metric", "client", "site"]
+_UNIT_DIMENSIONS = ["client", "business_unit"]
 
 JOB_THRESHOLD = f"""
 SELECT *, {_labels("29", "Pace", "pace")}
@@ -121,3 +122,37 @@ FROM call_segments WHERE direction = 'inbound' AND event_date {THIS_WEEK}
 GROUP BY ALL"""
 
 CUSTOM_METRIC = f"SELECT * FROM ({ranked(_WRAP_SHARES, 'den >= 3600')}) WHERE percentile >= 0.9"
+
+_ELIGIBLE_HOLDS = f"""
+SELECT * FROM ({_eligible("hold time", 10)}) WHERE site IS DISTINCT FROM 'remote'"""
+
+_LONG_HOLDS = f"""
+SELECT *, {_labels("7", "Holds", "holds")}
+FROM ({ranked(_ELIGIBLE_HOLDS, "true")}) WHERE percentile >= 0.5"""
+
+COHORT_JOB = f"""
+WITH pairs AS (
+    {_promoted(_LONG_HOLDS, metrics_sql.TRANSFER_DURATION, "handover", _UNIT_DIMENSIONS)})
+SELECT pairs.*, e.recording_link AS example_link
+FROM pairs LEFT JOIN ({metrics_sql.LONGEST_TRANSFER}) e USING (expert_id)
+WHERE expert_id IN (SELECT expert_id FROM pairs WHERE den >= 2 QUALIFY {percentile()} >= 0.5)"""
+
+
+def _counted(job_no: int, name: str, output: str, *stages: str) -> str:
+    counts = ", ".join(
+        f"(SELECT count(*) FROM ({rows})) AS rows_{stage}"
+        for stage, rows in zip(("raw", "valid", "eligible", "out"), stages)
+    )
+    return f"""
+SELECT {job_no}::BIGINT AS job_no, '{name}' AS job_name, 'success' AS status, {counts},
+    '{output}_2026-03-12' AS output_name"""
+
+
+_VALID_SHARES = f"SELECT * FROM ({_HOTLINE_SHARES}) WHERE den >= 5"
+_HOTLINE_STAGES = (_HOTLINE_SHARES, _VALID_SHARES, _VALID_SHARES, SQL_METRIC)
+_HOLDS = programme_kpi("hold time")
+_HOLD_STAGES = (_HOLDS, f"SELECT * FROM ({_HOLDS}) WHERE den >= 10", _ELIGIBLE_HOLDS, COHORT_JOB)
+
+STAGE_COUNTS = f"""
+{_counted(1, "long holds", "long_holds_cohort_7", *_HOLD_STAGES)}
+UNION ALL {_counted(2, "hotline share", "hotline_share_cohort_3", *_HOTLINE_STAGES)}"""

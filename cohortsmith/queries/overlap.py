@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortsmith.operators.aggregates import union_feeds
 from cohortsmith.operators.overlap import Overlap
 from cohortsmith.queries.standard import HIGHEST_QUARTER, output_folder, ranked_rows
 from cohortsmith.sinks import exports
@@ -45,6 +46,20 @@ def overlap_presence_matrix(
     return overlap.presence_matrix
 
 
+def read_cohort(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The experts and sites that each cohort's published file holds, whatever its format."""
+    published = _published_cohorts(spark, data_dir, output_folder(spark, output_dir))
+    return union_feeds(
+        cohort.select(F.lit(name).alias("cohort"), "expert_id", "site")
+        for name, cohort in published.items()
+    )
+
+
+def distinct_members(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Everyone who is in at least one of the cohorts, once."""
+    return Overlap.of(_cohorts(spark, data_dir)).members.select("expert_id")
+
+
 def _cohorts(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     ranked = ranked_rows(Warehouse.from_folder(spark, data_dir), list(_METRICS.values()))
     selected = materialize(ranked.filter(HIGHEST_QUARTER.is_selected()))

@@ -2,27 +2,32 @@
 
 from cohortsmith.queries.standard_sql import RANKED_ROWS
 
-MEMBERS = f"""
+_MEMBERS = f"""
 WITH cohorts(position, name, metric_key) AS (
     VALUES (1, 'talk', 'talk time'), (2, 'callback', 'callback rate'), (3, 'hold', 'hold time')),
+selected AS (
+    SELECT * FROM ({RANKED_ROWS}) JOIN cohorts ON lower(metric) = metric_key
+    WHERE percentile >= 0.75),
 members AS (
-    SELECT DISTINCT position, name, expert_id
-    FROM ({RANKED_ROWS}) JOIN cohorts ON lower(metric) = metric_key
-    WHERE percentile >= 0.75 AND expert_id IS NOT NULL)"""
+    SELECT DISTINCT position, name, expert_id FROM selected WHERE expert_id IS NOT NULL)"""
 
-OVERLAP_MEMBERSHIP_SUMMARY = f"""{MEMBERS}
+OVERLAP_MEMBERSHIP_SUMMARY = f"""{_MEMBERS}
 SELECT expert_id, count(*) AS total_files, list(name ORDER BY position) AS files_list,
     row_number() OVER (ORDER BY count(*) DESC, expert_id) AS sort_pos
 FROM members GROUP BY expert_id"""
 
-OVERLAP_PAIRWISE = f"""{MEMBERS},
+OVERLAP_PAIRWISE = f"""{_MEMBERS},
 pairs AS (SELECT name AS cohort_a, unnest(['talk', 'callback', 'hold']) AS cohort_b FROM cohorts)
 SELECT cohort_a, cohort_b,
     (SELECT count(*) FROM members a JOIN members b USING (expert_id)
      WHERE a.name = cohort_a AND b.name = cohort_b) AS shared
 FROM pairs"""
 
-OVERLAP_PRESENCE_MATRIX = f"""{MEMBERS}
+OVERLAP_PRESENCE_MATRIX = f"""{_MEMBERS}
 SELECT expert_id, bool_or(name = 'talk') AS talk, bool_or(name = 'callback') AS callback,
     bool_or(name = 'hold') AS hold
 FROM members GROUP BY expert_id"""
+
+READ_COHORT = f"{_MEMBERS} SELECT name AS cohort, expert_id, site FROM selected"
+
+DISTINCT_MEMBERS = f"{_MEMBERS} SELECT DISTINCT expert_id FROM members"
