@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortsmith.operators.aggregates import ratio_metric, union_feeds
-from cohortsmith.operators.joins import lookup_join
+from cohortsmith.operators.joins import lookup_join, null_safe_join
 from cohortsmith.operators.ranking import running_totals
 
 # A key with more distinct start times than this is summed without forming its pairs.
@@ -89,7 +89,7 @@ def _sum_by_counting(begun: DataFrame, ended: DataFrame, on: str, by: Sequence[s
     above = running_totals(counts, group, "value", "starts", F.col("band")).select(
         *group, "value", F.expr("total - below - starts").alias("above")
     )
-    corrections = lookup_join(asked, above, ["value", *group])
+    corrections = null_safe_join(asked, above, ["value", *group])
     return union_feeds(
         [
             stops.withColumn("seconds", closed_form.cast("long")),

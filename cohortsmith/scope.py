@@ -31,14 +31,17 @@ def as_date(value: date | str) -> date:
 
 @dataclass(frozen=True, order=True)
 class DateWindow:
-    """A run of dates, inclusive at both ends. It is empty if it ends before it starts."""
+    """A run of dates, inclusive at both ends, which may be given as ISO text.
+
+    A window that ends before it starts is empty.
+    """
 
     start: date
     end: date
 
-    @classmethod
-    def of(cls, start: date | str, end: date | str) -> DateWindow:
-        return cls(as_date(start), as_date(end))
+    def __post_init__(self) -> None:
+        object.__setattr__(self, "start", as_date(self.start))
+        object.__setattr__(self, "end", as_date(self.end))
 
     @classmethod
     def for_run(cls, run_date: date | str) -> DateWindow:
@@ -71,7 +74,7 @@ class Scope:
         """Build a scope from job inputs, which must give both dates and all `dimensions`."""
         dimensions = tuple(dimensions)
         require_inputs(inputs, (*dimensions, "date_start", "date_end"))
-        window = DateWindow.of(inputs["date_start"], inputs["date_end"])
+        window = DateWindow(inputs["date_start"], inputs["date_end"])
         return cls(window, **{name: inputs[name] for name in dimensions})
 
     def requiring(self, *dimensions: str) -> Scope:

@@ -5,16 +5,26 @@ from __future__ import annotations
 import math
 import os
 from collections.abc import Iterable, Sequence
-from datetime import datetime, timezone
+from datetime import date, datetime, timezone
+from pathlib import Path
 from typing import Any
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
 from cohortsmith.sources.schemas import TABLE_SCHEMAS
 
 
+def fact(expert_id: str | None, numerator: int | None, denominator: int | None = 10, **more) -> dict:
+    """A row of metric facts, by default pace in the programme P, on a day of the standard week."""
+    day = date(2026, 3, 5)
+    usual = {"metric": "Pace", "client": "P", "site": "s", "metric_date": day, "load_date": day}
+    measured = {"expert_id": expert_id, "numerator": numerator, "denominator": denominator}
+    return {**usual, **measured, **more}
+
+
 def data_folder(name: str) -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], name)
 
@@ -41,6 +51,12 @@ def values_of(data: DataFrame | pa.Table, column: str) -> list[Any]:
     return [value for (value,) in rows_of(data, column)]
 
 
+def written_rows(folder: object, *columns: str) -> list[tuple]:
+    """The rows of a Parquet folder in the order of its files."""
+    parts = sorted(Path(str(folder)).glob("part-*"))
+    return [row for part in parts for row in rows_of(pq.ParquetFile(part).read(), *columns)]
+
+
 def assert_rows(actual: DataFrame | Iterable[Sequence], expected: Iterable[Sequence]) -> None:
     """Require the same rows, repeats included, in any order; doubles to nine digits."""
     found = sorted(rows_of(actual) if isinstance(actual, DataFrame) else actual, key=_sort_key)

@@ -41,6 +41,14 @@ METRICS = {
     "First Call Fix": (0.8, 1),
 }
 
+MAIN_ROUTE = {
+    "routing_key": "a",
+    "client": "Quelvo",
+    "business_unit": "Support",
+    "valid_from": START,
+    "valid_to": END + DAY,
+}
+
 EVENT_TIMES = [
     *["2026-03-05T12:00:00Z", "2026-03-05T06:00:00.000-06:00", "2026-03-08T08:00:00.5Z"] * 4,
     *["2026-02-26T23:59:59.999Z", "2026-02-27T00:00:00Z", "2026-02-27T05:59:59.999Z"],
@@ -68,7 +76,7 @@ class Tangle:
     def tables(self) -> dict[str, list[dict[str, Any]]]:
         return {
             "metric_facts": self.rows(self.fact, 16_000),
-            "behaviour_events": self.rows(self.event, 1500),
+            "behaviour_events": self.rows(self.event, 1100),
             "call_segments": self.rows(self.segment, 600),
             "outbound_legs": self.rows(self.leg, 110),
             "call_tags": self.rows(self.tag, 350),
@@ -77,7 +85,7 @@ class Tangle:
             "override_actions": self.rows(self.action, 1500),
             "action_staging": self.rows(self.staged_line, 250),
             "roster": self.rows(self.roster_period, 14),
-            "routing_dim": self.rows(self.route, 16),
+            "routing_dim": [*self.rows(self.route, 10), MAIN_ROUTE],
             "job_specs": [self.job(number * 3 - 7) for number in range(60, 0, -1)],
         }
 
@@ -154,7 +162,7 @@ class Tangle:
 
     def handling(self) -> dict[str, Any]:
         return {
-            "routing_key": self.any("a", "b", "c", "A", "d", "unknown"),
+            "routing_key": self.any(*"aaaaaAbcde", "unknown"),
             "event_date": self.day(),
             "segstart": self.time(0, 0, 3600, 7200),
             "talk_sec": self.any(0, 100, 450, 900, 1800),
@@ -244,7 +252,7 @@ class Tangle:
         return {
             **self.business(self.random.choice(["Support", "Support", "Mobility"])),
             **self.validity(),
-            "routing_key": self.random.choice("abcAD"),
+            "routing_key": self.random.choice("bcdDE"),
             "lang": self.any("English", "Es", ""),
             "subclient": self.any("Retail", "Retail", "MEXico"),
             "route_type": self.any("FL 1", "tech fl", "back office"),
