@@ -85,7 +85,7 @@ def expert_outcomes(
 ) -> DataFrame:
     """Each expert who was ranked in `before` and measured enough in both periods.
 
-    Rows hold their greatest `percentile`, whether they were `in_cohort`, and the sums
+    Rows hold their greatest `percentile` and `calc`, whether they were `in_cohort`, and the sums
     `before_num`, `before_den`, `after_num` and `after_den` over all their sites.
     """
     periods = {"before": before, "after": after}
@@ -94,8 +94,11 @@ def expert_outcomes(
     def during(window: DateWindow) -> Column:
         return (F.col("window_start") == window.start) & (F.col("window_end") == window.end)
 
-    ranked = percentile_rank(peer_rows(rows.filter(during(before)), denominator_limit), by=["client"])
-    population = weekly_standing(ranked, F.bool_or(selection.is_selected()).alias("in_cohort"))
+    population = weekly_standing(
+        percentile_rank(peer_rows(rows.filter(during(before)), denominator_limit), by=["client"]),
+        F.max("calc").alias("calc"),
+        F.bool_or(selection.is_selected()).alias("in_cohort"),
+    )
     sums = [
         F.sum(or_zero(F.when(during(window), F.col(measure)))).alias(f"{period}_{measure}")
         for period, window in periods.items()

@@ -8,7 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortsmith.analytics.tuning import QUANTILE_ACCURACY
+from cohortsmith.functions.numeric import or_zero
 from cohortsmith.metrics.events import typed_events
+from cohortsmith.operators.aggregates import union_feeds
 from cohortsmith.operators.filters import min_duration_filter
 
 # Sketches have 2**n slots. These sizes give standard errors of about 0.6% and 0.4%.
@@ -30,12 +32,15 @@ def approx_daily_calls(events: DataFrame) -> DataFrame:
         .groupBy("feed", "load_date")
         .agg(F.count("*").alias("events"), F.hll_sketch_agg(call, _HLL_BITS).alias("sketch"))
     )
-    grain = F.when(F.grouping("feed") == 1, "all").when(F.grouping("load_date") == 1, "feed")
-    totals = days.rollup("feed", "load_date").agg(
-        grain.otherwise("day").alias("grain"),
-        F.sum("events").alias("event_count"),
+    figures = [
+        or_zero(F.sum("events")).alias("event_count"),
         F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("calls"),
-    )
+    ]
+    grain = F.when(F.grouping("load_date") == 1, "feed").otherwise("day").alias("grain")
+    by_feed = days.groupingSets([["feed", "load_date"], ["feed"]], "feed", "load_date")
+    # Unlike a grouping set, a plain aggregate has its row even when there are no events.
+    overall = days.agg(F.lit("all").alias("grain"), *figures)
+    totals = union_feeds([by_feed.agg(grain, *figures), overall])
     return totals.select("grain", "feed", "load_date", "event_count", "calls")
 
 

@@ -12,53 +12,70 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortsmith.functions.numeric import quotient
+from cohortsmith.functions.numeric import or_zero, quotient
 
 # A line and its error need at least this many experts near the cut on each side.
 _LEAST_PER_SIDE = 4
 
 
 def coaching_uplift(
-    outcomes: DataFrame, cut: float, by: Sequence[str] = ("client",), bandwidth: float = 0.25
+    outcomes: DataFrame, cut: float, by: Sequence[str] = ("client",), bandwidth: float = 0.2
 ) -> DataFrame:
     """Per group of `expert_outcomes`, the change in the metric that being picked causes.
 
-    `uplift` is the gap at `cut` between two lines of change against percentile, fitted to the
-    picked and to the other experts within `bandwidth` of it. It is in the metric's units, so a
-    negative uplift means a lower value, and it is null where a side has too few experts.
-    `naive_change` is the picked experts' mean change less the others', and `regression_to_mean`
-    is the part of it that the uplift does not explain.
+    Two lines of later change against the value that experts were ranked on are fitted, to the
+    picked and to the other experts within `bandwidth` of the percentile `cut`. `uplift` is their
+    gap where the two sides meet. It is in the metric's units, so a negative uplift means a lower
+    value, and it is null where a side has too few experts. `naive_change` is the picked experts'
+    mean change less the others', and `regression_to_mean` is the part of that which the uplift
+    does not explain.
     """
     change = quotient("after_num", "after_den") - quotient("before_num", "before_den")
-    distance = F.col("percentile") - cut
-    near = F.when(F.abs(distance) <= bandwidth, distance)
-    sides = outcomes.groupBy(*by, "in_cohort").agg(
+    distance = F.abs(F.col("percentile") - cut)
+    side = F.struct(
         F.count("*").alias("experts"),
         F.avg(change).alias("mean_change"),
-        *_line_at_zero(change, near),
+        F.min_by("calc", distance).alias("edge"),
+        *_moments(F.when(distance <= bandwidth, F.col("calc")), change),
+    )
+    sides = outcomes.groupBy(*by, "in_cohort").agg(side.alias("side"))
+    both = sides.groupBy(*by).agg(
+        F.max(F.when(F.col("in_cohort"), F.col("side"))).alias("inside"),
+        F.max(F.when(~F.col("in_cohort"), F.col("side"))).alias("outside"),
+    )
+    picked, others = F.col("inside"), F.col("outside")
+    boundary = (picked["edge"] + others["edge"]) / 2
+    uplift = _fitted(picked, boundary) - _fitted(others, boundary)
+    naive_change = picked["mean_change"] - others["mean_change"]
+    return both.select(
+        *by,
+        or_zero(picked["experts"]).alias("picked"),
+        or_zero(others["experts"]).alias("others"),
+        naive_change.alias("naive_change"),
+        (naive_change - uplift).alias("regression_to_mean"),
+        uplift.alias("uplift"),
+        F.sqrt(_variance(picked, boundary) + _variance(others, boundary)).alias("std_error"),
     )
 
-    def of_side(picked: bool, name: str) -> Column:
-        return F.max(F.when(F.col("in_cohort") == picked, F.col(name)))
 
-    def gap(name: str) -> Column:
-        return of_side(True, name) - of_side(False, name)
+def _moments(x: Column, y: Column) -> list[Column]:
+    """Aggregates that describe the least-squares line through the rows that have an `x`."""
+    n, spread, joint = F.regr_count(y, x), F.regr_sxx(y, x), F.regr_sxy(y, x)
+    slope = F.when(n >= _LEAST_PER_SIDE, F.try_divide(joint, spread))
+    return [
+        n.alias("n"),
+        F.regr_avgx(y, x).alias("mean_x"),
+        F.regr_avgy(y, x).alias("mean_y"),
+        spread.alias("spread"),
+        slope.alias("slope"),
+        F.try_divide(F.abs(F.regr_syy(y, x) - slope * joint), n - 2).alias("noise"),
+    ]
 
-    return sides.groupBy(*by).agg(
-        F.coalesce(of_side(True, "experts"), F.lit(0)).alias("picked"),
-        F.coalesce(of_side(False, "experts"), F.lit(0)).alias("others"),
-        gap("mean_change").alias("naive_change"),
-        (gap("mean_change") - gap("at_cut")).alias("regression_to_mean"),
-        gap("at_cut").alias("uplift"),
-        F.sqrt(of_side(True, "variance") + of_side(False, "variance")).alias("std_error"),
-    )
+
+def _fitted(line: Column, x: Column) -> Column:
+    return line["mean_y"] + line["slope"] * (x - line["mean_x"])
 
 
-def _line_at_zero(y: Column, x: Column) -> list[Column]:
-    """Aggregates for the intercept of a least-squares line, and for its sampling variance."""
-    n, mean_x, sxx, sxy = F.regr_count(y, x), F.regr_avgx(y, x), F.regr_sxx(y, x), F.regr_sxy(y, x)
-    slope = F.when(n >= _LEAST_PER_SIDE, F.try_divide(sxy, sxx))
-    residual = F.try_divide(F.abs(F.regr_syy(y, x) - slope * sxy), n - 2)
-    leverage = F.try_divide(F.lit(1.0), n) + F.try_divide(mean_x * mean_x, sxx)
-    intercept = F.regr_avgy(y, x) - slope * mean_x
-    return [intercept.alias("at_cut"), (residual * leverage).alias("variance")]
+def _variance(line: Column, x: Column) -> Column:
+    leverage = quotient(F.lit(1), line["n"]) + quotient((x - line["mean_x"]) ** 2, line["spread"])
+    return line["noise"] * leverage
