@@ -1,4 +1,4 @@
-"""Iterative corrections that make a ranking fairer."""
+"""Checks and corrections that make a ranking fairer."""
 
 from __future__ import annotations
 
@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cohortsmith.functions.numeric import quotient
 from cohortsmith.operators.aggregates import ratio_metric, union_feeds
 from cohortsmith.operators.joins import lookup_join, null_safe_join
 from cohortsmith.sinks.scratch import materialize
@@ -16,6 +17,26 @@ _TOLERANCE = 1e-9
 _LEAST_GROUP = 3
 
 
+def site_representation(ranked: DataFrame, by: Sequence[str], selected: Column) -> DataFrame:
+    """Per peer group and site, its selected rows against what its size alone would give.
+
+    `z_score` is the excess in standard deviations of drawing the site's rows at random. A large
+    one says that the cohort reflects the site, such as its call mix, more than its experts.
+    """
+    sites = ranked.groupBy(*by, "site").agg(
+        F.count("*").alias("ranked"), F.count_if(selected).alias("selected")
+    )
+    groups = sites.groupBy(*by).agg(
+        F.sum("ranked").alias("peers"), (F.sum("selected") / F.sum("ranked")).alias("share")
+    )
+    size, peers, share = F.col("ranked"), F.col("peers"), F.col("share")
+    variance = size * share * (1 - share) * quotient(peers - size, peers - 1)
+    z_score = quotient(F.col("selected") - size * share, F.sqrt(variance))
+    return null_safe_join(sites, groups, by).select(
+        *sites.columns, (size * share).alias("expected"), z_score.alias("z_score")
+    )
+
+
 def trim_outliers(
     rows: DataFrame, by: Sequence[str], deviations: float = 3.0, max_passes: int = 20
 ) -> DataFrame:
@@ -48,7 +69,7 @@ def trim_outliers(
     removal = F.get(F.filter("passes", lambda p: ~calc.between(p["low"], p["high"])), 0)
     side = F.when(calc > removal["high"], "high").otherwise("low")
     removed = null_safe_join(rows, history, by).filter(removal.isNotNull())
-    return removed.select(*rows.columns, removal["trim_round"].alias("trim_round"), side.alias("side"))
+    return removed.withColumns({"trim_round": removal["trim_round"], "side": side}).drop("passes")
 
 
 def day_adjusted_metric(facts: DataFrame, metric: str, passes: int = 10) -> DataFrame:

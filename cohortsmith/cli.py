@@ -63,9 +63,6 @@ def parse_arguments(argv: Sequence[str] | None) -> argparse.Namespace:
     run.add_argument("job_file")
     _add_run_options(run)
     run.add_argument("--output", help="folder of published cohorts, if not the file's own")
-    run.add_argument(
-        "--weeks-later", type=int, default=0, help="reuse a file that is this many weeks old"
-    )
     run.set_defaults(command=_run)
 
     overlap = commands.add_parser("overlap", help="report how cohort files overlap")
@@ -83,6 +80,9 @@ def _add_run_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("-j", "--job", help="run only the jobs of this name")
     parser.add_argument("--dry-run", action="store_true", help="validate the jobs and stop")
     parser.add_argument("--run-date", type=date.fromisoformat, help="yyyy-MM-dd; today if absent")
+    parser.add_argument(
+        "--weeks-later", type=int, default=0, help="roll jobs this many weeks old to the run date"
+    )
     parser.add_argument("--format", default="parquet", help="parquet (the default) or csv")
 
 
@@ -102,6 +102,7 @@ def _weekly(spark: SparkSession, arguments: argparse.Namespace) -> int:
         only=arguments.job,
         dry_run=arguments.dry_run,
         run_date=arguments.run_date,
+        weeks_later=arguments.weeks_later,
         run_id=arguments.run_id,
         format=arguments.format,
     )

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import islice
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
@@ -14,7 +15,8 @@ from cohortsmith.sinks.scratch import materialize
 
 Centre = Sequence[float]
 
-_MAX_STARTS = 20
+# How many starts are compared, and how many may be tried to get those.
+_STARTS, _TRIES = 3, 20
 
 
 def segment_experts(
@@ -37,13 +39,14 @@ def segment_experts(
 
 
 def _k_means(points: DataFrame, features: Sequence[str], k: int, seed: int) -> list[Centre]:
-    """Converged centres in sorted order. A start that leaves a cluster empty is not used."""
+    """The sorted centres of the best of a few starts. One that empties a cluster is not counted."""
     vectors = VectorAssembler(inputCols=list(features), outputCol="features").transform(points)
-    for start in range(seed, seed + _MAX_STARTS):
-        model = KMeans(k=k, seed=start, maxIter=200, tol=1e-3).fit(vectors)
-        if sum(size > 0 for size in model.summary.clusterSizes) == k:
-            return sorted(centre.tolist() for centre in model.clusterCenters())
-    raise CohortError(f"none of {_MAX_STARTS} starts gave {k} segments")
+    fits = (KMeans(k=k, seed=seed + n, maxIter=200, tol=1e-3).fit(vectors) for n in range(_TRIES))
+    usable = list(islice((m for m in fits if sum(map(bool, m.summary.clusterSizes)) == k), _STARTS))
+    if not usable:
+        raise CohortError(f"none of {_TRIES} starts gave {k} segments")
+    best = min(usable, key=lambda model: model.summary.trainingCost)
+    return sorted(centre.tolist() for centre in best.clusterCenters())
 
 
 def _nearest(centres: Sequence[Centre], features: Sequence[str]) -> Column:

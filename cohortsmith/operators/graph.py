@@ -13,14 +13,15 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """`node, component` for every node with a link; `edges` has the columns `a` and `b`.
 
     `component` is one of the component's nodes. The method is randomised contraction (Bögeholz,
-    Brand and Todor, 2020): every node merges into the neighbour with the least hash, which
-    shrinks the graph by a constant share per pass whatever its shape. The passes grow with the
-    logarithm of the largest component, and their total work with the number of edges.
+    Brand and Todor, 2020): every node follows the neighbour with the least hash, here for two
+    steps, and merges into it. That shrinks a graph of any shape by a constant share per pass, so
+    the passes grow with the logarithm of the largest component and their total work is linear.
     """
     graph = _simple_graph(edges)
     merges = []
     while not merges or not graph.isEmpty():
-        merged = materialize(_merge_into_neighbour(graph, seed=len(merges)))
+        chosen = _merge_into_neighbour(graph, seed=len(merges))
+        merged = materialize(_relabel(chosen, "component", chosen))
         merges.append(merged)
         graph = _simple_graph(_relabel(_relabel(graph, "a", merged), "b", merged))
     components = merges.pop()

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
@@ -106,6 +106,12 @@ class Labels:
         for name, value in list(vars(self).items()):
             object.__setattr__(self, name, "" if value is None else str(value))
 
+    def weeks_later(self, weeks: int) -> Labels:
+        """The labels of a later run. A numeric cohort id rises by one a week; others stay."""
+        if not self.cohort_id.isdecimal():
+            return self
+        return replace(self, cohort_id=str(int(self.cohort_id) + weeks))
+
 
 def in_tails(value: Column, at_most: Column, at_least: Column) -> Column:
     """Whether `value` lies in either tail; never null. A null bound means no such tail."""

@@ -15,21 +15,25 @@ WINDOW = ("window_start", "window_end")
 
 def bind_window(df: DataFrame, windows: Sequence[DateWindow], day: ColumnOrName) -> DataFrame:
     """Repeat each row for every window that covers its `day`, with the window's two bounds."""
-    day = column(day)
-    return _bind(df, {window: window.covers(day) for window in windows})
+    return bind_scopes(df, [Scope(window) for window in windows], day, dimensions=())
 
 
 def bind_scopes(
     df: DataFrame, scopes: Sequence[Scope], day: ColumnOrName, dimensions: Sequence[str]
 ) -> DataFrame:
-    """As `bind_window`, but a window takes only the `dimensions` that its scopes ask for."""
-    day = column(day)
-    conditions = {
-        window: window.covers(day)
-        & in_scopes([scope for scope in scopes if scope.window == window], dimensions)
-        for window in windows_of(scopes)
-    }
-    return _bind(df, conditions)
+    """As `bind_window`, but a window takes only the `dimensions` that its scopes ask for.
+
+    What all scopes together ask for is one filter, which reaches the scan. Each window then
+    tests only what it narrows down further.
+    """
+    covered = {window: window.covers(column(day)) for window in windows_of(scopes)}
+    conditions = {}
+    for window, dated in covered.items():
+        own = [scope for scope in scopes if scope.window == window]
+        narrowed = [name for name in dimensions if _values(own, name) != _values(scopes, name)]
+        conditions[window] = dated & in_scopes(own, narrowed)
+    wanted = df.filter(any_of(covered.values()) & in_scopes(scopes, dimensions))
+    return explode_windows(wanted, conditions)
 
 
 def in_scopes(scopes: Sequence[Scope], dimensions: Sequence[str]) -> Column:
@@ -39,7 +43,7 @@ def in_scopes(scopes: Sequence[Scope], dimensions: Sequence[str]) -> Column:
     """
     conditions = []
     for dimension in dimensions:
-        wanted = {getattr(scope, dimension) for scope in scopes}
+        wanted = _values(scopes, dimension)
         if None not in wanted:
             fold = F.lower if dimension == "metric" else column
             conditions.append(fold(dimension).isin([fold(F.lit(v)) for v in sorted(wanted)]))
@@ -56,12 +60,8 @@ def explode_windows(df: DataFrame, conditions: Mapping[DateWindow, Column]) -> D
     return df.select("*", F.inline(hits)).filter(F.col("window_end").isNotNull())
 
 
-def _bind(df: DataFrame, conditions: Mapping[DateWindow, Column]) -> DataFrame:
-    """The filter changes no result, but unlike the conditions themselves it reaches the scan."""
-    wanted = df.filter(any_of(conditions.values()))
-    if len(conditions) == 1:
-        conditions = dict.fromkeys(conditions, F.lit(True))
-    return explode_windows(wanted, conditions)
+def _values(scopes: Sequence[Scope], dimension: str) -> set[str | None]:
+    return {getattr(scope, dimension) for scope in scopes}
 
 
 def _bounds(window: DateWindow) -> Column:

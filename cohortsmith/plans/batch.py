@@ -19,13 +19,13 @@ from pyspark.sql import functions as F
 from cohortsmith.functions.columns import is_true
 from cohortsmith.functions.text import contains_ignoring_case
 from cohortsmith.operators.aggregates import MEASURES, union_feeds
-from cohortsmith.operators.joins import lookup_join
+from cohortsmith.operators.joins import lookup_join, null_safe_join
 from cohortsmith.operators.ranking import percentile_rank
 from cohortsmith.operators.selection import Selection, in_tails
 from cohortsmith.operators.windows import WINDOW
 from cohortsmith.plans.job_table import Measurement, TableJob
 from cohortsmith.plans.kinds import EXEMPLAR_KINDS, METRIC_KINDS, BuiltIn
-from cohortsmith.plans.report import StageCounts
+from cohortsmith.plans.report import StageCounts, count_stages
 from cohortsmith.sinks.scratch import materialize
 from cohortsmith.sources.parameters import parameter_frame
 from cohortsmith.sources.warehouse import Warehouse
@@ -38,6 +38,7 @@ COHORT_COLUMNS = (
     *("cohort", "coaching_override", "recording_link"),
 )
 
+_MEMBER = ("expert_id", "job_no")
 _CUT = "struct<ranks: boolean, at_most: double, at_least: double, den_floor: double>"
 _SETTINGS_SCHEMA = f"""
     job_no bigint, source_no int, denominator_limit bigint, site_exclude array<string>,
@@ -78,16 +79,30 @@ class JobBatch:
     def counts(self) -> dict[int, StageCounts]:
         """The rows of each job after each stage."""
         valid, eligible = _is_valid(), _is_valid() & _is_eligible()
-        stages = [F.lit(True).alias("raw"), valid.alias("valid"), eligible.alias("eligible")]
-        finals = self.cohorts.select("job_no", F.lit(True).alias("out"))
-        totals = (
-            union_feeds([self._candidates().select("job_no", *stages), finals])
-            .groupBy("job_no")
-            .agg(*map(F.count_if, ("raw", "valid", "eligible", "out")))
-        )
+        totals = count_stages(self._candidates(), valid, eligible, self.cohorts, by=["job_no"])
         found = {job_no: StageCounts(*counts) for job_no, *counts in totals.collect()}
         return {job.job_no: found.get(job.job_no, StageCounts()) for job in self.jobs}
 
+    def trace(self) -> DataFrame:
+        """Every source row of every job, with the `verdict` of the stage that settled its fate."""
+        cut = F.col("cut")
+        barred = (
+            F.when(~is_true(_is_valid()), "below_denominator_limit")
+            .when(~is_true(_is_eligible()), "site_excluded")
+            .when(~is_true(F.col("den") >= cut["den_floor"]), "not_measured")
+        )
+        rows = self._candidates().select(*MEMBER_COLUMNS[:-1], cut, barred.alias("barred"))
+        value = F.when(cut["ranks"] & F.col("barred").isNull(), F.col("calc"))
+        final = self.cohorts.select(*_MEMBER).distinct().withColumn("final", F.lit(True))
+        verdict = (
+            F.when(F.col("barred").isNotNull(), F.col("barred"))
+            .when(~_passes(cut, "calc"), "missed_cut")
+            .when(F.col("final"), "selected")
+            .otherwise("failed_comparison")
+        )
+        judged = null_safe_join(percentile_rank(rows, value, ["job_no"]), final, _MEMBER, "left")
+        return judged.select(*MEMBER_COLUMNS, verdict.alias("verdict"))
+
     def _candidates(self) -> DataFrame:
         rules = ("source_no", "denominator_limit", "site_exclude", "site_equals", "cut")
         return self._measured.join(self._settings.select("job_no", *rules), "source_no")
@@ -114,8 +129,7 @@ class JobBatch:
         )
         pairs = materialize(lookup_join(wanted, second, ["expert_id", "comparison_no"], "left"))
         picked = _select(pairs, F.col("comparison_cut"), "second_calc", "second_den")
-        member = ["expert_id", "job_no"]
-        promoted = lookup_join(pairs, picked.select(*member).distinct(), member).withColumns(
+        promoted = lookup_join(pairs, picked.select(*_MEMBER).distinct(), _MEMBER).withColumns(
             {"primary_calc": F.col("calc"), **{name: F.col(f"second_{name}") for name in MEASURES}}
         )
         return union_feeds([promoted, pairs.filter(F.col("comparison_no").isNull())])
@@ -213,7 +227,11 @@ def _select(rows: DataFrame, cut: Column, calc: str, den: str) -> DataFrame:
     """`select_cohort` for many jobs at once, each with the selection in its column `cut`."""
     measured = rows.filter(F.col(den) >= cut["den_floor"])
     ranked = percentile_rank(measured, F.when(cut["ranks"], F.col(calc)), by=["job_no"])
-    return ranked.filter(in_tails(_judged_value(cut, calc), cut["at_most"], cut["at_least"]))
+    return ranked.filter(_passes(cut, calc))
+
+
+def _passes(cut: Column, calc: str) -> Column:
+    return in_tails(_judged_value(cut, calc), cut["at_most"], cut["at_least"])
 
 
 def _judged_value(cut: Column, calc: str) -> Column:

@@ -18,7 +18,7 @@ from cohortsmith.operators.selection import Labels, Selection
 from cohortsmith.plans.job import UNNAMED, Comparison, Enrichment, Job, Source
 from cohortsmith.plans.kinds import SourceKinds
 from cohortsmith.plans.report import VALIDATED, JobReport, require_job_name
-from cohortsmith.plans.rolling import roll_forward
+from cohortsmith.plans.roll_forward import roll_job
 from cohortsmith.plans.runner import JobPlan
 from cohortsmith.sinks.location import Location
 from cohortsmith.sinks.outputs import check_format
@@ -183,7 +183,7 @@ def run_job_file(
         if only in (None, name):
             try:
                 job = job_file.job(job_no - 1)
-                job = roll_forward(job, run_date, weeks_later) if weeks_later else job
+                job = roll_job(job, run_date, weeks_later) if weeks_later else job
                 plans[job_no] = JobPlan(job, tables, kinds)
                 reports[job_no] = JobReport(job_no, name, VALIDATED)
             except Exception as error:

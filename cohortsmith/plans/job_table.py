@@ -12,8 +12,7 @@ from cohortsmith.errors import InvalidJobError
 from cohortsmith.operators.selection import Labels, Selection
 from cohortsmith.plans.job import UNNAMED
 from cohortsmith.plans.kinds import EXEMPLAR_KINDS, METRIC_KINDS, BuiltIn, known_kind, min_seconds
-from cohortsmith.plans.report import JobReport, require_job_name
-from cohortsmith.plans.runner import warn_of_self_comparison
+from cohortsmith.plans.report import JobReport, require_job_name, warn_of_self_comparison
 from cohortsmith.scope import Scope
 from cohortsmith.sources.schemas import check_schema
 

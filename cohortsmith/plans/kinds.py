@@ -92,6 +92,12 @@ def known_kind(kinds: Mapping[str, Kind], name: str | None) -> Kind:
     return kinds[name]
 
 
+def min_seconds(inputs: Inputs) -> int:
+    """The least length of an example recording, which job files also call `min_outdial_seconds`."""
+    given = inputs.get("min_seconds", inputs.get("min_outdial_seconds"))
+    return exemplars.DEFAULT_MIN_SECONDS if given is None else given
+
+
 def _metric_kind(source: BuiltIn) -> SourceKind:
     def build(tables: Warehouse, inputs: Inputs) -> DataFrame:
         return source.for_one(tables, Scope.from_inputs(inputs, source.dimensions))
@@ -105,9 +111,3 @@ def _exemplar_kind(source: BuiltIn) -> SourceKind:
         return source.for_one(tables, scope, min_seconds(inputs))
 
     return SourceKind(build, (*source.dimensions, *DATES))
-
-
-def min_seconds(inputs: Inputs) -> int:
-    """The least length of an example recording."""
-    given = inputs.get("min_seconds")
-    return exemplars.DEFAULT_MIN_SECONDS if given is None else given

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import logging
+import warnings
 from collections.abc import Iterable, Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, fields
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from cohortsmith.errors import InvalidJobError
+from cohortsmith.errors import InvalidJobError, JobWarning
 from cohortsmith.sources.parameters import parameter_frame
 
 logger = logging.getLogger(__name__)
@@ -52,16 +54,31 @@ class JobReport:
 
     @classmethod
     def failure(cls, job_no: int, job_name: str, error: Exception) -> JobReport:
+        """Record why a job failed. A cancellation is raised again, as it must end the run."""
         lines = str(getattr(error, "java_exception", error)).strip().splitlines()
+        if any("SPARK_JOB_CANCELLED" in line for line in lines):
+            raise error
         reason = lines[0] if lines else type(error).__name__
         logger.warning("job %d (%s) failed: %s", job_no, job_name, reason)
         logger.debug("details of the failure", exc_info=error)
         return cls(job_no, job_name, FAILED, reason=reason)
 
 
+def count_stages(
+    rows: DataFrame, valid: Column, eligible: Column, cohort: DataFrame, by: Sequence[str] = ()
+) -> DataFrame:
+    """Per `by`, the fields of `StageCounts` for source `rows` and their final `cohort`."""
+    passed = [valid.alias("rows_valid"), eligible.alias("rows_eligible")]
+    marks = rows.select(*by, F.lit(True).alias("rows_raw"), *passed).unionByName(
+        cohort.select(*by, F.lit(True).alias("rows_out")), allowMissingColumns=True
+    )
+    stages = [field.name for field in fields(StageCounts)]
+    return marks.groupBy(*by).agg(*(F.count_if(stage).alias(stage) for stage in stages))
+
+
 def summary_frame(spark: SparkSession, reports: Iterable[JobReport]) -> DataFrame:
     """One row per job, with its status, stage counts, output name and reason for failing."""
-    rows = [{**vars(report), **(asdict(report.counts) if report.counts else {})} for report in reports]
+    rows = [vars(report) | (asdict(report.counts) if report.counts else {}) for report in reports]
     return parameter_frame(spark, rows, _SUMMARY_SCHEMA)
 
 
@@ -69,3 +86,9 @@ def require_job_name(wanted: str | None, names: Sequence[str]) -> None:
     """Refuse to run a single job whose name is not among `names`."""
     if wanted is not None and wanted not in names:
         raise InvalidJobError(f"no job is named {wanted!r}; the jobs are {sorted(set(names))}")
+
+
+def warn_of_self_comparison(job_name: str) -> None:
+    """A comparison that names no metric of its own inherits the job's, which is often a slip."""
+    message = f"job {job_name!r}: a comparison re-reads the primary metric"
+    warnings.warn(message, JobWarning, stacklevel=3)

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import logging
-import warnings
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date
@@ -12,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType
 
-from cohortsmith.errors import JobWarning, require_columns
+from cohortsmith.errors import require_columns
 from cohortsmith.functions.columns import column
 from cohortsmith.operators import comparison as compare
 from cohortsmith.operators.filters import is_valid
@@ -20,10 +19,11 @@ from cohortsmith.operators.joins import restrict_to_cohort
 from cohortsmith.operators.selection import cohort_order, label_cohort, select_cohort
 from cohortsmith.plans.job import Job, Source
 from cohortsmith.plans.kinds import SourceKinds
-from cohortsmith.plans.report import StageCounts
+from cohortsmith.plans.report import StageCounts, count_stages, warn_of_self_comparison
 from cohortsmith.scope import require_inputs
 from cohortsmith.sinks.outputs import OutputFolder, check_format, output_name
 from cohortsmith.sinks.scratch import materialize
+from cohortsmith.sources.parameters import parameter_frame
 from cohortsmith.sources.sql_template import template_metric
 from cohortsmith.sources.warehouse import Warehouse
 
@@ -45,11 +45,7 @@ class JobResult:
 
 
 class JobPlan:
-    """A job bound to tables. Building one checks the whole job and reads no facts.
-
-    `cohort` is the job's result as one lazy frame, for inspection and for small inputs.
-    `compute` builds the same stages, but stores each frame that several later stages read.
-    """
+    """A job bound to tables. Building one checks every stage of the job and reads no facts."""
 
     def __init__(self, job: Job, tables: Warehouse, kinds: SourceKinds | None = None):
         self.job = job
@@ -60,19 +56,25 @@ class JobPlan:
         self._lookups = [self._open(step.source) for step in job.enrichments]
         self._valid = is_valid(self._rows, job.denominator_limit, job.selection.den_col)
         self._eligible = self._valid & job.eligibility.condition(self._rows)
-        self.cohort = self._stages(self._rows, store=lambda df: df)
-        for step in job.comparisons:
-            if self._is_primary(step.source):
-                warn_of_self_comparison(job.name)
+        rehearsal = self._stages(_without_rows(self._rows), store=_without_rows)
+        self.schema = rehearsal.drop(_SORT_VALUE).schema
+        if any(self._is_primary(step.source) for step in job.comparisons):
+            warn_of_self_comparison(job.name)
+
+    def lazy(self) -> DataFrame:
+        """The cohort as one plan that stores nothing, for `explain` and for small inputs."""
+        return self._in_order(self._stages(self._rows, store=lambda df: df))
 
     def compute(self) -> JobResult:
-        """Compute the cohort, most extreme member first, without publishing it."""
+        """Compute the cohort, most extreme member first, without publishing it.
+
+        Each frame that several later stages read is stored, so every source is scanned once.
+        """
         rows = materialize(self._rows)
         cohort = self._stages(rows, store=materialize)
-        before = rows.agg(F.count("*"), F.count_if(self._valid), F.count_if(self._eligible))
-        counts = StageCounts(*before.first(), rows_out=cohort.count())
+        counts = StageCounts(*count_stages(rows, self._valid, self._eligible, cohort).first())
         logger.info("job %s: %s", self.job.name, counts)
-        return JobResult(cohort, counts)
+        return JobResult(self._in_order(cohort), counts)
 
     def run(
         self, output_dir: str, run_date: date | None = None, format: str = "parquet"
@@ -87,15 +89,19 @@ class JobPlan:
     def _stages(self, rows: DataFrame, store: Store) -> DataFrame:
         job = self.job
         members = select_cohort(rows.filter(self._eligible), job.selection)
+        if job.selection.ranks or job.comparisons:
+            members = store(members)
         members = members.withColumn(_SORT_VALUE, job.selection.sort_value())
-        cohort = label_cohort(store(members), job.labels)
-        cohort = self._shape(self._compare(cohort, rows, store))
+        cohort = self._shape(self._compare(label_cohort(members, job.labels), rows, store))
         if job.comparisons:
             cohort = store(cohort)
         if job.enrichments:
             cohort = store(self._enrich(cohort))
+        return cohort
+
+    def _in_order(self, cohort: DataFrame) -> DataFrame:
         sortable = [field.name for field in cohort.schema if isinstance(field.dataType, AtomicType)]
-        tie_breakers = sorted(sortable, key=lambda name: name != job.key)
+        tie_breakers = sorted(sortable, key=lambda name: name != self.job.key)
         return cohort.orderBy(*cohort_order(F.col(_SORT_VALUE), tie_breakers)).drop(_SORT_VALUE)
 
     def _compare(self, members: DataFrame, rows: DataFrame, store: Store) -> DataFrame:
@@ -131,7 +137,8 @@ class JobPlan:
         require_columns(rows, [selection.calc_col, selection.den_col], "a job's source")
         if not source.sql_template and self._kinds[source.kind].blank_site:
             *dimensions, num, den, calc = rows.columns
-            return rows.select(*dimensions, F.lit(None).cast("string").alias("site"), num, den, calc)
+            unknown_site = F.lit(None).cast("string").alias("site")
+            return rows.select(*dimensions, unknown_site, num, den, calc)
         return rows
 
     def _open(self, source: Source) -> DataFrame:
@@ -160,7 +167,5 @@ def run_job(
     return JobPlan(job, tables, kinds).run(output_dir, run_date, format)
 
 
-def warn_of_self_comparison(job_name: str) -> None:
-    """A comparison that names no metric of its own inherits the job's, which is often a slip."""
-    message = f"job {job_name!r}: a comparison re-reads the primary metric"
-    warnings.warn(message, JobWarning, stacklevel=3)
+def _without_rows(df: DataFrame) -> DataFrame:
+    return parameter_frame(df.sparkSession, [], df.schema)

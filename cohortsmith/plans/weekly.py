@@ -19,6 +19,7 @@ from cohortsmith.operators.selection import cohort_order
 from cohortsmith.plans.batch import COHORT_COLUMNS, JobBatch
 from cohortsmith.plans.job_table import TableJob, read_job_table
 from cohortsmith.plans.report import VALIDATED, JobReport, StageCounts
+from cohortsmith.plans.roll_forward import roll_table_job
 from cohortsmith.sinks.ledger import RunLedger
 from cohortsmith.sinks.outputs import OutputFolder, check_format, output_name
 from cohortsmith.sources.warehouse import Warehouse
@@ -58,6 +59,7 @@ def run_weekly(
     only: str | None = None,
     dry_run: bool = False,
     run_date: date | None = None,
+    weeks_later: int = 0,
     run_id: str | None = None,
     format: str = "parquet",
     on_placed: Callable[[int, str], None] | None = None,
@@ -65,7 +67,8 @@ def run_weekly(
     """Run the job table, or the jobs named `only`. A dry run validates them and stops.
 
     Each job gets a new version of `<job>_cohort_<id>_<run date>`, most extreme member first. A
-    job that fails is reported and does not stop the others.
+    job that fails is reported and does not stop the others. `weeks_later` reuses the table of an
+    earlier week: its jobs get the window of `run_date`, and their cohort ids rise.
 
     Calling this again with the `run_id` of a run that stopped midway resumes it: only its
     unfinished jobs are computed, and they get the names that an unbroken run would have given
@@ -73,7 +76,10 @@ def run_weekly(
     complete, which is the moment to set permissions on it or to check it.
     """
     check_format(format)
+    run_date = run_date or date.today()
     jobs, reports = read_job_table(job_specs, only)
+    if weeks_later:
+        jobs = [roll_table_job(job, run_date, weeks_later) for job in jobs]
     if dry_run:
         return _result([*reports, *(JobReport(j.job_no, j.name, VALIDATED) for j in jobs)], None)
 
@@ -87,7 +93,7 @@ def run_weekly(
 
     batches, failed = _compute([job for job in jobs if job.job_no not in finished], tables)
     for batch in batches:
-        reports += _publish(batch, ledger, run_date or date.today(), format, on_placed)
+        reports += _publish(batch, ledger, run_date, format, on_placed)
     result = _result([*reports, *failed], _all_cohorts(batches, tables))
     ledger.record_summary([asdict(report) for report in result.reports])
     return result

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortsmith.analytics import tuning
+from cohortsmith.analytics import fairness, tuning
 from cohortsmith.metrics.kpi import KPI_KEYS, PEER_GROUP, kpi_by_window, kpi_metric, peer_rows
 from cohortsmith.operators import filters, ranking
 from cohortsmith.operators.selection import Selection, cohort_order, select_cohort
@@ -70,6 +70,13 @@ def site_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
     return ranked.filter(HIGHEST_QUARTER.is_selected())
 
 
+def site_representation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which sites fill more or less of each metric's highest quarter than their size explains."""
+    ranked = ranked_rows(Warehouse.from_folder(spark, data_dir))
+    sites = fairness.site_representation(ranked, PEER_GROUP, HIGHEST_QUARTER.is_selected())
+    return sites.withColumnRenamed("metric_key", "metric")
+
+
 def limit_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """How a cohort's size and entry value move with the denominator limit and the cut."""
     limits, cuts = (1, 10, 50, 100), (0.5, 0.66, 0.75, 0.8, 0.9, 0.95)

@@ -32,6 +32,16 @@ FROM ({kpi("lower(metric) = 'callback rate' AND client IS NOT NULL")})
 WHERE den >= 10 AND site IS NOT NULL AND {NOT_TRAINING}
 QUALIFY percentile >= 0.75"""
 
+SITE_REPRESENTATION = f"""
+SELECT *, ranked * sum(selected) OVER peers / sum(ranked) OVER peers AS expected,
+    (selected - expected) / nullif(sqrt(expected * (1 - expected / ranked)
+        * (sum(ranked) OVER peers - ranked) / nullif(sum(ranked) OVER peers - 1, 0)), 0) AS z_score
+FROM (
+    SELECT client, lower(metric) AS metric, site, count(*) AS ranked,
+        count(*) FILTER (percentile >= 0.75) AS selected
+    FROM ({RANKED_ROWS}) GROUP BY ALL)
+WINDOW peers AS (PARTITION BY client, metric)"""
+
 _UNDER_EACH_LIMIT = ranked(
     f"SELECT *, unnest([1, 10, 50, 100]) AS denominator_limit FROM ({ALL_METRICS})",
     f"den >= denominator_limit AND {NOT_TRAINING}",

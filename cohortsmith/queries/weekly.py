@@ -13,10 +13,12 @@ from cohortsmith.operators.overlap import cohort_similarity
 from cohortsmith.plans.batch import JobBatch
 from cohortsmith.plans.job_table import read_job_table
 from cohortsmith.plans.report import SUCCESS, summary_frame
+from cohortsmith.plans.roll_forward import compare_with_next_run
 from cohortsmith.plans.runner import JobPlan
 from cohortsmith.plans.weekly import preview_weekly, run_weekly
 from cohortsmith.queries.jobs import EVERYONE
 from cohortsmith.queries.standard import RUN_DATE, SLOWEST_QUARTER, output_folder
+from cohortsmith.scope import WEEK
 from cohortsmith.sinks.outputs import OutputFolder, output_name
 from cohortsmith.sinks.tables import write_table
 from cohortsmith.sources.warehouse import Warehouse
@@ -103,6 +105,20 @@ def batch_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     return similarity.withColumnsRenamed({"cohort_a": "job_a", "cohort_b": "job_b"})
 
 
+def selection_trace(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why each expert is or is not in each job's cohort: the stage that decided."""
+    tables = Warehouse.from_folder(spark, data_dir)
+    jobs, _ = read_job_table(tables["job_specs"])
+    return JobBatch(jobs, tables).trace()
+
+
+def job_roll_forward(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Roll the job table on by a week, and compare each job's cohort id and members."""
+    tables = Warehouse.from_folder(spark, data_dir)
+    jobs, _ = read_job_table(tables["job_specs"])
+    return compare_with_next_run(jobs, tables, RUN_DATE + WEEK)
+
+
 def _metric_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Warehouse.from_folder(spark, data_dir)
     jobs, _ = read_job_table(tables["job_specs"])

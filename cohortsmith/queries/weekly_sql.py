@@ -63,14 +63,15 @@ candidates AS (
         valid AND (site_equals IS NULL OR site = site_equals) AND NOT coalesce(list_bool_or(
             [contains(lower(site), lower(needle)) FOR needle IN site_exclude]), false) AS eligible
     FROM measured m JOIN jobs USING (job_no) WHERE role = 'primary'),
-members AS MATERIALIZED (
-    SELECT job_no, expert_id, metric, client, site, num, den, calc, percentile
+judgements AS MATERIALIZED (
+    SELECT job_no, expert_id, metric, client, site, num, den, calc, percentile,
+        {_SELECTED} AS selected
     FROM (
         SELECT c.*, cut, direction, side,
             if(basis = 'calc', NULL, {percentile("calc", "job_no")}) AS percentile,
             coalesce(percentile, calc) AS judged
-        FROM candidates c JOIN asked USING (job_no, role) WHERE eligible AND den >= 1)
-    WHERE {_SELECTED}),
+        FROM candidates c JOIN asked USING (job_no, role) WHERE eligible AND den >= 1)),
+members AS (SELECT * EXCLUDE (selected) FROM judgements WHERE selected),
 pairs AS MATERIALIZED (
     SELECT job_no, expert_id, m.site, c.num, c.den, c.calc, m.calc AS primary_calc, m.percentile
     FROM members m JOIN measured c USING (job_no, expert_id) WHERE role = 'comparison'),
@@ -144,6 +145,38 @@ SELECT a.job_no AS job_a, b.job_no AS job_b, len(a.ids) AS size_a, len(b.ids) AS
     len(list_intersect(a.ids, b.ids)) AS shared, shared / (size_a + size_b - shared) AS jaccard
 FROM lists a JOIN lists b ON a.job_no < b.job_no"""
 
+SELECTION_TRACE = f"""{_STAGES}
+SELECT * EXCLUDE (selected),
+    CASE WHEN NOT selected THEN 'missed_cut'
+        WHEN EXISTS (
+            FROM cohorts c WHERE c.job_no = j.job_no AND c.expert_id IS NOT DISTINCT FROM j.expert_id
+        ) THEN 'selected' ELSE 'failed_comparison' END AS verdict
+FROM judgements j
+UNION ALL
+SELECT job_no, expert_id, metric, client, site, num, den, calc, NULL,
+    CASE WHEN valid IS NOT TRUE THEN 'below_denominator_limit'
+        WHEN eligible IS NOT TRUE THEN 'site_excluded' ELSE 'not_measured' END
+FROM candidates WHERE (eligible AND den >= 1) IS NOT TRUE"""
+
+_NEXT_JOBS = """
+SELECT * REPLACE (DATE '2026-03-06' AS date_start, DATE '2026-03-20' AS date_end,
+    if(regexp_full_match(cohort_id, '[0-9]+'), (cohort_id::BIGINT + 1)::VARCHAR, cohort_id)
+        AS cohort_id)
+FROM job_specs"""
+
+JOB_ROLL_FORWARD = f"""{_STAGES},
+next_jobs AS ({_NEXT_JOBS}),
+next_cohorts AS (WITH job_specs AS (FROM next_jobs) FROM ({WEEKLY_COHORT_RUN})),
+experts AS (
+    SELECT job_no, bool_or(NOT later) AS now, bool_or(later) AS next
+    FROM (SELECT job_no, expert_id, false AS later FROM cohorts
+          UNION ALL SELECT job_no, expert_id, true FROM next_cohorts)
+    WHERE expert_id IS NOT NULL GROUP BY job_no, expert_id)
+SELECT job_no, coalesce(j.job_name, 'unnamed') AS job_name, coalesce(j.cohort_id, '') AS cohort,
+    coalesce(n.cohort_id, '') AS next_cohort, count(*) FILTER (next AND NOT now) AS entered,
+    count(*) FILTER (next AND now) AS stayed, count(*) FILTER (now AND NOT next) AS departed
+FROM jobs j JOIN next_jobs n USING (job_no) LEFT JOIN experts USING (job_no) GROUP BY ALL"""
+
 
 def rolling_ranks(known: str = "true") -> str:
     """Seven weeks of ranked resolution times, from the facts that meet `known`."""

@@ -24,7 +24,7 @@ from cohortsmith import (
 )
 from cohortsmith.plans.job_file import parse_job
 from cohortsmith.plans.report import StageCounts
-from cohortsmith.plans.rolling import roll_forward
+from cohortsmith.plans.roll_forward import roll_job
 from tests.support import rows_of, written_rows
 
 RUN_DATE = date(2026, 3, 12)
@@ -97,14 +97,15 @@ def test_an_empty_cohort_is_written_with_its_full_schema(promoting_job, tables,
     result = plan.run(str(tmp_path), RUN_DATE)
     assert result.counts == StageCounts(5, 0, 0, 0)
     stored = tables.spark.read.parquet(str(tmp_path / result.output_name))
-    assert stored.dtypes == plan.cohort.dtypes and "cancel__is_outlier" in stored.columns
+    assert stored.schema.simpleString() == plan.schema.simpleString()
+    assert "cancel__is_outlier" in stored.columns
 
 
 def test_blank_sections_are_no_rules(tables, kinds):
     blank = dict.fromkeys(["inputs", "validity", "eligibility", "comparisons", "output"])
     everyone = {"outlier_limit": 0.0, "outlier_side": "best", "metric_direction": None}
     job = parse_job({**blank, "query": {"query_type": "primary"}, "selection": everyone})
-    cohort = JobPlan(job, tables, kinds).cohort
+    cohort = JobPlan(job, tables, kinds).lazy()
     assert job.name == "unnamed"
     assert rows_of(cohort, "expert_id", "cohort") == [(4, ""), (5, ""), (2, ""), (1, "")]
 
@@ -150,7 +151,7 @@ def test_faulty_jobs_are_refused_when_planned(tables, kinds, job, error, message
 
 
 def test_rolling_forward_moves_every_window_and_the_cohort_id(promoting_job):
-    job = roll_forward(promoting_job, "2026-03-19", weeks_later=2)
+    job = roll_job(promoting_job, "2026-03-19", weeks_later=2)
     dates = job.comparisons[0].source.parameters(job.inputs)
     assert (dates["date_start"], dates["date_end"]) == (date(2026, 3, 6), date(2026, 3, 20))
     assert job.labels.cohort_id == "6"
