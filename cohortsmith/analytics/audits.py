@@ -65,7 +65,7 @@ def call_join_coverage(tables: Warehouse) -> DataFrame:
             ),
         ]
     )
-    counts = [F.count_if(name).alias(name) for name in ("segment", "tag", "link", "funnel", "event")]
+    counts = [F.count_if(c).alias(c) for c in ("segment", "tag", "link", "funnel", "event")]
     ids = sightings.filter(call.isNotNull()).groupBy(call)
     calls = ids.agg(F.min("event_date").alias("call_date"), *counts).filter("segment > 0")
     return calls.groupBy("call_date").agg(

@@ -39,7 +39,8 @@ class CohortHistory:
         on_time = facts.filter(F.col("load_date") <= F.date_add("window_end", grace_days))
         members = cohort.rank(ratio_metric(on_time, [*KPI_KEYS, *WINDOW])).filter("selected")
         first = {"first_calc": F.col("calc"), "first_percentile": F.col("percentile")}
-        return self._table.upsert(members.withColumns({"status": F.lit("kept"), **first}), change_id)
+        published = members.withColumns({"status": F.lit("kept"), **first})
+        return self._table.upsert(published, change_id)
 
     def restate(self, cohort: RollingCohort, tables: Warehouse, change_id: str) -> bool:
         """Merge in the cohort's weeks as they stand on all facts. Other weeks are left alone.

@@ -47,4 +47,6 @@ def _beta_priors(rates: DataFrame) -> DataFrame:
     spread = (squares - F.count("*") * noise) / total
     strength = F.when(spread > 0, F.try_divide(noise, spread) - 1.0).otherwise(STRONGEST_PRIOR)
     bounded = F.least(F.greatest(strength, F.lit(WEAKEST_PRIOR)), F.lit(STRONGEST_PRIOR))
-    return rates.groupBy(*_POPULATION).agg(mean.alias("prior_mean"), bounded.alias("prior_strength"))
+    return rates.groupBy(*_POPULATION).agg(
+        mean.alias("prior_mean"), bounded.alias("prior_strength")
+    )

@@ -60,7 +60,9 @@ def _cells(segments: DataFrame, max_seconds: int) -> DataFrame:
         & F.col("segstart").isNotNull()
     )
     return usable.groupBy(
-        "answering_id", F.lower("routing_key").alias("routing_key"), F.hour("segstart").alias("hour")
+        "answering_id",
+        F.lower("routing_key").alias("routing_key"),
+        F.hour("segstart").alias("hour"),
     ).agg(F.count("*").alias("segments"), F.sum(F.log("talk_sec")).alias("log_sum"))
 
 

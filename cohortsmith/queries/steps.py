@@ -188,7 +188,9 @@ def merge_flags(spark: SparkSession, data_dir: str) -> DataFrame:
 def dedup_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily override rate of all staff together, with each contact counted once."""
     actions = overrides.staff_actions(Warehouse.from_folder(spark, data_dir)["override_actions"])
-    return aggregates.dedup_rate(actions, ["action_date"], "interaction_id", "overridden", "flagged")
+    return aggregates.dedup_rate(
+        actions, ["action_date"], unit="interaction_id", num_flag="overridden", den_flag="flagged"
+    )
 
 
 def mean_duration(spark: SparkSession, data_dir: str) -> DataFrame:

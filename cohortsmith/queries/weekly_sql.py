@@ -149,7 +149,8 @@ SELECTION_TRACE = f"""{_STAGES}
 SELECT * EXCLUDE (selected),
     CASE WHEN NOT selected THEN 'missed_cut'
         WHEN EXISTS (
-            FROM cohorts c WHERE c.job_no = j.job_no AND c.expert_id IS NOT DISTINCT FROM j.expert_id
+            FROM cohorts c
+            WHERE c.job_no = j.job_no AND c.expert_id IS NOT DISTINCT FROM j.expert_id
         ) THEN 'selected' ELSE 'failed_comparison' END AS verdict
 FROM judgements j
 UNION ALL

@@ -17,7 +17,9 @@ from pyspark.sql import DataFrame
 from cohortsmith.sources.schemas import TABLE_SCHEMAS
 
 
-def fact(expert_id: str | None, numerator: int | None, denominator: int | None = 10, **more) -> dict:
+def fact(
+    expert_id: str | None, numerator: int | None, denominator: int | None = 10, **more: Any
+) -> dict[str, Any]:
     """A row of metric facts, by default pace in the programme P, on a day of the standard week."""
     day = date(2026, 3, 5)
     usual = {"metric": "Pace", "client": "P", "site": "s", "metric_date": day, "load_date": day}

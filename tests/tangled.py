@@ -23,7 +23,7 @@ START, END = date(2026, 2, 27), date(2026, 3, 13)
 DAY = timedelta(days=1)
 
 EXPERTS = [*map(str, range(7, 25)), "", "007", "0"]
-SITES = ["", " pad ", "TRN-1", "remote", "Zürn", "a.b", 'Hask, "2"\\', "two\nlines", "cr\r\nlf", "霧"]
+SITES = ["", " pad ", "TRN-1", "remote", "Zürn", "a.b", 'Hask, "2"\\', "a\nb", "a\r\nb", "霧"]
 CALLS = [*(f"R{number}" for number in range(220)), "", "é"]
 STUCK_CALL = "R1"
 LOGINS = ["ann", "ANN ", " bo", "cy", "di", "ed", ""]
@@ -63,7 +63,8 @@ def write_tables(folder: Path, rows: dict[str, list[dict[str, Any]]]) -> str:
     """Write every warehouse table to `folder`; those not in `rows` are empty."""
     for table in TABLE_SCHEMAS:
         schema = to_arrow_schema(declared_schema(table))
-        pq.write_table(pa.Table.from_pylist(rows.get(table, []), schema), folder / f"{table}.parquet")
+        content = pa.Table.from_pylist(rows.get(table, []), schema)
+        pq.write_table(content, folder / f"{table}.parquet")
     return str(folder)
 
 

@@ -30,7 +30,8 @@ def second(frame):
 
 
 def test_one_qualifying_row_flags_all_pairs_of_its_expert(cohort, second):
-    flagged = comparison.flag_comparison(comparison.attach_comparison(cohort, second, "x"), "x", HIGH)
+    compared = comparison.attach_comparison(cohort, second, "x")
+    flagged = comparison.flag_comparison(compared, "x", HIGH)
     assert_rows(
         flagged.select("expert_id", "x__is_outlier"), [*[(1, True)] * 4, (2, False), (None, False)]
     )

@@ -17,8 +17,8 @@ def test_counting_and_pairing_both_give_the_sum_over_all_pairs(frame, crowded_ab
         """Around 1970, so that times and durations of both signs occur."""
         micros = draw.choice([0, 1, 500_000, 999_999, draw.randrange(1_000_000)])
         offset = timedelta(seconds=draw.choice([-4000, -2, -1, 0, 1, 4000]), microseconds=micros)
-        key = draw.choice([*"aaaaaabbcd", None])
-        return key, draw.choice(["x", None]), draw.choice([*[datetime(1970, 1, 1) + offset] * 9, None])
+        time = datetime(1970, 1, 1) + offset if draw.random() < 0.9 else None
+        return draw.choice([*"aaaaaabbcd", None]), draw.choice(["x", None]), time
 
     starts = [(*moment(), draw.choice([1, None])) for _ in range(300)]
     stops = [moment() for _ in range(200)]
@@ -26,7 +26,8 @@ def test_counting_and_pairing_both_give_the_sum_over_all_pairs(frame, crowded_ab
     for key, kind, start, number in starts:
         for other, expert, stop in stops:
             if key is not None and key == other:
-                sums[kind, expert][0] += int((stop - start).total_seconds()) if start and stop else 0
+                seconds = (stop - start).total_seconds() if start and stop else 0
+                sums[kind, expert][0] += int(seconds)
                 sums[kind, expert][1] += number is not None
 
     means = mean_duration(
@@ -44,7 +45,7 @@ def test_a_stuck_key_with_ten_billion_pairs_is_summed_without_forming_them(spark
 
     def moments(delay):
         at = base + F.make_dt_interval(secs=F.col("id") + delay)
-        return Moments(spark.range(count).select("id", F.lit("stuck").alias("k"), at.alias("t")), "t")
+        return Moments(spark.range(count).withColumns({"k": F.lit("stuck"), "t": at}), "t")
 
     means = mean_duration(moments(0), moments(count + 0.5), on="k", counted="id")
     assert rows_of(means) == [(count**3, count**2, count)]

@@ -78,8 +78,8 @@ def test_elapsed_seconds_are_cut_toward_zero_on_the_wall_clock(evaluate):
 
 
 def test_week_ends_on_the_friday_on_or_after(evaluate):
-    friday, saturday = date(2026, 3, 13), date(2026, 3, 14)
-    evaluate(temporal.week_ending("day"), "day date", (friday, friday), (saturday, date(2026, 3, 20)))
+    friday, saturday, next_friday = (date(2026, 3, day) for day in (13, 14, 20))
+    evaluate(temporal.week_ending("day"), "day date", (friday, friday), (saturday, next_friday))
 
 
 def test_canonical_id_takes_ascii_digits_of_any_length(evaluate):

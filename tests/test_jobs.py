@@ -16,7 +16,6 @@ from cohortsmith import (
     JobPlan,
     JobWarning,
     MissingColumnError,
-    Selection,
     Source,
     SourceKinds,
     run_job,
@@ -88,7 +87,8 @@ def test_output_follows_the_primary_metric_after_promotion(promoting_job, tables
     assert result.output_name == "cancels_cohort_4_2026-03-12"
     assert result.counts == StageCounts(5, 4, 3, 2)
     assert "primary__calc" not in result.cohort.columns
-    written = written_rows(tmp_path / result.output_name, "expert_id", "calc", "percentile", "cohort")
+    output = tmp_path / result.output_name
+    written = written_rows(output, "expert_id", "calc", "percentile", "cohort")
     assert written == [(4, 0.6, 1.0, "4"), (2, 0.8, 2 / 3, "4")]
 
 
@@ -124,11 +124,12 @@ def test_join_keys_survive_yaml_reading_on_as_true():
     assert parse_job(content).comparisons[0].on == ["expert_id", "site"]
 
 
-def test_unknown_keys_and_self_comparisons_warn(promoting_job, tables, kinds):
+def test_unknown_keys_and_self_comparisons_warn(tables, kinds):
     with pytest.warns(JobWarning, match="validity.denominator_limt"):
         parse_job({"query": {"query_type": "primary"}, "validity": {"denominator_limt": 5}})
+    with_itself = Job(Source("primary"), comparisons=[Comparison("x", Source("primary"))])
     with pytest.warns(JobWarning, match="re-reads the primary"):
-        JobPlan(Job(Source("primary"), comparisons=[Comparison("x", Source("primary"))]), tables, kinds)
+        JobPlan(with_itself, tables, kinds)
     with warnings.catch_warnings(action="error", category=JobWarning):
         JobPlan(parse_job(yaml.safe_load(PROMOTING_JOB)), tables, kinds)
 

@@ -61,7 +61,8 @@ def test_ingest_takes_each_file_once(spark, warehouse, tmp_path):
         events["behaviour_events"].write.mode("append").parquet(f"{tmp_path}/feed")
 
     def ingest():
-        return ingest_events(follow(spark, "behaviour_events", f"{tmp_path}/feed"), f"{tmp_path}/out")
+        events = follow(spark, "behaviour_events", f"{tmp_path}/feed")
+        return ingest_events(events, f"{tmp_path}/out")
 
     usable = {"name": "hit", "time": "2026-03-05T03:00:00Z", "session_id": ""}
     deliver(usable, {"name": "hit", "time": "n/a"})

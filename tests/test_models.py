@@ -39,8 +39,8 @@ def test_sale_propensity_scores_every_opportunity(spark, tangled_dir):
         FROM ({metrics_sql.SALES_ROWS})
         WHERE event_date {standard_sql.THIS_WEEK} AND reservation_id IS NOT NULL
         GROUP BY reservation_id HAVING max(opportunity) > 0"""
-    scored = models.sale_propensity(spark, tangled_dir)
-    assert_matches_sql(scored.filter("probability BETWEEN 0 AND 1").drop("probability"), tangled_dir, sql)
+    scored = models.sale_propensity(spark, tangled_dir).filter("probability BETWEEN 0 AND 1")
+    assert_matches_sql(scored.drop("probability"), tangled_dir, sql)
 
 
 def test_sale_propensity_is_optimal_and_beats_the_sale_rate_on_held_out_calls(spark, tmp_path):
@@ -176,6 +176,7 @@ def test_uplift_finds_a_planted_effect_that_the_naive_change_overstates(frame):
         client string, percentile double, in_cohort boolean, before_num double, before_den int,
         after_num double, after_den int"""
     outcomes = frame(schema, *rows, ("lone", 1.0, True, 5.0, 1, 4.0, 1))
+    outcomes = outcomes.withColumn("calc", F.col("before_num"))
 
     found = {row.client: row for row in coaching_uplift(outcomes, cut=0.75).collect()}
     for client, effect in effects.items():

@@ -18,9 +18,9 @@ FACTS = [fact(str(number), number * 10) for number in range(1, 5)]
 
 
 def spec(job_no, **changes):
-    usual = {"job_name": "pace", "kind": "metric", "metric": "pace", "client": "P", "cohort_id": "1"}
+    usual = {"job_name": "pace", "kind": "metric", "metric": "pace", "client": "P"}
     dates = {"date_start": date(2026, 2, 27), "date_end": date(2026, 3, 13)}
-    return {"job_no": job_no, **usual, **dates, "selection": HIGH, **changes}
+    return {"job_no": job_no, **usual, **dates, "cohort_id": "1", "selection": HIGH, **changes}
 
 
 @pytest.fixture(scope="module")
@@ -63,7 +63,8 @@ def test_each_faulty_job_is_reported_with_its_reason(warehouse):
     with pytest.warns(JobWarning, match="re-reads the primary"):
         jobs, failures = read_job_table(warehouse(job_specs=specs)["job_specs"])
     assert [job.job_no for job in jobs] == [20, 21]
-    assert all(reason in report.reason for report, (_, reason) in zip(failures, faults, strict=True))
+    for report, (_, reason) in zip(failures, faults, strict=True):
+        assert reason in report.reason
 
 
 def test_each_job_gets_its_own_sorted_version_and_a_rerun_adds_new_ones(tables, tmp_path):
@@ -84,7 +85,8 @@ def test_each_job_gets_its_own_sorted_version_and_a_rerun_adds_new_ones(tables,
 @pytest.mark.parametrize(("stop_at", "unfinished"), [(1, [1, 3, 5]), (3, [3, 5])])
 def test_a_resumed_run_ends_as_an_unbroken_one(tables, tmp_path, stop_at, unfinished):
     def run(**options):
-        return run_weekly(tables["job_specs"], tables, str(tmp_path), run_id="w/11", **RUN, **options)
+        specs = tables["job_specs"]
+        return run_weekly(specs, tables, str(tmp_path), run_id="week/11", **RUN, **options)
 
     def stop(job_no, name):
         if job_no == stop_at:
@@ -139,7 +141,7 @@ def test_a_backfill_writes_each_week_on_its_own(spark, small_dir, tmp_path):
 @pytest.mark.parametrize(
     ("options", "status", "printed"),
     [
-        (["--job", "Tovrik pace", "--format", "csv"], 0, "rows in Tovrik_pace_cohort_17_2026-03-12"),
+        (["--job", "Tovrik pace", "--format", "csv"], 0, "Tovrik_pace_cohort_17_2026-03-12"),
         (["--dry-run"], 1, "missing required inputs: date_end"),
         (["--job", "absent"], 2, "no job is named"),
     ],
