@@ -81,16 +81,17 @@ def call_join_coverage(tables: Warehouse) -> DataFrame:
 def roster_conflicts(actions: DataFrame, roster: DataFrame) -> DataFrame:
     """The logins with actions that the roster credits to nobody, or to several experts.
 
-    Actions are counted per login and day before they meet the roster.
+    Before they meet, actions are counted per login and day, and the roster is reduced to the
+    least and greatest holder of each period. Several experts hold a login if those two differ.
     """
     days = staff_actions(actions).groupBy("login", "action_date").agg(F.count("*").alias("actions"))
-    periods = roster.select(
-        normalized_key("login").alias("login"), "expert_id", "valid_from", "valid_to"
+    periods = roster.groupBy(normalized_key("login").alias("login"), "valid_from", "valid_to").agg(
+        F.min("expert_id").alias("least"), F.max("expert_id").alias("greatest")
     )
     holders = (
-        join_effective_dated(days, periods.distinct(), "login", "action_date")
+        join_effective_dated(days, periods, "login", "action_date")
         .groupBy("login", "action_date", "actions")
-        .agg(F.min("expert_id").alias("least"), F.max("expert_id").alias("greatest"))
+        .agg(F.min("least").alias("least"), F.max("greatest").alias("greatest"))
     )
     count, least = F.col("actions"), F.col("least")
     logins = holders.groupBy("login").agg(

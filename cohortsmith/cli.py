@@ -57,6 +57,7 @@ def parse_arguments(argv: Sequence[str] | None) -> argparse.Namespace:
     _add_run_options(weekly)
     weekly.add_argument("--output", required=True, help="folder of published cohorts")
     weekly.add_argument("--run-id", help="give the same id again to resume a stopped run")
+    weekly.add_argument("--jobs-per-plan", type=int, help="publish in waves of this many jobs")
     weekly.set_defaults(command=_weekly)
 
     run = commands.add_parser("run", help="run the jobs of a YAML file")
@@ -104,6 +105,7 @@ def _weekly(spark: SparkSession, arguments: argparse.Namespace) -> int:
         run_date=arguments.run_date,
         weeks_later=arguments.weeks_later,
         run_id=arguments.run_id,
+        jobs_per_plan=arguments.jobs_per_plan,
         format=arguments.format,
     )
     return _print_reports(result.reports)

@@ -5,23 +5,22 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortsmith.operators.joins import lookup_join
+from cohortsmith.operators.joins import lookup_join, null_safe_join
 from cohortsmith.sinks.scratch import materialize
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """`node, component` for every node with a link; `edges` has the columns `a` and `b`.
 
-    `component` is one of the component's nodes. The method is randomised contraction (Bögeholz,
-    Brand and Todor, 2020): every node follows the neighbour with the least hash, here for two
-    steps, and merges into it. That shrinks a graph of any shape by a constant share per pass, so
-    the passes grow with the logarithm of the largest component and their total work is linear.
+    `component` is one of the component's nodes. The method is a variant of randomised
+    contraction (Bögeholz, Brand and Todor, 2020): each pass merges every node into a nearby one
+    with a low hash, and goes on with the smaller graph. A star collapses at once and a chain
+    shrinks by about half, so the passes grow with the logarithm of the longest chain.
     """
     graph = _simple_graph(edges)
     merges = []
     while not merges or not graph.isEmpty():
-        chosen = _merge_into_neighbour(graph, seed=len(merges))
-        merged = materialize(_relabel(chosen, "component", chosen))
+        merged = materialize(_contract(graph, seed=len(merges)))
         merges.append(merged)
         graph = _simple_graph(_relabel(_relabel(graph, "a", merged), "b", merged))
     components = merges.pop()
@@ -54,13 +53,20 @@ def _simple_graph(edges: DataFrame) -> DataFrame:
     return materialize(ordered.distinct())
 
 
-def _merge_into_neighbour(graph: DataFrame, seed: int) -> DataFrame:
-    ends = [
-        F.struct(F.xxhash64(F.lit(seed), end).alias("hash"), F.col(end).alias("node"))
-        for end in ("a", "b")
-    ]
-    offers = graph.select(F.explode(F.array("a", "b")).alias("node"), F.least(*ends).alias("offer"))
-    return offers.groupBy("node").agg(F.min("offer")["node"].alias("component"))
+def _contract(graph: DataFrame, seed: int) -> DataFrame:
+    """Each node picks its neighbour of least hash, and merges into that or into that one's pick."""
+
+    def offer(node: str, neighbour: str) -> Column:
+        hashed = F.xxhash64(F.lit(seed), neighbour).alias("hash")
+        pick = F.struct(hashed, F.col(neighbour).alias("node"))
+        return F.struct(F.col(node).alias("node"), pick.alias("pick"))
+
+    offers = graph.select(F.inline(F.array(offer("a", "b"), offer("b", "a"))))
+    picks = offers.groupBy("node").agg(F.min("pick").alias("pick"))
+    two_steps = null_safe_join(
+        picks.withColumn("via", F.col("pick.node")), picks.toDF("via", "next_pick"), ["via"]
+    )
+    return two_steps.select("node", F.least("pick", "next_pick")["node"].alias("component"))
 
 
 def _relabel(df: DataFrame, name: str, merged: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ from cohortsmith.operators.filters import Eligibility
 from cohortsmith.operators.selection import Labels, Selection
 from cohortsmith.plans.job import UNNAMED, Comparison, Enrichment, Job, Source
 from cohortsmith.plans.kinds import SourceKinds
-from cohortsmith.plans.report import VALIDATED, JobReport, require_job_name
+from cohortsmith.plans.report import VALIDATED, JobReport, raise_if_cancelled, require_job_name
 from cohortsmith.plans.roll_forward import roll_job
 from cohortsmith.plans.runner import JobPlan
 from cohortsmith.sinks.location import Location
@@ -198,6 +198,7 @@ def _attempt(job_no: int, plan: JobPlan, output_dir: str, run_date: date, format
     try:
         result = plan.run(output_dir, run_date, format)
     except Exception as error:
+        raise_if_cancelled(error)
         return JobReport.failure(job_no, plan.job.name, error)
     return JobReport.success(job_no, plan.job.name, result.counts, result.output_name)
 

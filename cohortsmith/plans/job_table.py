@@ -68,6 +68,14 @@ class TableJob:
             raise InvalidJobError(f"kind {job.primary.kind!r} has no site to apply a rule to")
         return job
 
+    @property
+    def table_names(self) -> list[str]:
+        """The warehouse tables that this job reads."""
+        sources = [METRIC_KINDS[m.kind] for m in (self.primary, self.comparison) if m]
+        if self.exemplar:
+            sources.append(EXEMPLAR_KINDS[self.exemplar.kind])
+        return [name for source in sources for name in source.tables]
+
     def primary_only(self) -> TableJob:
         """This job without its comparison and example call."""
         return replace(self, comparison=None, exemplar=None)

@@ -18,38 +18,68 @@ Inputs = Mapping[str, Any]
 SourceBuilder = Callable[[Warehouse, Inputs], DataFrame]
 
 DATES = ("date_start", "date_end")
-_BY_PROGRAMME = ("metric", "client")
-_BY_UNIT = ("client", "business_unit")
 
 
 @dataclass(frozen=True)
 class BuiltIn:
-    """A built-in source: the inputs that scope it, and its forms for one and for many scopes.
+    """A built-in source: its forms for one and for many scopes, and the `tables` that it reads.
 
-    `site` is "own" if its rows have a site, "blank" if a job treats their site as unknown, and
-    None if site rules make no sense for it.
+    `dimensions` are the inputs that scope it. `site` is "own" if its rows have a site, "blank"
+    if a job treats their site as unknown, and None if site rules make no sense for it.
     """
 
-    dimensions: tuple[str, ...]
     for_one: Callable[..., DataFrame]
     for_many: Callable[..., DataFrame]
+    tables: tuple[str, ...]
+    dimensions: tuple[str, ...] = ("client", "business_unit")
     site: str | None = None
 
 
 METRIC_KINDS = {
-    "metric": BuiltIn(_BY_PROGRAMME, kpi.kpi_metric, kpi.kpi_by_window, "own"),
+    "metric": BuiltIn(
+        kpi.kpi_metric,
+        kpi.kpi_by_window,
+        tables=("metric_facts",),
+        dimensions=("metric", "client"),
+        site="own",
+    ),
     "adherence": BuiltIn(
-        _BY_UNIT, adherence.behaviour_adherence, adherence.adherence_by_window, "blank"
+        adherence.behaviour_adherence,
+        adherence.adherence_by_window,
+        tables=(
+            "call_segments",
+            "outbound_legs",
+            "routing_dim",
+            "call_tags",
+            "sales_funnel",
+            "behaviour_events",
+        ),
+        site="blank",
+    ),
+    "override": BuiltIn(
+        overrides.override_rate,
+        overrides.override_rate_by_window,
+        tables=("override_actions", "action_staging", "roster"),
     ),
-    "override": BuiltIn(_BY_UNIT, overrides.override_rate, overrides.override_rate_by_window),
     "transfer": BuiltIn(
-        _BY_UNIT, transfers.transfer_duration, transfers.transfer_duration_by_window, "blank"
+        transfers.transfer_duration,
+        transfers.transfer_duration_by_window,
+        tables=("call_transfers", "call_tags"),
+        site="blank",
     ),
 }
 
 EXEMPLAR_KINDS = {
-    "call": BuiltIn(_BY_UNIT, exemplars.longest_call, exemplars.longest_call_by_window),
-    "transfer": BuiltIn(_BY_UNIT, exemplars.longest_transfer, exemplars.longest_transfer_by_window),
+    "call": BuiltIn(
+        exemplars.longest_call,
+        exemplars.longest_call_by_window,
+        tables=("call_segments", "call_tags"),
+    ),
+    "transfer": BuiltIn(
+        exemplars.longest_transfer,
+        exemplars.longest_transfer_by_window,
+        tables=("call_transfers", "call_tags"),
+    ),
 }
 
 

@@ -54,10 +54,7 @@ class JobReport:
 
     @classmethod
     def failure(cls, job_no: int, job_name: str, error: Exception) -> JobReport:
-        """Record why a job failed. A cancellation is raised again, as it must end the run."""
         lines = str(getattr(error, "java_exception", error)).strip().splitlines()
-        if any("SPARK_JOB_CANCELLED" in line for line in lines):
-            raise error
         reason = lines[0] if lines else type(error).__name__
         logger.warning("job %d (%s) failed: %s", job_no, job_name, reason)
         logger.debug("details of the failure", exc_info=error)
@@ -82,6 +79,12 @@ def summary_frame(spark: SparkSession, reports: Iterable[JobReport]) -> DataFram
     return parameter_frame(spark, rows, _SUMMARY_SCHEMA)
 
 
+def raise_if_cancelled(error: Exception) -> None:
+    """Someone who cancels Spark's work means to end the run, not to fail one job of it."""
+    if "SPARK_JOB_CANCELLED" in str(error):
+        raise error
+
+
 def require_job_name(wanted: str | None, names: Sequence[str]) -> None:
     """Refuse to run a single job whose name is not among `names`."""
     if wanted is not None and wanted not in names:

@@ -6,6 +6,7 @@ import logging
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass
 from datetime import date
+from itertools import batched
 from uuid import uuid4
 
 from py4j.protocol import Py4JJavaError
@@ -17,8 +18,8 @@ from cohortsmith.errors import CohortError
 from cohortsmith.operators.aggregates import MEASURES, union_feeds
 from cohortsmith.operators.selection import cohort_order
 from cohortsmith.plans.batch import COHORT_COLUMNS, JobBatch
-from cohortsmith.plans.job_table import TableJob, read_job_table
-from cohortsmith.plans.report import VALIDATED, JobReport, StageCounts
+from cohortsmith.plans.job_table import MAX_JOBS, TableJob, read_job_table
+from cohortsmith.plans.report import VALIDATED, JobReport, StageCounts, raise_if_cancelled
 from cohortsmith.plans.roll_forward import roll_table_job
 from cohortsmith.sinks.ledger import RunLedger
 from cohortsmith.sinks.outputs import OutputFolder, check_format, output_name
@@ -28,6 +29,9 @@ logger = logging.getLogger(__name__)
 
 _JOB_FAILURES = (CohortError, PySparkException, Py4JJavaError, OSError)
 
+# The batches that were computed, and a report for each job that could not be.
+_Outcome = tuple[list[JobBatch], list[JobReport]]
+
 
 @dataclass(frozen=True)
 class WeeklyResult:
@@ -61,6 +65,7 @@ def run_weekly(
     run_date: date | None = None,
     weeks_later: int = 0,
     run_id: str | None = None,
+    jobs_per_plan: int | None = None,
     format: str = "parquet",
     on_placed: Callable[[int, str], None] | None = None,
 ) -> WeeklyResult:
@@ -72,8 +77,11 @@ def run_weekly(
 
     Calling this again with the `run_id` of a run that stopped midway resumes it: only its
     unfinished jobs are computed, and they get the names that an unbroken run would have given
-    them. `on_placed(job_no, name)` is called when an output is in place but not yet marked
-    complete, which is the moment to set permissions on it or to check it.
+    them. All jobs share one plan unless `jobs_per_plan` is set, which costs more scans but loses
+    less work to a stop.
+
+    `on_placed(job_no, name)` is called when an output is in place but not yet marked complete,
+    which is the moment to set permissions on it or to check it.
     """
     check_format(format)
     run_date = run_date or date.today()
@@ -85,34 +93,52 @@ def run_weekly(
 
     ledger = RunLedger(OutputFolder(tables.spark, output_dir), run_id or uuid4().hex)
     logger.info("the id for resuming this run is %s", ledger.run_id)
-    finished = ledger.recover()
+    finished = ledger.finished()
     for job in jobs:
         if receipt := finished.get(job.job_no):
             counts = StageCounts(**receipt["counts"])
             reports.append(JobReport.success(job.job_no, job.name, counts, receipt["name"]))
 
-    batches, failed = _compute([job for job in jobs if job.job_no not in finished], tables)
-    for batch in batches:
-        reports += _publish(batch, ledger, run_date, format, on_placed)
-    result = _result([*reports, *failed], _all_cohorts(batches, tables))
+    computed = []
+    pending = [job for job in jobs if job.job_no not in finished]
+    for wave in batched(pending, jobs_per_plan or MAX_JOBS):
+        batches, failed = _compute(wave, tables)
+        computed += batches
+        reports += failed
+        for batch in batches:
+            reports += _publish(batch, ledger, run_date, format, on_placed)
+    result = _result(reports, _all_cohorts(computed, tables))
     ledger.record_summary([asdict(report) for report in result.reports])
     return result
 
 
-def _compute(
-    jobs: Sequence[TableJob], tables: Warehouse
-) -> tuple[list[JobBatch], list[JobReport]]:
+def _compute(jobs: Sequence[TableJob], tables: Warehouse) -> _Outcome:
+    """Compute the jobs whose tables can be opened. The others fail before anything is scanned."""
+    readable, unreadable = [], []
+    for job in jobs:
+        try:
+            tables.check(job.table_names)
+            readable.append(job)
+        except _JOB_FAILURES as error:
+            unreadable.append(JobReport.failure(job.job_no, job.name, error))
+    batches, failed = _compute_by_halves(readable, tables)
+    return batches, unreadable + failed
+
+
+def _compute_by_halves(jobs: Sequence[TableJob], tables: Warehouse) -> _Outcome:
     """Compute the jobs together. If that fails, halve them until the culprits stand alone."""
     if not jobs:
         return [], []
     try:
         return [JobBatch(jobs, tables).computed()], []
     except _JOB_FAILURES as error:
+        raise_if_cancelled(error)
         if len(jobs) == 1:
             return [], [JobReport.failure(jobs[0].job_no, jobs[0].name, error)]
+    logger.warning("a plan of %d jobs failed; trying each half on its own", len(jobs))
     middle = len(jobs) // 2
-    first, first_failed = _compute(jobs[:middle], tables)
-    second, second_failed = _compute(jobs[middle:], tables)
+    first, first_failed = _compute_by_halves(jobs[:middle], tables)
+    second, second_failed = _compute_by_halves(jobs[middle:], tables)
     return first + second, first_failed + second_failed
 
 

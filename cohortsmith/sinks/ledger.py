@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import json
-import logging
 from collections.abc import Mapping, Sequence
 from typing import Any
 from urllib.parse import quote
@@ -11,8 +10,6 @@ from uuid import uuid4
 
 from cohortsmith.sinks.outputs import OutputFolder, Staged, read_note
 
-logger = logging.getLogger(__name__)
-
 
 class RunLedger:
     """Tracks one run's outputs across its attempts.
@@ -45,28 +42,9 @@ class RunLedger:
         attempt = len(summaries.child_names()) + 1
         (summaries / f"attempt-{attempt}.json").write_text(json.dumps(reports, indent=1))
 
-    def recover(self) -> dict[int, dict[str, Any]]:
-        """Return the receipts of finished jobs, and free the names of this run's broken outputs.
-
-        A broken output is kept under `_incomplete` for inspection; nothing is deleted.
-        """
-        finished = {}
-        for name in self._reserved_names():
-            receipt = self.folder.receipt(name)
-            if receipt is None:
-                self._set_aside(name)
-            elif receipt.get("run_id") == self.run_id:
-                finished[receipt["job_no"]] = receipt
-        return finished
-
-    def _reserved_names(self) -> list[str]:
+    def finished(self) -> dict[int, dict[str, Any]]:
+        """The receipt of each job that an earlier attempt of this run completed."""
         notes = (read_note(self._attempts / name) for name in self._attempts.child_names())
-        return sorted({name for note in notes if note for name in note.values()})
-
-    def _set_aside(self, name: str) -> None:
-        broken = self.folder.root / name
-        if broken.exists():
-            shelf = self.folder.root / "_incomplete" / uuid4().hex
-            shelf.make_folder()
-            broken.move_to(shelf / name)
-            logger.warning("moved the incomplete output %s to %s", name, shelf)
+        names = {name for note in notes if note for name in note.values()}
+        receipts = filter(None, map(self.folder.receipt, names))
+        return {r["job_no"]: r for r in receipts if r.get("run_id") == self.run_id}

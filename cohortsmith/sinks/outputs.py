@@ -8,6 +8,7 @@ meant for one writer at a time.
 from __future__ import annotations
 
 import json
+import logging
 import re
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
@@ -25,8 +26,13 @@ from cohortsmith.sinks.location import Location
 from cohortsmith.sources.cohort_files import CSV_DIALECT, csv_reader
 from cohortsmith.sources.parameters import parameter_frame
 
+logger = logging.getLogger(__name__)
+
 RECEIPT = "_receipt.json"
 
+# Travels with the rows, so that a half-published output can be told from a folder of the user's.
+_OWN_MARK = "_cohortsmith"
+
 _WRITE_OPTIONS = {"parquet": {}, "csv": CSV_DIALECT}
 
 
@@ -98,14 +104,17 @@ class OutputFolder:
     def free_versions(self, names: Iterable[str]) -> list[str]:
         """For each name in turn, the first of `name`, `name_v2`, ... that is not yet taken.
 
-        Case is significant. Whatever lies in the folder counts as taken, whoever put it there.
+        Whatever lies in the folder holds its name, whoever put it there, except for an output
+        that a stopped run left incomplete.
         """
-        taken = set(self.root.child_names())
-        versions = []
+        present, versions = set(self.root.child_names()), []
+
+        def is_free(version: str) -> bool:
+            return version not in versions and (version not in present or self._is_broken(version))
+
         for name in names:
             candidates = (name if n == 1 else f"{name}_v{n}" for n in count(1))
-            versions.append(next(version for version in candidates if version not in taken))
-            taken.add(versions[-1])
+            versions.append(next(filter(is_free, candidates)))
         return versions
 
     def stage(self, df: DataFrame, format: str) -> Staged:
@@ -140,7 +149,16 @@ class OutputFolder:
         }
 
     def place(self, staged: Staged, name: str) -> None:
-        """Move staged rows to a free name. They are not complete until they are sealed."""
+        """Move staged rows to a free name. They are not complete until they are sealed.
+
+        An incomplete output of that name is kept under `_incomplete`, for inspection.
+        """
+        if self._is_broken(name):
+            shelf = self.root / "_incomplete" / uuid4().hex
+            shelf.make_folder()
+            (self.root / name).move_to(shelf / name)
+            logger.warning("moved the incomplete output %s to %s", name, shelf)
+        (staged.location / _OWN_MARK).write_text("")
         staged.location.move_to(self.root / name)
 
     def seal(self, staged: Staged, name: str, notes: Mapping[str, Any] | None = None) -> None:
@@ -148,6 +166,9 @@ class OutputFolder:
         receipt = {**(notes or {}), "format": staged.format, "schema": staged.schema.jsonValue()}
         (self.root / name / RECEIPT).write_text(json.dumps(receipt))
 
+    def _is_broken(self, name: str) -> bool:
+        return (self.root / name / _OWN_MARK).exists() and self.receipt(name) is None
+
 
 def check_format(format: str) -> str:
     """Return `format` if cohorts can be published in it."""

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field
 from datetime import timedelta
 from typing import Protocol
@@ -102,11 +102,18 @@ class Warehouse:
         """A copy in which the given names are added or bound anew."""
         return Warehouse(self.spark, {**self._bindings, **bindings})
 
-    def __getitem__(self, name: str) -> DataFrame:
+    def check(self, names: Iterable[str]) -> list[DataFrame]:
+        """Open the named tables now, so that a missing or malformed one raises here."""
+        return [self[name] for name in names]
+
+    def binding(self, name: str) -> Binding | DataFrame:
         if name not in self._bindings:
             raise InvalidJobError(f"no table is bound to {name!r}; bound names: {self.names}")
+        return self._bindings[name]
+
+    def __getitem__(self, name: str) -> DataFrame:
         if name not in self._opened:
-            binding = self._bindings[name]
+            binding = self.binding(name)
             df = binding if isinstance(binding, DataFrame) else binding.load(self.spark)
             self._opened[name] = check_schema(df, name) if name in TABLE_SCHEMAS else df
         return self._opened[name]

@@ -10,17 +10,23 @@ from pyspark.sql import functions as F
 
 from cohortsmith import (
     Comparison,
+    Eligibility,
+    Files,
     InvalidJobError,
     Job,
     JobFile,
     JobPlan,
     JobWarning,
     MissingColumnError,
+    Selection,
     Source,
     SourceKinds,
+    Warehouse,
     run_job,
     run_job_file,
 )
+from cohortsmith.functions.numeric import indicator
+from cohortsmith.operators.aggregates import ratio_metric
 from cohortsmith.plans.job_file import parse_job
 from cohortsmith.plans.report import StageCounts
 from cohortsmith.plans.roll_forward import roll_job
@@ -110,6 +116,30 @@ def test_blank_sections_are_no_rules(tables, kinds):
     assert rows_of(cohort, "expert_id", "cohort") == [(4, ""), (5, ""), (2, ""), (1, "")]
 
 
+def test_any_table_and_key_can_be_ranked(spark, medium_dir):
+    """The quarter of suppliers with the most returns."""
+
+    def return_rate(tables, inputs):
+        lines = tables["lineitem"].filter("l_linestatus = 'F' AND year(l_shipdate) = 1998")
+        sites = tables["supplier"].join(tables["nation"], F.expr("s_nationkey = n_nationkey"))
+        located = lines.join(sites, F.expr("l_suppkey = s_suppkey"))
+        returned = indicator(F.col("l_returnflag") == "R")
+        return ratio_metric(located, ["s_suppkey", "n_name"], returned, F.lit(1))
+
+    names = ("lineitem", "supplier", "nation")
+    tables = Warehouse(spark, {name: Files(f"{medium_dir}/{name}.parquet") for name in names})
+    job = Job(
+        Source("returns"),
+        key="s_suppkey",
+        denominator_limit=35,
+        eligibility=Eligibility(exclude=["n_2"], site_col="n_name"),
+        selection=Selection(cut=0.75, direction="lower_is_good"),
+    )
+    result = JobPlan(job, tables, SourceKinds().register("returns", return_rate)).compute()
+    assert result.counts == StageCounts(100, 92, 77, 20)
+    assert rows_of(result.cohort, "s_suppkey", "num", "den", "calc")[0] == (75, 20, 42, 0.476)
+
+
 def test_later_inputs_win():
     query = {"query_type": "x", "extra_params": {"d": "extra"}}
     comparison = {"query": query, "inputs_override": dict.fromkeys("cd", "override")}

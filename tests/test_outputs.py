@@ -39,6 +39,15 @@ def test_versions_never_touch_what_the_folder_holds(spark, frame, tmp_path):
         folder.read("job_v2")
 
 
+def test_an_incomplete_output_gives_up_its_name_but_is_kept(spark, frame, tmp_path):
+    folder = OutputFolder(spark, str(tmp_path))
+    folder.place(folder.stage(frame("n int", (1,)), "parquet"), "job")
+    assert folder.names() == []
+    assert folder.publish(frame("n int", (2,)), "job") == "job"
+    (shelved,) = tmp_path.glob("_incomplete/*/job")
+    assert (rows_of(folder.read("job")), written_rows(shelved, "n")) == ([(2,)], [(1,)])
+
+
 def test_csv_round_trip_is_exact(spark, frame, tmp_path):
     texts = [None, "", " ", " pad ", '"', '""', "a,b", "a\nb", "a\r\nb", "a\rb", "\n", "\\", "a\\"]
     texts += ['\\"', "\\N", "null", "#note", "007", "霧見台", "\t", "﻿x"]

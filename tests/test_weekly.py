@@ -114,6 +114,28 @@ def test_a_job_whose_table_is_unreadable_fails_alone(warehouse, tmp_path):
     assert done.status == "success" and done.counts.rows_out == 3
 
 
+def test_a_job_that_fails_at_work_is_singled_out_of_its_plan(warehouse, tmp_path):
+    overflowing = [fact("1", 2**62, metric="huge")] * 2
+    specs = [spec(1), spec(2, metric="huge"), spec(3)]
+    tables = warehouse(metric_facts=FACTS + overflowing, job_specs=specs)
+    result = run_weekly(tables["job_specs"], tables, str(tmp_path), jobs_per_plan=2, **RUN)
+    assert [report.output_name for report in result.reports] == [NAMES[0], None, NAMES[2]]
+    assert "overflow" in result.reports[1].reason
+    assert sorted(values_of(result.cohorts, "job_no")) == [1, 1, 1, 3, 3, 3]
+
+
+def test_cancelling_ends_the_run(spark, tables, tmp_path):
+    context = spark.sparkContext
+    context.setJobGroup("cancelled", "a run that an operator has stopped")
+    context._jsc.sc().cancelJobGroupAndFutureJobs("cancelled")
+    try:
+        with pytest.raises(Exception, match="cancelled"):
+            run_weekly(tables["job_specs"], tables, str(tmp_path))
+    finally:
+        context._jsc.clearJobGroup()
+    assert not list(tmp_path.glob("_runs/*/summaries"))
+
+
 def test_a_dry_run_touches_no_facts_and_unknown_names_are_refused(tables, tmp_path):
     specs, blind = tables["job_specs"], tables.bind(metric_facts=Files(f"{tmp_path}/gone"))
     reports = run_weekly(specs, blind, str(tmp_path), dry_run=True).reports
