@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortsmith.operators.overlap import Overlap
-from cohortsmith.sources.cohort_files import CSV_DIALECT, separator_of
+from cohortsmith.sources.cohort_files import separator_of
+from cohortsmith.sources.csv_dialect import CSV_DIALECT
 
 
 def export_cohort(df: DataFrame, path: str) -> None:

@@ -23,7 +23,7 @@ from pyspark.sql.types import StructType
 
 from cohortsmith.errors import InvalidJobError
 from cohortsmith.sinks.location import Location
-from cohortsmith.sources.cohort_files import CSV_DIALECT, csv_reader
+from cohortsmith.sources.csv_dialect import CSV_DIALECT, csv_reader
 from cohortsmith.sources.parameters import parameter_frame
 
 logger = logging.getLogger(__name__)

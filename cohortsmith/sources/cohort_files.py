@@ -1,40 +1,22 @@
-"""Reading cohort files, and the CSV dialect in which the library writes and reads them."""
+"""Reading cohorts that this library or anyone else has published."""
 
 from __future__ import annotations
 
+import posixpath
 from os import PathLike
-from pathlib import PurePosixPath
-from uuid import uuid4
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from cohortsmith.errors import InvalidJobError
-
-# RFC 4180 with nothing trimmed. A null is an empty field, and empty text is a pair of quotes.
-CSV_DIALECT = {
-    "header": "true",
-    "escape": '"',
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
-    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
-    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
-}
+from cohortsmith.sinks.outputs import OutputFolder
+from cohortsmith.sources.csv_dialect import csv_reader
 
 # The extensions of cohort files, with the field separator of those that are text.
 _SEPARATORS = {".csv": ",", ".tsv": "\t", ".txt": "\t", ".parquet": None}
 
 
-def csv_reader(spark: SparkSession) -> DataFrameReader:
-    """A reader for `CSV_DIALECT`.
-
-    Spark reads any field that equals its null marker as null, quoted or not. With a marker that
-    no file holds, only truly empty fields are null.
-    """
-    return spark.read.format("csv").options(**CSV_DIALECT, multiLine=True, nullValue=uuid4().hex)
-
-
 def read_cohort(spark: SparkSession, source: DataFrame | str | PathLike[str]) -> DataFrame:
-    """Read a cohort by its extension, in any case. A frame is passed through.
+    """Read a job's output, or a file by its extension in any case. A frame is passed through.
 
     Columns of text files are read as text, so ids keep their leading zeros.
     """
@@ -42,15 +24,20 @@ def read_cohort(spark: SparkSession, source: DataFrame | str | PathLike[str]) ->
         return source
     if not isinstance(source, (str, PathLike)):
         raise InvalidJobError(f"a cohort is a path or a DataFrame, not {type(source).__name__}")
-    separator = separator_of(str(source))
+    path = str(source).rstrip("/")
+    parent, name = posixpath.split(path)
+    outputs = OutputFolder(spark, parent or ".")
+    if outputs.receipt(name):
+        return outputs.read(name)
+    separator = separator_of(path)
     if separator is None:
-        return spark.read.parquet(str(source))
-    return csv_reader(spark).option("sep", separator).load(str(source))
+        return spark.read.parquet(path)
+    return csv_reader(spark).option("sep", separator).load(path)
 
 
 def separator_of(path: str) -> str | None:
     """The field separator of a text file, or None for Parquet. Other extensions are refused."""
-    extension = PurePosixPath(path).suffix.lower()
+    extension = posixpath.splitext(path)[1].lower()
     if extension not in _SEPARATORS:
         raise InvalidJobError(f"unsupported cohort file {path!r}; use one of {list(_SEPARATORS)}")
     return _SEPARATORS[extension]

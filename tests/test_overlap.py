@@ -1,8 +1,10 @@
 import pytest
 
-from cohortsmith import InvalidJobError, MissingColumnError, Overlap
+from cohortsmith import InvalidJobError, MissingColumnError, OutputFolder, Overlap
+from cohortsmith.cli import execute, parse_arguments
 from cohortsmith.sinks.exports import export_cohort, write_overlap
-from cohortsmith.sources.cohort_files import csv_reader, read_cohort
+from cohortsmith.sources.cohort_files import read_cohort
+from cohortsmith.sources.csv_dialect import csv_reader
 from tests.support import assert_rows, rows_of
 
 
@@ -63,6 +65,15 @@ def test_a_spreadsheet_export_with_a_byte_order_mark_is_read(spark, tmp_path):
     assert rows_of(read_cohort(spark, path), "expert_id", "site") == [("007", "Zürn"), ("8", None)]
 
 
+def test_the_command_line_compares_a_job_output_with_a_file(spark, cohort, tmp_path):
+    OutputFolder(spark, str(tmp_path)).publish(cohort("1", "2"), "pace_v1.2", "csv")
+    (tmp_path / "locked.txt").write_text("expert_id\n2\n")
+    cohorts = [f"new={tmp_path}/pace_v1.2/", f"old={tmp_path}/locked.txt"]
+    assert execute(spark, parse_arguments(["overlap", *cohorts, f"--prefix={tmp_path}/x"])) == 0
+    matrix = csv_reader(spark).load(f"{tmp_path}/x_pairwise")
+    assert rows_of(matrix) == [("new", "2", "1"), ("old", "1", "1")]
+
+
 def test_other_extensions_and_missing_ids_are_refused(spark, cohort):
     with pytest.raises(InvalidJobError, match="unsupported"):
         read_cohort(spark, "cohort.json")
