@@ -12,6 +12,7 @@ from cohortsmith.functions.numeric import or_zero, quotient
 from cohortsmith.metrics.kpi import USUAL_DENOMINATOR_LIMIT, kpi_by_window, peer_rows
 from cohortsmith.operators.ranking import percentile_rank
 from cohortsmith.operators.selection import Selection
+from cohortsmith.operators.windows import is_window
 from cohortsmith.scope import WEEK, DateWindow, Scope
 from cohortsmith.sinks.scratch import materialize
 from cohortsmith.sources.warehouse import Warehouse
@@ -90,17 +91,14 @@ def expert_outcomes(
     """
     periods = {"before": before, "after": after}
     rows = materialize(kpi_by_window(tables, [Scope(w, metric=metric) for w in periods.values()]))
-
-    def during(window: DateWindow) -> Column:
-        return (F.col("window_start") == window.start) & (F.col("window_end") == window.end)
-
+    eligible = peer_rows(rows.filter(is_window(before)), denominator_limit)
     population = weekly_standing(
-        percentile_rank(peer_rows(rows.filter(during(before)), denominator_limit), by=["client"]),
+        percentile_rank(eligible, by=["client"]),
         F.max("calc").alias("calc"),
         F.bool_or(selection.is_selected()).alias("in_cohort"),
     )
     sums = [
-        F.sum(or_zero(F.when(during(window), F.col(measure)))).alias(f"{period}_{measure}")
+        F.sum(or_zero(F.when(is_window(window), F.col(measure)))).alias(f"{period}_{measure}")
         for period, window in periods.items()
         for measure in ("num", "den")
     ]

@@ -22,6 +22,7 @@ SELF_SERVICE_ACTOR = "Web"
 UNKNOWN_LABELS = {"client": "Client Unknown", "business_unit": "Business Unit Unknown"}
 
 OVERRIDE_KEYS = ("expert_id", "client", "business_unit")
+FLAGS = ("overridden", "flagged")
 
 
 def override_rate(tables: Warehouse, scope: Scope) -> DataFrame:
@@ -34,8 +35,9 @@ def override_rate(tables: Warehouse, scope: Scope) -> DataFrame:
 
 
 def override_rate_by_window(tables: Warehouse, scopes: Sequence[Scope]) -> DataFrame:
-    actions = credited_actions(tables, scopes)
-    return dedup_rate(actions, [*WINDOW, *OVERRIDE_KEYS], "interaction_id", "overridden", "flagged")
+    actions = actions_during(tables["override_actions"], DateWindow.spanning(windows_of(scopes)))
+    credited = credit_actions(actions, tables, scopes)
+    return dedup_rate(credited, [*WINDOW, *OVERRIDE_KEYS], "interaction_id", *FLAGS)
 
 
 def staff_actions(actions: DataFrame, self_service: str = SELF_SERVICE_ACTOR) -> DataFrame:
@@ -48,24 +50,32 @@ def staff_actions(actions: DataFrame, self_service: str = SELF_SERVICE_ACTOR) ->
     )
 
 
+def actions_during(actions: DataFrame, window: DateWindow) -> DataFrame:
+    """The `staff_actions` of a window."""
+    # A loose bound on the raw timestamp reaches the scan, which the shifted date does not.
+    first = F.date_sub(F.lit(window.start), 1).cast("timestamp_ntz")
+    last = F.date_add(F.lit(window.end), 2).cast("timestamp_ntz")
+    near = actions.filter(F.col("created_at").between(first, last))
+    return staff_actions(near).filter(window.covers(F.col("action_date")))
+
+
 def resolve_entity(actions: DataFrame, staging: DataFrame, roster: DataFrame) -> DataFrame:
     """Credit each action to the expert of its staged call, or else to the holder of its login.
 
     Every match gives a row, so repeats in either table show up here. `resolved_by` tells which
     table named the expert.
     """
-    return _resolve(actions, staging, roster, consult_roster=F.lit(True))
+    return _resolve(staff_actions(actions), staging, roster, consult_roster=F.lit(True))
 
 
-def credited_actions(tables: Warehouse, scopes: Sequence[Scope]) -> DataFrame:
-    """The resolved actions of each window, for counting contacts.
+def credit_actions(actions: DataFrame, tables: Warehouse, scopes: Sequence[Scope]) -> DataFrame:
+    """Resolve `staff_actions` for counting contacts, once for each window that wants them.
 
     A contact counts once, so repeated matches are removed before they can multiply, and the
     roster is consulted only where staging names nobody.
     """
-    span = DateWindow.spanning(windows_of(scopes))
     resolved = _resolve(
-        tables["override_actions"].filter(_created_near(span)),
+        actions,
         tables["action_staging"].select("line_id", *OVERRIDE_KEYS, "segdate").distinct(),
         tables["roster"].select("expert_id", "login", "valid_from", "valid_to").distinct(),
         consult_roster=F.col("staged_id").isNull(),
@@ -85,7 +95,7 @@ def _resolve(
     )
     holders = roster.select("login", "valid_from", "valid_to", F.col("expert_id").alias("held_by"))
     matched = join_effective_dated(
-        staff_actions(actions).join(lines, "line_id", "left"),
+        actions.join(lines, "line_id", "left"),
         holders.withColumn("login", normalized_key("login")),
         "login",
         at=F.when(consult_roster, F.coalesce("segdate", "action_date")),
@@ -105,13 +115,6 @@ def _resolve(
     return default_dimensions(credited, UNKNOWN_LABELS)
 
 
-def _created_near(window: DateWindow) -> Column:
-    """A loose bound on the raw timestamp, which unlike the shifted date reaches the scan."""
-    first = F.date_sub(F.lit(window.start), 1).cast("timestamp_ntz")
-    last = F.date_add(F.lit(window.end), 2).cast("timestamp_ntz")
-    return F.col("created_at").between(first, last)
-
-
 def _staged_in_scopes(scopes: Sequence[Scope]) -> Column:
     """Restate the scopes on staging's own columns, so that Spark filters it before the join."""
     condition = F.lit(True)

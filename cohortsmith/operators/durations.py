@@ -46,12 +46,8 @@ def mean_duration(
 
     pairs = lookup_join(ended, lookup_join(begun, crowded, [on], "left_anti"), [on])
     direct = pairs.withColumn("seconds", F.expr(f"(stop - start) DIV {_MICROS} * starts"))
-    indirect = _sum_by_counting(
-        lookup_join(begun, crowded, [on], "left_semi"),
-        lookup_join(ended, crowded, [on], "left_semi"),
-        on,
-        starts.by,
-    )
+    stuck = lookup_join(begun, crowded, [on], "left_semi")
+    indirect = _sum_by_counting(stuck, ended, on, starts.by)
     keys, copies = [*starts.by, *stops.by], F.col("stops")
     parts = union_feeds([direct, indirect])
     return ratio_metric(parts, keys, F.col("seconds") * copies, F.col("counted") * copies, scale=0)

@@ -50,6 +50,11 @@ def in_scopes(scopes: Sequence[Scope], dimensions: Sequence[str]) -> Column:
     return all_of(conditions)
 
 
+def is_window(window: DateWindow) -> Column:
+    """True for the rows that were bound to `window`."""
+    return (F.col("window_start") == window.start) & (F.col("window_end") == window.end)
+
+
 def explode_windows(df: DataFrame, conditions: Mapping[DateWindow, Column]) -> DataFrame:
     """Repeat each row for every window whose condition it meets.
 

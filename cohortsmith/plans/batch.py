@@ -135,7 +135,7 @@ class JobBatch:
         return union_feeds([promoted, pairs.filter(F.col("comparison_no").isNull())])
 
     def _with_examples(self, cohorts: DataFrame) -> DataFrame:
-        """An expert's longest recording serves every job whose least length it reaches."""
+        """Add the labels, and as the link the job's example recording or else its report."""
         labels = ("cohort", "coaching_override", "reference_link", "exemplar_no", "min_seconds")
         labelled = cohorts.join(self._settings.select("job_no", *labels), "job_no")
         shortest = min((job.min_seconds for job in self.jobs if job.exemplar), default=None)
@@ -193,7 +193,7 @@ class JobBatch:
         for name, kind in kinds.items():
             scopes = {number: m.scope for m, number in numbered.items() if m.kind == name}
             if scopes:
-                rows = kind.for_many(self.tables, list(scopes.values()), *arguments)
+                rows = kind.measure(self.tables, list(scopes.values()), *arguments)
                 wanted = [
                     (number, s.window.start, s.window.end, s.client, s.business_unit, s.metric)
                     for number, s in scopes.items()

@@ -78,3 +78,7 @@ class Job:
     enrichments: Sequence[Enrichment] = ()
     name: str = UNNAMED
     key: str = "expert_id"
+
+    @property
+    def sources(self) -> list[Source]:
+        return [self.source, *(step.source for step in (*self.comparisons, *self.enrichments))]

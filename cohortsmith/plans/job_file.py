@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import posixpath
 import warnings
 from collections.abc import Mapping, Sequence
@@ -19,11 +20,13 @@ from cohortsmith.plans.job import UNNAMED, Comparison, Enrichment, Job, Source
 from cohortsmith.plans.kinds import SourceKinds
 from cohortsmith.plans.report import VALIDATED, JobReport, raise_if_cancelled, require_job_name
 from cohortsmith.plans.roll_forward import roll_job
-from cohortsmith.plans.runner import JobPlan
+from cohortsmith.plans.runner import JobPlan, run_job
 from cohortsmith.sinks.location import Location
 from cohortsmith.sinks.outputs import check_format
 from cohortsmith.sources.warehouse import Warehouse
 
+logger = logging.getLogger(__name__)
+
 # The keys of a `selection` block, and the option of `Selection` that each one sets.
 _SELECTION_KEYS = {
     "outlier_limit_target": "basis",
@@ -171,36 +174,48 @@ def run_job_file(
 ) -> list[JobReport]:
     """Run the file's jobs, or those named `only`. A dry run validates them and stops.
 
-    All jobs are validated before the first reads any facts. A job that fails, whether in
-    validation or at work, is reported and does not stop the others. `weeks_later` reuses the file
-    of an earlier week: its jobs get the window of `run_date`, and their cohort ids rise.
+    All jobs are validated before any facts are read, and each built-in source is then scanned
+    once for all of them. A job that fails, whether in validation or at work, is reported and
+    does not stop the others. `weeks_later` reuses the file of an earlier week: its jobs get the
+    window of `run_date`, and their cohort ids rise.
     """
     require_job_name(only, job_file.names)
     check_format(format)
     run_date = run_date or date.today()
-    plans, reports = {}, {}
+    kinds, valid, reports = kinds or SourceKinds(), {}, {}
     for job_no, name in enumerate(job_file.names, start=1):
         if only in (None, name):
             try:
                 job = job_file.job(job_no - 1)
                 job = roll_job(job, run_date, weeks_later) if weeks_later else job
-                plans[job_no] = JobPlan(job, tables, kinds)
+                valid[job_no] = JobPlan(job, tables, kinds).job
                 reports[job_no] = JobReport(job_no, name, VALIDATED)
             except Exception as error:
                 reports[job_no] = JobReport.failure(job_no, name, error)
-    if not dry_run:
-        for job_no, plan in plans.items():
-            reports[job_no] = _attempt(job_no, plan, job_file.output_dir, run_date, format)
+    if dry_run:
+        return list(reports.values())
+
+    kinds = _sharing_scans_if_possible(kinds, list(valid.values()), tables)
+    for job_no, job in valid.items():
+        try:
+            done = run_job(job, tables, job_file.output_dir, run_date, format, kinds)
+            reports[job_no] = JobReport.success(job_no, job.name, done.counts, done.output_name)
+        except Exception as error:
+            raise_if_cancelled(error)
+            reports[job_no] = JobReport.failure(job_no, job.name, error)
     return list(reports.values())
 
 
-def _attempt(job_no: int, plan: JobPlan, output_dir: str, run_date: date, format: str) -> JobReport:
+def _sharing_scans_if_possible(
+    kinds: SourceKinds, jobs: Sequence[Job], tables: Warehouse
+) -> SourceKinds:
+    """One job's data may break a shared scan, and must not take the other jobs with it."""
     try:
-        result = plan.run(output_dir, run_date, format)
+        return kinds.sharing_scans(jobs, tables)
     except Exception as error:
         raise_if_cancelled(error)
-        return JobReport.failure(job_no, plan.job.name, error)
-    return JobReport.success(job_no, plan.job.name, result.counts, result.output_name)
+        logger.warning("a shared scan failed; each job will read its own sources")
+        return kinds
 
 
 def _name_of(content: Any) -> str:

@@ -115,7 +115,7 @@ def _measurement(
     """The source that `own` describes; inputs that it leaves null are the job's."""
     source = known_kind(kinds, own["kind"])
     inputs = {**job, **{name: value for name, value in own.items() if value is not None}}
-    return Measurement(own["kind"], Scope.from_inputs(inputs, source.dimensions))
+    return Measurement(own["kind"], source.scope(inputs))
 
 
 def _selection(owner: Mapping[str, Any]) -> Selection:

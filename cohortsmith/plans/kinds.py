@@ -2,15 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from dataclasses import dataclass, replace
 from typing import Any, TypeVar
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from cohortsmith.errors import InvalidJobError
 from cohortsmith.metrics import adherence, exemplars, kpi, overrides, transfers
+from cohortsmith.operators.aggregates import MEASURES
+from cohortsmith.operators.windows import in_scopes, is_window
+from cohortsmith.plans.job import Job
 from cohortsmith.scope import Scope
+from cohortsmith.sinks.scratch import materialize
 from cohortsmith.sources.warehouse import Warehouse
 
 Kind = TypeVar("Kind")
@@ -22,29 +28,54 @@ DATES = ("date_start", "date_end")
 
 @dataclass(frozen=True)
 class BuiltIn:
-    """A built-in source: its forms for one and for many scopes, and the `tables` that it reads.
+    """A built-in source, which `measure(tables, scopes)` computes for many scopes at once.
 
     `dimensions` are the inputs that scope it. `site` is "own" if its rows have a site, "blank"
     if a job treats their site as unknown, and None if site rules make no sense for it.
     """
 
-    for_one: Callable[..., DataFrame]
-    for_many: Callable[..., DataFrame]
+    measure: Callable[..., DataFrame]
     tables: tuple[str, ...]
+    columns: tuple[str, ...]
     dimensions: tuple[str, ...] = ("client", "business_unit")
     site: str | None = None
 
+    def scope(self, inputs: Inputs) -> Scope:
+        return Scope.from_inputs(inputs, self.dimensions)
+
+    def rows(self, tables: Warehouse, inputs: Inputs) -> DataFrame:
+        """The source's `columns` under one job's inputs."""
+        return self.narrow(self.rows_for_all(tables, [inputs]), inputs)
+
+    def rows_for_all(self, tables: Warehouse, wanted: Sequence[Inputs]) -> DataFrame:
+        """Rows from which `narrow` can take those of any of the `wanted` inputs."""
+        return self.measure(tables, [self.scope(inputs) for inputs in wanted])
+
+    def narrow(self, rows: DataFrame, inputs: Inputs) -> DataFrame:
+        scope = self.scope(inputs)
+        own = is_window(scope.window) & in_scopes([scope], self.dimensions)
+        return rows.filter(own).select(*self.columns)
+
+
+class BuiltInExemplar(BuiltIn):
+    """An expert's longest recording, which serves every job whose least length it reaches."""
+
+    def rows_for_all(self, tables: Warehouse, wanted: Sequence[Inputs]) -> DataFrame:
+        return self.measure(tables, list(map(self.scope, wanted)), min(map(min_seconds, wanted)))
+
+    def narrow(self, rows: DataFrame, inputs: Inputs) -> DataFrame:
+        return super().narrow(rows.filter(F.col("length_sec") >= min_seconds(inputs)), inputs)
+
 
 METRIC_KINDS = {
     "metric": BuiltIn(
-        kpi.kpi_metric,
         kpi.kpi_by_window,
         tables=("metric_facts",),
+        columns=(*kpi.KPI_KEYS, *MEASURES),
         dimensions=("metric", "client"),
         site="own",
     ),
     "adherence": BuiltIn(
-        adherence.behaviour_adherence,
         adherence.adherence_by_window,
         tables=(
             "call_segments",
@@ -54,31 +85,32 @@ METRIC_KINDS = {
             "sales_funnel",
             "behaviour_events",
         ),
+        columns=(*adherence.ADHERENCE_KEYS, *MEASURES),
         site="blank",
     ),
     "override": BuiltIn(
-        overrides.override_rate,
         overrides.override_rate_by_window,
         tables=("override_actions", "action_staging", "roster"),
+        columns=(*overrides.OVERRIDE_KEYS, *MEASURES),
     ),
     "transfer": BuiltIn(
-        transfers.transfer_duration,
         transfers.transfer_duration_by_window,
         tables=("call_transfers", "call_tags"),
+        columns=(*transfers.TAG_KEYS, *MEASURES),
         site="blank",
     ),
 }
 
 EXEMPLAR_KINDS = {
-    "call": BuiltIn(
-        exemplars.longest_call,
+    "call": BuiltInExemplar(
         exemplars.longest_call_by_window,
         tables=("call_segments", "call_tags"),
+        columns=("expert_id", "recording_link"),
     ),
-    "transfer": BuiltIn(
-        exemplars.longest_transfer,
+    "transfer": BuiltInExemplar(
         exemplars.longest_transfer_by_window,
         tables=("call_transfers", "call_tags"),
+        columns=("expert_id", "recording_link"),
     ),
 }
 
@@ -89,7 +121,11 @@ class SourceKind:
 
     build: SourceBuilder
     required: tuple[str, ...] = ()
-    blank_site: bool = False
+    built_in: BuiltIn | None = None
+
+    @property
+    def blank_site(self) -> bool:
+        return self.built_in is not None and self.built_in.site == "blank"
 
 
 class SourceKinds:
@@ -100,9 +136,11 @@ class SourceKinds:
     """
 
     def __init__(self) -> None:
-        self._kinds = {name: _metric_kind(source) for name, source in METRIC_KINDS.items()}
-        for name, source in EXEMPLAR_KINDS.items():
-            self._kinds[f"longest_{name}"] = _exemplar_kind(source)
+        examples = {f"longest_{name}": source for name, source in EXEMPLAR_KINDS.items()}
+        self._kinds = {
+            name: SourceKind(source.rows, (*source.dimensions, *DATES), source)
+            for name, source in {**METRIC_KINDS, **examples}.items()
+        }
 
     def register(
         self, name: str, build: SourceBuilder, required: Sequence[str] = ()
@@ -114,6 +152,23 @@ class SourceKinds:
     def __getitem__(self, name: str) -> SourceKind:
         return known_kind(self._kinds, name)
 
+    def sharing_scans(self, jobs: Iterable[Job], tables: Warehouse) -> SourceKinds:
+        """Compute each built-in kind that the valid `jobs` use more than once, for all of them.
+
+        Returns kinds, for these jobs only, that take their rows from the stored result.
+        """
+        uses = defaultdict(list)
+        for job in jobs:
+            for source in job.sources:
+                if not source.sql_template and self[source.kind].built_in:
+                    uses[source.kind].append(source.parameters(job.inputs))
+        shared = SourceKinds()
+        shared._kinds = dict(self._kinds)
+        for name, wanted in uses.items():
+            if len(wanted) > 1:
+                shared._kinds[name] = _precomputed(self[name], tables, wanted)
+        return shared
+
 
 def known_kind(kinds: Mapping[str, Kind], name: str | None) -> Kind:
     """Look a kind up, or refuse it and name the known ones."""
@@ -128,16 +183,6 @@ def min_seconds(inputs: Inputs) -> int:
     return exemplars.DEFAULT_MIN_SECONDS if given is None else given
 
 
-def _metric_kind(source: BuiltIn) -> SourceKind:
-    def build(tables: Warehouse, inputs: Inputs) -> DataFrame:
-        return source.for_one(tables, Scope.from_inputs(inputs, source.dimensions))
-
-    return SourceKind(build, (*source.dimensions, *DATES), blank_site=source.site == "blank")
-
-
-def _exemplar_kind(source: BuiltIn) -> SourceKind:
-    def build(tables: Warehouse, inputs: Inputs) -> DataFrame:
-        scope = Scope.from_inputs(inputs, source.dimensions)
-        return source.for_one(tables, scope, min_seconds(inputs))
-
-    return SourceKind(build, (*source.dimensions, *DATES))
+def _precomputed(kind: SourceKind, tables: Warehouse, wanted: Sequence[Inputs]) -> SourceKind:
+    rows = materialize(kind.built_in.rows_for_all(tables, wanted))
+    return replace(kind, build=lambda _, inputs: kind.built_in.narrow(rows, inputs))

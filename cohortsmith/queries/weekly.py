@@ -36,11 +36,12 @@ def weekly_cohort_run(
     return run_weekly(tables["job_specs"], tables, folder, run_date=RUN_DATE).cohorts
 
 
-def run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each job's status and rows after each stage. Why a job failed is logged as a warning."""
+def run_summary(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Each job's status and rows after each stage. The written report adds why a job failed."""
     tables = Warehouse.from_folder(spark, data_dir)
-    reports = preview_weekly(tables["job_specs"], tables).reports
-    return summary_frame(spark, reports).drop("output_name", "reason")
+    summary = summary_frame(spark, preview_weekly(tables["job_specs"], tables).reports)
+    path = f"{output_folder(spark, output_dir)}/run_summary"
+    return write_table(summary.drop("output_name"), path).drop("reason")
 
 
 def cohort_batch(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

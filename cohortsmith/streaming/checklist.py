@@ -59,7 +59,7 @@ def live_adherence(
         keys=ADHERENCE_KEYS,
         attach=lambda masks: lookup_join(ids, masks, ["call_id"]),
         roll_up=score,
-        baseline=calls.withColumn("mask", F.lit(0).cast("long")),
+        baseline=ids.withColumn("mask", F.lit(0)),
     )
 
 
@@ -69,5 +69,6 @@ def _ids_of(calls: DataFrame, legs: DataFrame) -> DataFrame:
         F.col("inbound_reservation_id").alias("reservation_id"),
         F.col("outbound_reservation_id").alias("call_id"),
     )
-    by_leg = null_safe_join(leg_ids.distinct(), calls, ["reservation_id"])
+    others = leg_ids.filter("call_id IS NOT NULL AND call_id IS DISTINCT FROM reservation_id")
+    by_leg = null_safe_join(others.distinct(), calls, ["reservation_id"])
     return calls.withColumn("call_id", F.col("reservation_id")).unionByName(by_leg)

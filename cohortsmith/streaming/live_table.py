@@ -65,36 +65,38 @@ def kept_by_key(
 def rolled_up(
     details: DataFrame,
     folder: str,
+    *,
     detail_keys: Sequence[str],
+    attach: Transform,
     keys: Sequence[str],
     roll_up: Transform,
-    attach: Transform = lambda details: details,
     baseline: DataFrame | None = None,
 ) -> LiveTable:
-    """Keep an aggregate of a streaming aggregate, which Spark cannot do without a watermark.
+    """Join a streaming aggregate to static tables and aggregate it again, by `keys`.
 
-    `details` is mirrored in a table of its own. After each batch, `attach` joins static tables
-    to give the details their `keys`, and `roll_up` recomputes the groups that the batch touched.
-    As that join follows the streaming aggregate, a hot key reaches it as a single row. Rows of
-    `baseline` enter every roll-up, so their groups are listed before anything has arrived. Both
-    writes are idempotent, and a stop between them does no harm.
+    Spark cannot chain two streaming aggregates without a watermark, and cannot split a hot key
+    in a streaming join. So each batch passes through three stored tables instead: the `details`
+    that changed, those rows after `attach` has joined them, and the groups that they touch,
+    which `roll_up` recomputes. Every write is idempotent, so a stop between them does no harm.
+
+    `baseline` holds joined rows to start from, so that groups are listed before anything arrives.
     """
     spark = details.sparkSession
-    detail_table = KeyedTable(spark, f"{folder}/details", details.schema, detail_keys)
-
-    def all_rows() -> DataFrame:
-        rows = attach(detail_table.read())
-        return rows if baseline is None else rows.unionByName(baseline, allowMissingColumns=True)
-
-    table = KeyedTable(spark, f"{folder}/table", roll_up(all_rows()).schema, keys)
+    arrived = KeyedTable(spark, f"{folder}/details", details.schema, detail_keys)
+    schema, values = attach(arrived.read()).schema, set(details.columns) - set(detail_keys)
+    joined_keys = [name for name in schema.names if name not in values]
+    joined = KeyedTable(spark, f"{folder}/joined", schema, joined_keys)
+    table = KeyedTable(spark, f"{folder}/table", roll_up(joined.read()).schema, keys)
     if baseline is not None:
+        joined.upsert(baseline, "baseline")
         table.upsert(roll_up(baseline), "baseline")
 
     def store(changed: DataFrame, batch_id: int) -> None:
         change_id = f"batch-{batch_id}"
-        _upsert_batch(detail_table, changed, change_id)
-        touched = attach(detail_table.changes(change_id)).select(*keys).distinct()
-        table.upsert(roll_up(null_safe_join(all_rows(), touched, keys, "left_semi")), change_id)
+        _upsert_batch(arrived, changed, change_id)
+        joined.upsert(attach(arrived.changes(change_id)), change_id)
+        touched = joined.changes(change_id).select(*keys).distinct()
+        table.upsert(roll_up(null_safe_join(joined.read(), touched, keys, "left_semi")), change_id)
 
     return _updating(details, folder, store, table)
 

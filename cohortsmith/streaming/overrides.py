@@ -2,23 +2,33 @@
 
 from __future__ import annotations
 
-from cohortsmith.metrics.overrides import OVERRIDE_KEYS, credited_actions
-from cohortsmith.operators.aggregates import merge_flags, ratio_metric
+from pyspark.sql import DataFrame
+
+from cohortsmith.metrics.overrides import FLAGS, OVERRIDE_KEYS, actions_during, credit_actions
+from cohortsmith.operators.aggregates import dedup_rate, merge_flags
 from cohortsmith.scope import Scope
 from cohortsmith.sources.warehouse import Warehouse
 from cohortsmith.streaming.live_table import LiveTable, rolled_up
 
+# Actions that agree in these are credited alike.
+_ACTION = ("interaction_id", "line_id", "login", "action_date")
+
 
 def live_override_rate(tables: Warehouse, scope: Scope, folder: str) -> LiveTable:
     """Override rates per client, unit and expert, with `override_actions` bound to a stream.
 
     A contact counts once even if its actions arrive in different batches.
     """
-    contact = ["interaction_id", *OVERRIDE_KEYS]
+
+    def credit(actions: DataFrame) -> DataFrame:
+        credited = credit_actions(actions, tables, [scope])
+        return credited.select(*_ACTION, *OVERRIDE_KEYS, *FLAGS).distinct()
+
     return rolled_up(
-        merge_flags(credited_actions(tables, [scope]), contact, ["overridden", "flagged"]),
+        merge_flags(actions_during(tables["override_actions"], scope.window), _ACTION, FLAGS),
         folder,
-        detail_keys=contact,
+        detail_keys=_ACTION,
+        attach=credit,
         keys=OVERRIDE_KEYS,
-        roll_up=lambda contacts: ratio_metric(contacts, OVERRIDE_KEYS, "overridden", "flagged"),
+        roll_up=lambda actions: dedup_rate(actions, OVERRIDE_KEYS, "interaction_id", *FLAGS),
     )

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from cohortsmith import (
     Comparison,
     Eligibility,
+    Enrichment,
     Files,
     InvalidJobError,
     Job,
@@ -30,7 +31,9 @@ from cohortsmith.operators.aggregates import ratio_metric
 from cohortsmith.plans.job_file import parse_job
 from cohortsmith.plans.report import StageCounts
 from cohortsmith.plans.roll_forward import roll_job
-from tests.support import rows_of, written_rows
+from cohortsmith.queries.jobs import SLOWER_HALF_HALVED
+from cohortsmith.queries.standard import SUPPORT
+from tests.support import assert_rows, rows_of, written_rows
 
 RUN_DATE = date(2026, 3, 12)
 
@@ -188,6 +191,20 @@ def test_rolling_forward_moves_every_window_and_the_cohort_id(promoting_job):
     assert job.labels.cohort_id == "6"
 
 
+def test_jobs_share_the_scan_of_a_built_in_source(spark, tangled_dir):
+    tables = Warehouse.from_folder(spark, tangled_dir)
+    longer = Source("longest_call", {**SUPPORT, "min_outdial_seconds": 9001})
+    earlier = roll_job(SLOWER_HALF_HALVED, "2026-03-05")
+    jobs = [SLOWER_HALF_HALVED, replace(earlier, enrichments=[Enrichment("example", longer)])]
+    alone, shared = SourceKinds(), SourceKinds().sharing_scans(jobs, tables)
+    for job in jobs:
+        for source in (job.source, job.enrichments[0].source):
+            inputs = source.parameters(job.inputs)
+            rows = shared[source.kind].build(tables, inputs)
+            assert not any(tangled_dir in path for path in rows.inputFiles())
+            assert_rows(rows, rows_of(alone[source.kind].build(tables, inputs)))
+
+
 class TestJobFile:
     @pytest.fixture
     def job_file(self, spark, tmp_path):
