@@ -74,9 +74,10 @@ def credit_actions(actions: DataFrame, tables: Warehouse, scopes: Sequence[Scope
     A contact counts once, so repeated matches are removed before they can multiply, and the
     roster is consulted only where staging names nobody.
     """
+    roster_date = F.when(F.col("expert_id").isNull(), F.col("segdate")).alias("segdate")
     resolved = _resolve(
         actions,
-        tables["action_staging"].select("line_id", *OVERRIDE_KEYS, "segdate").distinct(),
+        tables["action_staging"].select("line_id", *OVERRIDE_KEYS, roster_date).distinct(),
         tables["roster"].select("expert_id", "login", "valid_from", "valid_to").distinct(),
         consult_roster=F.col("staged_id").isNull(),
     )
