@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 
 from cohortsmith.functions.temporal import week_ending
 from cohortsmith.metrics.kpi import KPI_KEYS
-from cohortsmith.operators.aggregates import ratio_metric
+from cohortsmith.operators.aggregates import ratio_metric, union_feeds
 from cohortsmith.sinks.keyed_table import KeyedTable
 from cohortsmith.sinks.scratch import materialize
 from cohortsmith.sources.schemas import check_schema
@@ -39,7 +39,7 @@ class WeeklyTotals:
         added = materialize(_weekly_sums(check_schema(load, "metric_facts")))
         first, last = added.agg(F.min("week_end"), F.max("week_end")).first()
         stored = self.read().filter(F.col("week_end").between(first, last))
-        both = added.withColumn("touched", F.lit(True)).unionByName(stored, True)
+        both = union_feeds([added.withColumn("touched", F.lit(True)), stored])
         merged = ratio_metric(
             both,
             _KEYS,
@@ -56,4 +56,4 @@ class WeeklyTotals:
 def _weekly_sums(facts: DataFrame) -> DataFrame:
     dated = facts.filter(F.col("metric_date").isNotNull())
     weekly = dated.withColumn("week_end", week_ending("metric_date"))
-    return ratio_metric(weekly, _KEYS, also=[F.max("load_date").alias("last_load")])
+    return ratio_metric(weekly, _KEYS, also=[F.max("load_date").alias("last_load")]).drop("calc")
