@@ -13,6 +13,7 @@ from cohortsmith.operators.selection import Labels, Selection
 from cohortsmith.plans.job import Comparison, Enrichment, Job, Source
 from cohortsmith.plans.job_file import JobFile, run_job_file
 from cohortsmith.plans.kinds import SourceKinds
+from cohortsmith.plans.roll_forward import backfill_job
 from cohortsmith.plans.runner import JobPlan, run_job
 from cohortsmith.plans.weekly import preview_weekly, run_weekly
 from cohortsmith.scope import DateWindow, Scope
@@ -45,6 +46,7 @@ __all__ = [
     "Source",
     "SourceKinds",
     "Warehouse",
+    "backfill_job",
     "build_session",
     "preview_weekly",
     "release_scratch",

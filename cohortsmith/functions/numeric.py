@@ -21,7 +21,8 @@ def round_half_away(value: Column, scale: int) -> Column:
     """
     factor = 10.0**scale
     shifted = F.abs(value) * factor + 0.5
-    return F.signum(value) * (shifted - shifted % 1.0) / factor
+    rounded = (shifted - shifted % 1.0) / factor
+    return F.when(value < 0, -1.0).otherwise(1.0) * rounded
 
 
 def safe_ratio(num: ColumnOrName, den: ColumnOrName, scale: int = 3) -> Column:

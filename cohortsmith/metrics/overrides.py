@@ -12,7 +12,7 @@ from cohortsmith.functions.text import normalized_key
 from cohortsmith.metrics.events import FIXED_SHIFT_HOURS
 from cohortsmith.operators.aggregates import dedup_rate
 from cohortsmith.operators.filters import default_dimensions
-from cohortsmith.operators.joins import join_effective_dated
+from cohortsmith.operators.joins import crowded_left_join, join_effective_dated
 from cohortsmith.operators.windows import WINDOW, bind_scopes
 from cohortsmith.scope import DateWindow, Scope, windows_of
 from cohortsmith.sources.warehouse import Warehouse
@@ -96,7 +96,7 @@ def _resolve(
     )
     holders = roster.select("login", "valid_from", "valid_to", F.col("expert_id").alias("held_by"))
     matched = join_effective_dated(
-        actions.join(lines, "line_id", "left"),
+        crowded_left_join(actions, lines, ["line_id"]),
         holders.withColumn("login", normalized_key("login")),
         "login",
         at=F.when(consult_roster, F.coalesce("segdate", "action_date")),

@@ -44,6 +44,16 @@ def lookup_join(
     return null_safe_join(rows, known, keys, how)
 
 
+def crowded_left_join(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A left join in which either side may crowd on one key. Null keys never match.
+
+    Spark can split a hot key on both sides of an inner join, but only on the left of a left
+    join. So the matches and the unmatched rows are found apart, from one shuffle of `rows`.
+    """
+    unmatched = lookup_join(rows, other.select(*map(column, keys)).distinct(), keys, "left_anti")
+    return lookup_join(rows, other, keys).unionByName(unmatched, allowMissingColumns=True)
+
+
 def restrict_to_cohort(df: DataFrame, cohort: DataFrame, key: str = "expert_id") -> DataFrame:
     """The rows of `df` whose non-null `key` is in `cohort`, however large that is.
 

@@ -20,7 +20,7 @@ from cohortsmith.plans.job import UNNAMED, Comparison, Enrichment, Job, Source
 from cohortsmith.plans.kinds import SourceKinds
 from cohortsmith.plans.report import VALIDATED, JobReport, raise_if_cancelled, require_job_name
 from cohortsmith.plans.roll_forward import roll_job
-from cohortsmith.plans.runner import JobPlan, run_job
+from cohortsmith.plans.runner import run_job, validate_job
 from cohortsmith.sinks.location import Location
 from cohortsmith.sinks.outputs import check_format
 from cohortsmith.sources.warehouse import Warehouse
@@ -188,7 +188,7 @@ def run_job_file(
             try:
                 job = job_file.job(job_no - 1)
                 job = roll_job(job, run_date, weeks_later) if weeks_later else job
-                valid[job_no] = JobPlan(job, tables, kinds).job
+                valid[job_no] = validate_job(job, tables, kinds)
                 reports[job_no] = JobReport(job_no, name, VALIDATED)
             except Exception as error:
                 reports[job_no] = JobReport.failure(job_no, name, error)

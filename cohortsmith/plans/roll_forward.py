@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import replace
 from datetime import date
 
@@ -12,7 +12,11 @@ from pyspark.sql import functions as F
 from cohortsmith.plans.batch import JobBatch
 from cohortsmith.plans.job import Job, Source
 from cohortsmith.plans.job_table import Measurement, TableJob
+from cohortsmith.plans.kinds import SourceKinds
+from cohortsmith.plans.rolling import weeks_of
+from cohortsmith.plans.runner import JobResult, run_job, validate_job
 from cohortsmith.scope import DateWindow
+from cohortsmith.sinks.outputs import check_format
 from cohortsmith.sources.parameters import parameter_frame
 from cohortsmith.sources.warehouse import Warehouse
 
@@ -50,6 +54,26 @@ def roll_table_job(job: TableJob, run_date: date | str, weeks_later: int = 1) ->
     )
 
 
+def backfill_job(
+    job: Job,
+    run_dates: Iterable[date | str],
+    tables: Warehouse,
+    output_dir: str,
+    format: str = "parquet",
+    kinds: SourceKinds | None = None,
+) -> list[JobResult]:
+    """Publish any job for each of `run_dates`, with its built-in sources scanned once for all.
+
+    The earliest run gets the job's own cohort id, and each later one the next.
+    """
+    check_format(format)
+    weeks = weeks_of(run_dates)
+    runs = {week.run_date: roll_job(job, week.run_date, n) for n, week in enumerate(weeks)}
+    validate_job(runs[weeks[0].run_date], tables, kinds)
+    shared = (kinds or SourceKinds()).sharing_scans(runs.values(), tables)
+    return [run_job(run, tables, output_dir, day, format, shared) for day, run in runs.items()]
+
+
 def compare_with_next_run(jobs: Sequence[TableJob], tables: Warehouse, next_run: date) -> DataFrame:
     """Per job, its cohort id now and a week on, and the experts who enter, stay and depart.
 

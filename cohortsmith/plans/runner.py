@@ -155,6 +155,11 @@ class JobPlan:
         return same_query and source.parameters(inputs) == primary.parameters(inputs)
 
 
+def validate_job(job: Job, tables: Warehouse, kinds: SourceKinds | None = None) -> Job:
+    """Return `job` if its options, inputs and columns are sound. No facts are read."""
+    return JobPlan(job, tables, kinds).job
+
+
 def run_job(
     job: Job,
     tables: Warehouse,

@@ -12,13 +12,15 @@ from cohortsmith.functions.numeric import or_zero
 from cohortsmith.functions.text import canonical_id
 from cohortsmith.metrics.calls import handling_seconds
 from cohortsmith.metrics.kpi import NO_TRAINING_SITES
-from cohortsmith.operators.aggregates import MEASURES, ratio_metric
+from cohortsmith.operators.aggregates import MEASURES, ratio_metric, union_feeds
 from cohortsmith.operators.filters import Eligibility, scope_filter
 from cohortsmith.operators.selection import Labels, Selection
 from cohortsmith.plans.job import Comparison, Enrichment, Job, Source
 from cohortsmith.plans.job_file import JobFile, run_job_file
 from cohortsmith.plans.kinds import Inputs, SourceKinds
 from cohortsmith.plans.report import summary_frame
+from cohortsmith.plans.roll_forward import backfill_job
+from cohortsmith.plans.rolling import every_week
 from cohortsmith.plans.runner import run_job
 from cohortsmith.queries.standard import (
     DATES,
@@ -264,6 +266,13 @@ def job_override_rate(
     return _publish(LOCK_OVERRIDES, spark, data_dir, output_dir)
 
 
+def job_backfill(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Three weeks of the lock override job, each published under its own date and cohort id."""
+    tables, folder = Warehouse.from_folder(spark, data_dir), output_folder(spark, output_dir)
+    results = backfill_job(LOCK_OVERRIDES, every_week("2026-03-05", 3), tables, folder)
+    return union_feeds(result.cohort for result in results)
+
+
 def sql_metric(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """A job on a SQL template: the quarter who send the most transfers to the hotline."""
     cohort = _publish(HOTLINE_SHARE, spark, data_dir, output_dir)

@@ -107,6 +107,18 @@ JOB_OVERRIDE_RATE = f"""
 SELECT *, {_labels("12", "Overrides", "overrides")}
 FROM ({ranked(metrics_sql.OVERRIDE_RATE, "den >= 10")}) WHERE percentile >= 0.75"""
 
+_WEEKLY_OVERRIDES = ranked(
+    metrics_sql.override_rates(metrics_sql.THREE_WINDOWS),
+    "client = 'Quelvo' AND business_unit = 'Mobility' AND den >= 10",
+    by="window_end",
+)
+
+JOB_BACKFILL = f"""
+SELECT * EXCLUDE (window_start, window_end)
+    REPLACE ((12 + (window_end - DATE '2026-03-06') // 7)::VARCHAR AS cohort)
+FROM (SELECT *, {_labels("12", "Overrides", "overrides")} FROM ({_WEEKLY_OVERRIDES}))
+WHERE percentile >= 0.75"""
+
 _HOTLINE_SHARES = f"""
 SELECT expert_id, {ratio("if(dialed_number = '555-0100', 1, 0)", "1")}
 FROM call_transfers JOIN call_tags USING (reservation_id)

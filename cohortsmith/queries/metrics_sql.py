@@ -217,13 +217,13 @@ BEHAVIOUR_ADHERENCE = f"""
 SELECT * EXCLUDE ({_WINDOW}) FROM ({adherence(ONE_WINDOW)})
 WHERE client_code = 'Q' AND unit_code = 'S'"""
 
-_THREE_WINDOWS = """
+THREE_WINDOWS = """
 SELECT day - 14 AS window_start, day AS window_end
 FROM (VALUES (DATE '2026-03-06'), (DATE '2026-03-13'), (DATE '2026-03-20')) fridays(day)"""
 
 ROLLING_ADHERENCE = f"""
 SELECT window_end, client_code, unit_code, expert_id, num, den, calc
-FROM ({adherence(_THREE_WINDOWS)})"""
+FROM ({adherence(THREE_WINDOWS)})"""
 
 OVERRIDE_RATE = f"""
 SELECT * EXCLUDE ({_WINDOW}) FROM ({override_rates(ONE_WINDOW)})

@@ -5,9 +5,12 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from cohortsmith.operators.joins import lookup_join, restrict_to_cohort
+from cohortsmith import CatalogTable, DateWindow, Scope, Warehouse
+from cohortsmith.metrics.kpi import kpi_by_window
+from cohortsmith.operators.joins import crowded_left_join, lookup_join, restrict_to_cohort
 from cohortsmith.operators.ranking import percentile_rank
 from cohortsmith.queries import metrics
+from cohortsmith.sinks.tables import write_catalog_table
 from tests.support import plan_of
 
 
@@ -45,6 +48,14 @@ def test_a_metric_reads_only_its_columns_and_dates_and_shuffles_once(spark, smal
     assert plan.count("Exchange") == 1
 
 
+def test_a_catalog_table_is_pruned_to_the_dates_of_its_windows(spark, small_dir, tmp_path):
+    tables = Warehouse.from_folder(spark, small_dir)
+    write_catalog_table(tables["metric_facts"], "by_date", f"{tmp_path}/facts", ["metric_date"])
+    scopes = [Scope(DateWindow(day, day)) for day in ("2026-02-02", "2026-03-02")]
+    plan = plan_of(kpi_by_window(tables.bind(metric_facts=CatalogTable("by_date")), scopes))
+    assert "InMemoryFileIndex(2 paths)" in scan_of(plan, "by_date")
+
+
 def test_adherence_prunes_old_loads_and_never_reads_links(spark, small_dir):
     plan = plan_of(metrics.rolling_adherence(spark, small_dir))
     assert "GreaterThanOrEqual(load_date,2026-02-20)" in scan_of(plan, "behaviour_events")
@@ -86,10 +97,11 @@ def test_top_rows_are_limited_before_the_shuffle(spark, small_dir):
     "step",
     [
         lambda rows: lookup_join(rows, rows.groupBy("key").count(), ["key"], "left"),
+        lambda rows: crowded_left_join(rows.select("key").distinct(), rows, ["key"]),
         lambda rows: restrict_to_cohort(rows, rows, "key"),
         lambda rows: percentile_rank(rows, "key"),
     ],
-    ids=["lookup", "restriction", "ranking"],
+    ids=["lookup", "right side", "restriction", "ranking"],
 )
 def test_a_hot_key_is_split_and_nothing_runs_in_one_task(skewed, step):
     result = step(skewed)
