@@ -33,6 +33,11 @@ class Source:
     def parameters(self, job_inputs: Mapping[str, Any]) -> dict[str, Any]:
         return {**job_inputs, **self.inputs, **self.extra_params}
 
+    def repeats(self, other: Source, job_inputs: Mapping[str, Any]) -> bool:
+        """Whether both sources come to the same query with the same parameters."""
+        same_query = (self.kind, self.sql_template) == (other.kind, other.sql_template)
+        return same_query and self.parameters(job_inputs) == other.parameters(job_inputs)
+
 
 @dataclass(frozen=True)
 class Comparison:

@@ -14,9 +14,10 @@ from cohortsmith.errors import InvalidJobError
 from cohortsmith.metrics import adherence, exemplars, kpi, overrides, transfers
 from cohortsmith.operators.aggregates import MEASURES
 from cohortsmith.operators.windows import in_scopes, is_window
-from cohortsmith.plans.job import Job
-from cohortsmith.scope import Scope
+from cohortsmith.plans.job import Job, Source
+from cohortsmith.scope import Scope, require_inputs
 from cohortsmith.sinks.scratch import materialize
+from cohortsmith.sources.sql_template import template_metric
 from cohortsmith.sources.warehouse import Warehouse
 
 Kind = TypeVar("Kind")
@@ -45,7 +46,7 @@ class BuiltIn:
 
     def rows(self, tables: Warehouse, inputs: Inputs) -> DataFrame:
         """The source's `columns` under one job's inputs."""
-        return self.narrow(self.rows_for_all(tables, [inputs]), inputs)
+        return self.rows_for_all(tables, [inputs]).select(*self.columns)
 
     def rows_for_all(self, tables: Warehouse, wanted: Sequence[Inputs]) -> DataFrame:
         """Rows from which `narrow` can take those of any of the `wanted` inputs."""
@@ -117,15 +118,12 @@ EXEMPLAR_KINDS = {
 
 @dataclass(frozen=True)
 class SourceKind:
-    """How to build a source's rows from a job's inputs."""
+    """How to build a source's rows from a job's inputs. `stored` rows are cheap to read again."""
 
     build: SourceBuilder
     required: tuple[str, ...] = ()
     built_in: BuiltIn | None = None
-
-    @property
-    def blank_site(self) -> bool:
-        return self.built_in is not None and self.built_in.site == "blank"
+    stored: bool = False
 
 
 class SourceKinds:
@@ -152,6 +150,21 @@ class SourceKinds:
     def __getitem__(self, name: str) -> SourceKind:
         return known_kind(self._kinds, name)
 
+    def open(self, source: Source, job_inputs: Inputs, tables: Warehouse) -> DataFrame:
+        """The plan of a source's rows. Raises if its kind is unknown or lacks an input."""
+        parameters = source.parameters(job_inputs)
+        if source.kind:
+            require_inputs(parameters, self[source.kind].required)
+        if source.sql_template:
+            return template_metric(tables, source.sql_template, parameters)
+        return self[source.kind].build(tables, parameters)
+
+    def built_in(self, source: Source) -> BuiltIn | None:
+        return None if source.sql_template else self[source.kind].built_in
+
+    def is_stored(self, source: Source) -> bool:
+        return not source.sql_template and self[source.kind].stored
+
     def sharing_scans(self, jobs: Iterable[Job], tables: Warehouse) -> SourceKinds:
         """Compute each built-in kind that the valid `jobs` use more than once, for all of them.
 
@@ -160,7 +173,7 @@ class SourceKinds:
         uses = defaultdict(list)
         for job in jobs:
             for source in job.sources:
-                if not source.sql_template and self[source.kind].built_in:
+                if self.built_in(source) and not self.is_stored(source):
                     uses[source.kind].append(source.parameters(job.inputs))
         shared = SourceKinds()
         shared._kinds = dict(self._kinds)
@@ -185,4 +198,4 @@ def min_seconds(inputs: Inputs) -> int:
 
 def _precomputed(kind: SourceKind, tables: Warehouse, wanted: Sequence[Inputs]) -> SourceKind:
     rows = materialize(kind.built_in.rows_for_all(tables, wanted))
-    return replace(kind, build=lambda _, inputs: kind.built_in.narrow(rows, inputs))
+    return replace(kind, build=lambda _, inputs: kind.built_in.narrow(rows, inputs), stored=True)

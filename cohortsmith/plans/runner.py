@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date
 
@@ -11,20 +11,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType
 
-from cohortsmith.errors import require_columns
-from cohortsmith.functions.columns import column
 from cohortsmith.operators import comparison as compare
+from cohortsmith.operators.aggregates import MEASURES
 from cohortsmith.operators.filters import is_valid
 from cohortsmith.operators.joins import restrict_to_cohort
 from cohortsmith.operators.selection import cohort_order, label_cohort, select_cohort
-from cohortsmith.plans.job import Job, Source
+from cohortsmith.plans.job import Job
 from cohortsmith.plans.kinds import SourceKinds
 from cohortsmith.plans.report import StageCounts, count_stages, warn_of_self_comparison
-from cohortsmith.scope import require_inputs
 from cohortsmith.sinks.outputs import OutputFolder, check_format, output_name
 from cohortsmith.sinks.scratch import materialize
 from cohortsmith.sources.parameters import parameter_frame
-from cohortsmith.sources.sql_template import template_metric
 from cohortsmith.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
@@ -51,29 +48,35 @@ class JobPlan:
         self.job = job
         self._tables = tables
         self._kinds = kinds or SourceKinds()
-        self._rows = self._primary_rows()
-        self._comparisons = [self._open(step.source) for step in job.comparisons]
-        self._lookups = [self._open(step.source) for step in job.enrichments]
-        self._valid = is_valid(self._rows, job.denominator_limit, job.selection.den_col)
-        self._eligible = self._valid & job.eligibility.condition(self._rows)
-        rehearsal = self._stages(_without_rows(self._rows), store=_without_rows)
-        self.schema = rehearsal.drop(_SORT_VALUE).schema
-        if any(self._is_primary(step.source) for step in job.comparisons):
+        self._frames = [self._kinds.open(source, job.inputs, tables) for source in job.sources]
+        rows, *others = map(_without_rows, self._frames)
+        rows = self._as_primary(rows)
+        self._valid = is_valid(rows, job.denominator_limit, job.selection.den_col)
+        self._eligible = self._valid & job.eligibility.condition(rows)
+        self.schema = self._stages(rows, others, store=_without_rows).drop(_SORT_VALUE).schema
+        if any(step.source.repeats(job.source, job.inputs) for step in job.comparisons):
             warn_of_self_comparison(job.name)
 
     def lazy(self) -> DataFrame:
         """The cohort as one plan that stores nothing, for `explain` and for small inputs."""
-        return self._in_order(self._stages(self._rows, store=lambda df: df))
+        rows, *others = self._frames
+        return self._in_order(self._stages(self._as_primary(rows), others, store=lambda df: df))
 
     def compute(self) -> JobResult:
         """Compute the cohort, most extreme member first, without publishing it.
 
-        Each frame that several later stages read is stored, so every source is scanned once.
+        Sources of one built-in kind share a scan, and a frame that several stages read is stored.
         """
-        rows = materialize(self._rows)
-        cohort = self._stages(rows, store=materialize)
+        job = self.job
+        kinds = self._kinds.sharing_scans([job], self._tables)
+        rows, *others = (
+            kinds.open(source, job.inputs, self._tables) if kinds.is_stored(source) else frame
+            for source, frame in zip(job.sources, self._frames)
+        )
+        rows = self._as_primary(rows if kinds.is_stored(job.source) else materialize(rows))
+        cohort = self._stages(rows, others, store=materialize)
         counts = StageCounts(*count_stages(rows, self._valid, self._eligible, cohort).first())
-        logger.info("job %s: %s", self.job.name, counts)
+        logger.info("job %s: %s", job.name, counts)
         return JobResult(self._in_order(cohort), counts)
 
     def run(
@@ -86,29 +89,22 @@ class JobPlan:
         version = folder.publish(result.cohort, name, format)
         return JobResult(folder.read(version), result.counts, version)
 
-    def _stages(self, rows: DataFrame, store: Store) -> DataFrame:
+    def _stages(self, rows: DataFrame, others: Sequence[DataFrame], store: Store) -> DataFrame:
+        """`others` are the rows of the job's comparisons, followed by those of its lookups."""
         job = self.job
+        metrics, lookups = others[: len(job.comparisons)], others[len(job.comparisons) :]
         members = select_cohort(rows.filter(self._eligible), job.selection)
-        if job.selection.ranks or job.comparisons:
+        if job.selection.ranks or metrics:
             members = store(members)
         members = members.withColumn(_SORT_VALUE, job.selection.sort_value())
-        cohort = self._shape(self._compare(label_cohort(members, job.labels), rows, store))
-        if job.comparisons:
+        cohort = self._shape(self._compare(label_cohort(members, job.labels), metrics, store))
+        if metrics:
             cohort = store(cohort)
-        if job.enrichments:
-            cohort = store(self._enrich(cohort))
-        return cohort
-
-    def _in_order(self, cohort: DataFrame) -> DataFrame:
-        sortable = [field.name for field in cohort.schema if isinstance(field.dataType, AtomicType)]
-        tie_breakers = sorted(sortable, key=lambda name: name != self.job.key)
-        return cohort.orderBy(*cohort_order(F.col(_SORT_VALUE), tie_breakers)).drop(_SORT_VALUE)
+        return store(self._enrich(cohort, lookups)) if lookups else cohort
 
-    def _compare(self, members: DataFrame, rows: DataFrame, store: Store) -> DataFrame:
+    def _compare(self, members: DataFrame, metrics: Sequence[DataFrame], store: Store) -> DataFrame:
         key, cohort = self.job.key, members
-        for step, metric in zip(self.job.comparisons, self._comparisons):
-            if self._is_primary(step.source):
-                metric = rows.select(*map(column, metric.columns))
+        for step, metric in zip(self.job.comparisons, metrics):
             theirs = restrict_to_cohort(metric, members, key)
             on = step.on or [key]
             cohort = compare.attach_comparison(cohort, theirs, step.name, on, step.how, key)
@@ -123,36 +119,26 @@ class JobPlan:
             cohort = compare.promote_metrics(cohort, self.job.promote, self.job.keep_original)
         return cohort
 
-    def _enrich(self, members: DataFrame) -> DataFrame:
+    def _enrich(self, members: DataFrame, lookups: Sequence[DataFrame]) -> DataFrame:
         key, cohort = self.job.key, members
-        for step, lookup in zip(self.job.enrichments, self._lookups):
+        for step, lookup in zip(self.job.enrichments, lookups):
             theirs = restrict_to_cohort(lookup, members, key) if key in lookup.columns else lookup
             on = step.on or [key]
             cohort = compare.enrich(cohort, theirs, step.map_columns, on, step.how, key)
         return cohort
 
-    def _primary_rows(self) -> DataFrame:
-        source, selection = self.job.source, self.job.selection
-        rows = self._open(source)
-        require_columns(rows, [selection.calc_col, selection.den_col], "a job's source")
-        if not source.sql_template and self._kinds[source.kind].blank_site:
-            *dimensions, num, den, calc = rows.columns
-            unknown_site = F.lit(None).cast("string").alias("site")
-            return rows.select(*dimensions, unknown_site, num, den, calc)
-        return rows
-
-    def _open(self, source: Source) -> DataFrame:
-        parameters = source.parameters(self.job.inputs)
-        if source.kind:
-            require_inputs(parameters, self._kinds[source.kind].required)
-        if source.sql_template:
-            return template_metric(self._tables, source.sql_template, parameters)
-        return self._kinds[source.kind].build(self._tables, parameters)
-
-    def _is_primary(self, source: Source) -> bool:
-        primary, inputs = self.job.source, self.job.inputs
-        same_query = (source.kind, source.sql_template) == (primary.kind, primary.sql_template)
-        return same_query and source.parameters(inputs) == primary.parameters(inputs)
+    def _in_order(self, cohort: DataFrame) -> DataFrame:
+        sortable = [field.name for field in cohort.schema if isinstance(field.dataType, AtomicType)]
+        tie_breakers = sorted(sortable, key=lambda name: name != self.job.key)
+        return cohort.orderBy(*cohort_order(F.col(_SORT_VALUE), tie_breakers)).drop(_SORT_VALUE)
+
+    def _as_primary(self, rows: DataFrame) -> DataFrame:
+        """Give a source that knows no sites a null one, so that site rules apply to it too."""
+        built_in = self._kinds.built_in(self.job.source)
+        if built_in is None or built_in.site != "blank":
+            return rows
+        dimensions = [name for name in rows.columns if name not in MEASURES]
+        return rows.select(*dimensions, F.lit(None).cast("string").alias("site"), *MEASURES)
 
 
 def validate_job(job: Job, tables: Warehouse, kinds: SourceKinds | None = None) -> Job:

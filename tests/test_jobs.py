@@ -199,10 +199,9 @@ def test_jobs_share_the_scan_of_a_built_in_source(spark, tangled_dir):
     alone, shared = SourceKinds(), SourceKinds().sharing_scans(jobs, tables)
     for job in jobs:
         for source in (job.source, job.enrichments[0].source):
-            inputs = source.parameters(job.inputs)
-            rows = shared[source.kind].build(tables, inputs)
+            rows = shared.open(source, job.inputs, tables)
             assert not any(tangled_dir in path for path in rows.inputFiles())
-            assert_rows(rows, rows_of(alone[source.kind].build(tables, inputs)))
+            assert_rows(rows, rows_of(alone.open(source, job.inputs, tables)))
 
 
 class TestJobFile:

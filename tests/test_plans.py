@@ -5,11 +5,12 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from cohortsmith import CatalogTable, DateWindow, Scope, Warehouse
+from cohortsmith import CatalogTable, DateWindow, Scope, Source, SourceKinds, Warehouse
 from cohortsmith.metrics.kpi import kpi_by_window
 from cohortsmith.operators.joins import crowded_left_join, lookup_join, restrict_to_cohort
 from cohortsmith.operators.ranking import percentile_rank
-from cohortsmith.queries import metrics
+from cohortsmith.queries import metrics, standard
+from cohortsmith.queries.warehouse import resolve_entity
 from cohortsmith.sinks.tables import write_catalog_table
 from tests.support import plan_of
 
@@ -71,16 +72,18 @@ def test_override_filters_reach_both_sides_of_the_join(spark, small_dir):
 
 @pytest.mark.usefixtures("nothing_is_small")
 @pytest.mark.parametrize(
-    "query",
+    ("kind", "inputs"),
     [
-        metrics.behaviour_adherence,
-        metrics.transfer_duration,
-        metrics.longest_transfer,
-        metrics.top_per_entity,
+        ("adherence", standard.SUPPORT_CODES),
+        ("override", standard.MOBILITY),
+        ("transfer", standard.SUPPORT),
+        ("longest_call", standard.SUPPORT),
+        ("longest_transfer", standard.SUPPORT),
     ],
 )
-def test_each_fact_table_is_scanned_once_by_built_in_operators(spark, small_dir, query):
-    result = query(spark, small_dir)
+def test_each_fact_table_is_scanned_once_by_built_in_operators(spark, small_dir, kind, inputs):
+    tables = Warehouse.from_folder(spark, small_dir)
+    result = SourceKinds().open(Source(kind, inputs), standard.DATES, tables)
     result.collect()
     plan = plan_of(result)
     scanned = [t for t in re.findall(r"FileScan.*?/(\w+)\.parquet", plan) if t != "routing_dim"]
@@ -88,6 +91,13 @@ def test_each_fact_table_is_scanned_once_by_built_in_operators(spark, small_dir,
     assert not re.search("Cartesian|NestedLoop|SinglePartition|Python|Broadcast", plan)
 
 
+@pytest.mark.usefixtures("nothing_is_small")
+def test_matched_and_unmatched_actions_come_from_one_scan(spark, small_dir):
+    resolved = resolve_entity(spark, small_dir)
+    resolved.collect()
+    assert plan_of(resolved).count("override_actions.parquet") == 1
+
+
 def test_top_rows_are_limited_before_the_shuffle(spark, small_dir):
     assert re.search("WindowGroupLimit.*Partial", plan_of(metrics.top_per_entity(spark, small_dir)))
 
