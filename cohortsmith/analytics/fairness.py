@@ -65,7 +65,7 @@ def trim_outliers(
         remaining = null_safe_join(rows, passes[-1], by).filter("calc BETWEEN low AND high")
 
     in_order = F.array_sort(F.collect_list(F.struct("trim_round", "low", "high")))
-    history = union_feeds(passes).groupBy(*by).agg(in_order.alias("passes"))
+    history = materialize(union_feeds(passes).groupBy(*by).agg(in_order.alias("passes")))
     removal = F.get(F.filter("passes", lambda p: ~calc.between(p["low"], p["high"])), 0)
     side = F.when(calc > removal["high"], "high").otherwise("low")
     removed = null_safe_join(rows, history, by).filter(removal.isNotNull())

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
@@ -17,6 +18,9 @@ from cohortsmith.operators.filters import min_duration_filter
 _HLL_BITS = 15
 _THETA_BITS = 16
 
+# A frequent-items sketch that tracks n keys is off by at most 3.5 / n of the rows.
+_TRACKED_PER_HEAVY_KEY = 40
+
 CALL_LENGTH_QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
 
@@ -79,21 +83,17 @@ def approx_overlap(sketches: DataFrame) -> DataFrame:
 
 
 def heavy_keys(df: DataFrame, key: Column, share: float = 0.01) -> DataFrame:
-    """`key_value, row_count` of exactly the keys that hold at least `share` of the keyed rows.
+    """`key_value, row_estimate` of every key that holds at least `share` of the keyed rows.
 
-    A first scan finds at most `2 / share` candidates with a frequent-items summary. A second
-    counts those and lumps all other keys together, so neither shuffles a row per key.
+    One scan fills a frequent-items sketch. It never undercounts, and overcounts by less than a
+    twentieth of `share`, so a key that falls just short may be reported too.
     """
-    keys = df.select(key.alias("key_value")).dropna()
-    frequent = keys.stat.freqItems(["key_value"], share / 2)
-    candidates = F.broadcast(frequent.select(F.explode("key_value_freqItems").alias("candidate")))
-    counts = (
-        keys.join(candidates, F.col("key_value") == F.col("candidate"), "left")
-        .groupBy(F.col("candidate").alias("key_value"))
-        .agg(F.count("*").alias("row_count"))
-    )
-    summary = counts.agg(
-        F.sum("row_count").alias("total"), F.collect_list(F.struct(*counts.columns)).alias("keys")
+    most = math.ceil(2 / share)
+    sketch = F.expr(f"approx_top_k(key_value, {most}, {most * _TRACKED_PER_HEAVY_KEY})")
+    summary = (
+        df.select(key.alias("key_value"))
+        .dropna()
+        .agg(F.count("*").alias("total"), sketch.alias("frequent"))
     )
-    heavy = F.col("key_value").isNotNull() & (F.col("row_count") / F.col("total") >= share)
-    return summary.select("total", F.inline("keys")).filter(heavy).drop("total")
+    frequent = summary.select("total", F.inline("frequent").alias("key_value", "row_estimate"))
+    return frequent.filter(F.col("row_estimate") / F.col("total") >= share).drop("total")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from cohortsmith.operators.joins import null_safe_join
 from cohortsmith.operators.ranking import value_ranks
+from cohortsmith.sinks.scratch import materialize
 
 # A quantile sketch of this accuracy is off by at most 1/2000 of a group's rows.
 QUANTILE_ACCURACY = 2000
@@ -49,5 +50,5 @@ def approx_cutoffs(rows: DataFrame, by: Sequence[str], cuts: Sequence[float]) ->
 
 def approx_high_tail(rows: DataFrame, by: Sequence[str], cut: float) -> DataFrame:
     """A preview of the rows above a percentile, from a quantile sketch in place of a ranking."""
-    cutoffs = approx_cutoffs(rows, by, [cut]).select(*by, "cutoff")
+    cutoffs = materialize(approx_cutoffs(rows, by, [cut]).select(*by, "cutoff"))
     return null_safe_join(rows, cutoffs, by).filter("calc >= cutoff").drop("cutoff")

@@ -1,8 +1,8 @@
 """Recordings of each expert's longest calls and transfers, as examples for coaching.
 
-The longest wins; ties go to the latest date, the latest start and then the least link. Each
-side of a join is first cut down to the rows that can still win, so a call id with very many
-segments and tags does not multiply them.
+The longest wins; ties go to the latest date, the latest start and then the least link. A
+call's segments or dials are cut down to those that can still win before they meet its tags, so
+a call id with very many of both does not multiply them.
 """
 
 from __future__ import annotations
@@ -26,6 +26,8 @@ DEFAULT_MIN_SECONDS = 90
 # Lengths are cut to whole seconds, so only times this close to the extreme one can tie with it.
 _TYING_SECONDS = 3
 
+_LINK = ("reservation_id", *TAG_KEYS, "recording_link")
+
 
 def longest_call(
     tables: Warehouse, scope: Scope, min_seconds: int = DEFAULT_MIN_SECONDS
@@ -48,7 +50,7 @@ def longest_call_by_window(
     tables: Warehouse, scopes: Sequence[Scope], min_seconds: int = DEFAULT_MIN_SECONDS
 ) -> DataFrame:
     segments = bind_window(tables["call_segments"], windows_of(scopes), "event_date")
-    links = least_links(scoped_tags(tables, scopes), TAG_KEYS)
+    links = _recorded(scoped_tags(tables, scopes)).select(*_LINK)
     calls = lookup_join(links, longest_segments(segments, WINDOW, min_seconds), ["reservation_id"])
     return _longest_per_expert(calls, "segstart")
 
@@ -62,7 +64,7 @@ def longest_transfer_by_window(
         .groupBy(*call, "outdial_segstart")
         .agg(F.max("event_date").alias("event_date"))
     )
-    hang_ups = least_links(scoped_tags(tables, scopes), [*TAG_KEYS, "segstop"])
+    hang_ups = _recorded(scoped_tags(tables, scopes)).select(*_LINK, "segstop")
     pairs = lookup_join(hang_ups, _first_dials(dials, call), ["reservation_id"])
     long_enough = min_duration_filter(pairs, "outdial_segstart", "segstop", min_seconds)
     return _longest_per_expert(long_enough, "outdial_segstart")
@@ -73,7 +75,7 @@ def top_recordings(
 ) -> DataFrame:
     """Each expert's `k` longest recordings over all clients and dates; a link counts once."""
     link = ["expert_id", "recording_link"]
-    links = _recorded(tables["call_tags"]).select("reservation_id", *link).distinct()
+    links = _recorded(tables["call_tags"]).select("reservation_id", *link)
     calls = longest_segments(tables["call_segments"], (), min_seconds)
     per_link = _keep_longest(lookup_join(links, calls, ["reservation_id"]), link)
     top = top_per_entity(per_link, ["expert_id"], longest_first("segstart"), k)
@@ -87,9 +89,9 @@ def longest_segments(segments: DataFrame, by: Sequence[str], min_seconds: int) -
     return _keep_longest(known, ["reservation_id", *by])
 
 
-def least_links(tags: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Per call and `by`, the least link among the tags that name an expert and a recording."""
-    recorded = _recorded(tags).groupBy("reservation_id", *by)
+def least_links(tags: DataFrame) -> DataFrame:
+    """Per call and expert, the least link among the tags that name a recording."""
+    recorded = _recorded(tags).groupBy("reservation_id", "expert_id")
     return recorded.agg(F.min("recording_link").alias("recording_link"))
 
 

@@ -35,7 +35,8 @@ def shrunk_rates(facts: DataFrame, window: DateWindow, metrics: Sequence[str]) -
     rates = materialize(sums.filter("den >= 1 AND num BETWEEN 0 AND den"))
     strength = F.col("prior_strength")
     shrunk = (F.col("num") + strength * F.col("prior_mean")) / (F.col("den") + strength)
-    return lookup_join(rates, _beta_priors(rates), _POPULATION).withColumn("shrunk_rate", shrunk)
+    priors = materialize(_beta_priors(rates))
+    return lookup_join(rates, priors, _POPULATION).withColumn("shrunk_rate", shrunk)
 
 
 def _beta_priors(rates: DataFrame) -> DataFrame:

@@ -41,12 +41,13 @@ def mean_duration(
     """
     begun = _tally(starts, on, "start", F.count(counted).alias("counted"))
     ended = _tally(stops, on, "stop")
-    times = begun.groupBy(on, *starts.by).count()
-    crowded = times.filter(F.col("count") > crowded_above).select(on)
+    group = [on, *starts.by]
+    crowded = begun.groupBy(*group).count().filter(F.col("count") > crowded_above)
+    ordinary = null_safe_join(begun, crowded, group, "left_anti")
+    stuck = null_safe_join(begun, crowded, group, "left_semi")
 
-    pairs = lookup_join(ended, lookup_join(begun, crowded, [on], "left_anti"), [on])
-    direct = pairs.withColumn("seconds", F.expr(f"(stop - start) DIV {_MICROS} * starts"))
-    stuck = lookup_join(begun, crowded, [on], "left_semi")
+    pair_seconds = F.expr(f"(stop - start) DIV {_MICROS} * starts")
+    direct = lookup_join(ended, ordinary, [on]).withColumn("seconds", pair_seconds)
     indirect = _sum_by_counting(stuck, ended, on, starts.by)
     keys, copies = [*starts.by, *stops.by], F.col("stops")
     parts = union_feeds([direct, indirect])

@@ -54,8 +54,6 @@ def heavy_keys(spark: SparkSession, data_dir: str) -> DataFrame:
         "behaviour_events": (typed_events(tables["behaviour_events"]), "call_id"),
     }
     return union_feeds(
-        sketches.heavy_keys(rows, F.col(key)).select(
-            F.lit(name).alias("source_table"), "key_value", F.col("row_count").alias("row_estimate")
-        )
+        sketches.heavy_keys(rows, F.col(key)).select(F.lit(name).alias("source_table"), "*")
         for name, (rows, key) in keyed.items()
     )

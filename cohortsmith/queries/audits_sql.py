@@ -47,11 +47,11 @@ FROM (
     FROM override_actions WHERE trim(created_by, ' ') <> 'Web')
 GROUP BY login HAVING unresolved + ambiguous > 0"""
 
-HEAVY_KEYS = f"""
-SELECT source_table, key_value, count(*) AS row_estimate
+KEY_SHARES = f"""
+SELECT source_table, key_value, count(*) AS row_count,
+    count(*) / sum(count(*)) OVER (PARTITION BY source_table) AS share
 FROM (
     SELECT 'metric_facts' AS source_table, expert_id AS key_value FROM metric_facts
     UNION ALL SELECT 'call_tags', expert_id FROM call_tags
     UNION ALL SELECT 'behaviour_events', call_id FROM ({TYPED_EVENTS}))
-WHERE key_value IS NOT NULL GROUP BY source_table, key_value
-QUALIFY 100 * count(*) >= sum(count(*)) OVER (PARTITION BY source_table)"""
+WHERE key_value IS NOT NULL GROUP BY source_table, key_value"""

@@ -21,8 +21,7 @@ def live_override_rate(tables: Warehouse, scope: Scope, folder: str) -> LiveTabl
     """
 
     def credit(actions: DataFrame) -> DataFrame:
-        credited = credit_actions(actions, tables, [scope])
-        return credited.select(*_ACTION, *OVERRIDE_KEYS, *FLAGS).distinct()
+        return credit_actions(actions, tables, [scope]).select(*_ACTION, *OVERRIDE_KEYS, *FLAGS)
 
     return rolled_up(
         merge_flags(actions_during(tables["override_actions"], scope.window), _ACTION, FLAGS),

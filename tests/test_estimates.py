@@ -8,8 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from cohortsmith.analytics import sketches, tuning
-from cohortsmith.queries import analysis, audits, selection, standard_sql, weekly_sql
-from tests.support import duck, rows_of
+from cohortsmith.queries import analysis, audits, audits_sql, selection, standard_sql, weekly_sql
+from tests.support import assert_rows, duck, rows_of
 
 
 def grouped(rows):
@@ -107,8 +107,23 @@ def test_overlap_of_cohorts_larger_than_their_sketches(spark):
     assert stored.agg(F.max(F.length("sketch"))).first()[0] < 1_100_000
 
 
+@pytest.mark.parametrize("data", ["tangled_dir", "medium_dir"])
+def test_heavy_keys_of_tables_that_fit_the_sketch_are_exact(spark, request, data):
+    data_dir = request.getfixturevalue(data)
+    sql = f"SELECT * EXCLUDE (share) FROM ({audits_sql.KEY_SHARES}) WHERE share >= 0.01"
+    assert_rows(audits.heavy_keys(spark, data_dir), rows_of(duck(data_dir, sql)))
+
+
 def test_heavy_keys_are_found_among_many_rare_ones_wherever_they_lie(spark):
     row = F.col("id")
-    key = F.when(row < 1000, -1).when(row >= 99_001, -2).when(row % 3 == 0, -3).otherwise(row)
-    found = sketches.heavy_keys(spark.range(100_000, numPartitions=16), key)
-    assert sorted(rows_of(found)) == [(-3, 32_667), (-1, 1000)]
+    key = (
+        F.when(row % 100 == 0, -1)
+        .when(row < 12_000, -2)
+        .when(row >= 991_000, -3)
+        .when(row % 2 == 1, -4)
+        .otherwise(row)
+    )
+    found = dict(rows_of(sketches.heavy_keys(spark.range(1_000_000, numPartitions=16), key)))
+    exact = {-1: 10_000, -2: 11_880, -4: 489_500}
+    assert found.keys() == exact.keys()
+    assert all(0 <= found[key] - count < 500 for key, count in exact.items())
