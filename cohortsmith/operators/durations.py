@@ -5,12 +5,13 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortsmith.operators.aggregates import ratio_metric, union_feeds
 from cohortsmith.operators.joins import lookup_join, null_safe_join
 from cohortsmith.operators.ranking import running_totals
+from cohortsmith.sinks.scratch import materialize
 
 # A key with more distinct start times than this is summed without forming its pairs.
 CROWDED_ABOVE = 64
@@ -35,33 +36,35 @@ def mean_duration(
     `num` sums the pairs' seconds, each cut toward zero. `den` counts the pairs whose start has a
     `counted` value, and `calc` is their ratio in whole seconds.
 
-    Equal times are counted first, and ordinary keys are then simply joined. A stuck key with
-    very many different times would make that join quadratic, so it gets the same sum from
-    running counts.
+    Equal starts are counted and stored first, and ordinary keys are then simply joined. A stuck
+    key with very many different starts would make that join quadratic. If there is one, it gets
+    the same sum from running counts.
     """
-    begun = _tally(starts, on, "start", F.count(counted).alias("counted"))
-    ended = _tally(stops, on, "stop")
     group = [on, *starts.by]
-    crowded = begun.groupBy(*group).count().filter(F.col("count") > crowded_above)
-    ordinary = null_safe_join(begun, crowded, group, "left_anti")
-    stuck = null_safe_join(begun, crowded, group, "left_semi")
-
+    begun = materialize(
+        _in_microseconds(starts, on, "start")
+        .groupBy(*group, "start")
+        .agg(F.count("*").alias("starts"), F.count(counted).alias("counted"))
+    )
+    ended = _in_microseconds(stops, on, "stop").select(on, *stops.by, "stop")
+    crowded = materialize(begun.groupBy(*group).count().filter(F.col("count") > crowded_above))
+
+    parts = []
+    if not crowded.isEmpty():
+        stuck_starts = materialize(null_safe_join(begun, crowded, group, "left_semi"))
+        stuck_stops = materialize(lookup_join(ended, crowded, [on], "left_semi"))
+        parts.append(_sum_by_counting(stuck_starts, stuck_stops, on, starts.by))
+        begun = null_safe_join(begun, crowded, group, "left_anti")
     pair_seconds = F.expr(f"(stop - start) DIV {_MICROS} * starts")
-    direct = lookup_join(ended, ordinary, [on]).withColumn("seconds", pair_seconds)
-    indirect = _sum_by_counting(stuck, ended, on, starts.by)
-    keys, copies = [*starts.by, *stops.by], F.col("stops")
-    parts = union_feeds([direct, indirect])
-    return ratio_metric(parts, keys, F.col("seconds") * copies, F.col("counted") * copies, scale=0)
+    parts.append(lookup_join(ended, begun, [on]).withColumn("seconds", pair_seconds))
+    return ratio_metric(union_feeds(parts), [*starts.by, *stops.by], "seconds", "counted", scale=0)
 
 
-def _tally(moments: Moments, on: str, name: str, *also: Column) -> DataFrame:
-    """Per key and time, as microseconds in the column `name`, the number of rows as `<name>s`."""
+def _in_microseconds(moments: Moments, on: str, name: str) -> DataFrame:
+    """The rows that have a key, with their time as the column `name`."""
     since_1970 = F.col(moments.at) - F.lit("1970-01-01").cast("timestamp_ntz")
     micros = (since_1970.cast("decimal(19, 6)") * _MICROS).cast("long")
-    keyed = moments.rows.filter(F.col(on).isNotNull())
-    return keyed.groupBy(on, *moments.by, micros.alias(name)).agg(
-        F.count("*").alias(f"{name}s"), *also
-    )
+    return moments.rows.filter(F.col(on).isNotNull()).withColumn(name, micros)
 
 
 def _sum_by_counting(begun: DataFrame, ended: DataFrame, on: str, by: Sequence[str]) -> DataFrame:

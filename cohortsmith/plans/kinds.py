@@ -17,6 +17,7 @@ from cohortsmith.operators.windows import in_scopes, is_window
 from cohortsmith.plans.job import Job, Source
 from cohortsmith.scope import Scope, require_inputs
 from cohortsmith.sinks.scratch import materialize
+from cohortsmith.sources.parameters import parameter_frame, without_rows
 from cohortsmith.sources.sql_template import template_metric
 from cohortsmith.sources.warehouse import Warehouse
 
@@ -48,6 +49,14 @@ class BuiltIn:
         """The source's `columns` under one job's inputs."""
         return self.rows_for_all(tables, [inputs]).select(*self.columns)
 
+    def no_rows(self, tables: Warehouse, inputs: Inputs) -> DataFrame:
+        """Check the inputs and the tables' schemas, and return the `columns` without rows."""
+        self.scope(inputs)
+        tables.check(self.tables)
+        types = {"num": "bigint", "den": "bigint", "calc": "double"}
+        schema = ", ".join(f"{name} {types.get(name, 'string')}" for name in self.columns)
+        return parameter_frame(tables.spark, [], schema)
+
     def rows_for_all(self, tables: Warehouse, wanted: Sequence[Inputs]) -> DataFrame:
         """Rows from which `narrow` can take those of any of the `wanted` inputs."""
         return self.measure(tables, [self.scope(inputs) for inputs in wanted])
@@ -151,7 +160,7 @@ class SourceKinds:
         return known_kind(self._kinds, name)
 
     def open(self, source: Source, job_inputs: Inputs, tables: Warehouse) -> DataFrame:
-        """The plan of a source's rows. Raises if its kind is unknown or lacks an input."""
+        """A source's rows. Raises if its kind is unknown or lacks an input."""
         parameters = source.parameters(job_inputs)
         if source.kind:
             require_inputs(parameters, self[source.kind].required)
@@ -159,6 +168,13 @@ class SourceKinds:
             return template_metric(tables, source.sql_template, parameters)
         return self[source.kind].build(tables, parameters)
 
+    def rehearse(self, source: Source, job_inputs: Inputs, tables: Warehouse) -> DataFrame:
+        """Check a source as `open` does, and return an empty frame with its columns."""
+        built_in = self.built_in(source)
+        if built_in:
+            return built_in.no_rows(tables, source.parameters(job_inputs))
+        return without_rows(self.open(source, job_inputs, tables))
+
     def built_in(self, source: Source) -> BuiltIn | None:
         return None if source.sql_template else self[source.kind].built_in
 

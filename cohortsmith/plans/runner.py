@@ -21,7 +21,7 @@ from cohortsmith.plans.kinds import SourceKinds
 from cohortsmith.plans.report import StageCounts, count_stages, warn_of_self_comparison
 from cohortsmith.sinks.outputs import OutputFolder, check_format, output_name
 from cohortsmith.sinks.scratch import materialize
-from cohortsmith.sources.parameters import parameter_frame
+from cohortsmith.sources.parameters import without_rows
 from cohortsmith.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
@@ -42,26 +42,24 @@ class JobResult:
 
 
 class JobPlan:
-    """A job bound to tables. Building one checks every stage of the job and reads no facts."""
+    """A job bound to tables.
+
+    Building one takes empty frames through every stage. That finds any fault of the job, and the
+    `columns` of its cohort, before a fact is read.
+    """
 
     def __init__(self, job: Job, tables: Warehouse, kinds: SourceKinds | None = None):
         self.job = job
         self._tables = tables
         self._kinds = kinds or SourceKinds()
-        self._frames = [self._kinds.open(source, job.inputs, tables) for source in job.sources]
-        rows, *others = map(_without_rows, self._frames)
+        rows, *others = (self._kinds.rehearse(source, job.inputs, tables) for source in job.sources)
         rows = self._as_primary(rows)
         self._valid = is_valid(rows, job.denominator_limit, job.selection.den_col)
         self._eligible = self._valid & job.eligibility.condition(rows)
-        self.schema = self._stages(rows, others, store=_without_rows).drop(_SORT_VALUE).schema
+        self.columns = self._stages(rows, others, store=without_rows).drop(_SORT_VALUE).columns
         if any(step.source.repeats(job.source, job.inputs) for step in job.comparisons):
             warn_of_self_comparison(job.name)
 
-    def lazy(self) -> DataFrame:
-        """The cohort as one plan that stores nothing, for `explain` and for small inputs."""
-        rows, *others = self._frames
-        return self._in_order(self._stages(self._as_primary(rows), others, store=lambda df: df))
-
     def compute(self) -> JobResult:
         """Compute the cohort, most extreme member first, without publishing it.
 
@@ -69,10 +67,7 @@ class JobPlan:
         """
         job = self.job
         kinds = self._kinds.sharing_scans([job], self._tables)
-        rows, *others = (
-            kinds.open(source, job.inputs, self._tables) if kinds.is_stored(source) else frame
-            for source, frame in zip(job.sources, self._frames)
-        )
+        rows, *others = (kinds.open(source, job.inputs, self._tables) for source in job.sources)
         rows = self._as_primary(rows if kinds.is_stored(job.source) else materialize(rows))
         cohort = self._stages(rows, others, store=materialize)
         counts = StageCounts(*count_stages(rows, self._valid, self._eligible, cohort).first())
@@ -156,7 +151,3 @@ def run_job(
 ) -> JobResult:
     """Validate `job`, run it and publish its cohort under `output_dir`."""
     return JobPlan(job, tables, kinds).run(output_dir, run_date, format)
-
-
-def _without_rows(df: DataFrame) -> DataFrame:
-    return parameter_frame(df.sparkSession, [], df.schema)

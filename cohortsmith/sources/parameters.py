@@ -24,3 +24,8 @@ def parameter_frame(
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     records = [row if isinstance(row, Mapping) else dict(zip(struct.names, row)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+
+
+def without_rows(df: DataFrame) -> DataFrame:
+    """An empty frame with the schema of `df` and none of its plan."""
+    return parameter_frame(df.sparkSession, [], df.schema)

@@ -11,7 +11,7 @@ from cohortsmith.metrics.events import SALES_CHECKLIST, Checklist, behaviour_mas
 from cohortsmith.operators.joins import lookup_join, null_safe_join
 from cohortsmith.scope import DateWindow
 from cohortsmith.sinks.scratch import materialize
-from cohortsmith.sources.parameters import parameter_frame
+from cohortsmith.sources.parameters import without_rows
 from cohortsmith.sources.warehouse import Warehouse
 from cohortsmith.streaming.live_table import LiveTable, kept_by_key, rolled_up
 
@@ -43,7 +43,7 @@ def live_adherence(
     stitched once and start with no behaviour; the stream keeps one bit mask per id.
     """
     events = tables["behaviour_events"]
-    silent = tables.bind(behaviour_events=parameter_frame(tables.spark, [], events.schema))
+    silent = tables.bind(behaviour_events=without_rows(events))
     call = ["reservation_id", *ADHERENCE_KEYS, "opportunity"]
     calls = materialize(stitch_calls(silent, [window], rules).select(*call))
     ids = materialize(_ids_of(calls, kept_legs(tables, [window], rules)))

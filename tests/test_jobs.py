@@ -31,7 +31,7 @@ from cohortsmith.operators.aggregates import ratio_metric
 from cohortsmith.plans.job_file import parse_job
 from cohortsmith.plans.report import StageCounts
 from cohortsmith.plans.roll_forward import roll_job
-from cohortsmith.queries.jobs import SLOWER_HALF_HALVED
+from cohortsmith.queries.jobs import SLOW_HANDOVER, SLOWER_HALF_HALVED
 from cohortsmith.queries.standard import SUPPORT
 from tests.support import assert_rows, rows_of, written_rows
 
@@ -106,7 +106,7 @@ def test_an_empty_cohort_is_written_with_its_full_schema(promoting_job, tables,
     result = plan.run(str(tmp_path), RUN_DATE)
     assert result.counts == StageCounts(5, 0, 0, 0)
     stored = tables.spark.read.parquet(str(tmp_path / result.output_name))
-    assert stored.schema.simpleString() == plan.schema.simpleString()
+    assert stored.dtypes == result.cohort.dtypes and stored.columns == plan.columns
     assert "cancel__is_outlier" in stored.columns
 
 
@@ -114,7 +114,7 @@ def test_blank_sections_are_no_rules(tables, kinds):
     blank = dict.fromkeys(["inputs", "validity", "eligibility", "comparisons", "output"])
     everyone = {"outlier_limit": 0.0, "outlier_side": "best", "metric_direction": None}
     job = parse_job({**blank, "query": {"query_type": "primary"}, "selection": everyone})
-    cohort = JobPlan(job, tables, kinds).lazy()
+    cohort = JobPlan(job, tables, kinds).compute().cohort
     assert job.name == "unnamed"
     assert rows_of(cohort, "expert_id", "cohort") == [(4, ""), (5, ""), (2, ""), (1, "")]
 
@@ -184,6 +184,14 @@ def test_faulty_jobs_are_refused_when_planned(tables, kinds, job, error, message
         JobPlan(job, tables, kinds)
 
 
+def test_validating_built_in_sources_reads_nothing(spark, tables):
+    scheduler = spark.sparkContext._jsc.sc().dagScheduler()
+    jobs_so_far = scheduler.numTotalJobs()
+    plan = JobPlan(SLOW_HANDOVER, tables)
+    assert scheduler.numTotalJobs() == jobs_so_far
+    assert {"site", "percentile", "recording_link"} < set(plan.columns)
+
+
 def test_rolling_forward_moves_every_window_and_the_cohort_id(promoting_job):
     job = roll_job(promoting_job, "2026-03-19", weeks_later=2)
     dates = job.comparisons[0].source.parameters(job.inputs)
