@@ -23,7 +23,8 @@ def spark(tmp_path_factory):
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/St_Johns",
             "spark.sql.maxMetadataStringLength": "2000",
-            "spark.driver.memory": "3g",
+            "spark.driver.memory": "2g",
+            "spark.driver.extraJavaOptions": "-Xms2g -XX:+AlwaysPreTouch",
             "spark.ui.showConsoleProgress": "false",
         },
     )
