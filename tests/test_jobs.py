@@ -3,6 +3,7 @@
 import warnings
 from dataclasses import replace
 from datetime import date
+from importlib import resources
 
 import pytest
 import yaml
@@ -19,6 +20,7 @@ from cohortsmith import (
     JobPlan,
     JobWarning,
     MissingColumnError,
+    OutputFolder,
     Selection,
     Source,
     SourceKinds,
@@ -26,6 +28,7 @@ from cohortsmith import (
     run_job,
     run_job_file,
 )
+from cohortsmith.cli import execute, parse_arguments
 from cohortsmith.functions.numeric import indicator
 from cohortsmith.operators.aggregates import ratio_metric
 from cohortsmith.plans.job_file import parse_job
@@ -212,6 +215,14 @@ def test_jobs_share_the_scan_of_a_built_in_source(spark, tangled_dir):
             assert_rows(rows, rows_of(alone.open(source, job.inputs, tables)))
 
 
+def test_the_command_line_rolls_a_job_file_forward(spark, small_dir, tmp_path):
+    job_file = resources.files("cohortsmith.queries") / "example_jobs.yml"
+    command = ["run", str(job_file), f"--tables={small_dir}", f"--output={tmp_path}"]
+    options = ["--job=hotline share", "--run-date=2026-03-19", "--weeks-later=1"]
+    assert execute(spark, parse_arguments([*command, *options])) == 0
+    assert OutputFolder(spark, str(tmp_path)).names() == ["hotline_share_cohort_4_2026-03-19"]
+
+
 class TestJobFile:
     @pytest.fixture
     def job_file(self, spark, tmp_path):
