@@ -44,14 +44,17 @@ class Location:
         if not self.file_system.rename(self.path, target.path):
             raise OSError(f"could not move {self} to {target}")
 
-    def write_text(self, text: str) -> None:
+    def write_bytes(self, content: bytes) -> None:
         """Create this file, which must not exist."""
         stream = self.file_system.create(self.path, False)
         try:
-            stream.write(bytearray(text, "utf-8"))
+            stream.write(bytearray(content))
         finally:
             stream.close()
 
+    def write_text(self, text: str) -> None:
+        self.write_bytes(text.encode())
+
     def read_bytes(self) -> bytes:
         stream = self.file_system.open(self.path)
         try:
@@ -63,6 +66,11 @@ class Location:
         """The file as UTF-8, without the byte-order mark that some editors add."""
         return self.read_bytes().decode("utf-8-sig")
 
+    @property
+    def qualified(self) -> str:
+        """The absolute form with its scheme, which means the same on every machine."""
+        return self.file_system.makeQualified(self.path).toString()
+
     @cached_property
     def path(self) -> Any:
         return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.uri)

@@ -12,10 +12,9 @@ from typing import Any
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame
 
-from cohortsmith.sources.schemas import TABLE_SCHEMAS
-
 
 def fact(
     expert_id: str | None, numerator: int | None, denominator: int | None = 10, **more: Any
@@ -28,17 +27,17 @@ def fact(
 
 
 def data_folder(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
     return os.path.join(os.environ["TEST_DATA_DIR"], name)
 
 
 def duck(data_dir: str, sql: str) -> pa.Table:
     """Run `sql` in DuckDB over the tables in `data_dir`."""
     with duckdb.connect() as connection:
-        for table in TABLE_SCHEMAS:
-            path = os.path.join(data_dir, f"{table}.parquet")
-            if os.path.exists(path):
-                files = os.path.join(path, "*.parquet") if os.path.isdir(path) else path
-                connection.read_parquet(files).create_view(table)
+        for path in Path(data_dir).glob("*.parquet"):
+            files = path / "*.parquet" if path.is_dir() else path
+            connection.read_parquet(str(files)).create_view(path.stem)
         return pa.table(connection.sql(sql).arrow())
 
 
