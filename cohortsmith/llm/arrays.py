@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 
 import numpy as np
 import xxhash
+import zstandard
 
 GOLDEN_GAMMA = np.uint64(0x9E3779B97F4A7C15)
+_FAST_COMPRESSION = zstandard.ZstdCompressionParameters.from_level(1, window_log=17, min_match=7)
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -64,9 +66,63 @@ def sort_order(keys: np.ndarray) -> np.ndarray:
     return packed & ((1 << shift) - 1)
 
 
+def row_order(columns: Sequence[np.ndarray]) -> np.ndarray:
+    """The lexical order of rows of non-negative integers, sorting several columns per pass."""
+    size = len(columns[0])
+    order, key, bits = np.arange(size), np.zeros(size, np.int64), 0
+    for values in reversed(columns):
+        width = int(values.max(initial=0)).bit_length()
+        if bits and bits + width + size.bit_length() > 63:
+            order, key, bits = order[sort_order(key[order])], 0, 0
+        key, bits = key | (values.astype(np.int64, copy=False) << bits), bits + width
+    return order[sort_order(key[order])]
+
+
 def pack_bits(bits: np.ndarray) -> np.ndarray:
     """Booleans as 64-bit words, lowest bit first, with at least one spare bit at the end."""
     words = np.zeros(len(bits) // 64 + 1, np.uint64)
     packed = np.packbits(bits, bitorder="little")
     words.view(np.uint8)[: len(packed)] = packed
     return words
+
+
+class RankedBits:
+    """A bit vector that counts the ones before any position in constant time."""
+
+    def __init__(self, bits: np.ndarray):
+        self._words = pack_bits(bits)
+        self._ones_before = bounds_of(np.bitwise_count(self._words))
+        self.zeros = len(bits) - int(self._ones_before[-1])
+
+    def get(self, positions: np.ndarray) -> np.ndarray:
+        return (self._words.view(np.int64)[positions >> 6] >> (positions & 63)) & 1 == 1
+
+    def rank(self, positions: np.ndarray) -> np.ndarray:
+        word, below = positions >> 6, ~(-1 << (positions & 63))
+        return self._ones_before[word] + np.bitwise_count(self._words[word] & below.view(np.uint64))
+
+
+def pack_columns(columns: Sequence[np.ndarray]) -> bytes:
+    """Compress arrays of non-negative integers, byte plane by byte plane, for a shuffle."""
+    widths = [(int(values.max(initial=0)).bit_length() + 7) // 8 for values in columns]
+    header = np.array([len(columns), *map(len, columns), *widths], "<u4")
+    stream = zstandard.ZstdCompressor(compression_params=_FAST_COMPRESSION).compressobj()
+    parts = [stream.compress(header.tobytes())]
+    for values, width in zip(columns, widths):
+        octets = np.ascontiguousarray(values, "<i8").view(np.uint8)
+        for plane in range(width):
+            parts.append(stream.compress(octets[plane::8].copy()))
+            parts.append(stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK))
+    return b"".join([*parts, stream.flush()])
+
+
+def unpack_columns(packed: bytes) -> list[np.ndarray]:
+    content = zstandard.ZstdDecompressor().decompressobj().decompress(packed)
+    count = int.from_bytes(content[:4], "little")
+    sizes, widths = np.frombuffer(content, "<u4", 2 * count, 4).reshape(2, count).tolist()
+    columns, offset = [np.zeros(size, "<i8") for size in sizes], 4 + 8 * count
+    for values, width in zip(columns, widths):
+        for plane in range(width):
+            values.view(np.uint8)[plane::8] = np.frombuffer(content, np.uint8, len(values), offset)
+            offset += len(values)
+    return columns

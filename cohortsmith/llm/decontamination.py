@@ -7,7 +7,6 @@ several blocks takes as many passes, with the same result.
 
 from __future__ import annotations
 
-from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 
-from cohortsmith.llm.arrays import bounds_of, pack_bits, run_heads, sort_order
+from cohortsmith.llm.arrays import RankedBits, bounds_of, run_heads, sort_order
 
 
 def suffix_array(symbols: np.ndarray) -> np.ndarray:
@@ -28,22 +28,6 @@ def suffix_array(symbols: np.ndarray) -> np.ndarray:
     return order
 
 
-class RankedBits:
-    """A bit vector that counts the ones before any position in constant time."""
-
-    def __init__(self, bits: np.ndarray):
-        self._words = pack_bits(bits)
-        self._ones_before = bounds_of(np.bitwise_count(self._words))
-        self.zeros = len(bits) - int(self._ones_before[-1])
-
-    def get(self, positions: np.ndarray) -> np.ndarray:
-        return (self._words.view(np.int64)[positions >> 6] >> (positions & 63)) & 1 == 1
-
-    def rank(self, positions: np.ndarray) -> np.ndarray:
-        word, below = positions >> 6, ~(-1 << (positions & 63))
-        return self._ones_before[word] + np.bitwise_count(self._words[word] & below.view(np.uint64))
-
-
 class WaveletTree:
     """A wavelet tree in the pointerless level-wise layout known as a wavelet matrix."""
 

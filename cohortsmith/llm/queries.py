@@ -14,11 +14,17 @@ from pyspark.sql import functions as F
 from cohortsmith.llm.bpe import ByteBpe, encode_texts
 from cohortsmith.llm.chat import chain_turns, format_reply_trees, loss_text, parse_turns
 from cohortsmith.llm.decontamination import find_contamination
+from cohortsmith.llm.html_extraction import TokenWeights, extract_main_text, label_by_markup
+from cohortsmith.llm.language_id import LanguageFilters
+from cohortsmith.llm.language_model import LanguageModel
 from cohortsmith.llm.line_dedup import drop_common_lines
+from cohortsmith.llm.near_dedup import near_duplicate_classes
+from cohortsmith.llm.quality import QualityModel
 from cohortsmith.llm.tasks import utf8
 from cohortsmith.llm.top_k import quantize, top_k_search
 
 RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
+QUALITY_THRESHOLD = 0.3
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -73,6 +79,26 @@ def common_line_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     return kept.select("doc_id", "n_lines", "n_dropped", _sha256(utf8("text")).alias("kept_sha256"))
 
 
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class of exact and near copies."""
+    return near_duplicate_classes(read_table(spark, data_dir, "documents"))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log probability under a trigram model of six sevenths of the documents."""
+    docs, held_out = read_table(spark, data_dir, "documents"), _in_fold(2, of=7)
+    model = LanguageModel.train(docs.filter(~held_out))
+    return model.score(docs).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.vocabulary.tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+    )
+
+
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of their decoded bytes."""
     docs = read_table(spark, data_dir, "documents")
@@ -89,6 +115,21 @@ def token_digests() -> list[Column]:
     ]
 
 
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's language, by filters learned from three quarters of the documents."""
+    docs, held_out = read_table(spark, data_dir, "documents"), _in_fold(2, of=4)
+    identified = LanguageFilters.train(docs.filter(~held_out)).identify(docs)
+    return identified.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's quality, by a classifier that never saw one fifth of the labels."""
+    docs, held_out = read_table(spark, data_dir, "documents"), _in_fold(0, of=5)
+    model = QualityModel.train(docs, read_table(spark, data_dir, "labels").filter(~held_out))
+    predicted = (F.col("score") >= QUALITY_THRESHOLD).cast("int").alias("predicted")
+    return model.score(docs).select("doc_id", held_out.alias("held_out"), "score", predicted)
+
+
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 best matches of every twentieth embedding among all the others."""
     embeddings = read_table(spark, data_dir, "embeddings")
@@ -96,5 +137,18 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     return top_k_search(vectors.filter(F.col("vec_id") % 20 == 0), vectors, k=20)
 
 
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of each page, by weights learned from pages that mark their own article."""
+    pages = read_table(spark, data_dir, "pages")
+    extracted = extract_main_text(pages, TokenWeights.train(label_by_markup(pages)))
+    n_chars = F.length("text").cast("long").alias("n_chars")
+    return extracted.select("page_id", "url", "text", n_chars)
+
+
+def _in_fold(fold: int, of: int) -> Column:
+    """Whether a document is in one fold of a split that any system can repeat. Null ids are not."""
+    return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % of).eqNullSafe(fold)
+
+
 def _sha256(value: Column) -> Column:
     return F.sha2(value.cast("binary"), 256)

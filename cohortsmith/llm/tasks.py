@@ -5,6 +5,7 @@ from __future__ import annotations
 import io
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from pathlib import Path
 from typing import Any
 from uuid import uuid4
@@ -22,6 +23,7 @@ from cohortsmith.sinks.scratch import scratch_folder
 
 SLICE_BYTES = 4 << 20
 ROW_OVERHEAD_BYTES = 256
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _shipped_to: set[str] = set()
 
@@ -43,6 +45,20 @@ def ship_package(spark: SparkSession) -> None:
     _shipped_to.add(context.applicationId)
 
 
+@contextmanager
+def transient_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Let Spark free the shuffle files of each action in the block as soon as it has ended.
+
+    They would otherwise fill the executors' disks until a garbage collection happens to find them.
+    """
+    before = spark.conf.get(SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP_SETTING, before)
+
+
 def utf8(text: ColumnOrName) -> Column:
     """The bytes of a text, with null read as empty."""
     return F.coalesce(column(text).cast("string"), F.lit("")).cast("binary")
@@ -66,6 +82,28 @@ def text_slices(
             yield batch.column(0)[start:].to_pylist(), batch[start:]
 
 
+def summed_counts(tables: Iterable[pa.Table], max_rows: int = 1 << 19) -> Iterator[list[pa.Array]]:
+    """Sum the `count` of tables by their other columns, as far as `max_rows` keys allow.
+
+    A key may come out more than once, so Spark finishes the sum.
+    """
+
+    def merge(parts: list[pa.Table]) -> pa.Table:
+        names = parts[0].column_names
+        grouped = pa.concat_tables(parts).group_by(names[:-1], use_threads=False)
+        return grouped.aggregate([("count", "sum")]).rename_columns(names)
+
+    waiting: list[pa.Table] = []
+    for table in tables:
+        waiting.append(table)
+        if sum(map(len, waiting)) > 2 * max_rows:
+            waiting = [merge(waiting)]
+            if len(waiting[0]) > max_rows:
+                yield [values.combine_chunks() for values in waiting.pop().columns]
+    if waiting:
+        yield [values.combine_chunks() for values in merge(waiting).columns]
+
+
 def map_batches(
     df: DataFrame,
     function: Callable[[Iterator[pa.RecordBatch]], Iterable[Sequence[Any]]],
