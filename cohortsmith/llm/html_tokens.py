@@ -18,6 +18,8 @@ INLINE = frozenset(
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 RAW_TEXT = frozenset("iframe noembed noframes noscript script style textarea title".split())
 CLOSED_BY_SIBLING = frozenset("dd dt li option td th tr".split())
+# A table row with these in a cell holds no data, but the columns of the page.
+PAGE_SECTIONS = frozenset("div h1 h2 h3 p table ul".split())
 
 # Page furniture: by element name, by ARIA role, and by the words in a class or id.
 FURNITURE_ELEMENTS = frozenset(
@@ -75,6 +77,7 @@ class _Element:
     inside: bool = False
     has_title: bool = False
     wraps_content: bool = False
+    lays_out_page: bool = False
     words: int = 0
 
 
@@ -95,6 +98,8 @@ def tokenize(page: str) -> list[Token]:
     for element, kind, text, words in visible:
         if kind != WORDS:
             block += element.name not in INLINE
+            if element.name == "td" and element.parent.lays_out_page:
+                kind = kind.replace("td", "div")
         elif element.in_link:
             kind = LINK_WORDS
         tokens.append(Token(INSIDE if element.inside else elsewhere, kind, block, text, words))
@@ -145,6 +150,8 @@ def _parse(page: str) -> tuple[list[_Element], list[tuple[_Element, str, str]]]:
             if _ends_container(name, current.container.name):
                 ended = close(current.container.name)
                 events.append((ended, "/" + ended.name, ""))
+            if current.container.name == "td" and name in PAGE_SECTIONS:
+                current.container.parent.lays_out_page = True
             element = _Element(name, current, *_classify(name, attributes))
             element.container = current.container if name in INLINE else element
             elements.append(element)
