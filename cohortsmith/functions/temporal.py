@@ -13,13 +13,21 @@ SECONDS_PER_DAY = 86_400
 
 # Spark's casts accept far more than these forms, such as a bare year or a time without a zone.
 _ISO_DATE = r"\A\d{4}-\d{2}-\d{2}\z"
-_ISO_INSTANT = r"\A\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(?:\.\d+)?(?:Z|[+-]\d{2}(?::?\d{2})?)\z"
+_ISO_ZONE = r"(?:Z|[+-]\d{2}(?::?\d{2})?)\z"
+_ISO_INSTANT = r"\A\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(?:[.,]\d+)?" + _ISO_ZONE
+_BASIC_INSTANT = r"\A(\d{4})(\d\d)(\d\dT\d\d)(\d\d)(\d\d(?:[.,]\d+)?" + _ISO_ZONE + ")"
 
 
 def parse_instant(text: ColumnOrName) -> Column:
-    """An ISO-8601 date-time with seconds and `Z` or an offset; null for any other text."""
+    """An ISO-8601 date-time with seconds and `Z` or an offset; null for any other text.
+
+    The basic form without separators is read too, and so is a comma before the fraction.
+    """
     text = column(text)
-    return F.when(text.rlike(_ISO_INSTANT), text.try_cast("timestamp"))
+    extended = F.when(text.rlike(_ISO_INSTANT), text).when(
+        text.rlike(_BASIC_INSTANT), F.regexp_replace(text, _BASIC_INSTANT, "$1-$2-$3:$4:$5")
+    )
+    return F.replace(extended, F.lit(","), F.lit(".")).try_cast("timestamp")
 
 
 def parse_date(text: ColumnOrName) -> Column:
@@ -39,6 +47,12 @@ def utc_date(instant: ColumnOrName) -> Column:
     return F.date_from_unix_date(days.cast("int"))
 
 
+def utc_wall_clock(instant: ColumnOrName) -> Column:
+    """An instant as the zoneless timestamp that a clock in UTC shows."""
+    since_1970 = F.unix_micros(column(instant)) * F.lit(timedelta(microseconds=1))
+    return F.lit("1970-01-01").cast("timestamp_ntz") + since_1970
+
+
 def local_date(instant: ColumnOrName, zone: str) -> Column:
     """The date of an instant in `zone`, with daylight saving."""
     return utc_date(F.from_utc_timestamp(column(instant), zone))

@@ -95,38 +95,47 @@ def funnel_rollup(
     return merge_flags(funnel_rows(funnel, [window], rules), ["reservation_id"], FUNNEL_STAGES)
 
 
-def tag_facts(tables: Warehouse, windows: Sequence[DateWindow]) -> DataFrame:
-    """Per window and call id, the number of `tags` and the least `recording_link`."""
-    return _facts_per_call([_tag_rows(tables, windows)])
+def tag_facts(tables: Warehouse) -> DataFrame:
+    """Per call id, the number of `tags` and the least `recording_link`.
+
+    Tags carry no date of their call, so one row serves every window.
+    """
+    tags = tables["call_tags"].filter(F.col("reservation_id").isNotNull())
+    least_link = F.min("recording_link").alias("recording_link")
+    return tags.groupBy("reservation_id").agg(F.count("*").alias("tags"), least_link)
+
+
+def join_call_tags(rows: DataFrame, tables: Warehouse) -> DataFrame:
+    """Add `tag_facts` to rows with a call id. No row is lost or multiplied."""
+    return lookup_join(rows, tag_facts(tables), ["reservation_id"], "left")
 
 
 def call_facts(
     tables: Warehouse, windows: Sequence[DateWindow], rules: CallRules = SALES_CALLS
 ) -> DataFrame:
-    """`tag_facts` with the id's behaviour `mask`, `opportunity` and `sale`, in one shuffle."""
+    """Per window and call id, its behaviour masks, `opportunity` and `sale`, in one shuffle."""
     heard = behaviour_marks(tables["behaviour_events"], windows, rules.checklist)
     sales = funnel_rows(tables["sales_funnel"], windows, rules).select(
         *CALL,
         clamp_to_flag("opportunity").alias("opportunity"),
         clamp_to_flag("sale_count").alias("sale"),
     )
-    return _facts_per_call(
-        [_tag_rows(tables, windows), sales, heard.withColumnRenamed("call_id", "reservation_id")]
-    )
+    rows = union_feeds([sales, heard.withColumnRenamed("call_id", "reservation_id")])
+    return rows.filter(F.col("reservation_id").isNotNull()).groupBy(*CALL).agg(*_united(rows))
 
 
 def attach_call_facts(rows: DataFrame, facts: DataFrame) -> DataFrame:
-    """Add `facts` to rows with a call id and a window. No row is lost or multiplied."""
+    """Add `call_facts` to rows with a call id and a window. No row is lost or multiplied."""
     return lookup_join(rows, facts, CALL, "left")
 
 
 def inbound_rollup(
     tables: Warehouse,
     windows: Sequence[DateWindow],
-    facts: DataFrame,
+    facts: DataFrame | None = None,
     rules: CallRules = SALES_CALLS,
 ) -> DataFrame:
-    """Per window and call, its answered segments and `facts`, credited to who answered first."""
+    """Per window and call, its answered segments and any `facts`, credited to the first to answer."""
     answered = segment_filter(tables["call_segments"], rules.answered)
     segments = _routed(answered, tables, windows, rules, normalize=F.lower)
     calls = first_touch(
@@ -136,7 +145,9 @@ def inbound_rollup(
         _CREDIT,
         also=_call_totals(handling_seconds()),
     )
-    return calls.join(facts, list(CALL), "left").withColumns(
+    if facts is not None:
+        calls = calls.join(facts, list(CALL), "left")
+    return join_call_tags(calls, tables).withColumns(
         {
             "total_sec": F.col("total_sec") * _copies(),
             "recording_link": F.when(F.col("segstart").isNotNull(), F.col("recording_link")),
@@ -155,17 +166,19 @@ def kept_legs(
 def outbound_rollup(
     tables: Warehouse,
     windows: Sequence[DateWindow],
-    facts: DataFrame,
+    facts: DataFrame | None = None,
     rules: CallRules = SALES_CALLS,
 ) -> DataFrame:
-    """Per window and parent call, its follow-up legs with the `facts` of their own ids.
+    """Per window and parent call, its follow-up legs with any `facts` of their own ids.
 
     A leg that was given up adds its waiting time, and has no time at all if that is unknown.
     """
     legs = kept_legs(tables, windows, rules).withColumnsRenamed(
         {"outbound_reservation_id": "reservation_id", "originating_id": "employee"}
     )
-    under_parent = attach_call_facts(legs, facts).withColumn(
+    if facts is not None:
+        legs = attach_call_facts(legs, facts)
+    under_parent = join_call_tags(legs, tables).withColumn(
         "reservation_id", F.col("inbound_reservation_id")
     )
     waited = F.when(F.col("disposition").isin(*rules.given_up), F.col("abandon_sec")).otherwise(0)
@@ -174,7 +187,7 @@ def outbound_rollup(
     totals = [
         F.sum(_copies()).alias("legs"),
         *_call_totals((handling_seconds() + waited) * _copies()),
-        *_outcomes(),
+        *([] if facts is None else _united(facts)),
         link.alias("recording_link"),
     ]
     return first_touch(under_parent, CALL, "segstart", _CREDIT, also=totals)
@@ -212,12 +225,10 @@ def stitch_calls(
         credited("recording_link").alias("recording_link"),
         or_zero(legs["legs"]).alias("legs"),
         (call["total_sec"] + or_zero(legs["total_sec"])).alias("total_sec"),
-        merged("opportunity").alias("opportunity"),
-        merged("sale").alias("sale"),
-        rules.checklist.score(merged("mask")).alias("behaviours"),
-        merged("mask").alias("mask"),
+        *(merged(name).alias(name) for name in ("opportunity", "sale", *rules.checklist.masks)),
     )
-    return calls.filter(F.col("total_sec") <= rules.max_call_seconds)
+    believable = calls.filter(F.col("total_sec") <= rules.max_call_seconds)
+    return believable.withColumn("behaviours", rules.checklist.score())
 
 
 def _routed(
@@ -237,28 +248,9 @@ def _routed(
     )
 
 
-def _tag_rows(tables: Warehouse, windows: Sequence[DateWindow]) -> DataFrame:
-    """Tags carry no date of their call, so they count in every window."""
-    tags = explode_windows(tables["call_tags"], dict.fromkeys(windows, F.lit(True)))
-    return tags.select(
-        *CALL,
-        "recording_link",
-        F.lit(1).alias("tags"),
-        F.lit(0).cast("long").alias("mask"),
-        F.lit(0).alias("opportunity"),
-        F.lit(0).alias("sale"),
-    )
-
-
-def _facts_per_call(feeds: Sequence[DataFrame]) -> DataFrame:
-    rows = union_feeds(feeds).filter(F.col("reservation_id").isNotNull())
-    return rows.groupBy(*CALL).agg(
-        F.sum("tags").alias("tags"), F.min("recording_link").alias("recording_link"), *_outcomes()
-    )
-
-
-def _outcomes() -> list[Column]:
-    return [F.bit_or(name).alias(name) for name in ("mask", "opportunity", "sale")]
+def _united(facts: DataFrame) -> list[Column]:
+    """Aggregates that set each flag and mask bit of `facts` if any row sets it."""
+    return [F.bit_or(name).alias(name) for name in facts.columns if name not in CALL]
 
 
 def _call_totals(seconds: Column) -> list[Column]:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime, time, timedelta, timezone, tzinfo
+from itertools import batched
 from zoneinfo import ZoneInfo
 
 from pyspark.sql import Column, DataFrame
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 
 from cohortsmith.errors import InvalidJobError
 from cohortsmith.functions.columns import ColumnOrName, column
+from cohortsmith.functions.numeric import or_zero
 from cohortsmith.functions.temporal import parse_instant
 from cohortsmith.operators.windows import WINDOW, explode_windows
 from cohortsmith.scope import DateWindow
@@ -47,8 +49,8 @@ SHIFTED_DAYS = DayBoundary(timezone(timedelta(hours=FIXED_SHIFT_HOURS)))
 class Checklist:
     """The behaviours that experts are asked to show on a sales call.
 
-    A call's behaviours travel as one bit mask, so merging feeds, resent events and follow-up
-    legs is a single `bit_or`. Feeds in `local_feeds` count local days, and the others UTC.
+    A call's behaviours travel as bits, in one mask column for every 63, so merging feeds, resent
+    events and legs is a `bit_or`. Feeds in `local_feeds` count local days, and the others UTC.
     """
 
     scored: tuple[str, ...] = (
@@ -68,26 +70,41 @@ class Checklist:
     local_feeds: tuple[str, ...] = ("desk",)
 
     def __post_init__(self) -> None:
-        if not self.scored or not len(set(self.behaviours)) == len(self.behaviours) <= _MASK_BITS:
-            raise InvalidJobError(f"a checklist needs 1 to {_MASK_BITS} different behaviours")
+        if not self.scored or len(set(self.behaviours)) < len(self.behaviours):
+            raise InvalidJobError("a checklist needs a scored behaviour, and may list none twice")
 
     @property
     def behaviours(self) -> tuple[str, ...]:
         return (*self.scored, *self.unscored)
 
-    def mask(self, behaviour: ColumnOrName) -> Column:
-        """The bit of a behaviour code; 0 for an unknown or missing one."""
-        position = F.array_position(F.lit(list(self.behaviours)), column(behaviour))
-        bits = F.lit([0, *(1 << bit for bit in range(len(self.behaviours)))]).cast("array<long>")
-        return bits[F.coalesce(position, F.lit(0))]
+    @property
+    def masks(self) -> dict[str, tuple[str, ...]]:
+        """The name of each mask column, and the behaviours that its bits stand for."""
+        return {f"mask_{n}": held for n, held in enumerate(batched(self.behaviours, _MASK_BITS))}
+
+    def marks(self, behaviour: ColumnOrName) -> dict[str, Column]:
+        """The mask columns of one behaviour code; all 0 for an unknown or missing one."""
+
+        def bit(held: tuple[str, ...]) -> Column:
+            bits = F.lit([0, *(1 << place for place in range(len(held)))]).cast("array<long>")
+            return bits[or_zero(F.array_position(F.lit(list(held)), column(behaviour)))]
+
+        return {name: bit(held) for name, held in self.masks.items()}
+
+    def merged(self) -> list[Column]:
+        """Aggregates that unite the mask columns of several rows."""
+        return [F.bit_or(name).alias(name) for name in self.masks]
 
-    def shows(self, mask: ColumnOrName, behaviour: str) -> Column:
-        """1 if the mask holds `behaviour`, otherwise 0."""
-        return F.getbit(column(mask), F.lit(self.behaviours.index(behaviour))).cast("int")
+    def shows(self, behaviour: str) -> Column:
+        """1 if a row's masks hold `behaviour`, otherwise 0. Null masks hold nothing."""
+        word, place = divmod(self.behaviours.index(behaviour), _MASK_BITS)
+        return F.getbit(or_zero(list(self.masks)[word]), F.lit(place)).cast("int")
 
-    def score(self, mask: ColumnOrName) -> Column:
-        """The number of scored behaviours in a mask."""
-        return F.bit_count(column(mask).bitwiseAND((1 << len(self.scored)) - 1))
+    def score(self) -> Column:
+        """The number of scored behaviours in a row's masks."""
+        words = zip(self.masks, batched(self.scored, _MASK_BITS))
+        first, *more = (F.bit_count(or_zero(n).bitwiseAND((1 << len(s)) - 1)) for n, s in words)
+        return sum(more, first)
 
 
 SALES_CHECKLIST = Checklist()
@@ -141,24 +158,25 @@ def event_window(
 def behaviour_marks(
     events: DataFrame, windows: Sequence[DateWindow], checklist: Checklist = SALES_CHECKLIST
 ) -> DataFrame:
-    """One narrow row per hit and window: the window, `call_id` and the behaviour's `mask`."""
+    """One narrow row per hit and window: the window, `call_id` and the behaviour's masks."""
     hits = event_window(checklist_hits(events, checklist), windows, checklist.local_feeds)
-    return hits.select(*WINDOW, "call_id", checklist.mask("behaviour").alias("mask"))
+    marked = hits.withColumns(checklist.marks("behaviour"))
+    return marked.select(*WINDOW, "call_id", *checklist.masks)
 
 
 def behaviour_masks(
     events: DataFrame, window: DateWindow, checklist: Checklist = SALES_CHECKLIST
 ) -> DataFrame:
-    """Per `call_id`, the `mask` of all behaviours that any feed heard."""
+    """Per `call_id`, the masks of all behaviours that any feed heard."""
     marks = behaviour_marks(events, [window], checklist)
-    return marks.groupBy("call_id").agg(F.bit_or("mask").alias("mask"))
+    return marks.groupBy("call_id").agg(*checklist.merged())
 
 
 def behaviour_flags(
     events: DataFrame, window: DateWindow, checklist: Checklist = SALES_CHECKLIST
 ) -> DataFrame:
     """Per `call_id`, a 0/1 column for each behaviour of the checklist."""
-    flags = [checklist.shows("mask", name).alias(name) for name in checklist.behaviours]
+    flags = [checklist.shows(name).alias(name) for name in checklist.behaviours]
     return behaviour_masks(events, window, checklist).select("call_id", *flags)
 
 

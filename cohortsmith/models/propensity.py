@@ -6,7 +6,7 @@ from datetime import date
 
 from pyspark.sql import functions as F
 
-from cohortsmith.functions.numeric import clamp_to_flag, or_zero
+from cohortsmith.functions.numeric import clamp_to_flag
 from cohortsmith.metrics.calls import SALES_CALLS, CallRules, funnel_rows
 from cohortsmith.metrics.events import behaviour_masks
 from cohortsmith.models.logistic import TEST, TRAIN, LogisticModel, Predictions, predict_with_saved
@@ -40,7 +40,7 @@ def sale_propensity(
     )
     masks = behaviour_masks(tables["behaviour_events"], window, checklist)
     heard = opportunities.join(masks, F.col("reservation_id") == F.col("call_id"), "left")
-    features = [checklist.shows(or_zero("mask"), name).alias(name) for name in checklist.scored]
+    features = [checklist.shows(name).alias(name) for name in checklist.scored]
     calls = materialize(heard.select("reservation_id", "fold", "sold", *features))
     model = LogisticModel.fit(calls.filter(F.col("fold") == TRAIN), checklist.scored, "sold")
     model.save(tables.spark, model_path)

@@ -7,12 +7,11 @@ from pyspark.sql import functions as F
 
 from cohortsmith.functions import numeric, temporal, text
 from cohortsmith.metrics import adherence, calls, events, exemplars, overrides
-from cohortsmith.metrics.kpi import kpi_by_window, kpi_metric
+from cohortsmith.metrics.kpi import kpi_by_window, kpi_metric, peer_rows
 from cohortsmith.operators import aggregates, comparison, durations, filters, selection, windows
 from cohortsmith.operators.selection import Labels, Selection
 from cohortsmith.queries.standard import (
     KPI_COLUMNS,
-    PROGRAMME,
     SLOWEST_QUARTER,
     SUPPORT,
     THIS_WEEK,
@@ -23,6 +22,8 @@ from cohortsmith.scope import Scope
 from cohortsmith.sinks.scratch import materialize
 from cohortsmith.sources.warehouse import Warehouse
 
+_BEST_FIFTH = Selection("percentile", 0.8, "higher_is_good", "best")
+
 
 def scope_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily facts behind this week's resolution times."""
@@ -66,13 +67,13 @@ def select_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
 def select_percentile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The best fifth of every programme at fixing a problem on the first call."""
     rows = eligible_rows(Warehouse.from_folder(spark, data_dir), ["first call fix"])
-    best_fifth = Selection("percentile", 0.8, "higher_is_good", "best")
-    return selection.select_cohort(rows.drop("metric_key"), best_fifth, by=["client"])
+    return selection.select_cohort(rows.drop("metric_key"), _BEST_FIFTH, by=["client"])
 
 
 def label_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The standard programme's part of `select_percentile`, labelled as a cohort for praise."""
-    fixers = select_percentile(spark, data_dir).filter(F.col("client") == PROGRAMME)
+    """The standard programme's best fifth at first call fix, labelled as a cohort for praise."""
+    rows = kpi_metric(Warehouse.from_folder(spark, data_dir), programme_metric("first call fix"))
+    fixers = selection.select_cohort(peer_rows(rows).drop("metric_key"), _BEST_FIFTH)
     return selection.label_cohort(
         fixers, Labels("2", "Praise", "https://reports.example.invalid/praise")
     )
@@ -154,8 +155,8 @@ def first_touch(spark: SparkSession, data_dir: str) -> DataFrame:
 def join_call_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     """This week's dialled numbers with their call's number of tags and its recording."""
     tables = Warehouse.from_folder(spark, data_dir)
-    dials = windows.bind_window(tables["call_transfers"], [THIS_WEEK], "event_date")
-    tagged = calls.attach_call_facts(dials, calls.tag_facts(tables, [THIS_WEEK]))
+    dials = tables["call_transfers"].filter(THIS_WEEK.covers(F.col("event_date")))
+    tagged = calls.join_call_tags(dials, tables)
     columns = ("reservation_id", "dialed_number", "outdial_segstart", "tags", "recording_link")
     return tagged.select(*columns)
 
@@ -169,7 +170,7 @@ def attach_call_facts(spark: SparkSession, data_dir: str) -> DataFrame:
         "segstart",
         numeric.or_zero("opportunity").alias("opportunity"),
         numeric.or_zero("sale").alias("sale"),
-        events.SALES_CHECKLIST.score(numeric.or_zero("mask")).alias("behaviours"),
+        events.SALES_CHECKLIST.score().alias("behaviours"),
     )
 
 
@@ -218,28 +219,31 @@ def scalar_map_math(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scalar_datetime(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per feed, its events by UTC day, local day and the reporting week that they fall into."""
+    """Per feed, its events and their span by each of the three day boundaries, with the week."""
     typed = events.typed_events(Warehouse.from_folder(spark, data_dir)["behaviour_events"])
-    instant = F.col("event_time")
+    instant, clock = F.col("event_time"), temporal.utc_wall_clock("event_time")
     days = typed.groupBy(
         "feed",
         temporal.iso_date(temporal.utc_date(instant)).alias("utc_day"),
         temporal.local_date(instant, events.LOCAL_ZONE).alias("local_date"),
+        temporal.shifted_date(clock, events.FIXED_SHIFT_HOURS).alias("shifted_date"),
     ).agg(
         F.count("*").alias("events"),
-        (F.max(F.unix_seconds(instant)) - F.min(F.unix_seconds(instant))).alias("span_sec"),
+        temporal.elapsed_seconds(F.min(clock), F.max(clock)).alias("span_sec"),
     )
     return days.withColumn("week_end", temporal.week_ending("local_date"))
 
 
 def scalar_string(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each segment's raw employee id and routing key beside their normalised forms."""
+    transferred = filters.Segment(like={"disposition": "%transfer"})
     return Warehouse.from_folder(spark, data_dir)["call_segments"].select(
         "answering_id",
         text.canonical_id("answering_id").alias("expert_id"),
         text.entity_day_key("answering_id", "event_date").alias("employee_day"),
         text.normalized_key("routing_key").alias("route"),
         text.dimension_code("direction", 3).alias("direction_code"),
+        transferred.condition().alias("transferred"),
     )
 
 

@@ -150,13 +150,15 @@ FROM (
     FROM behaviour_events GROUP BY feed)"""
 
 SCALAR_DATETIME = f"""
-SELECT feed, event_time::DATE::VARCHAR AS utc_day, local_date, count(*) AS events,
-    date_diff('second', min(event_time), max(event_time)) AS span_sec,
+SELECT feed, event_time::DATE::VARCHAR AS utc_day, local_date,
+    (event_time - INTERVAL 5 HOUR)::DATE AS shifted_date, count(*) AS events,
+    {seconds("min(event_time)", "max(event_time)")} AS span_sec,
     {friday("local_date")} AS week_end
 FROM ({TYPED_EVENTS}) GROUP BY ALL"""
 
 SCALAR_STRING = f"""
 SELECT answering_id, {canonical("answering_id")} AS expert_id,
     answering_id || '-' || strftime(event_date, '%Y-%m-%d') AS employee_day,
-    lower(trim(routing_key, ' ')) AS route, left(direction, 3) AS direction_code
+    lower(trim(routing_key, ' ')) AS route, left(direction, 3) AS direction_code,
+    lower(disposition) LIKE '%transfer' AS transferred
 FROM call_segments"""

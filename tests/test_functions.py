@@ -50,6 +50,9 @@ def test_only_full_iso_times_with_a_zone_are_parsed(evaluate):
         ("2026-03-05T12:00:00Z", datetime(2026, 3, 5, 12)),
         ("2026-03-05T12:00:00.25+05:30", datetime(2026, 3, 5, 6, 30, 0, 250_000)),
         ("2026-03-05T12:00:00-0600", datetime(2026, 3, 5, 18)),
+        ("2026-03-05T12:00:00,5Z", datetime(2026, 3, 5, 12, 0, 0, 500_000)),
+        ("20260305T120000+0100", datetime(2026, 3, 5, 11)),
+        *((bad, None) for bad in ("20260305T12:00:00Z", "20260305T120000", "20261305T120000Z")),
         *((bad, None) for bad in ("2026", "2026-03-05T12:00:00", "2026-03-05T12:00Z", "", None)),
         *((bad, None) for bad in ("2026-02-30T12:00:00Z", " 2026-03-05T12:00:00Z")),
     )
