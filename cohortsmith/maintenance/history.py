@@ -29,7 +29,7 @@ class CohortHistory:
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self._table = KeyedTable(spark, path, StructType.fromDDL(_SCHEMA), _KEYS)
+        self._table = KeyedTable(spark, path, StructType.fromDDL(_SCHEMA), _KEYS, "window_end")
 
     def publish(
         self, cohort: RollingCohort, tables: Warehouse, change_id: str, grace_days: int = 1
@@ -49,7 +49,7 @@ class CohortHistory:
         """
         members = cohort.ranked(tables).filter("selected")
         latest = members.select(*_KEYS, F.struct("calc", "percentile").alias("latest"))
-        stored = self.read().filter(F.col("window_end").isin(cohort.window_ends))
+        stored = self._table.read(cohort.window_ends)
         now, published = F.col("latest"), F.col("first_percentile").isNotNull()
         unchanged = is_true(now == F.struct("calc", "percentile")) | (
             now.isNull() & F.col("percentile").isNull()

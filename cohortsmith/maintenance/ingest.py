@@ -46,19 +46,22 @@ def classify_events(events: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
 def ingest_events(events: DataFrame, output_dir: str, zone: str = LOCAL_ZONE) -> IngestedEvents:
     """Take in what the stream `events` has delivered since the last call, exactly once.
 
-    A checkpoint remembers the files that were read, so running again adds no rows and a stopped
-    run resumes. No row is shuffled: files arrive roughly by day, so each task writes few days.
+    Each payload is parsed once, and goes to the folder `status=accepted` or `status=quarantined`
+    and there to its local date. A checkpoint remembers the files that were read, so running again
+    adds no rows and a stopped run resumes. No row is shuffled: files arrive roughly by day, so
+    each task writes few days.
     """
-    classified = classify_events(events, zone)
-    usable = F.col("reject_reason").isNull()
-    accepted = append_only(
-        classified.filter(usable).select(*EVENT_COLUMNS),
-        f"{output_dir}/events",
-        partition_by=["local_date"],
+    rejected = F.col("reject_reason").isNotNull()
+    routed = classify_events(events, zone).select(
+        *EVENT_COLUMNS,
+        "reject_reason",
+        F.when(rejected, F.col("payload")).alias("payload"),
+        F.when(rejected, "quarantined").otherwise("accepted").alias("status"),
     )
-    quarantine = append_only(
-        classified.filter(~usable).select(*EVENT_COLUMNS, "reject_reason", "payload"),
-        f"{output_dir}/quarantine",
+    live = append_only(routed, f"{output_dir}/events", partition_by=["status", "local_date"])
+    catch_up(live)
+    stored = live.read()
+    return IngestedEvents(
+        stored.filter("status = 'accepted'").select(*EVENT_COLUMNS),
+        stored.filter("status = 'quarantined'").drop("status"),
     )
-    catch_up(accepted, quarantine)
-    return IngestedEvents(accepted.read(), quarantine.read())

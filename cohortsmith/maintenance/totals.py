@@ -26,7 +26,7 @@ class WeeklyTotals:
         schema = f"""
             week_end date, expert_id string, metric string, client string, site string,
             num {measure_type}, den {measure_type}, calc double, last_load date"""
-        self._table = KeyedTable(spark, path, StructType.fromDDL(schema), _KEYS)
+        self._table = KeyedTable(spark, path, StructType.fromDDL(schema), _KEYS, "week_end")
 
     def apply(self, load: DataFrame, load_id: str) -> bool:
         """Add one load of metric facts. Returns False, changing nothing, for a replayed id.
@@ -37,8 +37,7 @@ class WeeklyTotals:
         if self._table.has_applied(load_id):
             return False
         added = materialize(_weekly_sums(check_schema(load, "metric_facts")))
-        first, last = added.agg(F.min("week_end"), F.max("week_end")).first()
-        stored = self.read().filter(F.col("week_end").between(first, last))
+        stored = self._table.read_around(added)
         both = union_feeds([added.withColumn("touched", F.lit(True)), stored])
         merged = ratio_metric(
             both,

@@ -8,6 +8,9 @@ Spark broadcasts it only where it really is small.
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from threading import Lock
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,29 +22,49 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 # The folder that this process made for each Spark application.
 _own_folders: dict[str, str] = {}
+_making_folder = Lock()
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A path that nothing uses yet, on storage that every executor can reach."""
     application = spark.sparkContext.applicationId
-    if application not in _own_folders:
-        _own_folders[application] = _new_root(spark)
+    with _making_folder:
+        if application not in _own_folders:
+            _own_folders[application] = _new_root(spark)
     return f"{_own_folders[application]}/{purpose}-{uuid4().hex}"
 
 
 def materialize(df: DataFrame) -> DataFrame:
     """Compute `df` once, into a scratch table, and return that table."""
-    path = scratch_folder(df.sparkSession, "table")
-    df.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    return _store(df, scratch_folder(df.sparkSession, "table"), df.sparkSession)
+
+
+@contextmanager
+def temporary_table(df: DataFrame, reader: SparkSession | None = None) -> Iterator[DataFrame]:
+    """`materialize` for the length of a block, for jobs that never end. `reader` reads it back."""
+    spark = reader or df.sparkSession
+    path = scratch_folder(spark, "temporary")
+    try:
+        yield _store(df, path, spark)
+    finally:
+        _remove_own(spark, path)
 
 
 def release_scratch(spark: SparkSession) -> None:
     """Remove the scratch folder that this process made. Frames that read it become unusable."""
     own = _own_folders.pop(spark.sparkContext.applicationId, None)
     if own is not None:
-        folder = Location(spark, own)
-        folder.file_system.delete(folder.path, True)
+        _remove_own(spark, own)
+
+
+def _store(df: DataFrame, path: str, reader: SparkSession) -> DataFrame:
+    df.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(path)
+    return reader.read.schema(df.schema).parquet(path)
+
+
+def _remove_own(spark: SparkSession, path: str) -> None:
+    folder = Location(spark, path)
+    folder.file_system.delete(folder.path, True)
 
 
 def _new_root(spark: SparkSession) -> str:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortsmith.metrics.adherence import ADHERENCE_KEYS, checklist_score
+from cohortsmith.metrics.adherence import ADHERENCE_KEYS
 from cohortsmith.metrics.calls import SALES_CALLS, CallRules, kept_legs, stitch_calls
 from cohortsmith.metrics.events import SALES_CHECKLIST, Checklist, behaviour_masks, checklist_hits
 from cohortsmith.operators.joins import lookup_join, null_safe_join
@@ -13,25 +13,29 @@ from cohortsmith.scope import DateWindow
 from cohortsmith.sinks.scratch import materialize
 from cohortsmith.sources.parameters import without_rows
 from cohortsmith.sources.warehouse import Warehouse
-from cohortsmith.streaming.live_table import LiveTable, kept_by_key, rolled_up
+from cohortsmith.streaming.live_table import LiveTable, kept_by_key, ratio_of_units
 
 
 def live_checklist_progress(
-    events: DataFrame, folder: str, checklist: Checklist = SALES_CHECKLIST
+    events: DataFrame, folder: str, checklist: Checklist = SALES_CHECKLIST, spread: int = 256
 ) -> LiveTable:
     """Per call, its hits, their first and last time, and the scored behaviours shown so far.
 
-    An event is one hit however often, and through whichever feed, it is sent.
+    An event is one hit however often, and through whichever feed, it is sent. Copies are thinned
+    out under `spread` random salts first, so that no task gets all of an endlessly resent event.
     """
     timed = checklist_hits(events, checklist).filter(F.col("event_time").isNotNull())
-    hits = timed.select("call_id", "behaviour", "event_time").dropDuplicates()
+    salt = F.floor(F.rand() * spread).alias("salt")
+    thinned = timed.select("call_id", "behaviour", "event_time", salt).dropDuplicates()
+    hits = thinned.drop("salt").dropDuplicates().withColumns(checklist.marks("behaviour"))
     progress = hits.groupBy("call_id").agg(
         F.count("*").alias("hits"),
         F.min("event_time").alias("first_hit"),
         F.max("event_time").alias("last_hit"),
-        checklist.score(F.bit_or(checklist.mask("behaviour"))).alias("behaviours"),
+        *checklist.merged(),
     )
-    return kept_by_key(progress, folder, ["call_id"])
+    scored = progress.withColumn("behaviours", checklist.score()).drop(*checklist.masks)
+    return kept_by_key(scored, folder, ["call_id"])
 
 
 def live_adherence(
@@ -40,26 +44,27 @@ def live_adherence(
     """Adherence of every client, unit and expert, as events arrive for calls already known.
 
     `behaviour_events` is bound to a stream and the other tables are static. The calls are
-    stitched once and start with no behaviour; the stream keeps one bit mask per id.
+    stitched once and start with no behaviour; each event then adds its own to its calls.
     """
-    events = tables["behaviour_events"]
+    events, checklist = tables["behaviour_events"], rules.checklist
     silent = tables.bind(behaviour_events=without_rows(events))
-    call = ["reservation_id", *ADHERENCE_KEYS, "opportunity"]
-    calls = materialize(stitch_calls(silent, [window], rules).select(*call))
+    call = ["reservation_id", "opportunity"]
+    calls = materialize(stitch_calls(silent, [window], rules).select(*ADHERENCE_KEYS, *call))
     ids = materialize(_ids_of(calls, kept_legs(tables, [window], rules)))
 
-    def score(masks: DataFrame) -> DataFrame:
-        shown = rules.checklist.score(F.bit_or("mask")).alias("behaviours")
-        return checklist_score(masks.groupBy(*call).agg(shown), ADHERENCE_KEYS, rules.checklist)
+    def heard(batch: DataFrame) -> DataFrame:
+        return lookup_join(ids, behaviour_masks(batch, window, checklist), ["call_id"])
 
-    return rolled_up(
-        behaviour_masks(events, window, rules.checklist),
+    return ratio_of_units(
+        events,
         folder,
-        detail_keys=["call_id"],
+        evidence=heard,
         keys=ADHERENCE_KEYS,
-        attach=lambda masks: lookup_join(ids, masks, ["call_id"]),
-        roll_up=score,
-        baseline=ids.withColumn("mask", F.lit(0)),
+        unit=call,
+        merge=dict.fromkeys(checklist.masks, F.bit_or),
+        num=checklist.score(),
+        den=F.col("opportunity") * len(checklist.scored),
+        baseline=lambda: calls.withColumns(checklist.marks(F.lit(None).cast("string"))),
     )
 
 

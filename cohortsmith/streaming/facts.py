@@ -23,7 +23,7 @@ def live_kpi_windows(facts: DataFrame, metric: str, folder: str) -> LiveTable:
     windowed = dated.withColumn("window_end", F.explode(F.array(*fridays)))
     covered = windowed.filter(F.datediff("window_end", day) <= LOOKBACK_DAYS)
     keys = ["window_end", *KPI_KEYS]
-    return kept_by_key(ratio_metric(covered, keys), folder, keys)
+    return kept_by_key(ratio_metric(covered, keys), folder, keys, split_by="window_end")
 
 
 def live_threshold_cohort(

@@ -2,118 +2,178 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from typing import Any
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from cohortsmith.operators.aggregates import ratio_metric, top_per_entity, union_feeds
 from cohortsmith.operators.joins import null_safe_join
+from cohortsmith.session import with_defaults
 from cohortsmith.sinks.keyed_table import KeyedTable
+from cohortsmith.sinks.scratch import temporary_table
+from cohortsmith.sources.parameters import without_rows
 
 Transform = Callable[[DataFrame], DataFrame]
 
+# State is never evicted, so it belongs on disk and not on the heap.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 @dataclass(frozen=True)
 class LiveTable:
     """A job that can be started, stopped and started again from its checkpoint."""
 
+    spark: SparkSession
     writer: DataStreamWriter
     read: Callable[[], DataFrame]
 
     def start(self, **trigger: Any) -> StreamingQuery:
         """Run under a trigger of Spark's, such as `processingTime="5 minutes"`."""
-        return self.writer.trigger(**trigger).start()
+        with with_defaults(self.spark, STATE_SETTINGS):
+            return self.writer.trigger(**trigger).start()
 
 
-def catch_up(*tables: LiveTable) -> None:
+def catch_up(table: LiveTable) -> None:
     """Process everything that has arrived so far, then stop."""
-    queries = []
+    query = table.start(availableNow=True)
     try:
-        for table in tables:
-            queries.append(table.start(availableNow=True))
-        for query in queries:
-            query.awaitTermination()
+        query.awaitTermination()
     finally:
-        for query in queries:
-            query.stop()
+        query.stop()
 
 
 def append_only(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> LiveTable:
     """Append each row of a stream to a Parquet table exactly once."""
-    path = f"{folder}/table"
+    spark, path = rows.sparkSession, f"{folder}/table"
     writer = _checkpointed(rows, folder).format("parquet").option("path", path)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    reader = rows.sparkSession.read.schema(rows.schema)
-    return LiveTable(writer, lambda: reader.parquet(path).select(*rows.columns))
+    reader = spark.read.schema(rows.schema)
+    return LiveTable(spark, writer, lambda: reader.parquet(path).select(*rows.columns))
 
 
 def kept_by_key(
-    groups: DataFrame, folder: str, keys: Sequence[str], keep: Column | None = None
+    groups: DataFrame,
+    folder: str,
+    keys: Sequence[str],
+    keep: Column | None = None,
+    split_by: str | None = None,
 ) -> LiveTable:
     """Mirror a streaming aggregate in a table. A group is listed only while it passes `keep`."""
-    table = KeyedTable(groups.sparkSession, f"{folder}/table", groups.schema, keys)
+    table = KeyedTable(groups.sparkSession, f"{folder}/table", groups.schema, keys, split_by)
 
-    def store(changed: DataFrame, batch_id: int) -> None:
-        _upsert_batch(table, changed, f"batch-{batch_id}", keep)
+    def store(changed: DataFrame, change_id: str) -> None:
+        table.upsert(changed, change_id, keep)
 
-    return _updating(groups, folder, store, table)
+    return _updating(groups, folder, lambda batch: batch, store, table)
 
 
-def rolled_up(
-    details: DataFrame,
+def best_by_key(
+    stream: DataFrame,
     folder: str,
     *,
-    detail_keys: Sequence[str],
-    attach: Transform,
+    candidates: Transform,
     keys: Sequence[str],
-    roll_up: Transform,
-    baseline: DataFrame | None = None,
+    order: Sequence[Column],
+    split_by: str | None = None,
 ) -> LiveTable:
-    """Join a streaming aggregate to static tables and aggregate it again, by `keys`.
+    """Keep each key's first row in `order` among the `candidates` of all batches.
+
+    A batch competes only with the stored winners of the parts that it touches.
+    """
+
+    def best(rows: DataFrame) -> DataFrame:
+        return top_per_entity(rows, keys, order).drop("place")
+
+    schema = candidates(without_rows(stream)).schema
+    table = KeyedTable(stream.sparkSession, f"{folder}/table", schema, keys, split_by)
 
-    Spark cannot chain two streaming aggregates without a watermark, and cannot split a hot key
-    in a streaming join. So each batch passes through three stored tables instead: the `details`
-    that changed, those rows after `attach` has joined them, and the groups that they touch,
-    which `roll_up` recomputes. Every write is idempotent, so a stop between them does no harm.
+    def store(challengers: DataFrame, change_id: str) -> None:
+        table.upsert(best(challengers.unionByName(_stored(table, challengers))), change_id)
+
+    return _updating(stream, folder, lambda batch: best(candidates(batch)), store, table)
+
+
+def ratio_of_units(
+    stream: DataFrame,
+    folder: str,
+    *,
+    evidence: Transform,
+    keys: Sequence[str],
+    unit: Sequence[str],
+    merge: Mapping[str, Callable[[str], Column]],
+    num: Column,
+    den: Column,
+    baseline: Callable[[], DataFrame] | None = None,
+) -> LiveTable:
+    """Keep a ratio per `keys` in which each `unit`, such as a call or a contact, counts once.
 
-    `baseline` holds joined rows to start from, so that groups are listed before anything arrives.
+    `evidence` turns a batch into rows about units. Their columns in `merge` are combined, over all
+    batches, by the given aggregates, and `num` and `den` follow from the result. A batch adds to
+    the stored sums only the difference that it makes to its own units, and reads only their parts.
+
+    `baseline` gives evidence to start from, so that units count before anything arrives.
     """
-    spark = details.sparkSession
-    arrived = KeyedTable(spark, f"{folder}/details", details.schema, detail_keys)
-    schema, values = attach(arrived.read()).schema, set(details.columns) - set(detail_keys)
-    joined_keys = [name for name in schema.names if name not in values]
-    joined = KeyedTable(spark, f"{folder}/joined", schema, joined_keys)
-    table = KeyedTable(spark, f"{folder}/table", roll_up(joined.read()).schema, keys)
-    if baseline is not None:
-        joined.upsert(baseline, "baseline")
-        table.upsert(roll_up(baseline), "baseline")
-
-    def store(changed: DataFrame, batch_id: int) -> None:
-        change_id = f"batch-{batch_id}"
-        _upsert_batch(arrived, changed, change_id)
-        joined.upsert(attach(arrived.changes(change_id)), change_id)
-        touched = joined.changes(change_id).select(*keys).distinct()
-        table.upsert(roll_up(null_safe_join(joined.read(), touched, keys, "left_semi")), change_id)
-
-    return _updating(details, folder, store, table)
-
-
-def _upsert_batch(
-    table: KeyedTable, batch: DataFrame, change_id: str, keep: Column | None = None
-) -> None:
-    if not table.upsert(batch, change_id, keep):
-        # Spark saves a batch's state only while the batch is read, so a replay must be read too.
-        batch.write.format("noop").mode("append").save()
+    spark, unit_keys = stream.sparkSession, [*keys, *unit]
+
+    def per_unit(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*unit_keys).agg(*(how(name).alias(name) for name, how in merge.items()))
+
+    def shares(rows: DataFrame, sign: int) -> DataFrame:
+        return rows.select(*keys, (sign * num).alias("num"), (sign * den).alias("den"))
+
+    nothing = per_unit(evidence(without_rows(stream)))
+    units = KeyedTable(spark, f"{folder}/units", nothing.schema, unit_keys)
+    table = KeyedTable(spark, f"{folder}/table", ratio_metric(nothing, keys, num, den).schema, keys)
+
+    def store(arrived: DataFrame, change_id: str) -> None:
+        with temporary_table(_stored(units, arrived)) as before:
+            after = per_unit(arrived.unionByName(before))
+            terms = union_feeds([_stored(table, arrived), shares(after, 1), shares(before, -1)])
+            # The sums go first: a repeated batch can tell its difference only from the old units.
+            table.upsert(ratio_metric(terms, keys, "num", "den"), change_id)
+            units.upsert(after, change_id)
+
+    if baseline and not units.has_applied("baseline"):
+        with temporary_table(per_unit(baseline())) as known:
+            store(known, "baseline")
+    return _updating(stream, folder, lambda batch: per_unit(evidence(batch)), store, table)
+
+
+def _stored(table: KeyedTable, rows: DataFrame) -> DataFrame:
+    """What `table` holds under the keys of `rows`."""
+    wanted = rows.select(*table.keys).distinct()
+    return null_safe_join(table.read_around(rows), wanted, table.keys, "left_semi")
 
 
 def _updating(
-    groups: DataFrame, folder: str, store: Callable[[DataFrame, int], None], table: KeyedTable
+    stream: DataFrame,
+    folder: str,
+    reduce: Transform,
+    store: Callable[[DataFrame, str], None],
+    table: KeyedTable,
 ) -> LiveTable:
-    writer = _checkpointed(groups, folder).outputMode("update").foreachBatch(store)
-    return LiveTable(writer, table.read)
+    """Pass each batch to `store`, reduced and written out, with an id that a repeat shares.
+
+    Writing it out reads the batch exactly once, which Spark needs in order to save its state. It
+    also leaves the stream's own session, in which adaptive execution could not split a hot key.
+    """
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        with temporary_table(reduce(batch), table.spark) as changed:
+            store(changed, f"batch-{batch_id}")
+
+    writer = _checkpointed(stream, folder).outputMode("update").foreachBatch(process)
+    return LiveTable(table.spark, writer, table.read)
 
 
 def _checkpointed(stream: DataFrame, folder: str) -> DataStreamWriter:

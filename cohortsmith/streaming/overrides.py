@@ -3,15 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from cohortsmith.metrics.overrides import FLAGS, OVERRIDE_KEYS, actions_during, credit_actions
-from cohortsmith.operators.aggregates import dedup_rate, merge_flags
 from cohortsmith.scope import Scope
 from cohortsmith.sources.warehouse import Warehouse
-from cohortsmith.streaming.live_table import LiveTable, rolled_up
-
-# Actions that agree in these are credited alike.
-_ACTION = ("interaction_id", "line_id", "login", "action_date")
+from cohortsmith.streaming.live_table import LiveTable, ratio_of_units
 
 
 def live_override_rate(tables: Warehouse, scope: Scope, folder: str) -> LiveTable:
@@ -21,13 +18,15 @@ def live_override_rate(tables: Warehouse, scope: Scope, folder: str) -> LiveTabl
     """
 
     def credit(actions: DataFrame) -> DataFrame:
-        return credit_actions(actions, tables, [scope]).select(*_ACTION, *OVERRIDE_KEYS, *FLAGS)
+        return credit_actions(actions, tables, [scope])
 
-    return rolled_up(
-        merge_flags(actions_during(tables["override_actions"], scope.window), _ACTION, FLAGS),
+    return ratio_of_units(
+        actions_during(tables["override_actions"], scope.window),
         folder,
-        detail_keys=_ACTION,
-        attach=credit,
+        evidence=credit,
         keys=OVERRIDE_KEYS,
-        roll_up=lambda actions: dedup_rate(actions, OVERRIDE_KEYS, "interaction_id", *FLAGS),
+        unit=["interaction_id"],
+        merge=dict.fromkeys(FLAGS, F.max),
+        num=F.col("overridden"),
+        den=F.col("flagged"),
     )

@@ -29,6 +29,19 @@ def test_totals_take_reversals_and_ignore_replays_and_empty_loads(spark, warehou
     )
 
 
+def test_a_late_load_reads_only_its_own_weeks(spark, warehouse, tmp_path):
+    totals = WeeklyTotals(spark, str(tmp_path))
+    weeks = [fact("1", 5, metric_date=date(2026, 3, day)) for day in (5, 12, 19)]
+    totals.apply(warehouse(metric_facts=weeks)["metric_facts"], "first")
+    (middle,) = tmp_path.glob("*/table_part=2026-03-13/*.parquet")
+    content = middle.read_bytes()
+    # Deliberately corrupted, so that reading the week in between would fail.
+    middle.write_bytes(bytes(len(content)))
+    totals.apply(warehouse(metric_facts=weeks[::2])["metric_facts"], "late")
+    middle.write_bytes(content)
+    assert_rows(totals.read().select("num"), [(10,), (5,), (10,)])
+
+
 def test_history_follows_each_restatement(spark, warehouse, tmp_path):
     slowest = RollingCohort("slow", "pace", Selection(cut=1, side="best"), weeks_of(["2026-03-12"]))
     history = CohortHistory(spark, str(tmp_path))
@@ -61,7 +74,7 @@ def test_ingest_takes_each_file_once(spark, warehouse, tmp_path):
         events["behaviour_events"].write.mode("append").parquet(f"{tmp_path}/feed")
 
     def ingest():
-        events = follow(spark, "behaviour_events", f"{tmp_path}/feed")
+        events = follow(spark, "behaviour_events", f"{tmp_path}/feed", batch_bytes=1)
         return ingest_events(events, f"{tmp_path}/out")
 
     usable = {"name": "hit", "time": "2026-03-05T03:00:00Z", "session_id": ""}
@@ -72,4 +85,6 @@ def test_ingest_takes_each_file_once(spark, warehouse, tmp_path):
     ingested = ingest()
     assert_rows(ingested.accepted.select("local_date"), [(date(2026, 3, 4),), (date(2026, 3, 5),)])
     assert_rows(ingested.quarantined.select("reject_reason", "payload.time"), [("bad_time", "n/a")])
-    assert (tmp_path / "out/events/table/local_date=2026-03-04").is_dir()
+    assert (tmp_path / "out/events/table/status=accepted/local_date=2026-03-04").is_dir()
+    (only_stream,) = tmp_path.glob("out/**/checkpoint")
+    assert len(list(only_stream.glob("commits/[0-9]"))) == len(list(tmp_path.glob("feed/part-*")))

@@ -92,6 +92,17 @@ class TestKeyedTable:
         assert not table.upsert(frame(self.SCHEMA, ("a", 9)), "load 1/0,x")
         assert_rows(table.read(), [("a", 2)])
 
+    def test_only_busy_parts_are_rewritten_and_buckets_outlive_the_setting(self, frame, table, settings):
+        table.upsert(frame(self.SCHEMA, *((f"key {n}", 0) for n in range(200))), "history")
+        settings({"spark.sql.shuffle.partitions": "3"})
+        again = KeyedTable(table.spark, str(table._root), table.schema, ["key"], snapshot_every=2)
+        for number in (1, 2):
+            again.upsert(frame(self.SCHEMA, ("key 7", number)), f"change {number}")
+        assert len({Path(folder).name for folder in again.superseded_folders()}) == 1
+        assert table.read().count() == 200
+        nearby = again.read_around(frame(self.SCHEMA, ("key 7", None))).collect()
+        assert ("key 7", 2) in nearby and len(nearby) < 50
+
     def test_a_stopped_change_is_invisible_and_can_be_retried(self, frame, table, monkeypatch):
         table.upsert(frame(self.SCHEMA, ("a", 1)), "first")
         with monkeypatch.context() as patched, pytest.raises(AttributeError):
