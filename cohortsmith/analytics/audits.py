@@ -89,7 +89,7 @@ def roster_conflicts(actions: DataFrame, roster: DataFrame) -> DataFrame:
         F.min("expert_id").alias("least"), F.max("expert_id").alias("greatest")
     )
     holders = (
-        join_effective_dated(days, periods, "login", "action_date")
+        join_effective_dated(days, periods, "login", "action_date", crowded=True)
         .groupBy("login", "action_date", "actions")
         .agg(F.min("least").alias("least"), F.max("greatest").alias("greatest"))
     )

@@ -20,6 +20,7 @@ _THETA_BITS = 16
 
 # A frequent-items sketch that tracks n keys is off by at most 3.5 / n of the rows.
 _TRACKED_PER_HEAVY_KEY = 40
+_MERGE_GROUPS = 128
 
 CALL_LENGTH_QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
@@ -86,14 +87,20 @@ def heavy_keys(df: DataFrame, key: Column, share: float = 0.01) -> DataFrame:
     """`key_value, row_estimate` of every key that holds at least `share` of the keyed rows.
 
     One scan fills a frequent-items sketch. It never undercounts, and overcounts by less than a
-    twentieth of `share`, so a key that falls just short may be reported too.
+    twentieth of `share`, so a key that falls just short may be reported too. The sketches of the
+    input's splits are merged in two levels, so the last task gets a fixed number of them.
     """
     most = math.ceil(2 / share)
-    sketch = F.expr(f"approx_top_k(key_value, {most}, {most * _TRACKED_PER_HEAVY_KEY})")
+    tracked = most * _TRACKED_PER_HEAVY_KEY
+    sketch = F.expr(f"approx_top_k_accumulate(key_value, {tracked})")
+    top = F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {most})")
     summary = (
-        df.select(key.alias("key_value"))
+        df.select(key.alias("key_value"), (F.spark_partition_id() % _MERGE_GROUPS).alias("group"))
         .dropna()
-        .agg(F.count("*").alias("total"), sketch.alias("frequent"))
+        .groupBy("group")
+        .agg(F.count("*").alias("rows"), sketch.alias("sketch"))
+        .groupBy(F.floor(F.col("group") / _MERGE_GROUPS))
+        .agg(F.sum("rows").alias("total"), top.alias("frequent"))
     )
     frequent = summary.select("total", F.inline("frequent").alias("key_value", "row_estimate"))
     return frequent.filter(F.col("row_estimate") / F.col("total") >= share).drop("total")

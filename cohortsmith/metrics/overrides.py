@@ -100,6 +100,7 @@ def _resolve(
         holders.withColumn("login", normalized_key("login")),
         "login",
         at=F.when(consult_roster, F.coalesce("segdate", "action_date")),
+        crowded=True,
     )
     source = (
         F.when(F.col("staged_id").isNotNull(), "staging")

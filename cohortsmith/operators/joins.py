@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortsmith.errors import require_columns
-from cohortsmith.functions.columns import ColumnOrName, all_of, column
+from cohortsmith.functions.columns import ColumnOrName, all_of, column, is_true
 
 
 def null_safe_join(
@@ -85,16 +85,28 @@ def join_effective_dated(
     normalize: Callable[[Column], Column] = column,
     open_ended: bool = False,
     how: str = "left",
+    crowded: bool = False,
 ) -> DataFrame:
     """Pair each fact with every row of `dimension` that has its `key` and is valid on date `at`.
 
     Validity is inclusive at both ends. A null bound never matches, unless `open_ended` makes a
     null end mean "still valid". `normalize` is applied to the key on both sides, and the result
     keeps the fact's own spelling.
+
+    Pass `crowded` if one key may hold much of the dimension itself. A left join is then made of
+    the matches and the unmatched facts, as in `crowded_left_join`.
     """
     require_columns(dimension, [key, valid_from, valid_to], "an effective-dated dimension")
     periods = dimension.withColumn("_key", normalize(column(key))).drop(key)
     day, end = column(at), column(valid_to)
     not_ended = (day <= end) | end.isNull() if open_ended else day <= end
-    matches = (normalize(column(key)) == F.col("_key")) & (column(valid_from) <= day) & not_ended
-    return facts.join(periods, matches, how).drop("_key")
+    own_key, in_period = normalize(column(key)), (column(valid_from) <= day) & not_ended
+    if not (crowded and how == "left"):
+        return facts.join(periods, (own_key == F.col("_key")) & in_period, how).drop("_key")
+    # This condition implies no filter on the facts, so both joins read them from one shuffle.
+    matches = own_key.eqNullSafe(F.col("_key")) & is_true(in_period)
+    periods = periods.filter(F.col("_key").isNotNull())
+    # Unlike `distinct`, a count lets Spark reuse a shuffle that the dimension has been through.
+    covered = periods.groupBy("_key", column(valid_from), end).count().filter("count > 0")
+    matched = facts.join(periods, matches).drop("_key")
+    return matched.unionByName(facts.join(covered, matches, "left_anti"), allowMissingColumns=True)

@@ -6,8 +6,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from cohortsmith import CatalogTable, DateWindow, Scope, Source, SourceKinds, Warehouse
+from cohortsmith.analytics.sketches import heavy_keys
 from cohortsmith.metrics.kpi import kpi_by_window
-from cohortsmith.operators.joins import crowded_left_join, lookup_join, restrict_to_cohort
+from cohortsmith.operators.joins import (
+    crowded_left_join,
+    join_effective_dated,
+    lookup_join,
+    restrict_to_cohort,
+)
 from cohortsmith.operators.ranking import percentile_rank
 from cohortsmith.queries import metrics, standard
 from cohortsmith.queries.warehouse import resolve_entity
@@ -64,6 +70,23 @@ def test_adherence_prunes_old_loads_and_never_reads_links(spark, small_dir):
     assert "recording_link" not in plan
 
 
+@pytest.mark.usefixtures("nothing_is_small")
+def test_tags_are_shuffled_once_however_many_windows_there_are(spark, small_dir):
+    result = metrics.rolling_adherence(spark, small_dir)
+    result.collect()
+    above, _ = plan_of(result).split("call_tags.parquet")
+    first_stage = above[above.rindex("Exchange") :]
+    assert "Generate" not in first_stage and "window_end" not in first_stage
+
+
+def test_sketches_of_heavy_keys_are_merged_in_two_levels(spark, skewed):
+    heavy = heavy_keys(skewed.repartition(300), F.col("key").cast("string"))
+    ((key, estimate),) = heavy.collect()
+    assert key == "0" and 20_000 <= estimate < 20_030
+    assert "approx_top_k_combine" in plan_of(heavy) and "SinglePartition" not in plan_of(heavy)
+    assert heavy_keys(skewed.filter("key < 0"), F.col("key").cast("string")).collect() == []
+
+
 def test_override_filters_reach_both_sides_of_the_join(spark, small_dir):
     plan = plan_of(metrics.override_rate(spark, small_dir))
     assert "GreaterThanOrEqual(created_at" in scan_of(plan, "override_actions")
@@ -108,10 +131,17 @@ def test_top_rows_are_limited_before_the_shuffle(spark, small_dir):
     [
         lambda rows: lookup_join(rows, rows.groupBy("key").count(), ["key"], "left"),
         lambda rows: crowded_left_join(rows.select("key").distinct(), rows, ["key"]),
+        lambda rows: join_effective_dated(
+            rows.select("key").distinct(),
+            rows.withColumns({"valid_from": F.col("key"), "valid_to": F.col("key")}),
+            "key",
+            at="key",
+            crowded=True,
+        ),
         lambda rows: restrict_to_cohort(rows, rows, "key"),
         lambda rows: percentile_rank(rows, "key"),
     ],
-    ids=["lookup", "right side", "restriction", "ranking"],
+    ids=["lookup", "right side", "dated right side", "restriction", "ranking"],
 )
 def test_a_hot_key_is_split_and_nothing_runs_in_one_task(skewed, step):
     result = step(skewed)
