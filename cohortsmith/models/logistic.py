@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import logging
 import math
 from collections.abc import Mapping, Sequence
@@ -12,12 +13,14 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortsmith.sinks.location import Location
 from cohortsmith.sinks.scratch import materialize
 from cohortsmith.sources.parameters import parameter_frame
 
 logger = logging.getLogger(__name__)
 
 TRAIN, TEST = "train", "test"
+EVALUATIONS = "_evaluations"
 
 _SAVED_SCHEMA = "base_rate double, intercept double, features array<string>, weights array<double>"
 
@@ -77,12 +80,18 @@ class Predictions:
 def predict_with_saved(
     rows: DataFrame, label: str, model_path: str, baseline: Column, name: str
 ) -> Predictions:
-    """Score all `rows` as `name` with a saved model. Losses are NaN without test rows."""
+    """Score all `rows` as `name` with a saved model, and record the losses in the model's folder.
+
+    Without test rows the losses are NaN, and null in the record.
+    """
     scored = rows.withColumn(name, LogisticModel.load(rows.sparkSession, model_path).probability())
     tested = scored.filter(F.col("fold") == TEST)
     losses = tested.agg(_log_loss(F.col(name), label), _log_loss(baseline, label)).first()
     loss, baseline_loss = (math.nan if value is None else value for value in losses)
     logger.info("%s: test log loss %.4f, baseline %.4f", name, loss, baseline_loss)
+    records = Location(rows.sparkSession, model_path) / EVALUATIONS
+    record = dict(zip(("test_log_loss", "baseline_log_loss"), losses))
+    (records / f"{len(records.child_names()) + 1}.json").write_text(json.dumps(record))
     return Predictions(scored, loss, baseline_loss)
 
 

@@ -1,5 +1,6 @@
 """The fitted models against direct NumPy solutions and planted effects."""
 
+import json
 from datetime import date, datetime
 
 import numpy as np
@@ -14,6 +15,7 @@ from cohortsmith.models.segments import segment_experts
 from cohortsmith.models.talk_time import expected_talk_time
 from cohortsmith.models.uplift import coaching_uplift
 from cohortsmith.queries import metrics_sql, models, standard, standard_sql, weekly_sql
+from cohortsmith.queries.analysis import pace_outcomes
 from tests.support import assert_matches_sql, assert_rows, data_folder, duck, rows_of
 
 
@@ -52,6 +54,8 @@ def test_sale_propensity_is_optimal_and_beats_the_sale_rate_on_held_out_calls(sp
     assert log_loss(train.sold, train.probability) == pytest.approx(best, abs=1e-4)
     assert fit.test_log_loss == pytest.approx(log_loss(test.sold, test.probability))
     assert fit.test_log_loss < fit.baseline_log_loss
+    recorded = json.loads((tmp_path / "model/_evaluations/1.json").read_text())
+    assert list(recorded.values()) == [fit.test_log_loss, fit.baseline_log_loss]
 
 
 @pytest.mark.parametrize(
@@ -185,8 +189,16 @@ def test_uplift_finds_a_planted_effect_that_the_naive_change_overstates(frame):
     assert (found["lone"].picked, found["lone"].others, found["lone"].uplift) == (1, 0, None)
 
 
-def test_uplift_on_realistic_tables_splits_the_naive_change(spark, medium_dir):
+def test_uplift_is_the_gap_between_two_least_squares_lines(spark, medium_dir):
+    outcomes = pace_outcomes(Warehouse.from_folder(spark, medium_dir)).toArrow().to_pandas()
+    outcomes["change"] = outcomes.eval("after_num / after_den - before_num / before_den")
     estimates = models.coaching_uplift(spark, medium_dir).dropna().collect()
     assert estimates
     for row in estimates:
-        assert row.uplift + row.regression_to_mean == pytest.approx(row.naive_change)
+        own = outcomes[outcomes.client == row.client]
+        picked, others = own[own.in_cohort], own[~own.in_cohort]
+        boundary = (picked.calc.min() + others.calc.max()) / 2
+        near = [side[abs(side.percentile - 0.75) <= 0.2] for side in (picked, others)]
+        inside, outside = (np.polyval(np.polyfit(s.calc, s.change, 1), boundary) for s in near)
+        assert row.uplift == pytest.approx(inside - outside)
+        assert row.naive_change == pytest.approx(picked.change.mean() - others.change.mean())
