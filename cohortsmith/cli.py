@@ -14,6 +14,7 @@ from pyspark.sql import SparkSession
 from cohortsmith.errors import CohortError
 from cohortsmith.operators.overlap import Overlap
 from cohortsmith.plans.job_file import JobFile, run_job_file
+from cohortsmith.plans.job_table import JOBS_PER_PLAN
 from cohortsmith.plans.report import FAILED, JobReport
 from cohortsmith.plans.weekly import run_weekly
 from cohortsmith.session import build_session
@@ -56,8 +57,9 @@ def parse_arguments(argv: Sequence[str] | None) -> argparse.Namespace:
     weekly = commands.add_parser("weekly", help="run the table job_specs as one plan")
     _add_run_options(weekly)
     weekly.add_argument("--output", required=True, help="folder of published cohorts")
-    weekly.add_argument("--run-id", help="give the same id again to resume a stopped run")
-    weekly.add_argument("--jobs-per-plan", type=int, help="publish in waves of this many jobs")
+    weekly.add_argument(
+        "--jobs-per-plan", type=int, default=JOBS_PER_PLAN, help="publish in waves of so many jobs"
+    )
     weekly.set_defaults(command=_weekly)
 
     run = commands.add_parser("run", help="run the jobs of a YAML file")
@@ -84,6 +86,7 @@ def _add_run_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument(
         "--weeks-later", type=int, default=0, help="roll jobs this many weeks old to the run date"
     )
+    parser.add_argument("--run-id", help="give the same id again to resume a stopped run")
     parser.add_argument("--format", default="parquet", help="parquet (the default) or csv")
 
 
@@ -120,6 +123,7 @@ def _run(spark: SparkSession, arguments: argparse.Namespace) -> int:
         dry_run=arguments.dry_run,
         run_date=arguments.run_date,
         weeks_later=arguments.weeks_later,
+        run_id=arguments.run_id,
         format=arguments.format,
     )
     return _print_reports(reports)

@@ -8,15 +8,16 @@ a call id with very many of both does not multiply them.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cohortsmith.functions.temporal import epoch_seconds
 from cohortsmith.metrics.transfers import TAG_KEYS, client_transfers, scoped_tags
 from cohortsmith.operators.aggregates import top_per_entity
 from cohortsmith.operators.filters import min_duration_filter
-from cohortsmith.operators.joins import lookup_join
+from cohortsmith.operators.joins import lookup_join, restrict_to_cohort
 from cohortsmith.operators.windows import WINDOW, bind_window
 from cohortsmith.scope import Scope, windows_of
 from cohortsmith.sources.warehouse import Warehouse
@@ -29,6 +30,20 @@ _TYING_SECONDS = 3
 _LINK = ("reservation_id", *TAG_KEYS, "recording_link")
 
 
+@dataclass(frozen=True)
+class _MemberTags:
+    tables: Warehouse
+    members: DataFrame
+
+    def load(self, spark: SparkSession) -> DataFrame:
+        return restrict_to_cohort(self.tables["call_tags"], self.members)
+
+
+def for_members(tables: Warehouse, members: DataFrame) -> Warehouse:
+    """The warehouse with only the recordings of `members`, so that no one else's are ranked."""
+    return tables.bind(call_tags=_MemberTags(tables, members))
+
+
 def longest_call(
     tables: Warehouse, scope: Scope, min_seconds: int = DEFAULT_MIN_SECONDS
 ) -> DataFrame:

@@ -7,8 +7,7 @@ comparison asks for, the jobs' settings are joined to those rows, and a single r
 
 from __future__ import annotations
 
-import logging
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 from typing import Any
@@ -18,20 +17,20 @@ from pyspark.sql import functions as F
 
 from cohortsmith.functions.columns import is_true
 from cohortsmith.functions.text import contains_ignoring_case
+from cohortsmith.metrics.exemplars import for_members
 from cohortsmith.operators.aggregates import MEASURES, union_feeds
 from cohortsmith.operators.joins import lookup_join, null_safe_join
 from cohortsmith.operators.ranking import percentile_rank
 from cohortsmith.operators.selection import Selection, in_tails
-from cohortsmith.operators.windows import WINDOW
 from cohortsmith.plans.job_table import Measurement, TableJob
-from cohortsmith.plans.kinds import EXEMPLAR_KINDS, METRIC_KINDS, BuiltIn
+from cohortsmith.plans.kinds import EXEMPLAR_KINDS, METRIC_KINDS
+from cohortsmith.plans.measuring import Measured, measure_all
 from cohortsmith.plans.report import StageCounts, count_stages
 from cohortsmith.sinks.scratch import materialize
 from cohortsmith.sources.parameters import parameter_frame
 from cohortsmith.sources.warehouse import Warehouse
 
-logger = logging.getLogger(__name__)
-
+DIMENSIONS = ("metric", "client", "business_unit", "site")
 MEMBER_COLUMNS = ("job_no", "expert_id", "metric", "client", "site", *MEASURES, "percentile")
 COHORT_COLUMNS = (
     *("job_no", "expert_id", "site", *MEASURES, "primary_calc", "percentile"),
@@ -43,45 +42,70 @@ _CUT = "struct<ranks: boolean, at_most: double, at_least: double, den_floor: dou
 _SETTINGS_SCHEMA = f"""
     job_no bigint, source_no int, denominator_limit bigint, site_exclude array<string>,
     site_equals string, cut {_CUT}, comparison_no int, comparison_cut {_CUT}, exemplar_no int,
-    min_seconds bigint, cohort string, coaching_override string, reference_link string"""
-_SCOPE_SCHEMA = """
-    source_no int, window_start date, window_end date, client string, business_unit string,
-    metric string"""
+    min_seconds double, cohort string, coaching_override string, reference_link string"""
 _MEASURED_SCHEMA = """
-    source_no int, expert_id string, metric string, client string, site string, num bigint,
-    den bigint, calc double"""
+    source_no int, expert_id string, metric string, client string, business_unit string,
+    site string, num bigint, den bigint, calc double"""
 _EXAMPLE_SCHEMA = "source_no int, expert_id string, length_sec bigint, recording_link string"
 
 
 @dataclass(frozen=True)
 class JobBatch:
-    """The stages of a set of jobs. Each stage is computed when first asked for, and only once."""
+    """The stages of a set of jobs. Each stage is computed when first asked for, and only once.
+
+    A source that cannot be computed raises its error, unless the batch is `tolerant`. The jobs
+    that need that source are then listed in `failures`, and have no rows or counts.
+    """
 
     jobs: Sequence[TableJob]
     tables: Warehouse
+    tolerant: bool = False
 
     def primary_cohorts(self) -> DataFrame:
         """The selected rows of every job, before any comparison."""
         return self._members().select(*MEMBER_COLUMNS)
 
-    def computed(self) -> JobBatch:
-        """Do all the work now, so that any failure shows here."""
-        logger.info("computed %d job(s) in one plan", len(self.counts))
-        return self
+    @cached_property
+    def details(self) -> DataFrame:
+        """Every job's final rows with their own figures, their labels and their `example_link`.
+
+        The columns of a comparison start with `second_`. `sort_value` is least for the most extreme.
+        """
+        labels = ("cohort", "coaching_override", "reference_link", "exemplar_no", "min_seconds")
+        sound = self._settings.filter(~F.col("job_no").isin(list(self.failures)))
+        labelled = self._final_members.join(sound.select("job_no", *labels), "job_no")
+        examples = self._examples.rows.withColumnRenamed("source_no", "exemplar_no")
+        link = F.when(F.col("length_sec") >= F.col("min_seconds"), F.col("recording_link"))
+        joined = lookup_join(labelled, examples, ["expert_id", "exemplar_no"], "left")
+        return joined.withColumn("example_link", link)
 
     @cached_property
     def cohorts(self) -> DataFrame:
-        """Every job's final rows, and a `sort_value` that is least for the most extreme."""
-        cohorts = self._with_examples(self._compared(self._members()))
-        return materialize(cohorts.select(*COHORT_COLUMNS, "sort_value"))
+        """`details` as the job table reports them: by any comparison, and with one link."""
+        compared, has_example = (F.col(n).isNotNull() for n in ("comparison_no", "exemplar_no"))
+        link = F.when(has_example, F.col("example_link")).otherwise(F.col("reference_link"))
+        reported = {m: F.when(compared, F.col(f"second_{m}")).otherwise(F.col(m)) for m in MEASURES}
+        reported |= {"primary_calc": F.when(compared, F.col("calc")), "recording_link": link}
+        return self.details.withColumns(reported).select(*COHORT_COLUMNS, "sort_value")
+
+    @cached_property
+    def failures(self) -> dict[int, Exception]:
+        """By job number, the error of each job with a source that could not be computed."""
+        metrics, examples = self._measured.errors, self._examples.errors
+        errors = (
+            metrics.get(job.primary) or metrics.get(job.comparison) or examples.get(job.exemplar)
+            for job in self.jobs
+        )
+        return {job.job_no: error for job, error in zip(self.jobs, errors) if error}
 
     @cached_property
     def counts(self) -> dict[int, StageCounts]:
         """The rows of each job after each stage."""
         valid, eligible = _is_valid(), _is_valid() & _is_eligible()
-        totals = count_stages(self._candidates(), valid, eligible, self.cohorts, by=["job_no"])
+        totals = count_stages(self._candidates(), valid, eligible, self._final_members, ["job_no"])
         found = {job_no: StageCounts(*counts) for job_no, *counts in totals.collect()}
-        return {job.job_no: found.get(job.job_no, StageCounts()) for job in self.jobs}
+        sound = (job.job_no for job in self.jobs if job.job_no not in self.failures)
+        return {job_no: found.get(job_no, StageCounts()) for job_no in sound}
 
     def trace(self) -> DataFrame:
         """Every source row of every job, with the `verdict` of the stage that settled its fate."""
@@ -93,7 +117,7 @@ class JobBatch:
         )
         rows = self._candidates().select(*MEMBER_COLUMNS[:-1], cut, barred.alias("barred"))
         value = F.when(cut["ranks"] & F.col("barred").isNull(), F.col("calc"))
-        final = self.cohorts.select(*_MEMBER).distinct().withColumn("final", F.lit(True))
+        final = self._final_members.select(*_MEMBER).distinct().withColumn("final", F.lit(True))
         verdict = (
             F.when(F.col("barred").isNotNull(), F.col("barred"))
             .when(~_passes(cut, "calc"), "missed_cut")
@@ -105,47 +129,44 @@ class JobBatch:
 
     def _candidates(self) -> DataFrame:
         rules = ("source_no", "denominator_limit", "site_exclude", "site_equals", "cut")
-        return self._measured.join(self._settings.select("job_no", *rules), "source_no")
+        return self._measured.rows.join(self._settings.select("job_no", *rules), "source_no")
 
     def _members(self) -> DataFrame:
         cut = F.col("cut")
         kept = self._candidates().filter(_is_valid() & _is_eligible())
-        members = _select(kept.select(*MEMBER_COLUMNS[:-1], cut), cut, "calc", "den")
+        members = _select(kept.select(*_MEMBER, *DIMENSIONS, *MEASURES, cut), cut, "calc", "den")
         value = _judged_value(cut, "calc")
         sort_value = F.when(cut["at_least"].isNull(), value).otherwise(-value)
-        return members.select(*MEMBER_COLUMNS, sort_value.alias("sort_value"))
+        return members.select(*MEMBER_COLUMNS, "business_unit", sort_value.alias("sort_value"))
 
-    def _compared(self, members: DataFrame) -> DataFrame:
+    @cached_property
+    def _final_members(self) -> DataFrame:
         """Pair members with their comparison rows, and keep every pair of a selected expert."""
-        if not any(job.comparison for job in self.jobs):
-            return members.withColumn("primary_calc", F.lit(None).cast("double"))
-        second = self._measured.select(
+        second = self._measured.rows.select(
             F.col("source_no").alias("comparison_no"),
             "expert_id",
-            *(F.col(name).alias(f"second_{name}") for name in MEASURES),
+            *(F.col(name).alias(f"second_{name}") for name in (*DIMENSIONS, *MEASURES)),
         )
-        wanted = members.join(
+        compared = sorted({self._sources[job.comparison] for job in self.jobs if job.comparison})
+        second = second.filter(F.col("comparison_no").isin(compared))
+        wanted = self._members().join(
             self._settings.select("job_no", "comparison_no", "comparison_cut"), "job_no"
         )
         pairs = materialize(lookup_join(wanted, second, ["expert_id", "comparison_no"], "left"))
+        if not compared:
+            return pairs
         picked = _select(pairs, F.col("comparison_cut"), "second_calc", "second_den")
-        promoted = lookup_join(pairs, picked.select(*_MEMBER).distinct(), _MEMBER).withColumns(
-            {"primary_calc": F.col("calc"), **{name: F.col(f"second_{name}") for name in MEASURES}}
-        )
-        return union_feeds([promoted, pairs.filter(F.col("comparison_no").isNull())])
+        flagged = lookup_join(pairs, picked.select(*_MEMBER).distinct(), _MEMBER)
+        return materialize(union_feeds([flagged, pairs.filter(F.col("comparison_no").isNull())]))
 
-    def _with_examples(self, cohorts: DataFrame) -> DataFrame:
-        """Add the labels, and as the link the job's example recording or else its report."""
-        labels = ("cohort", "coaching_override", "reference_link", "exemplar_no", "min_seconds")
-        labelled = cohorts.join(self._settings.select("job_no", *labels), "job_no")
+    @cached_property
+    def _examples(self) -> Measured:
+        """Recordings are looked up only for the final members of the jobs that want one."""
+        asking = self._settings.filter(F.col("exemplar_no").isNotNull()).select("job_no")
+        tables = for_members(self.tables, self._final_members.join(asking, "job_no"))
         shortest = min((job.min_seconds for job in self.jobs if job.exemplar), default=None)
-        examples = self._measure(EXEMPLAR_KINDS, self._exemplars, _EXAMPLE_SCHEMA, shortest)
-        examples = examples.withColumnRenamed("source_no", "exemplar_no")
-        link = F.when(F.col("exemplar_no").isNull(), F.col("reference_link")).when(
-            F.col("length_sec") >= F.col("min_seconds"), F.col("recording_link")
-        )
-        joined = lookup_join(labelled, examples, ["expert_id", "exemplar_no"], "left")
-        return joined.withColumn("recording_link", link)
+        found = measure_all(EXEMPLAR_KINDS, self._exemplars, tables, _EXAMPLE_SCHEMA, shortest)
+        return self._accepted(found)
 
     @cached_property
     def _sources(self) -> dict[Measurement, int]:
@@ -156,8 +177,8 @@ class JobBatch:
         return _numbered(job.exemplar for job in self.jobs)
 
     @cached_property
-    def _measured(self) -> DataFrame:
-        return materialize(self._measure(METRIC_KINDS, self._sources, _MEASURED_SCHEMA))
+    def _measured(self) -> Measured:
+        return self._accepted(measure_all(METRIC_KINDS, self._sources, self.tables, _MEASURED_SCHEMA))
 
     @cached_property
     def _settings(self) -> DataFrame:
@@ -181,26 +202,10 @@ class JobBatch:
         ]
         return parameter_frame(self.tables.spark, rows, _SETTINGS_SCHEMA)
 
-    def _measure(
-        self,
-        kinds: Mapping[str, BuiltIn],
-        numbered: Mapping[Measurement, int],
-        schema: str,
-        *arguments: Any,
-    ) -> DataFrame:
-        """The rows of all `numbered` measurements, each under its `source_no`."""
-        frames = [parameter_frame(self.tables.spark, [], schema)]
-        for name, kind in kinds.items():
-            scopes = {number: m.scope for m, number in numbered.items() if m.kind == name}
-            if scopes:
-                rows = kind.measure(self.tables, list(scopes.values()), *arguments)
-                wanted = [
-                    (number, s.window.start, s.window.end, s.client, s.business_unit, s.metric)
-                    for number, s in scopes.items()
-                ]
-                wanted = parameter_frame(self.tables.spark, wanted, _SCOPE_SCHEMA)
-                frames.append(_match_scopes(rows, wanted, kind.dimensions))
-        return union_feeds(frames).select(*frames[0].columns)
+    def _accepted(self, measured: Measured) -> Measured:
+        if measured.errors and not self.tolerant:
+            raise next(iter(measured.errors.values()))
+        return measured
 
 
 def _numbered(measurements: Iterable[Measurement | None]) -> dict[Measurement, int]:
@@ -208,12 +213,6 @@ def _numbered(measurements: Iterable[Measurement | None]) -> dict[Measurement, i
     return {measurement: number for number, measurement in enumerate(distinct)}
 
 
-def _match_scopes(rows: DataFrame, scopes: DataFrame, dimensions: Sequence[str]) -> DataFrame:
-    keys = {f"_{d}": F.lower(d) if d == "metric" else F.col(d) for d in dimensions}
-    numbers = scopes.withColumns(keys).select("source_no", *WINDOW, *keys)
-    return rows.withColumns(keys).join(numbers, [*WINDOW, *keys])
-
-
 def _cut(selection: Selection) -> dict[str, Any]:
     return {
         "ranks": selection.ranks,

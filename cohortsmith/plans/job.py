@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import Any
 
@@ -12,13 +12,18 @@ from cohortsmith.operators.selection import Labels, Selection
 
 UNNAMED = "unnamed"
 
+# Two names of one input: the least length of an example recording.
+MIN_SECONDS_NAMES = ("min_seconds", "min_outdial_seconds")
+
+Inputs = Mapping[str, Any]
+
 
 @dataclass(frozen=True)
 class Source:
     """Where rows come from: a registered `kind`, or the SQL in the file `sql_template`.
 
     `inputs` are laid over the job's own, and `extra_params` over both. If a template is given
-    together with a kind, the kind only says which inputs are required.
+    together with a kind, the kind says which inputs are required and prepares them for it.
     """
 
     kind: str | None = None
@@ -30,8 +35,12 @@ class Source:
         if not self.kind and not self.sql_template:
             raise InvalidJobError("a source needs a kind or a SQL template")
 
-    def parameters(self, job_inputs: Mapping[str, Any]) -> dict[str, Any]:
-        return {**job_inputs, **self.inputs, **self.extra_params}
+    def parameters(
+        self, job_inputs: Inputs, prepare: Callable[[Inputs], Inputs] = dict
+    ) -> dict[str, Any]:
+        """The inputs after `prepare`, under the extra parameters, which pass unchanged."""
+        inputs = {**_under_both_names(job_inputs), **_under_both_names(self.inputs)}
+        return {**prepare(inputs), **_under_both_names(self.extra_params)}
 
     def repeats(self, other: Source, job_inputs: Mapping[str, Any]) -> bool:
         """Whether both sources come to the same query with the same parameters."""
@@ -87,3 +96,12 @@ class Job:
     @property
     def sources(self) -> list[Source]:
         return [self.source, *(step.source for step in (*self.comparisons, *self.enrichments))]
+
+
+def _under_both_names(inputs: Inputs) -> Inputs:
+    """So that a later layer of inputs wins over an earlier one, whichever name each one uses."""
+    given = {name: inputs[name] for name in MIN_SECONDS_NAMES if inputs.get(name) is not None}
+    others = {name: value for name, value in inputs.items() if name not in MIN_SECONDS_NAMES}
+    if not given:
+        return others
+    return others | dict.fromkeys(MIN_SECONDS_NAMES, next(iter(given.values()))) | given

@@ -5,7 +5,7 @@ from __future__ import annotations
 import logging
 import posixpath
 import warnings
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
 from datetime import date
 from typing import Any
@@ -16,13 +16,15 @@ from pyspark.sql import SparkSession
 from cohortsmith.errors import InvalidJobError, JobWarning
 from cohortsmith.operators.filters import Eligibility
 from cohortsmith.operators.selection import Labels, Selection
+from cohortsmith.plans.bundling import stage_together
 from cohortsmith.plans.job import UNNAMED, Comparison, Enrichment, Job, Source
 from cohortsmith.plans.kinds import SourceKinds
+from cohortsmith.plans.publishing import OnPlaced, Publisher, StagedJob
 from cohortsmith.plans.report import VALIDATED, JobReport, raise_if_cancelled, require_job_name
 from cohortsmith.plans.roll_forward import roll_job
-from cohortsmith.plans.runner import run_job, validate_job
+from cohortsmith.plans.runner import JobPlan
 from cohortsmith.sinks.location import Location
-from cohortsmith.sinks.outputs import check_format
+from cohortsmith.sinks.outputs import OutputFolder, check_format
 from cohortsmith.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
@@ -169,43 +171,74 @@ def run_job_file(
     dry_run: bool = False,
     run_date: date | None = None,
     weeks_later: int = 0,
+    run_id: str | None = None,
     format: str = "parquet",
     kinds: SourceKinds | None = None,
+    on_placed: OnPlaced | None = None,
 ) -> list[JobReport]:
     """Run the file's jobs, or those named `only`. A dry run validates them and stops.
 
-    All jobs are validated before any facts are read, and each built-in source is then scanned
-    once for all of them. A job that fails, whether in validation or at work, is reported and
-    does not stop the others. `weeks_later` reuses the file of an earlier week: its jobs get the
-    window of `run_date`, and their cohort ids rise.
+    All jobs are validated before any facts are read. Those that a row of the job table could
+    describe then run as one plan, and the others share the scans of their built-in sources. A job
+    that fails, whether in validation or at work, is reported and does not stop the others.
+    `weeks_later`, `run_id` and `on_placed` roll forward, resume and observe as in `run_weekly`.
     """
     require_job_name(only, job_file.names)
     check_format(format)
     run_date = run_date or date.today()
-    kinds, valid, reports = kinds or SourceKinds(), {}, {}
+    kinds, plans, reports = kinds or SourceKinds(), {}, {}
     for job_no, name in enumerate(job_file.names, start=1):
         if only in (None, name):
             try:
                 job = job_file.job(job_no - 1)
                 job = roll_job(job, run_date, weeks_later) if weeks_later else job
-                valid[job_no] = validate_job(job, tables, kinds)
+                plans[job_no] = JobPlan(job, tables, kinds)
                 reports[job_no] = JobReport(job_no, name, VALIDATED)
             except Exception as error:
                 reports[job_no] = JobReport.failure(job_no, name, error)
     if dry_run:
         return list(reports.values())
 
-    kinds = _sharing_scans_if_possible(kinds, list(valid.values()), tables)
-    for job_no, job in valid.items():
-        try:
-            done = run_job(job, tables, job_file.output_dir, run_date, format, kinds)
-            reports[job_no] = JobReport.success(job_no, job.name, done.counts, done.output_name)
-        except Exception as error:
-            raise_if_cancelled(error)
-            reports[job_no] = JobReport.failure(job_no, job.name, error)
+    folder = OutputFolder(tables.spark, job_file.output_dir)
+    publisher = Publisher(folder, run_date, run_id, on_placed)
+    for job_no in plans.keys() & publisher.receipts.keys():
+        reports[job_no] = publisher.earlier_report(job_no, plans.pop(job_no).job.name)
+    for job_no, outcome in _stage_in_order(plans, tables, kinds, folder, format):
+        if isinstance(outcome, Exception):
+            reports[job_no] = JobReport.failure(job_no, plans[job_no].job.name, outcome)
+        else:
+            (reports[job_no],) = publisher.publish([outcome])
+    publisher.record(list(reports.values()))
     return list(reports.values())
 
 
+def _stage_in_order(
+    plans: Mapping[int, JobPlan],
+    tables: Warehouse,
+    kinds: SourceKinds,
+    folder: OutputFolder,
+    format: str,
+) -> Iterator[tuple[int, StagedJob | Exception]]:
+    """Each job's cohort or error. A job outside the common plan is computed when its turn comes."""
+    try:
+        outcomes = stage_together(plans, tables, kinds, folder, format)
+    except Exception as error:
+        raise_if_cancelled(error)
+        logger.warning("the common plan failed; each job will run on its own", exc_info=error)
+        outcomes = {}
+    others = [plan.job for job_no, plan in plans.items() if job_no not in outcomes]
+    kinds = _sharing_scans_if_possible(kinds, others, tables)
+    for job_no, plan in plans.items():
+        if job_no not in outcomes:
+            try:
+                done = plan.stage(folder, format, kinds)
+                outcomes[job_no] = StagedJob(job_no, plan.job.name, plan.job.labels.cohort_id, *done)
+            except Exception as error:
+                raise_if_cancelled(error)
+                outcomes[job_no] = error
+        yield job_no, outcomes[job_no]
+
+
 def _sharing_scans_if_possible(
     kinds: SourceKinds, jobs: Sequence[Job], tables: Warehouse
 ) -> SourceKinds:

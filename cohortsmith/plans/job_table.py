@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
 from typing import Any
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from cohortsmith.errors import InvalidJobError
 from cohortsmith.operators.selection import Labels, Selection
@@ -16,8 +17,8 @@ from cohortsmith.plans.report import JobReport, require_job_name, warn_of_self_c
 from cohortsmith.scope import Scope
 from cohortsmith.sources.schemas import check_schema
 
-# The table is written by hand and held in memory as settings. One beyond this size is refused.
-MAX_JOBS = 10_000
+# Jobs become the settings of a plan, so a longer table is read and run a page at a time.
+JOBS_PER_PLAN = 5_000
 
 
 @dataclass(frozen=True)
@@ -81,24 +82,37 @@ class TableJob:
         return replace(self, comparison=None, exemplar=None)
 
 
-def read_job_table(
-    job_specs: DataFrame, only: str | None = None
-) -> tuple[list[TableJob], list[JobReport]]:
-    """The valid jobs and a report for each faulty one, optionally only those named `only`."""
-    rows = check_schema(job_specs, "job_specs").take(MAX_JOBS + 1)
-    if len(rows) > MAX_JOBS:
-        raise InvalidJobError(f"a job table may hold at most {MAX_JOBS} jobs")
-    specs = {row["job_no"]: row.asDict(recursive=True) for row in rows}
-    if None in specs or len(specs) < len(rows):
+def job_pages(
+    job_specs: DataFrame, only: str | None = None, size: int = JOBS_PER_PLAN
+) -> Iterator[tuple[list[TableJob], list[JobReport]]]:
+    """The table, or its jobs named `only`, in order and in at least one page of `size` rows.
+
+    A page is its valid jobs and a report for each faulty one.
+    """
+    specs = check_schema(job_specs, "job_specs")
+    if size < 1:
+        raise InvalidJobError("a plan needs room for at least one job")
+    if not specs.groupBy("job_no").count().filter("job_no IS NULL OR count > 1").isEmpty():
         raise InvalidJobError("every job needs a job_no of its own")
-    require_job_name(only, [_name_of(spec) for spec in specs.values()])
+    name = F.coalesce("job_name", F.lit(UNNAMED))
+    wanted = specs if only is None else specs.filter(name == only)
+    rows = wanted.orderBy("job_no").take(size + 1)
+    if only is not None and not rows:
+        require_job_name(only, [found for (found,) in specs.select(name).distinct().take(size)])
+    while True:
+        yield _validate([row.asDict(recursive=True) for row in rows[:size]])
+        if len(rows) <= size:
+            return
+        rows = wanted.filter(F.col("job_no") >= rows[size].job_no).orderBy("job_no").take(size + 1)
+
+
+def _validate(specs: Sequence[Mapping[str, Any]]) -> tuple[list[TableJob], list[JobReport]]:
     jobs, failures = [], []
-    for job_no, spec in sorted(specs.items()):
-        if only in (None, _name_of(spec)):
-            try:
-                jobs.append(TableJob.from_row(spec))
-            except InvalidJobError as error:
-                failures.append(JobReport.failure(job_no, _name_of(spec), error))
+    for spec in specs:
+        try:
+            jobs.append(TableJob.from_row(spec))
+        except InvalidJobError as error:
+            failures.append(JobReport.failure(spec["job_no"], _name_of(spec), error))
     for job in jobs:
         if job.comparison and _folded(job.comparison) == _folded(job.primary):
             warn_of_self_comparison(job.name)

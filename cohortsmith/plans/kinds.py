@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
-from typing import Any, TypeVar
+from typing import TypeVar
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,7 +14,7 @@ from cohortsmith.errors import InvalidJobError
 from cohortsmith.metrics import adherence, exemplars, kpi, overrides, transfers
 from cohortsmith.operators.aggregates import MEASURES
 from cohortsmith.operators.windows import in_scopes, is_window
-from cohortsmith.plans.job import Job, Source
+from cohortsmith.plans.job import MIN_SECONDS_NAMES, Inputs, Job, Source
 from cohortsmith.scope import Scope, require_inputs
 from cohortsmith.sinks.scratch import materialize
 from cohortsmith.sources.parameters import parameter_frame, without_rows
@@ -22,7 +22,6 @@ from cohortsmith.sources.sql_template import template_metric
 from cohortsmith.sources.warehouse import Warehouse
 
 Kind = TypeVar("Kind")
-Inputs = Mapping[str, Any]
 SourceBuilder = Callable[[Warehouse, Inputs], DataFrame]
 
 DATES = ("date_start", "date_end")
@@ -45,6 +44,12 @@ class BuiltIn:
     def scope(self, inputs: Inputs) -> Scope:
         return Scope.from_inputs(inputs, self.dimensions)
 
+    def prepare(self, inputs: Inputs) -> Inputs:
+        """The inputs as a template of this kind gets them: the metric's name in lower case."""
+        if "metric" in self.dimensions and isinstance(inputs.get("metric"), str):
+            return {**inputs, "metric": inputs["metric"].lower()}
+        return inputs
+
     def rows(self, tables: Warehouse, inputs: Inputs) -> DataFrame:
         """The source's `columns` under one job's inputs."""
         return self.rows_for_all(tables, [inputs]).select(*self.columns)
@@ -70,6 +75,10 @@ class BuiltIn:
 class BuiltInExemplar(BuiltIn):
     """An expert's longest recording, which serves every job whose least length it reaches."""
 
+    def prepare(self, inputs: Inputs) -> Inputs:
+        """The least length is always set, under both its names."""
+        return {**inputs, **dict.fromkeys(MIN_SECONDS_NAMES, min_seconds(inputs))}
+
     def rows_for_all(self, tables: Warehouse, wanted: Sequence[Inputs]) -> DataFrame:
         return self.measure(tables, list(map(self.scope, wanted)), min(map(min_seconds, wanted)))
 
@@ -164,6 +173,8 @@ class SourceKinds:
         parameters = source.parameters(job_inputs)
         if source.kind:
             require_inputs(parameters, self[source.kind].required)
+            if source.sql_template and self[source.kind].built_in:
+                parameters = source.parameters(job_inputs, self[source.kind].built_in.prepare)
         if source.sql_template:
             return template_metric(tables, source.sql_template, parameters)
         return self[source.kind].build(tables, parameters)
@@ -207,8 +218,8 @@ def known_kind(kinds: Mapping[str, Kind], name: str | None) -> Kind:
 
 
 def min_seconds(inputs: Inputs) -> int:
-    """The least length of an example recording, which job files also call `min_outdial_seconds`."""
-    given = inputs.get("min_seconds", inputs.get("min_outdial_seconds"))
+    """The least length of an example recording."""
+    given = inputs.get("min_seconds")
     return exemplars.DEFAULT_MIN_SECONDS if given is None else given
 
 

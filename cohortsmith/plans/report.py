@@ -7,10 +7,12 @@ import warnings
 from collections.abc import Iterable, Sequence
 from dataclasses import asdict, dataclass, fields
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortsmith.errors import InvalidJobError, JobWarning
+from cohortsmith.errors import CohortError, InvalidJobError, JobWarning
 from cohortsmith.sources.parameters import parameter_frame
 
 logger = logging.getLogger(__name__)
@@ -19,6 +21,9 @@ SUCCESS = "success"
 FAILED = "failed"
 VALIDATED = "validated"
 
+# What fails one job of a run. Anything else is a fault of the program, and ends the run.
+JOB_FAILURES = (CohortError, PySparkException, Py4JJavaError, OSError)
+
 _SUMMARY_SCHEMA = """
     job_no bigint, job_name string, status string, rows_raw bigint, rows_valid bigint,
     rows_eligible bigint, rows_out bigint, output_name string, reason string"""

@@ -3,23 +3,26 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable
+from dataclasses import asdict, dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType
 
+from cohortsmith.errors import require_columns
+from cohortsmith.functions.columns import column
+from cohortsmith.metrics.exemplars import for_members
 from cohortsmith.operators import comparison as compare
 from cohortsmith.operators.aggregates import MEASURES
 from cohortsmith.operators.filters import is_valid
 from cohortsmith.operators.joins import restrict_to_cohort
 from cohortsmith.operators.selection import cohort_order, label_cohort, select_cohort
-from cohortsmith.plans.job import Job
-from cohortsmith.plans.kinds import SourceKinds
+from cohortsmith.plans.job import Inputs, Job, Source
+from cohortsmith.plans.kinds import BuiltInExemplar, SourceKinds
 from cohortsmith.plans.report import StageCounts, count_stages, warn_of_self_comparison
-from cohortsmith.sinks.outputs import OutputFolder, check_format, output_name
+from cohortsmith.sinks.outputs import OutputFolder, Staged, check_format, output_name
 from cohortsmith.sinks.scratch import materialize
 from cohortsmith.sources.parameters import without_rows
 from cohortsmith.sources.warehouse import Warehouse
@@ -30,6 +33,7 @@ logger = logging.getLogger(__name__)
 _SORT_VALUE = "_sort_value"
 
 Store = Callable[[DataFrame], DataFrame]
+Open = Callable[[Source, Inputs, Warehouse], DataFrame]
 
 
 @dataclass(frozen=True)
@@ -46,60 +50,76 @@ class JobPlan:
 
     Building one takes empty frames through every stage. That finds any fault of the job, and the
     `columns` of its cohort, before a fact is read.
+
+    The source of a comparison or lookup can read the table `cohort`: the distinct non-null ids of
+    the selected members, or for a lookup of those who remain in the end.
     """
 
     def __init__(self, job: Job, tables: Warehouse, kinds: SourceKinds | None = None):
         self.job = job
         self._tables = tables
         self._kinds = kinds or SourceKinds()
-        rows, *others = (self._kinds.rehearse(source, job.inputs, tables) for source in job.sources)
-        rows = self._as_primary(rows)
+        rows = self._as_primary(self._kinds.rehearse(job.source, job.inputs, tables))
         self._valid = is_valid(rows, job.denominator_limit, job.selection.den_col)
         self._eligible = self._valid & job.eligibility.condition(rows)
-        self.columns = self._stages(rows, others, store=without_rows).drop(_SORT_VALUE).columns
+        rehearsed = self._stages(rows, self._kinds.rehearse, store=without_rows)
+        self.columns = rehearsed.drop(_SORT_VALUE).columns
         if any(step.source.repeats(job.source, job.inputs) for step in job.comparisons):
             warn_of_self_comparison(job.name)
 
     def compute(self) -> JobResult:
-        """Compute the cohort, most extreme member first, without publishing it.
-
-        Sources of one built-in kind share a scan, and a frame that several stages read is stored.
-        """
-        job = self.job
-        kinds = self._kinds.sharing_scans([job], self._tables)
-        rows, *others = (kinds.open(source, job.inputs, self._tables) for source in job.sources)
-        rows = self._as_primary(rows if kinds.is_stored(job.source) else materialize(rows))
-        cohort = self._stages(rows, others, store=materialize)
-        counts = StageCounts(*count_stages(rows, self._valid, self._eligible, cohort).first())
-        logger.info("job %s: %s", job.name, counts)
-        return JobResult(self._in_order(cohort), counts)
+        """Compute the cohort, most extreme member first, without publishing it."""
+        rows, cohort = self._cohort(self._kinds)
+        cohort = materialize(cohort) if self.job.enrichments else cohort
+        return JobResult(self._in_order(cohort), self._count(rows, cohort))
+
+    def stage(
+        self, folder: OutputFolder, format: str, kinds: SourceKinds | None = None
+    ) -> tuple[Staged, StageCounts]:
+        """Write the cohort out and count it. `kinds` may bring scans that other jobs share."""
+        rows, cohort = self._cohort(kinds or self._kinds)
+        staged = folder.stage(self._in_order(cohort), format)
+        return staged, self._count(rows, staged.read())
 
     def run(
         self, output_dir: str, run_date: date | None = None, format: str = "parquet"
     ) -> JobResult:
-        """Compute the cohort and publish it as a new dated version under `output_dir`."""
-        check_format(format)
-        result, folder = self.compute(), OutputFolder(self._tables.spark, output_dir)
+        """Publish the cohort as a new dated version under `output_dir`, its counts in the receipt."""
+        folder = OutputFolder(self._tables.spark, output_dir)
+        staged, counts = self.stage(folder, check_format(format))
         name = output_name(self.job.name, self.job.labels.cohort_id, run_date or date.today())
-        version = folder.publish(result.cohort, name, format)
-        return JobResult(folder.read(version), result.counts, version)
+        version = folder.publish_staged(staged, name, {"counts": asdict(counts)})
+        return JobResult(folder.read(version), counts, version)
 
-    def _stages(self, rows: DataFrame, others: Sequence[DataFrame], store: Store) -> DataFrame:
-        """`others` are the rows of the job's comparisons, followed by those of its lookups."""
+    def _cohort(self, kinds: SourceKinds) -> tuple[DataFrame, DataFrame]:
+        """The source rows and the cohort. Sources of one built-in kind share a scan."""
+        job = self.job
+        kinds = kinds.sharing_scans([job], self._tables)
+        rows = kinds.open(job.source, job.inputs, self._tables)
+        rows = self._as_primary(rows if kinds.is_stored(job.source) else materialize(rows))
+        return rows, self._stages(rows, kinds.open, store=materialize)
+
+    def _count(self, rows: DataFrame, cohort: DataFrame) -> StageCounts:
+        counts = StageCounts(*count_stages(rows, self._valid, self._eligible, cohort).first())
+        logger.info("job %s: %s", self.job.name, counts)
+        return counts
+
+    def _stages(self, rows: DataFrame, open_source: Open, store: Store) -> DataFrame:
+        """A frame that several later stages read is passed through `store`."""
         job = self.job
-        metrics, lookups = others[: len(job.comparisons)], others[len(job.comparisons) :]
         members = select_cohort(rows.filter(self._eligible), job.selection)
-        if job.selection.ranks or metrics:
+        if job.comparisons or job.enrichments:
             members = store(members)
         members = members.withColumn(_SORT_VALUE, job.selection.sort_value())
-        cohort = self._shape(self._compare(label_cohort(members, job.labels), metrics, store))
-        if metrics:
+        cohort = self._shape(self._compare(label_cohort(members, job.labels), open_source, store))
+        if job.comparisons and job.enrichments:
             cohort = store(cohort)
-        return store(self._enrich(cohort, lookups)) if lookups else cohort
+        return self._enrich(cohort, open_source)
 
-    def _compare(self, members: DataFrame, metrics: Sequence[DataFrame], store: Store) -> DataFrame:
+    def _compare(self, members: DataFrame, open_source: Open, store: Store) -> DataFrame:
         key, cohort = self.job.key, members
-        for step, metric in zip(self.job.comparisons, metrics):
+        for step in self.job.comparisons:
+            metric = open_source(step.source, self.job.inputs, self._with_cohort(members))
             theirs = restrict_to_cohort(metric, members, key)
             on = step.on or [key]
             cohort = compare.attach_comparison(cohort, theirs, step.name, on, step.how, key)
@@ -114,14 +134,23 @@ class JobPlan:
             cohort = compare.promote_metrics(cohort, self.job.promote, self.job.keep_original)
         return cohort
 
-    def _enrich(self, members: DataFrame, lookups: Sequence[DataFrame]) -> DataFrame:
+    def _enrich(self, members: DataFrame, open_source: Open) -> DataFrame:
         key, cohort = self.job.key, members
-        for step, lookup in zip(self.job.enrichments, lookups):
+        for step in self.job.enrichments:
+            tables = self._with_cohort(members)
+            if key == "expert_id" and isinstance(self._kinds.built_in(step.source), BuiltInExemplar):
+                tables = for_members(tables, members)
+            lookup = open_source(step.source, self.job.inputs, tables)
             theirs = restrict_to_cohort(lookup, members, key) if key in lookup.columns else lookup
             on = step.on or [key]
             cohort = compare.enrich(cohort, theirs, step.map_columns, on, step.how, key)
         return cohort
 
+    def _with_cohort(self, members: DataFrame) -> Warehouse:
+        require_columns(members, [self.job.key], "a cohort")
+        key = column(self.job.key)
+        return self._tables.bind(cohort=members.select(key).filter(key.isNotNull()).distinct())
+
     def _in_order(self, cohort: DataFrame) -> DataFrame:
         sortable = [field.name for field in cohort.schema if isinstance(field.dataType, AtomicType)]
         tie_breakers = sorted(sortable, key=lambda name: name != self.job.key)

@@ -2,40 +2,29 @@
 
 from __future__ import annotations
 
-import logging
-from collections.abc import Callable, Sequence
-from dataclasses import asdict, dataclass
+from collections import defaultdict
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import dataclass
 from datetime import date
-from itertools import batched
-from uuid import uuid4
+from typing import Any
 
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortsmith.errors import CohortError
 from cohortsmith.operators.aggregates import MEASURES, union_feeds
 from cohortsmith.operators.selection import cohort_order
 from cohortsmith.plans.batch import COHORT_COLUMNS, JobBatch
-from cohortsmith.plans.job_table import MAX_JOBS, TableJob, read_job_table
-from cohortsmith.plans.report import VALIDATED, JobReport, StageCounts, raise_if_cancelled
+from cohortsmith.plans.job_table import JOBS_PER_PLAN, job_pages
+from cohortsmith.plans.publishing import OnPlaced, Publisher, StagedJob
+from cohortsmith.plans.report import VALIDATED, JobReport
 from cohortsmith.plans.roll_forward import roll_table_job
-from cohortsmith.sinks.ledger import RunLedger
-from cohortsmith.sinks.outputs import OutputFolder, check_format, output_name
+from cohortsmith.sinks.outputs import OutputFolder, check_format
 from cohortsmith.sources.warehouse import Warehouse
 
-logger = logging.getLogger(__name__)
-
-_JOB_FAILURES = (CohortError, PySparkException, Py4JJavaError, OSError)
-
-# The batches that were computed, and a report for each job that could not be.
-_Outcome = tuple[list[JobBatch], list[JobReport]]
-
 
 @dataclass(frozen=True)
 class WeeklyResult:
-    """A report for every job, and the rows of those that were computed in this attempt."""
+    """A report for every job, and the rows of all that succeeded. A dry run has no rows."""
 
     reports: list[JobReport]
     cohorts: DataFrame | None
@@ -45,14 +34,14 @@ def preview_weekly(
     job_specs: DataFrame, tables: Warehouse, only: str | None = None
 ) -> WeeklyResult:
     """Compute and count every job's cohort without publishing anything."""
-    jobs, faulty = read_job_table(job_specs, only)
-    batches, failed = _compute(jobs, tables)
-    done = [
-        JobReport.success(job.job_no, job.name, batch.counts[job.job_no])
-        for batch in batches
-        for job in batch.jobs
-    ]
-    return _result([*faulty, *failed, *done], _all_cohorts(batches, tables))
+    reports, cohorts = [], []
+    for jobs, faulty in job_pages(job_specs, only):
+        batch = JobBatch(jobs, tables, tolerant=True)
+        done = [job for job in jobs if job.job_no in batch.counts]
+        reports += [JobReport.success(job.job_no, job.name, batch.counts[job.job_no]) for job in done]
+        reports += [*faulty, *_failures(batch)]
+        cohorts.append(batch.cohorts)
+    return _result(reports, cohorts)
 
 
 def run_weekly(
@@ -65,9 +54,9 @@ def run_weekly(
     run_date: date | None = None,
     weeks_later: int = 0,
     run_id: str | None = None,
-    jobs_per_plan: int | None = None,
+    jobs_per_plan: int = JOBS_PER_PLAN,
     format: str = "parquet",
-    on_placed: Callable[[int, str], None] | None = None,
+    on_placed: OnPlaced | None = None,
 ) -> WeeklyResult:
     """Run the job table, or the jobs named `only`. A dry run validates them and stops.
 
@@ -77,102 +66,60 @@ def run_weekly(
 
     Calling this again with the `run_id` of a run that stopped midway resumes it: only its
     unfinished jobs are computed, and they get the names that an unbroken run would have given
-    them. All jobs share one plan unless `jobs_per_plan` is set, which costs more scans but loses
-    less work to a stop.
+    them. A table of any length is run in waves of `jobs_per_plan`; smaller waves cost more scans,
+    but lose less work to a stop.
 
     `on_placed(job_no, name)` is called when an output is in place but not yet marked complete,
     which is the moment to set permissions on it or to check it.
     """
     check_format(format)
     run_date = run_date or date.today()
-    jobs, reports = read_job_table(job_specs, only)
-    if weeks_later:
-        jobs = [roll_table_job(job, run_date, weeks_later) for job in jobs]
+    pages, reports, cohorts = job_pages(job_specs, only, jobs_per_plan), [], []
     if dry_run:
-        return _result([*reports, *(JobReport(j.job_no, j.name, VALIDATED) for j in jobs)], None)
-
-    ledger = RunLedger(OutputFolder(tables.spark, output_dir), run_id or uuid4().hex)
-    logger.info("the id for resuming this run is %s", ledger.run_id)
-    finished = ledger.finished()
-    for job in jobs:
-        if receipt := finished.get(job.job_no):
-            counts = StageCounts(**receipt["counts"])
-            reports.append(JobReport.success(job.job_no, job.name, counts, receipt["name"]))
-
-    computed = []
-    pending = [job for job in jobs if job.job_no not in finished]
-    for wave in batched(pending, jobs_per_plan or MAX_JOBS):
-        batches, failed = _compute(wave, tables)
-        computed += batches
-        reports += failed
-        for batch in batches:
-            reports += _publish(batch, ledger, run_date, format, on_placed)
-    result = _result(reports, _all_cohorts(computed, tables))
-    ledger.record_summary([asdict(report) for report in result.reports])
+        for jobs, faulty in pages:
+            reports += [*faulty, *(JobReport(job.job_no, job.name, VALIDATED) for job in jobs)]
+        return _result(reports, [])
+
+    folder = OutputFolder(tables.spark, output_dir)
+    publisher = Publisher(folder, run_date, run_id, on_placed)
+    for jobs, faulty in pages:
+        finished = [job for job in jobs if job.job_no in publisher.receipts]
+        pending = [job for job in jobs if job.job_no not in publisher.receipts]
+        if weeks_later:
+            pending = [roll_table_job(job, run_date, weeks_later) for job in pending]
+        batch = JobBatch(pending, tables, tolerant=True)
+        reports += [publisher.earlier_report(job.job_no, job.name) for job in finished]
+        reports += [*faulty, *_failures(batch), *publisher.publish(_stage(batch, folder, format))]
+        cohorts += [batch.cohorts, *_read(folder, (publisher.receipts[j.job_no] for j in finished))]
+    result = _result(reports, cohorts)
+    publisher.record(result.reports)
     return result
 
 
-def _compute(jobs: Sequence[TableJob], tables: Warehouse) -> _Outcome:
-    """Compute the jobs whose tables can be opened. The others fail before anything is scanned."""
-    readable, unreadable = [], []
-    for job in jobs:
-        try:
-            tables.check(job.table_names)
-            readable.append(job)
-        except _JOB_FAILURES as error:
-            unreadable.append(JobReport.failure(job.job_no, job.name, error))
-    batches, failed = _compute_by_halves(readable, tables)
-    return batches, unreadable + failed
-
-
-def _compute_by_halves(jobs: Sequence[TableJob], tables: Warehouse) -> _Outcome:
-    """Compute the jobs together. If that fails, halve them until the culprits stand alone."""
-    if not jobs:
-        return [], []
-    try:
-        return [JobBatch(jobs, tables).computed()], []
-    except _JOB_FAILURES as error:
-        raise_if_cancelled(error)
-        if len(jobs) == 1:
-            return [], [JobReport.failure(jobs[0].job_no, jobs[0].name, error)]
-    logger.warning("a plan of %d jobs failed; trying each half on its own", len(jobs))
-    middle = len(jobs) // 2
-    first, first_failed = _compute_by_halves(jobs[:middle], tables)
-    second, second_failed = _compute_by_halves(jobs[middle:], tables)
-    return first + second, first_failed + second_failed
-
-
-def _publish(
-    batch: JobBatch,
-    ledger: RunLedger,
-    run_date: date,
-    format: str,
-    on_placed: Callable[[int, str], None] | None,
-) -> list[JobReport]:
-    wanted = {j.job_no: output_name(j.name, j.labels.cohort_id, run_date) for j in batch.jobs}
+def _failures(batch: JobBatch) -> list[JobReport]:
+    failed = [job for job in batch.jobs if job.job_no in batch.failures]
+    return [JobReport.failure(job.job_no, job.name, batch.failures[job.job_no]) for job in failed]
+
+
+def _stage(batch: JobBatch, folder: OutputFolder, format: str) -> list[StagedJob]:
     order = cohort_order(F.col("sort_value"), ["expert_id", "site", *MEASURES])
-    staged = ledger.folder.stage_each(
-        batch.cohorts, F.col("job_no"), wanted, order, COHORT_COLUMNS, format
-    )
-    names = ledger.reserve(wanted)
-    reports = []
-    for job in batch.jobs:
-        name, counts = names[job.job_no], batch.counts[job.job_no]
-        try:
-            ledger.folder.place(staged[job.job_no], name)
-            if on_placed:
-                on_placed(job.job_no, name)
-            ledger.finish(job.job_no, staged[job.job_no], name, asdict(counts))
-            reports.append(JobReport.success(job.job_no, job.name, counts, name))
-        except _JOB_FAILURES as error:
-            reports.append(JobReport.failure(job.job_no, job.name, error))
-    return reports
-
-
-def _all_cohorts(batches: Sequence[JobBatch], tables: Warehouse) -> DataFrame:
-    frames = [batch.cohorts for batch in batches or [JobBatch([], tables)]]
-    return union_feeds(frames).select(*COHORT_COLUMNS)
-
-
-def _result(reports: Sequence[JobReport], cohorts: DataFrame | None) -> WeeklyResult:
-    return WeeklyResult(sorted(reports, key=lambda report: report.job_no), cohorts)
+    counts = batch.counts
+    staged = folder.stage_each(batch.cohorts, F.col("job_no"), counts, order, COHORT_COLUMNS, format)
+    return [
+        StagedJob(job.job_no, job.name, job.labels.cohort_id, staged[job.job_no], counts[job.job_no])
+        for job in batch.jobs
+        if job.job_no in counts
+    ]
+
+
+def _read(folder: OutputFolder, receipts: Iterable[Mapping[str, Any]]) -> list[DataFrame]:
+    """The rows of finished jobs, which earlier attempts may have written in different formats."""
+    names = defaultdict(list)
+    for receipt in receipts:
+        names[receipt["format"], str(receipt["schema"])].append(receipt["name"])
+    return [folder.read(*alike) for alike in names.values()]
+
+
+def _result(reports: Sequence[JobReport], cohorts: Sequence[DataFrame]) -> WeeklyResult:
+    rows = union_feeds(cohort.select(*COHORT_COLUMNS) for cohort in cohorts) if cohorts else None
+    return WeeklyResult(sorted(reports, key=lambda report: report.job_no), rows)

@@ -17,7 +17,7 @@ from itertools import count
 from typing import Any
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -53,6 +53,9 @@ class Staged:
     format: str
     schema: StructType
 
+    def read(self) -> DataFrame:
+        return _reader(self.location.spark, self.format).schema(self.schema).load(str(self.location))
+
 
 class OutputFolder:
     """Publishes cohorts into one folder, which is created when first needed."""
@@ -63,10 +66,15 @@ class OutputFolder:
 
     def publish(self, df: DataFrame, name: str, format: str = "parquet") -> str:
         """Write `df` as the next free version of `name`, and return that version's name."""
-        staged = self.stage(df, format)
+        return self.publish_staged(self.stage(df, format), name)
+
+    def publish_staged(
+        self, staged: Staged, name: str, notes: Mapping[str, Any] | None = None
+    ) -> str:
+        """`publish` for rows that are staged already. `notes` are kept in the receipt."""
         (version,) = self.free_versions([name])
         self.place(staged, version)
-        self.seal(staged, version)
+        self.seal(staged, version, notes)
         return version
 
     def read(self, name: str, *alike: str) -> DataFrame:
@@ -76,12 +84,8 @@ class OutputFolder:
             missing = (name, *alike)[receipts.index(None)]
             raise InvalidJobError(f"{self.root} holds no complete output named {missing!r}")
         format, schema = receipts[0]["format"], receipts[0]["schema"]
-        if format == "csv":
-            reader = csv_reader(self.spark).option("lineSep", "\n")
-        else:
-            reader = self.spark.read.format(format)
         paths = [str(self.root / each) for each in (name, *alike)]
-        return reader.schema(StructType.fromJson(schema)).load(paths)
+        return _reader(self.spark, format).schema(StructType.fromJson(schema)).load(paths)
 
     def row_counts(self, names: Sequence[str]) -> DataFrame:
         """`output_name, row_count` of outputs of one format and schema, counted in one scan."""
@@ -128,7 +132,7 @@ class OutputFolder:
         part: Column,
         parts: Iterable[int],
         order: Sequence[Column],
-        columns: Sequence[str],
+        columns: Sequence[Column | str],
         format: str,
     ) -> dict[int, Staged]:
         """Stage one output per value of the integer `part`, all in one sorted write.
@@ -187,5 +191,9 @@ def read_note(location: Location) -> dict[str, Any] | None:
         return None
 
 
+def _reader(spark: SparkSession, format: str) -> DataFrameReader:
+    return csv_reader(spark).option("lineSep", "\n") if format == "csv" else spark.read.format(format)
+
+
 def _writer(df: DataFrame, format: str) -> DataFrameWriter:
     return df.write.format(check_format(format)).options(**_WRITE_OPTIONS[format])

@@ -40,6 +40,8 @@ TABLE_SCHEMAS = {
     "routing_dim": """
         routing_key string, lang string, business_unit string, client string, subclient string,
         route_type string, sales_enabled string, valid_from date, valid_to date""",
+    "coaching_sessions": """
+        booking_id bigint, expert_id string, session_date date, status string, topic string""",
     "job_specs": f"""
         job_no bigint, job_name string, kind string, metric string, client string,
         business_unit string, date_start date, date_end date, cohort_id string,

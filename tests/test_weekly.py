@@ -1,13 +1,16 @@
 """The weekly run of the job table: validation, publishing, failures and restarts."""
 
 import json
+from dataclasses import replace
 from datetime import date
+from functools import partial
 
 import pytest
 
-from cohortsmith import Files, InvalidJobError, JobWarning, OutputFolder, run_weekly
+from cohortsmith import Files, InvalidJobError, JobWarning, OutputFolder, preview_weekly, run_weekly
 from cohortsmith.cli import execute, parse_arguments
-from cohortsmith.plans.job_table import read_job_table
+from cohortsmith.plans.job_table import job_pages
+from cohortsmith.plans.kinds import EXEMPLAR_KINDS, METRIC_KINDS
 from cohortsmith.plans.report import StageCounts
 from cohortsmith.queries import weekly, weekly_sql
 from tests.support import assert_matches_sql, fact, values_of, written_rows
@@ -61,7 +64,7 @@ def test_each_faulty_job_is_reported_with_its_reason(warehouse):
     specs = [spec(number, **fault) for number, (fault, _) in enumerate(faults)]
     specs += [spec(20, **by_unit, site_exclude=[]), spec(21, comparison={"kind": "metric"})]
     with pytest.warns(JobWarning, match="re-reads the primary"):
-        jobs, failures = read_job_table(warehouse(job_specs=specs)["job_specs"])
+        ((jobs, failures),) = job_pages(warehouse(job_specs=specs)["job_specs"])
     assert [job.job_no for job in jobs] == [20, 21]
     for report, (_, reason) in zip(failures, faults, strict=True):
         assert reason in report.reason
@@ -82,7 +85,7 @@ def test_each_job_gets_its_own_sorted_version_and_a_rerun_adds_new_ones(tables,
     assert again.output_name == f"{NAMES[1]}_v2"
 
 
-@pytest.mark.parametrize(("stop_at", "unfinished"), [(1, [1, 3, 5]), (3, [3, 5])])
+@pytest.mark.parametrize(("stop_at", "unfinished"), [(1, [1, 2, 3, 5]), (3, [3, 5])])
 def test_a_resumed_run_ends_as_an_unbroken_one(tables, tmp_path, stop_at, unfinished):
     def run(**options):
         specs = tables["job_specs"]
@@ -98,9 +101,11 @@ def test_a_resumed_run_ends_as_an_unbroken_one(tables, tmp_path, stop_at, unfini
         run(on_placed=stop)
     assert folder.names() == sorted(NAMES[: stop_at - 1])
 
-    resumed = run()
+    redone = []
+    resumed = run(on_placed=lambda job_no, name: redone.append(job_no), format="csv")
     assert [report.output_name for report in resumed.reports] == NAMES
-    assert sorted(set(values_of(resumed.cohorts, "job_no"))) == unfinished
+    assert redone == unfinished
+    assert sorted(values_of(resumed.cohorts, "job_no")) == [1, 1, 1, 3, 3, 5, 5, 5]
     assert folder.names() == sorted(filter(None, NAMES))
     assert len(list(tmp_path.glob(f"_incomplete/*/{NAMES[stop_at - 1]}"))) == 1
     assert run().reports == resumed.reports
@@ -124,6 +129,59 @@ def test_a_job_that_fails_at_work_is_singled_out_of_its_plan(warehouse, tmp_path
     assert sorted(values_of(result.cohorts, "job_no")) == [1, 1, 1, 3, 3, 3]
 
 
+def test_a_table_longer_than_a_plan_gives_every_job_its_result(warehouse):
+    specs = [spec(number) for number in range(10_000, 0, -1)] + [spec(10_001, kind="poll")]
+    tables = warehouse(metric_facts=FACTS, job_specs=specs)
+    result = preview_weekly(tables["job_specs"], tables)
+    assert [report.job_no for report in result.reports] == list(range(1, 10_002))
+    assert {report.counts for report in result.reports[:-1]} == {StageCounts(4, 4, 4, 3)}
+    assert result.reports[-1].status == "failed" and result.cohorts.count() == 30_000
+
+
+def test_a_repeated_job_number_is_refused_before_the_first_page(warehouse):
+    with pytest.raises(InvalidJobError, match="job_no of its own"):
+        next(job_pages(warehouse(job_specs=[spec(1), spec(9), spec(9)])["job_specs"], size=1))
+
+
+@pytest.fixture
+def measured(monkeypatch):
+    """Records the kind and the warehouse of each computation of a built-in source."""
+    calls = []
+
+    def record(name, measure, tables, *arguments):
+        calls.append((name, tables))
+        return measure(tables, *arguments)
+
+    for kinds in (METRIC_KINDS, EXEMPLAR_KINDS):
+        for name, kind in kinds.items():
+            monkeypatch.setitem(kinds, name, replace(kind, measure=partial(record, name, kind.measure)))
+    return calls
+
+
+def test_a_corrupt_file_fails_its_own_jobs_without_any_second_scan(warehouse, tmp_path, measured):
+    handovers = [spec(n, kind="transfer", client=f"C{n}", business_unit="S") for n in range(2, 9)]
+    tables = warehouse(metric_facts=FACTS, job_specs=[spec(1), *handovers])
+    # Deliberately corrupted for the test.
+    (tmp_path / "part-0.parquet").write_text("not Parquet")
+    broken = {
+        name: tables.spark.read.schema(tables[name].schema).parquet(str(tmp_path))
+        for name in ("call_transfers", "call_tags")
+    }
+    reports = preview_weekly(tables["job_specs"], tables.bind(**broken)).reports
+    assert [report.status for report in reports] == ["success", *["failed"] * 7]
+    assert sorted(name for name, _ in measured) == ["metric", "transfer"]
+
+
+def test_examples_are_looked_up_for_final_members_only(warehouse, measured):
+    second = {"kind": "metric", "metric": "other", "selection": HIGH}
+    specs = [spec(1), spec(2, comparison=second, exemplar={"kind": "call", "business_unit": "S"})]
+    tags = [{"reservation_id": "R", "expert_id": str(number)} for number in range(1, 5)]
+    facts = [*FACTS, fact("3", 90, metric="other")]
+    tables = warehouse(metric_facts=facts, call_tags=tags, job_specs=specs)
+    preview_weekly(tables["job_specs"], tables)
+    assert values_of(dict(measured)["call"]["call_tags"], "expert_id") == ["3"]
+
+
 def test_cancelling_ends_the_run(spark, tables, tmp_path):
     context = spark.sparkContext
     context.setJobGroup("cancelled", "a run that an operator has stopped")
