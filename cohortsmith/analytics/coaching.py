@@ -1,12 +1,14 @@
-"""What a coach sees of an expert's stitched calls."""
+"""What a coach sees of an expert's stitched calls, and whether assigned coaching took place."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohortsmith.functions.numeric import quotient
+from cohortsmith.functions.numeric import or_zero, quotient
 from cohortsmith.metrics.events import SALES_CHECKLIST, Checklist
+from cohortsmith.operators.joins import lookup_join
+from cohortsmith.sinks.scratch import materialize
 
 
 def behaviour_gaps(calls: DataFrame, checklist: Checklist = SALES_CHECKLIST) -> DataFrame:
@@ -17,7 +19,7 @@ def behaviour_gaps(calls: DataFrame, checklist: Checklist = SALES_CHECKLIST) ->
     """
     chances = calls.filter((F.col("opportunity") == 1) & F.col("expert_id").isNotNull())
     tallies = [
-        F.struct(F.sum(checklist.shows("mask", name)).alias("shown"), F.lit(name).alias("name"))
+        F.struct(F.sum(checklist.shows(name)).alias("shown"), F.lit(name).alias("name"))
         for name in checklist.scored
     ]
     experts = chances.groupBy("expert_id").agg(
@@ -53,3 +55,34 @@ def expert_day_summary(calls: DataFrame) -> DataFrame:
     week = Window.partitionBy("expert_id").orderBy(F.unix_date("call_date")).rangeBetween(-6, 0)
     conversion = quotient(F.sum("sold").over(week), F.sum("opportunities").over(week))
     return days.withColumn("conversion_7d", conversion)
+
+
+def follow_through(assigned: DataFrame, sessions: DataFrame, days: int = 14) -> DataFrame:
+    """What came of each assignment within `days` after the `date_end` of its job.
+
+    `assigned` has one row per expert. `outcome` is "coached" if a session on the assigned topic
+    was held, else "other_topic" if any was, else "not_held" or "not_booked". `sessions` counts the
+    bookings held on the topic, and `wait_days` is the wait for the first of them.
+    """
+    columns = ["expert_id", "job_no", "coaching_override"]
+    assigned = materialize(assigned.select(*columns, "date_end"))
+    wait, held = F.datediff("session_date", "date_end"), F.col("status") == "held"
+    coached = held & (F.col("topic") == F.col("coaching_override"))
+    outcome = F.when(F.bool_or(coached), "coached").when(F.bool_or(held), "other_topic")
+    booked = sessions.select("expert_id", "booking_id", "session_date", "status", "topic")
+    bookings = (
+        lookup_join(booked, assigned, ["expert_id"])
+        .filter(wait.between(1, days))
+        .groupBy("expert_id")
+        .agg(
+            outcome.otherwise("not_held").alias("outcome"),
+            F.count_distinct(F.when(coached, F.col("booking_id"))).alias("sessions"),
+            F.min(F.when(coached, wait)).alias("wait_days"),
+        )
+    )
+    return assigned.join(bookings, "expert_id", "left").select(
+        *columns,
+        F.coalesce("outcome", F.lit("not_booked")).alias("outcome"),
+        or_zero("sessions").alias("sessions"),
+        "wait_days",
+    )

@@ -25,6 +25,7 @@ from cohortsmith.plans.runner import run_job
 from cohortsmith.queries.standard import (
     DATES,
     HIGHEST_QUARTER,
+    KPI_COLUMNS,
     MOBILITY,
     PROGRAMME,
     RUN_DATE,
@@ -192,6 +193,28 @@ HOTLINE_SHARE = Job(
     selection=HIGHEST_QUARTER,
 )
 
+TRANSFERS_AND_CALLBACKS = Job(
+    name="transfers and callbacks",
+    source=Source("metric", sql_template=f"{_THIS_FOLDER}/programme_metric.sql"),
+    inputs={**_PROGRAMME_INPUTS, "metric": "Transfer Rate"},
+    denominator_limit=10,
+    eligibility=NO_TRAINING_SITES,
+    selection=HIGHEST_QUARTER,
+    comparisons=[
+        Comparison(
+            "callback",
+            Source("metric", {"metric": "CALLBACK RATE"}, f"{_THIS_FOLDER}/against_cohort_rate.sql"),
+            Selection("calc", 0, "lower_is_good", "worst"),
+        )
+    ],
+    keep_flagged="callback",
+    enrichments=[
+        Enrichment(
+            "example", Source("longest_transfer", SUPPORT, f"{_THIS_FOLDER}/ranked_transfers.sql")
+        )
+    ],
+)
+
 LONG_WRAP_UP = Job(
     name="long wrap-up",
     source=Source("wrap_share", {"direction": "inbound"}),
@@ -279,6 +302,19 @@ def sql_metric(spark: SparkSession, data_dir: str, output_dir: str | None = None
     return cohort.select("expert_id", *MEASURES, "percentile")
 
 
+def template_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """A job of three templates: frequent transferrers with more callbacks than their cohort."""
+    cohort = _publish(TRANSFERS_AND_CALLBACKS, spark, data_dir, output_dir)
+    return cohort.select(
+        *KPI_COLUMNS,
+        "percentile",
+        F.col("callback__rate").alias("callback_rate"),
+        F.col("callback__cohort_rate").alias("cohort_rate"),
+        "recording_link",
+        "example_rank",
+    )
+
+
 def custom_metric(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """A job on a newly registered kind: the tenth who spend the most of their time wrapping up."""
     kinds = SourceKinds().register("wrap_share", wrap_share, required=["direction", *DATES])

@@ -3,6 +3,7 @@
 from cohortsmith.queries import metrics_sql
 from cohortsmith.queries.standard_sql import (
     NOT_TRAINING,
+    ONE_WINDOW,
     START,
     THIS_WEEK,
     canonical,
@@ -168,3 +169,24 @@ _HOLD_STAGES = (_HOLDS, f"SELECT * FROM ({_HOLDS}) WHERE den >= 10", _ELIGIBLE_H
 STAGE_COUNTS = f"""
 {_counted(1, "long holds", "long_holds_cohort_7", *_HOLD_STAGES)}
 UNION ALL {_counted(2, "hotline share", "hotline_share_cohort_3", *_HOTLINE_STAGES)}"""
+
+_CALLBACK_RATE = "CASE WHEN sum(denominator) > 0 THEN coalesce(sum(numerator), 0) / sum(denominator) END"
+
+TEMPLATE_JOB = f"""
+WITH members AS (SELECT * FROM ({_ranked("transfer rate", 10)}) WHERE percentile >= 0.75),
+callbacks AS (
+    SELECT * FROM metric_facts
+    WHERE lower(metric) = 'callback rate' AND client = 'SUP-Quelvo' AND metric_date {THIS_WEEK}
+        AND expert_id IN (SELECT expert_id FROM members)),
+kept AS (
+    SELECT *, (SELECT {_CALLBACK_RATE} FROM callbacks) AS cohort_rate
+    FROM members
+    JOIN (SELECT expert_id, {_CALLBACK_RATE} AS callback_rate FROM callbacks GROUP BY ALL)
+        USING (expert_id)
+    WHERE callback_rate >= cohort_rate),
+examples AS (
+    SELECT expert_id, recording_link, rank() OVER (ORDER BY length_sec DESC) AS example_rank
+    FROM ({metrics_sql.longest(metrics_sql.TAGGED_TRANSFERS, ONE_WINDOW)})
+    WHERE client = 'Quelvo' AND business_unit = 'Support' AND length_sec >= 90
+        AND expert_id IN (SELECT expert_id FROM kept))
+SELECT * FROM kept LEFT JOIN examples USING (expert_id)"""

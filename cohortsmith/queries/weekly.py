@@ -7,11 +7,11 @@ from contextlib import suppress
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortsmith.analytics import movement
+from cohortsmith.analytics import coaching, movement
 from cohortsmith.operators.aggregates import MEASURES, union_feeds
 from cohortsmith.operators.overlap import cohort_similarity
 from cohortsmith.plans.batch import JobBatch
-from cohortsmith.plans.job_table import read_job_table
+from cohortsmith.plans.job_table import job_pages
 from cohortsmith.plans.report import SUCCESS, summary_frame
 from cohortsmith.plans.roll_forward import compare_with_next_run
 from cohortsmith.plans.runner import JobPlan
@@ -56,10 +56,10 @@ def weekly_run_restart(
     """A restart drill: stop the run during its middle job, resume it and list what it leaves."""
     tables, folder = Warehouse.from_folder(spark, data_dir), output_folder(spark, output_dir)
     specs, run = tables["job_specs"], {"run_date": RUN_DATE, "run_id": f"drill-{RUN_DATE}"}
-    jobs, _ = read_job_table(specs)
+    jobs = [job.job_no for page, _ in job_pages(specs) for job in page]
 
     def stop_midway(job_no: int, name: str) -> None:
-        if job_no == jobs[len(jobs) // 2].job_no:
+        if job_no == jobs[len(jobs) // 2]:
             raise _PlannedStop(name)
 
     with suppress(_PlannedStop):
@@ -100,6 +100,15 @@ def coaching_assignment(
     return write_table(assigned, f"{output_folder(spark, output_dir)}/coaching_assignment")
 
 
+def coaching_follow_through(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each expert was coached on their assigned topic within two weeks, and how soon."""
+    tables = Warehouse.from_folder(spark, data_dir)
+    specs = tables["job_specs"]
+    assigned = movement.coaching_assignment(preview_weekly(specs, tables).cohorts)
+    dated = assigned.join(specs.select("job_no", "date_end"), "job_no")
+    return coaching.follow_through(dated, tables["coaching_sessions"])
+
+
 def batch_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """How alike the members of each two metric jobs are, to spot jobs that duplicate another."""
     similarity = cohort_similarity(_metric_cohorts(spark, data_dir), "expert_id", "job_no")
@@ -109,19 +118,20 @@ def batch_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 def selection_trace(spark: SparkSession, data_dir: str) -> DataFrame:
     """Why each expert is or is not in each job's cohort: the stage that decided."""
     tables = Warehouse.from_folder(spark, data_dir)
-    jobs, _ = read_job_table(tables["job_specs"])
-    return JobBatch(jobs, tables).trace()
+    return union_feeds(JobBatch(jobs, tables).trace() for jobs, _ in job_pages(tables["job_specs"]))
 
 
 def job_roll_forward(spark: SparkSession, data_dir: str) -> DataFrame:
     """Roll the job table on by a week, and compare each job's cohort id and members."""
     tables = Warehouse.from_folder(spark, data_dir)
-    jobs, _ = read_job_table(tables["job_specs"])
-    return compare_with_next_run(jobs, tables, RUN_DATE + WEEK)
+    pages = job_pages(tables["job_specs"])
+    return union_feeds(compare_with_next_run(jobs, tables, RUN_DATE + WEEK) for jobs, _ in pages)
 
 
 def _metric_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Warehouse.from_folder(spark, data_dir)
-    jobs, _ = read_job_table(tables["job_specs"])
-    metric_jobs = [job.primary_only() for job in jobs if job.primary.kind == "metric"]
-    return JobBatch(metric_jobs, tables).primary_cohorts()
+    batches = (
+        JobBatch([job.primary_only() for job in jobs if job.primary.kind == "metric"], tables)
+        for jobs, _ in job_pages(tables["job_specs"])
+    )
+    return union_feeds(batch.primary_cohorts() for batch in batches)

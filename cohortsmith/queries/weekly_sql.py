@@ -137,6 +137,20 @@ SELECT DISTINCT expert_id, job_no, cohort, coaching_override, recording_link,
 FROM cohorts WHERE expert_id IS NOT NULL
 QUALIFY job_no = min(job_no) OVER (PARTITION BY expert_id)"""
 
+COACHING_FOLLOW_THROUGH = f"""
+SELECT expert_id, job_no, coaching_override,
+    CASE WHEN bool_or(on_topic) THEN 'coached' WHEN bool_or(status = 'held') THEN 'other_topic'
+        WHEN count(wait) > 0 THEN 'not_held' ELSE 'not_booked' END AS outcome,
+    count(DISTINCT booking_id) FILTER (on_topic) AS sessions,
+    (min(wait) FILTER (on_topic))::INTEGER AS wait_days
+FROM (
+    SELECT a.*, s.booking_id, s.status, s.session_date - j.date_end AS wait,
+        s.status = 'held' AND s.topic = a.coaching_override AS on_topic
+    FROM ({COACHING_ASSIGNMENT}) a JOIN job_specs j USING (job_no)
+    LEFT JOIN coaching_sessions s
+        ON s.expert_id = a.expert_id AND s.session_date - j.date_end BETWEEN 1 AND 14)
+GROUP BY ALL"""
+
 BATCH_OVERLAP = f"""
 WITH lists AS (
     SELECT job_no, list(DISTINCT expert_id) AS ids FROM ({COHORT_BATCH})

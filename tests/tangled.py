@@ -75,7 +75,7 @@ class Tangle:
         self.random = random.Random(seed)
 
     def tables(self) -> dict[str, list[dict[str, Any]]]:
-        return {
+        tables = {
             "metric_facts": self.rows(self.fact, 16_000),
             "behaviour_events": self.rows(self.event, 1100),
             "call_segments": self.rows(self.segment, 600),
@@ -88,7 +88,10 @@ class Tangle:
             "roster": self.rows(self.roster_period, 14),
             "routing_dim": [*self.rows(self.route, 10), MAIN_ROUTE],
             "job_specs": [self.job(number * 3 - 7) for number in range(60, 0, -1)],
+            "coaching_sessions": self.rows(self.booking, 120),
         }
+        transfers = self.rows(lambda: self.fact({"Transfer Rate": (0, 0.5)}), 1800)
+        return tables | {"metric_facts": tables["metric_facts"] + transfers}
 
     def rows(self, draw: Callable[[], dict[str, Any]], count: int) -> list[dict[str, Any]]:
         drawn = [draw() for _ in range(count)]
@@ -128,8 +131,8 @@ class Tangle:
             "valid_to": self.mostly(date(2099, 12, 31), START, END),
         }
 
-    def fact(self) -> dict[str, Any]:
-        metric = self.random.choice(list(METRICS))
+    def fact(self, metrics: dict[str, tuple] = METRICS) -> dict[str, Any]:
+        metric = self.random.choice(list(metrics))
         expert, den = self.any(*EXPERTS), self.random.choice([-5, 0, 1, 5, 10, 10, 20])
         home = SITES[int(expert) % len(SITES)] if expert and int(expert) < 17 else "Larkmere"
         wild = 40 if self.random.random() < 0.002 else 1
@@ -140,7 +143,7 @@ class Tangle:
             "client": self.mostly("SUP-Quelvo", "MOB-Quelvo", "MOB-Quelvo", "sup-quelvo"),
             "site": self.mostly(home, home, "Larkmere"),
             "metric_date": self.any(day),
-            "numerator": self.any(round(den * wild * self.random.uniform(*METRICS[metric]))),
+            "numerator": self.any(round(den * wild * self.random.uniform(*metrics[metric]))),
             "denominator": self.any(den),
             "load_date": day + self.random.choice([1, 1, 1, 2, 15]) * DAY,
         }
@@ -245,6 +248,15 @@ class Tangle:
             "segdate": self.day(),
         }
 
+    def booking(self) -> dict[str, Any]:
+        return {
+            "booking_id": self.random.randrange(50),
+            "expert_id": self.any(*EXPERTS[2:]),
+            "session_date": self.any(*(END + days * DAY for days in (0, 1, 7, 14, 15))),
+            "status": self.any("held", "held", "Held", "missed"),
+            "topic": self.any("Pace", "pace", "Tone", ""),
+        }
+
     def roster_period(self) -> dict[str, Any]:
         holder = {"expert_id": self.random.choice(EXPERTS), "login": self.any(*LOGINS)}
         return {**holder, **self.validity()}
