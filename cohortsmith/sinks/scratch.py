@@ -30,7 +30,7 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     application = spark.sparkContext.applicationId
     with _making_folder:
         if application not in _own_folders:
-            _own_folders[application] = _new_root(spark)
+            _own_folders[application] = new_shared_folder(spark)
     return f"{_own_folders[application]}/{purpose}-{uuid4().hex}"
 
 
@@ -57,6 +57,16 @@ def release_scratch(spark: SparkSession) -> None:
         _remove_own(spark, own)
 
 
+def new_shared_folder(spark: SparkSession) -> str:
+    """A folder of its own under the checkpoint folder, which `release_scratch` leaves alone."""
+    shared = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
+    if shared:
+        return f"{shared.rstrip('/')}/cohortsmith-{uuid4().hex}"
+    if not spark.sparkContext.master.startswith("local"):
+        raise InvalidJobError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
+    return "file://" + tempfile.mkdtemp(prefix="cohortsmith-")
+
+
 def _store(df: DataFrame, path: str, reader: SparkSession) -> DataFrame:
     df.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(path)
     return reader.read.schema(df.schema).parquet(path)
@@ -65,12 +75,3 @@ def _store(df: DataFrame, path: str, reader: SparkSession) -> DataFrame:
 def _remove_own(spark: SparkSession, path: str) -> None:
     folder = Location(spark, path)
     folder.file_system.delete(folder.path, True)
-
-
-def _new_root(spark: SparkSession) -> str:
-    shared = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
-    if shared:
-        return f"{shared.rstrip('/')}/cohortsmith-{uuid4().hex}"
-    if not spark.sparkContext.master.startswith("local"):
-        raise InvalidJobError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-    return "file://" + tempfile.mkdtemp(prefix="cohortsmith-")
