@@ -7,9 +7,19 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortsmith.analytics.baselines import SCORECARD_METRICS, expert_scorecard
-from cohortsmith.models import entry_risk, propensity, segments, shrinkage, talk_time, uplift
+from cohortsmith.models import (
+    course,
+    entry_risk,
+    propensity,
+    segments,
+    shrinkage,
+    talk_time,
+    uplift,
+)
+from cohortsmith.operators.aggregates import union_feeds
 from cohortsmith.queries.analysis import pace_outcomes
 from cohortsmith.queries.standard import HIGHEST_QUARTER, SLOWEST_QUARTER, THIS_WEEK, output_folder
+from cohortsmith.scope import DateWindow
 from cohortsmith.sources.warehouse import Warehouse
 
 
@@ -65,3 +75,12 @@ def coaching_uplift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per programme, the change in resolution time that being picked for coaching causes."""
     outcomes = pace_outcomes(Warehouse.from_folder(spark, data_dir))
     return uplift.coaching_uplift(outcomes, HIGHEST_QUARTER.cut)
+
+
+def course_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What attending the new Pace course did to each metric in the fortnight after it."""
+    tables = Warehouse.from_folder(spark, data_dir)
+    held = DateWindow(date(2026, 3, 28), date(2026, 4, 3))
+    attendees = course.attendees(tables["coaching_sessions"], "Pace", held)
+    facts = union_feeds([tables["metric_facts"], tables["followup_facts"]])
+    return course.course_effect(facts, attendees, held)

@@ -9,10 +9,13 @@ from cohortsmith.errors import SchemaError, require_columns
 
 _SELECTION = "struct<basis: string, cut: double, direction: string, side: string>"
 
+_DAILY_FACTS = """
+    expert_id string, metric string, client string, site string, metric_date date,
+    numerator bigint, denominator bigint, load_date date"""
+
 TABLE_SCHEMAS = {
-    "metric_facts": """
-        expert_id string, metric string, client string, site string, metric_date date,
-        numerator bigint, denominator bigint, load_date date""",
+    "metric_facts": _DAILY_FACTS,
+    "followup_facts": _DAILY_FACTS,
     "behaviour_events": "feed string, load_date string, payload map<string, string>",
     "call_segments": """
         reservation_id string, interaction_id bigint, answering_id string, routing_key string,

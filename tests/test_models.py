@@ -7,7 +7,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from cohortsmith import Warehouse
+from cohortsmith import DateWindow, Warehouse
+from cohortsmith.models import course
 from cohortsmith.models.entry_risk import cohort_entry_risk
 from cohortsmith.models.logistic import LogisticModel
 from cohortsmith.models.propensity import sale_propensity
@@ -16,7 +17,7 @@ from cohortsmith.models.talk_time import expected_talk_time
 from cohortsmith.models.uplift import coaching_uplift
 from cohortsmith.queries import metrics_sql, models, standard, standard_sql, weekly_sql
 from cohortsmith.queries.analysis import pace_outcomes
-from tests.support import assert_matches_sql, assert_rows, data_folder, duck, rows_of
+from tests.support import assert_matches_sql, assert_rows, data_folder, duck, fact, rows_of
 
 
 def log_loss(labels, probabilities):
@@ -202,3 +203,27 @@ def test_uplift_is_the_gap_between_two_least_squares_lines(spark, medium_dir):
         inside, outside = (np.polyval(np.polyfit(s.calc, s.change, 1), boundary) for s in near)
         assert row.uplift == pytest.approx(inside - outside)
         assert row.naive_change == pytest.approx(picked.change.mean() - others.change.mean())
+
+
+def test_a_course_effect_is_found_although_attendees_were_booked_for_a_bad_fortnight(warehouse):
+    draw, count, held = np.random.default_rng(3), 4_000, DateWindow("2026-03-28", "2026-04-03")
+    skill = draw.normal(7.5, 0.1, count)
+    earlier, recent, later = (skill + draw.normal(0, 0.1, count) for _ in range(3))
+    attends = (recent > np.quantile(recent, 0.75)) & (draw.random(count) < 0.7)
+    days = [date(2026, 3, 1), date(2026, 3, 27), date(2026, 4, 4)]
+    facts = [
+        fact(str(expert), round(100 * np.exp(level)), 100, metric=metric, metric_date=day)
+        for metric, change in [("Pace", 0.9), ("Placebo", 1.0)]
+        for day, levels in zip(days, (earlier, recent, later + np.log(change) * attends))
+        for expert, level in enumerate(levels)
+    ]
+    facts += [fact("1", 5, metric="lone", metric_date=day) for day in days]
+    sessions = [(n, str(n), held.end, "HELD" if went else "missed", "pace ") for n, went in enumerate(attends)]
+    tables = warehouse(metric_facts=facts, coaching_sessions=sessions * 2)
+    attendees = course.attendees(tables["coaching_sessions"], "Pace", held)
+    found = {r.metric: r for r in course.course_effect(tables["metric_facts"], attendees, held).collect()}
+    for metric, effect in [("pace", -0.1), ("placebo", 0.0)]:
+        assert found[metric].attended == attends.sum()
+        assert found[metric].low - 0.005 < effect < found[metric].high + 0.005 < effect + 0.03
+        assert found[metric].naive_effect < effect - 0.05
+    assert found["lone"].effect is None
