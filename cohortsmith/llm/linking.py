@@ -26,6 +26,9 @@ from cohortsmith.sinks.scratch import materialize
 # Made from the payloads of a tile; returns those of some members that are similar to one member.
 Matcher = Callable[[int, np.ndarray], np.ndarray]
 
+# Visits copy a group once for each party of strays. Beyond this, untangling it costs less.
+MAX_PARTIES = 8
+
 _TASK = ["group", "tile", "party"]
 _CARRIED = ["group", "tile", "tiles", "leader", "node", "weight"]
 
@@ -37,11 +40,15 @@ def link_groups(
     tile_weight: int,
     *,
     disjoint: bool = False,
+    untangle: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """`node, component` for the nodes that chains of similar members connect to another.
 
     `members` has the long columns `group, node, weight`. `payloads` has the binary `payload` by
     which each `node` is compared. Pass `disjoint` if no node is in two groups.
+
+    Visits grow with the square of a group that is mostly strays. If `untangle` is given, it gets
+    the members of such groups instead, with their `leader`, and returns their `node, component`.
     """
 
     def label(seats: DataFrame) -> DataFrame:
@@ -54,13 +61,21 @@ def link_groups(
     labels = label(_home_seats(members, tile_weight))
     split = labels.filter("tiles > 1")
     strays = split.filter("label != leader")
+    links = labels.select("node", "label")
     if not strays.isEmpty():
-        labels = labels.unionByName(label(_visit_seats(split, strays, tile_weight)))
+        parties = strays.groupBy("group").agg(F.ceil(F.sum("weight") / tile_weight).alias("parties"))
+        unsettled = null_safe_join(split, parties, ["group"])
+        tangled = unsettled.filter(F.col("parties") > MAX_PARTIES)
+        if untangle and not tangled.isEmpty():
+            untangled = untangle(tangled.select("group", "node", "weight", "leader").distinct())
+            links = links.union(untangled.select("node", "component"))
+            unsettled = unsettled.filter(F.col("parties") <= MAX_PARTIES)
+        links = links.union(label(_visit_seats(unsettled)).select("node", "label"))
     elif disjoint:
-        links = labels.filter("label != node")
         both_ends = F.explode(F.array("node", "label")).alias("node")
-        return links.select(both_ends, F.col("label").alias("component")).distinct()
-    return connected_components(labels.select(F.col("node").alias("a"), F.col("label").alias("b")))
+        linked = links.filter("label != node").select(both_ends, F.col("label").alias("component"))
+        return linked.distinct()
+    return connected_components(links.toDF("a", "b"))
 
 
 def _home_seats(members: DataFrame, tile_weight: int) -> DataFrame:
@@ -78,14 +93,11 @@ def _home_seats(members: DataFrame, tile_weight: int) -> DataFrame:
     )
 
 
-def _visit_seats(residents: DataFrame, strays: DataFrame, tile_weight: int) -> DataFrame:
-    """The strays of a group, in parties of bounded weight, each meeting each tile."""
-    sizes = strays.groupBy("group").agg(F.ceil(F.sum("weight") / tile_weight).alias("parties"))
-    hosts = null_safe_join(residents, sizes, ["group"]).withColumn(
-        "party", F.explode(_all_below("parties"))
-    )
+def _visit_seats(residents: DataFrame) -> DataFrame:
+    """The strays of a group, in `parties` of bounded weight, each meeting each tile."""
+    hosts = residents.withColumn("party", F.explode(_all_below("parties")))
     visitors = (
-        null_safe_join(strays, sizes, ["group"])
+        residents.filter("label != leader")
         .withColumn("party", F.pmod(F.xxhash64("node"), "parties"))
         .withColumn("tile", F.explode(F.array_remove(_all_below("tiles"), F.col("tile"))))
     )

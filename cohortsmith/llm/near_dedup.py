@@ -3,6 +3,8 @@
 1. One pass signs every text with BagMinHash, and texts with equal bags become one node.
 2. Nodes that share a band and agree on enough of their signatures are connected into families.
 3. The texts of each family meet once, and only exact multiset overlaps decide its classes.
+
+A huge bucket or family of texts that merely share a template is taken apart by prefix filtering.
 """
 
 from __future__ import annotations
@@ -19,6 +21,7 @@ from cohortsmith.errors import InvalidJobError, require_columns
 from cohortsmith.functions.columns import column
 from cohortsmith.llm.bag_minhash import BagOverlap, Bags, signatures
 from cohortsmith.llm.linking import Matcher, link_groups
+from cohortsmith.llm.prefix_filter import possible_classes
 from cohortsmith.llm.tasks import ROW_OVERHEAD_BYTES, annotate, transient_shuffles, utf8
 from cohortsmith.operators.joins import null_safe_join
 from cohortsmith.sinks.scratch import materialize
@@ -148,6 +151,7 @@ def _families(nodes: DataFrame, similarity: Similarity) -> DataFrame:
         nodes.select("node", F.col("low").alias("payload")),
         partial(_signature_matcher, similarity.least_agreement),
         similarity.tile_signatures,
+        untangle=lambda bucket: bucket.withColumnRenamed("leader", "component"),
     )
 
 
@@ -175,10 +179,19 @@ def _verify(
         .distinct()
     )
     members = materialize(members)
-    return link_groups(
-        members.drop("payload"),
-        members.select("node", "payload"),
-        lambda tile: BagOverlap(Bags.of(tile, similarity.shingle_words), similarity.threshold),
-        similarity.tile_bytes,
+    payloads = members.select("node", "payload")
+    width, threshold = similarity.shingle_words, similarity.threshold
+    link = partial(
+        link_groups,
+        payloads=payloads,
+        matcher=lambda tile: BagOverlap(Bags.of(tile, width), threshold),
+        tile_weight=similarity.tile_bytes,
         disjoint=True,
     )
+
+    def untangle(family: DataFrame) -> DataFrame:
+        parts = possible_classes(null_safe_join(payloads, family, ["node"]), width, threshold)
+        regrouped = null_safe_join(family, parts, ["node"])
+        return link(regrouped.select(F.col("component").alias("group"), "node", "weight"))
+
+    return link(members.drop("payload"), untangle=untangle)

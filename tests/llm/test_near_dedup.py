@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from cohortsmith.llm import near_dedup
 from cohortsmith.llm.bag_minhash import BagOverlap, Bags, signatures
 from cohortsmith.llm.near_dedup import Similarity, drop_near_duplicates, near_duplicate_classes
+from cohortsmith.llm.prefix_filter import possible_classes
 from tests.llm.corpus import edited, prose
 from tests.support import assert_rows
 
@@ -62,7 +63,15 @@ def test_the_threshold_is_inclusive_and_counts_repeats():
     assert BagOverlap(Bags.of(texts, 5), 0.8)(0, np.arange(1, 5)).tolist() == [1, 3]
 
 
-@pytest.mark.parametrize("similarity", [Similarity(), Similarity(tile_signatures=8, tile_bytes=9_000)])
+@pytest.mark.parametrize(
+    "similarity",
+    [
+        Similarity(),
+        Similarity(tile_signatures=8, tile_bytes=9_000),
+        Similarity(tile_signatures=1, tile_bytes=2_000),
+    ],
+    ids=["one tile", "visits", "untangled"],
+)
 def test_classes_match_brute_force_however_groups_are_tiled(frame, similarity):
     base, passage = prose(150, seed=1), prose(80, seed=2)
     texts = [edited(base, seed % 6, seed) for seed in range(60)]
@@ -75,6 +84,16 @@ def test_classes_match_brute_force_however_groups_are_tiled(frame, similarity):
     assert_rows(near_duplicate_classes(frame(DOCS, *enumerate(texts)), similarity), expected)
 
 
+def test_a_shared_template_links_nothing_but_a_pair_at_the_threshold_stays_linked(frame):
+    template = prose(340, seed=0)
+    texts = [f"{template} {prose(60, seed)}" for seed in range(1, 41)]
+    texts += [edited(texts[0], 1, seed=1), "a " * 104, "a " * 84]
+    rows = [(node, text.encode()) for node, text in enumerate(texts)]
+    parts = possible_classes(frame("node long, payload binary", *rows), 5, 0.8)
+    found = parts.groupBy("component").agg(F.sort_array(F.collect_list("node")).alias("nodes"))
+    assert_rows(found.select("nodes"), [([0, 40],), ([41, 42],)])
+
+
 def test_one_row_of_each_class_stays(frame, monkeypatch):
     monkeypatch.setattr(near_dedup, "BROADCAST_ROWS", 3)
     text, long_text = prose(200, seed=1), prose(200_000, seed=2)
