@@ -31,6 +31,7 @@ TURN_MARKS = {
 ROLE_OPEN, ROLE_TEXT, ROLE_CLOSE = "[ROLE]", "[TEXT]", "[/ROLE]"
 TRAINED_ROLE = "assistant"
 
+_CHUNK = 1024
 _OPENERS = [opener for opener, _ in TURN_MARKS.values()]
 _CLOSERS = [closer for _, closer in TURN_MARKS.values()] + [ROLE_CLOSE]
 CONTROL_STRINGS = [BEGIN, ROLE_OPEN, ROLE_TEXT, *_OPENERS, *_CLOSERS]
@@ -101,11 +102,21 @@ def parse_turns(formatted: Column) -> Column:
 
 
 def loss_text(formatted: Column, spans: Column) -> Column:
-    """All the text under the loss mask, unescaped and in order."""
-    texts = F.transform(
-        spans, lambda span: unescape(F.substr(formatted, span["start"] + 1, span["length"]))
-    )
-    return F.array_join(texts, "")
+    """All the text under the loss mask, unescaped and in order.
+
+    A code point is found by walking from the start of its string, so the text is cut up first.
+    """
+
+    def read(chunks: Column, span: Column) -> Column:
+        first, count = F.floor(span["start"] / _CHUNK) + 1, F.floor(span["length"] / _CHUNK) + 2
+        around = F.array_join(F.slice(chunks, first, count), "")
+        return unescape(F.substr(around, span["start"] % _CHUNK + 1, span["length"]))
+
+    def read_all(chunks: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda span: read(chunks, span)), "")
+
+    cut_up = F.regexp_extract_all(formatted, F.lit(f"(?s).{{1,{_CHUNK}}}+"), 0)
+    return F.transform(F.array(cut_up), read_all)[0]
 
 
 def _or_empty(name: str) -> Column:

@@ -81,7 +81,7 @@ def test_any_text_and_role_survive_the_template(frame):
         ]
         for conv in range(100)
     }
-    turns[100] = [("assistant", "long <\\/s> " * 50_000)]
+    turns[100] = [("assistant", "long <\\/s> \N{WAVING HAND SIGN}" * n) for n in (50_000, 78, 1, 157)]
     rows = [(conv, turn, *said) for conv in turns for turn, said in enumerate(turns[conv])]
     assert read_back(format_reply_trees(chain_turns(frame(TURNS, *rows)))) == {
         conv: (said, "".join(text for role, text in said if role == "assistant"))
