@@ -48,13 +48,15 @@ class LanguageFilters:
         docs: DataFrame,
         orders: Sequence[int] = (2, 3, 4),
         min_ratio: float = 0.1,
+        min_share: float = 1e-7,
         max_bytes: int = 32 << 20,
     ) -> LanguageFilters:
         """Learn from the whole `text` of every row whose `lang` is not null; repeats count.
 
         A language contains an n-gram if it uses it at least `min_ratio` times as often as the
         language that uses it most, which keeps quotations and wrong labels from filling every
-        filter. The filters take at most `max_bytes`: more n-grams only add false positives.
+        filter. The filters take at most `max_bytes`. So that a growing corpus cannot saturate
+        them, an n-gram must also make up `min_share` of its language's n-grams.
         """
         require_columns(docs, ["text", "lang"], "training language filters")
         labelled = docs.select(utf8("text"), F.col("lang").cast("string")).dropna(subset="lang")
@@ -71,7 +73,8 @@ class LanguageFilters:
         totals = parameter_frame(docs.sparkSession, numbered, "lang string, total long, bit long")
         rate = F.col("count") / F.col("total")
         typical = rate >= min_ratio * F.max(rate).over(Window.partitionBy("gram"))
-        members = counts.join(totals, "lang").withColumn("typical", typical).filter("typical")
+        frequent = counts.join(totals, "lang").filter(rate >= min_share)
+        members = frequent.withColumn("typical", typical).filter("typical")
         slots = _set_bits(members, height, width)
         fills = np.array([_bit_slice(slots, bit).mean() for bit in range(len(sizes))])
         return cls([lang for lang, _, _ in sizes], tuple(orders), slots, fills**PROBES)
