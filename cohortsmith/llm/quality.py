@@ -189,8 +189,8 @@ def _train_epoch(
         .applyInArrow(lambda shard: learn(shard), "state binary")
         .toArrow()["state"]
     )
-    total = sum(np.frombuffer(packed.as_buffer(), np.float32) for packed in states)
-    return total.reshape(state.shape) / len(states)
+    total = sum(np.frombuffer(packed.as_buffer(), np.float32).astype(float) for packed in states)
+    return (total / len(states)).astype(np.float32).reshape(state.shape)
 
 
 def _train_shard(start: Broadcast, features: Features, learner: Ftrl, shard: pa.Table) -> pa.Table:

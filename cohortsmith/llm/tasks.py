@@ -5,7 +5,7 @@ from __future__ import annotations
 import io
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import AbstractContextManager
 from pathlib import Path
 from typing import Any
 from uuid import uuid4
@@ -18,12 +18,12 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from cohortsmith.functions.columns import ColumnOrName, column
+from cohortsmith.session import with_defaults
 from cohortsmith.sinks.location import Location
-from cohortsmith.sinks.scratch import scratch_folder
+from cohortsmith.sinks.scratch import new_shared_folder
 
 SLICE_BYTES = 4 << 20
 ROW_OVERHEAD_BYTES = 256
-SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _shipped_to: set[str] = set()
 
@@ -39,24 +39,19 @@ def ship_package(spark: SparkSession) -> None:
         with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
             for source in sorted(package.rglob("*.py")):
                 archive.writestr(str(source.relative_to(package.parent)), source.read_bytes())
-        target = Location(spark, scratch_folder(spark, package.name) + ".zip")
+        # Not a scratch file: executors that start after those are released still fetch it.
+        target = Location(spark, new_shared_folder(spark)) / f"{package.name}-{uuid4().hex}.zip"
         target.write_bytes(content.getvalue())
         context.addPyFile(target.qualified)
     _shipped_to.add(context.applicationId)
 
 
-@contextmanager
-def transient_shuffles(spark: SparkSession) -> Iterator[None]:
+def transient_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
     """Let Spark free the shuffle files of each action in the block as soon as it has ended.
 
     They would otherwise fill the executors' disks until a garbage collection happens to find them.
     """
-    before = spark.conf.get(SHUFFLE_CLEANUP_SETTING)
-    spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
-    try:
-        yield
-    finally:
-        spark.conf.set(SHUFFLE_CLEANUP_SETTING, before)
+    return with_defaults(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"})
 
 
 def utf8(text: ColumnOrName) -> Column:
