@@ -82,8 +82,9 @@ def signatures(bags: Bags, components: int) -> np.ndarray:
         component = (random.ravel()[useful] & _LOW_HALF) * np.uint64(components) >> _HALF
         level = (point >> _HALF).view(np.int64) & (rate[process] - 1)
         time_bits = times.ravel()[useful].astype(np.float32).view(np.uint32).astype(np.uint64)
-        stored = np.where(level < levels[process], time_bits << _HALF | point & _LOW_HALF, _NO_POINT)
-        np.minimum.at(earliest.ravel(), bag[process] * components + component.view(np.int64), stored)
+        stored = (time_bits << _HALF) | (point & _LOW_HALF)
+        slot = bag[process] * components + component.view(np.int64)
+        np.minimum.at(earliest.ravel(), slot, np.where(level < levels[process], stored, _NO_POINT))
 
         live = np.flatnonzero(times[-1] <= _latest(earliest)[bag])
         bag, seed, rate, levels = bag[live], seed[live], rate[live], levels[live]

@@ -146,7 +146,11 @@ def _climb(nodes: DataFrame) -> list[DataFrame]:
     """
     ids = nodes.select("conv_id", F.col("node").alias("parent_id"), F.col("node").alias("up"))
     reach = null_safe_join(nodes, ids, ["conv_id", "parent_id"], "left").select(
-        "conv_id", "node", "up", F.lit(1).cast("long").alias("length"), F.col("score").alias("total")
+        "conv_id",
+        "node",
+        "up",
+        F.lit(1).cast("long").alias("length"),
+        F.col("score").alias("total"),
     )
     tables, climbing_before = [], None
     while True:

@@ -28,7 +28,7 @@ def encode(values: np.ndarray) -> np.ndarray:
 class EliasFano:
     """Random access and successor search on encoded words, which may be a view of a mapped file.
 
-    The directories for selecting high bits are made in memory on first use, as lookups come in bulk.
+    Lookups come in bulk, so the directories for selecting high bits are made on first use.
     """
 
     def __init__(self, words: np.ndarray):

@@ -156,7 +156,8 @@ def _parse(page: str) -> tuple[list[_Element], list[tuple[_Element, str, str]]]:
             element.container = current.container if name in INLINE else element
             elements.append(element)
             events.append((element, name, ""))
-            if name not in VOID and not attributes.endswith(('"/', "'/", " /")) and attributes != "/":
+            self_closing = attributes == "/" or attributes.endswith(('"/', "'/", " /"))
+            if name not in VOID and not self_closing:
                 current = element
                 open_names[name] += 1
     return elements, events

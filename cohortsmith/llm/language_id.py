@@ -137,7 +137,7 @@ class _Letters:
         return np.diff(RankedBits(flags).rank(self._bounds))
 
     def grams(self, orders: Sequence[int]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """Per order: the distinct hashes, which one starts at each position, and if it fits there."""
+        """Per order: the distinct hashes, the one at each position, and whether it fits there."""
         size = len(self._points)
         hashes, whole = np.ones(size, np.uint64), np.ones(size, bool)
         for done in range(max(orders)):

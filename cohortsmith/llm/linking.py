@@ -3,7 +3,7 @@
 A group is cut into tiles of bounded weight, and its least member, the leader, joins every tile. A
 task finds the classes of a tile exactly and skips pairs that are already connected, so a group of
 near copies costs one comparison per member however large it is. Only members that did not reach
-the leader then visit the other tiles. No link is lost, and each task emits at most a row per member.
+the leader then visit the other tiles. No link is lost, and a task emits one row per member.
 """
 
 from __future__ import annotations
@@ -52,7 +52,8 @@ def link_groups(
     """
 
     def label(seats: DataFrame) -> DataFrame:
-        rows = null_safe_join(seats.select(*_CARRIED, "party", "label", "pivot"), payloads, ["node"])
+        narrow = seats.select(*_CARRIED, "party", "label", "pivot")
+        rows = null_safe_join(narrow, payloads, ["node"])
         ordered = rows.repartition(*_TASK).sortWithinPartitions(*_TASK, "node")
         schema = ", ".join(f"`{name}` long" for name in [*_CARRIED, "label"])
         labelled = map_batches(ordered, partial(_label_tiles, matcher), schema)
@@ -63,7 +64,9 @@ def link_groups(
     strays = split.filter("label != leader")
     links = labels.select("node", "label")
     if not strays.isEmpty():
-        parties = strays.groupBy("group").agg(F.ceil(F.sum("weight") / tile_weight).alias("parties"))
+        parties = strays.groupBy("group").agg(
+            F.ceil(F.sum("weight") / tile_weight).alias("parties")
+        )
         unsettled = null_safe_join(split, parties, ["group"])
         tangled = unsettled.filter(F.col("parties") > MAX_PARTIES)
         if untangle and not tangled.isEmpty():
@@ -122,7 +125,7 @@ def _label_tiles(
 
 
 def _whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list[int]]]:
-    """Recut sorted batches so that none ends within a tile; yields them with their tiles' bounds."""
+    """Recut sorted batches so that none ends within a tile, and give the bounds of the tiles."""
     rest = None
     for batch in batches:
         rows = batch if rest is None else pa.concat_batches([rest, batch])

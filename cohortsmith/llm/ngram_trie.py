@@ -89,7 +89,7 @@ def build_trie(
 
 
 def _renumber(windows: Sequence[np.ndarray]) -> tuple[list[np.ndarray], np.ndarray, int]:
-    """The columns with hashed ids numbered on from the dense ones, those ids, and where they start."""
+    """The columns with hashed ids numbered after the dense ones, those ids, and their start."""
     sparse = [words >= HASHED_IDS for words in windows]
     hashed = np.unique(np.concatenate([words[mask] for words, mask in zip(windows, sparse)]))
     columns = [np.where(mask, 0, words) for words, mask in zip(windows, sparse)]

@@ -49,8 +49,12 @@ def possible_classes(texts: DataFrame, shingle_words: int, threshold: float) ->
     # The smaller bag of a pair has enough left even for a partner of its own size.
     smallest = F.min(F.struct("total", "node")).alias("anchor")
     anchors = prefixes.filter(suffices_for(total)).groupBy("shingle").agg(smallest)
-    links = null_safe_join(prefixes, anchors, ["shingle"]).filter(suffices_for(F.col("anchor.total")))
-    return connected_components(links.select(F.col("node").alias("a"), F.col("anchor.node").alias("b")))
+    links = null_safe_join(prefixes, anchors, ["shingle"]).filter(
+        suffices_for(F.col("anchor.total"))
+    )
+    return connected_components(
+        links.select(F.col("node").alias("a"), F.col("anchor.node").alias("b"))
+    )
 
 
 def _list_shingles(width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:

@@ -9,7 +9,6 @@ Each epoch, every shard of the examples makes its own pass of follow-the-regular
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import pairwise
@@ -179,7 +178,12 @@ def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFram
 
 
 def _train_epoch(
-    examples: DataFrame, shards: int, epoch: int, state: np.ndarray, features: Features, learner: Ftrl
+    examples: DataFrame,
+    shards: int,
+    epoch: int,
+    state: np.ndarray,
+    features: Features,
+    learner: Ftrl,
 ) -> np.ndarray:
     start = examples.sparkSession.sparkContext.broadcast(state)
     learn = partial(_train_shard, start, features, learner)

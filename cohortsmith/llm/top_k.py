@@ -70,7 +70,10 @@ def top_k_search(
     )
     ranked = _merge(lists, shards, k, fan_in).select("query_id", F.posexplode("top"))
     return ranked.select(
-        "query_id", (F.col("pos") + 1).alias("rank"), "col.vec_id", (-F.col("col.loss")).alias("score")
+        "query_id",
+        (F.col("pos") + 1).alias("rank"),
+        "col.vec_id",
+        (-F.col("col.loss")).alias("score"),
     )
 
 

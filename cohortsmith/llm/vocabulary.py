@@ -87,7 +87,7 @@ class Vocabulary:
         return np.where(self.hashes[place] == hashes, self.ids[place], hashed)
 
     def shards_of(self, first: np.ndarray, second: np.ndarray) -> np.ndarray:
-        """A window goes to its first word's shard; for a heavy word, the second picks among several."""
+        """A window goes to its first word's shard; if that has several, the second picks."""
         shard = mix(first.view(np.uint64)) >> np.uint64(1)
         heavy = np.flatnonzero(first < len(self.totals))
         parts = self.totals[first[heavy]] // self.part_tokens + 1

@@ -76,12 +76,17 @@ def test_any_text_and_role_survive_the_template(frame):
     parts = [*CONTROL_STRINGS, "<", "[", "\\", "/s>", "INST]", "\n", "$1", " ", "é"]
     turns = {
         conv: [
-            (draw.choice(["user", "assistant", "system", "", *parts]), "".join(draw.choices(parts, k=n)))
+            (
+                draw.choice(["user", "assistant", "system", "", *parts]),
+                "".join(draw.choices(parts, k=n)),
+            )
             for n in range(6)
         ]
         for conv in range(100)
     }
-    turns[100] = [("assistant", "long <\\/s> \N{WAVING HAND SIGN}" * n) for n in (50_000, 78, 1, 157)]
+    turns[100] = [
+        ("assistant", "long <\\/s> \N{WAVING HAND SIGN}" * n) for n in (50_000, 78, 1, 157)
+    ]
     rows = [(conv, turn, *said) for conv in turns for turn, said in enumerate(turns[conv])]
     assert read_back(format_reply_trees(chain_turns(frame(TURNS, *rows)))) == {
         conv: (said, "".join(text for role, text in said if role == "assistant"))

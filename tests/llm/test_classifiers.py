@@ -45,7 +45,9 @@ def test_language_of_odd_rows(frame, polyglot):
     late = speech(1, 2_000, 1) + " " + speech(2, 300_000, 2)
     texts = [None, "", "12 + 3 = ́?", "ъъъ", late, late]
     docs = frame(DOCS, *((None, text, None) for text in texts)).withColumn("score", F.lit("clash"))
-    found = rows_of(LanguageFilters.train(polyglot).identify(docs.coalesce(1)), "lang_pred", "score")
+    found = rows_of(
+        LanguageFilters.train(polyglot).identify(docs.coalesce(1)), "lang_pred", "score"
+    )
     assert found[:3] == [("und", 0.0)] * 3
     assert found[3][0].startswith("l") and found[3][1] < 0.2
     assert found[4] == found[5] and found[4][0] == "l2"
@@ -80,7 +82,9 @@ def sample(number):
 
 
 def test_junk_of_unseen_words_is_recognised_among_odd_rows(frame):
-    odd = [(400, None, None), (401, "", None), (None, prose(300_000, 1), None), (0, sample(0), None)]
+    odd = [
+        (400, None, None), (401, "", None), (None, prose(300_000, 1), None), (0, sample(0), None)
+    ]
     docs = frame(DOCS, *((n, sample(n), None) for n in range(400)), *odd)
     labels = [(n, 1 - n % 2) for n in range(300)] + [(0, 1), (2, None), (None, 0), (4, 7), (999, 0)]
     model = QualityModel.train(docs, frame(LABELS, *labels), max_examples=200, shard_examples=100)

@@ -56,9 +56,10 @@ def test_any_shards_and_blocks_match_brute_force(frame, sizes):
         expected.append((doc_id, sorted(hit), sorted(found)))
     docs = frame(DOCS, *enumerate(map(" ".join, texts)))
     result = find_contamination(docs, frame(ITEMS, *enumerate(map(" ".join, items))), 6, **sizes)
+    rows = rows_of(result.orderBy("doc_id"), "doc_id", "spans", "item_ids")
     assert expected == [
         (doc_id, [word for run in spans for word in range(*run.values())], item_ids)
-        for doc_id, spans, item_ids in rows_of(result.orderBy("doc_id"), "doc_id", "spans", "item_ids")
+        for doc_id, spans, item_ids in rows
     ]
 
 
@@ -68,7 +69,9 @@ def test_odd_rows(frame):
     docs = docs.withColumns({"spans": F.lit("clash"), "n_words": F.lit("clash")})
     items = frame(ITEMS, (None, QUESTION), (1, "again " * 500), (1, "again " * 500))
     assert_rows(
-        find_contamination(docs, items).select("doc_id", "spans", "item_ids", F.length("clean_text")),
+        find_contamination(docs, items).select(
+            "doc_id", "spans", "item_ids", F.length("clean_text")
+        ),
         [
             (1, [], [], None),
             (2, [], [], 0),

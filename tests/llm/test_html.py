@@ -23,7 +23,8 @@ STORY_TEXT = f"Title {ONE} {TWO} End."
 LAYOUTS = {
     "semantic": f"<header><h1>Site</h1></header><nav>{MENU}</nav><article>{STORY}</article>"
     f"<aside><p>{ONE}</p></aside><footer>{NOISE}</footer>",
-    "classes": f"<div id=siteHeader><h1>Site</h1>{NOISE}</div><div class='x has-sidebar'>{STORY}</div>"
+    "classes": f"<div id=siteHeader><h1>Site</h1>{NOISE}</div>"
+    f"<div class='x has-sidebar'>{STORY}</div>"
     f"<div class='comment-list'><p>{ONE} {TWO} {ONE}</p></div>",
     "no hints": f"<div>{MENU}</div><div>{NOISE}</div><div>{STORY}</div><div>{NOISE}</div>",
     "table": f"<table><tr><td>{MENU}<td>{STORY}<td>{NOISE}</table>",
@@ -36,7 +37,8 @@ LAYOUTS = {
     f"<div><p>{TWO}</p></div><p>End.</p><footer>Tags</footer></article>",
     "wrapped in a form": f"<form><nav>{MENU}</nav><article>{STORY}</article></form>",
     "unclosed menu": f"<nav>{MENU}<article>{STORY}",
-    "notice": f"<div role=dialog>{ONE}</div><p hidden>{TWO}</p><BODY>{STORY}<p style='display: none'>x",
+    "notice": f"<div role=dialog>{ONE}</div><p hidden>{TWO}</p><BODY>{STORY}"
+    "<p style='display: none'>x",
 }
 
 
@@ -69,12 +71,16 @@ def test_text_within_blocks(learned, html, text):
 
 
 def test_words_score_positive_and_tags_negative(learned):
-    assert all((weight > 0) == (kind in (WORDS, LINK_WORDS)) for (_, kind), weight in learned.learned.items())
+    assert all(
+        (weight > 0) == (kind in (WORDS, LINK_WORDS))
+        for (_, kind), weight in learned.learned.items()
+    )
 
 
 def test_labelled_pages_change_the_result(frame):
     def page(seed):
-        return f"<div>{prose(40, seed)}</div><div>And that was all of it.</div><section>Buy now</section>"
+        story = f"<div>{prose(40, seed)}</div><div>And that was all of it.</div>"
+        return f"{story}<section>Buy now</section>"
 
     labels = [(page(n), f"{prose(40, n)} And that was all of it.") for n in range(200)]
     odd = [(None, None), (page(1), ""), (page(2), "not on the page")]
@@ -93,7 +99,13 @@ def test_the_scan_finds_the_best_sum(scores):
 
 
 @settings(deadline=None, database=None)
-@given(st.lists(st.sampled_from([*"<>/='\" &!-", "<p>", "</p>", "<h1>", "<nav>", "<article>", "a", "script"])))
+@given(
+    st.lists(
+        st.sampled_from(
+            [*"<>/='\" &!-", "<p>", "</p>", "<h1>", "<nav>", "<article>", "a", "script"]
+        )
+    )
+)
 def test_no_markup_is_too_broken(parts):
     text = TokenWeights().main_text("".join(parts))
     assert text == " ".join(text.split())
@@ -106,6 +118,12 @@ def test_odd_rows(frame):
     weights = TokenWeights.train(label_by_markup(pages))
     assert_rows(
         extract_main_text(pages, weights).drop("html"),
-        [(1, ""), (2, ""), (None, STORY_TEXT), (None, STORY_TEXT), (3, " ".join(["word"] * 20_000))],
+        [
+            (1, ""),
+            (2, ""),
+            (None, STORY_TEXT),
+            (None, STORY_TEXT),
+            (3, " ".join(["word"] * 20_000)),
+        ],
     )
     assert extract_main_text(pages.limit(0), weights).collect() == []

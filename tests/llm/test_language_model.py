@@ -40,7 +40,9 @@ class PlainModel:
             if total := self.counts[context]:
                 seen = self.counts[*context, word]
                 share = self.rounded((seen - 0.9) / total) if seen else 0
-                chance = min(1, share + self.rounded(0.9 * self.followers[context] / total) * chance)
+                chance = min(
+                    1, share + self.rounded(0.9 * self.followers[context] / total) * chance
+                )
         return chance
 
     def score(self, text):

@@ -36,7 +36,9 @@ def test_a_common_line_stays_only_in_the_largest_id(frame):
 def test_short_lines_and_lines_of_four_documents_stay(frame):
     short = [(n, NOTICE[:-1] + "  ") for n in range(9)]
     rare = [(n % 4, NOTICE) for n in range(12)]
-    assert_rows(drop_common_lines(frame(DOCS, *short, *rare)), [(*row, 1, 0) for row in short + rare])
+    assert_rows(
+        drop_common_lines(frame(DOCS, *short, *rare)), [(*row, 1, 0) for row in short + rare]
+    )
 
 
 def test_odd_rows(frame):

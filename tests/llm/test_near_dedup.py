@@ -100,7 +100,9 @@ def test_one_row_of_each_class_stays(frame, monkeypatch):
     rows = [(None, text), (5, text), (5, text), (6, edited(text, 1, seed=1)), (6, "its own words")]
     rows += [(7, None), (8, ""), (9, " \n"), (10, "Two words"), (11, "two  WORDS"), (None, "alone")]
     rows += [(12, long_text), (13, long_text + " more"), (14, long_text[: len(long_text) // 2])]
-    docs = frame(DOCS, *rows).withColumns({"version": F.lit("x"), "row": F.lit(1), "count": F.lit(2)})
+    docs = frame(DOCS, *rows).withColumns(
+        {"version": F.lit("x"), "row": F.lit(1), "count": F.lit(2)}
+    )
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
     assert_rows(kept.select("doc_id", "text"), [rows[at] for at in (1, 4, 5, 8, 10, 11, 13)])

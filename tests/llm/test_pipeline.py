@@ -17,7 +17,9 @@ def test_each_stage_takes_effect_and_spares_clean_documents(spark, frame, tmp_pa
     texts = {n: prose(200, seed=n) for n in range(10)}
     given = texts | {n: f"{texts[n]}\n{boilerplate}" for n in range(5)}
     given |= {20: None, 21: "", 22: "123 456", 23: "совсем другой язык"}
-    given |= {30: texts[5], 31: edited(texts[6], 1, seed=1), 7: f"{texts[7]}\n{question}", 40: question}
+    given |= {
+        30: texts[5], 31: edited(texts[6], 1, seed=1), 7: f"{texts[7]}\n{question}", 40: question
+    }
     rows = [(n, text, "xx" if n < 9 else None, None, len(text or "")) for n, text in given.items()]
     docs = frame(DOCS, *rows, rows[8]).withColumns({"score": F.lit("mine"), "spans": F.lit("mine")})
     frame(ITEMS, (1, question)).write.parquet(str(tmp_path / "benchmark.parquet"))
@@ -36,7 +38,9 @@ def test_each_stage_takes_effect_and_spares_clean_documents(spark, frame, tmp_pa
         assert found == {(n, text, len(text), "mine", "mine") for n, text in given.items()}
     tokens = corpus_pipeline.tokenize(spark, docs, str(tmp_path)).toArrow()
     decoded = multilingual_tokenizer(spark).decode(tokens["token_ids"].combine_chunks())
-    assert_rows(zip(tokens["doc_id"].to_pylist(), decoded.cast("string").to_pylist()), given.items())
+    assert_rows(
+        zip(tokens["doc_id"].to_pylist(), decoded.cast("string").to_pylist()), given.items()
+    )
 
 
 def test_no_documents(spark, frame, tmp_path):

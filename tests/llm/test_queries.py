@@ -30,7 +30,9 @@ def test_against_sql(spark, small_dir, query, sql):
 def test_the_language_model_beats_its_unigram_base(spark, medium_dir, tmp_path):
     docs = pq.read_table(f"{medium_dir}/documents.parquet")
     held_out = [zlib.crc32(str(doc_id).encode()) % 7 == 2 for doc_id in docs["doc_id"].to_pylist()]
-    pq.write_table(docs.append_column("held_out", pa.array(held_out)), tmp_path / "documents.parquet")
+    pq.write_table(
+        docs.append_column("held_out", pa.array(held_out)), tmp_path / "documents.parquet"
+    )
     scores = queries.language_model_scores(spark, medium_dir)
     assert_matches_sql(scores.drop("score"), str(tmp_path), queries_sql.UNIGRAM_SCORES)
     model, base = scores.filter("held_out").agg(F.sum("score"), F.sum("base_score")).first()

@@ -43,7 +43,9 @@ def test_odd_rows(frame):
 
 def test_nothing_to_find(frame):
     one, none = frame(VECTORS, (0, [1])), frame(VECTORS)
-    assert all(top_k_search(*pair).collect() == [] for pair in [(one, one), (one, none), (none, one)])
+    assert all(
+        top_k_search(*pair).collect() == [] for pair in [(one, one), (one, none), (none, one)]
+    )
     assert_rows(top_k_search(one, one, exclude_own=False), [(0, 1, 0, 1)])
 
 
