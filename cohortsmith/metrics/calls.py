@@ -20,7 +20,7 @@ from cohortsmith.metrics.events import SALES_CHECKLIST, Checklist, behaviour_mar
 from cohortsmith.operators.aggregates import earliest, first_touch, merge_flags, union_feeds
 from cohortsmith.operators.filters import Segment, segment_filter
 from cohortsmith.operators.joins import join_effective_dated, lookup_join, null_safe_join
-from cohortsmith.operators.windows import WINDOW, bind_window, explode_windows
+from cohortsmith.operators.windows import WINDOW, bind_window
 from cohortsmith.scope import DateWindow
 from cohortsmith.sources.warehouse import Warehouse
 
@@ -135,7 +135,7 @@ def inbound_rollup(
     facts: DataFrame | None = None,
     rules: CallRules = SALES_CALLS,
 ) -> DataFrame:
-    """Per window and call, its answered segments and any `facts`, credited to the first to answer."""
+    """Per window and call, its answered segments and any `facts`, credited to the first."""
     answered = segment_filter(tables["call_segments"], rules.answered)
     segments = _routed(answered, tables, windows, rules, normalize=F.lower)
     calls = first_touch(

@@ -2,7 +2,7 @@
 
 Team leaders book experts who have just had a bad spell, and those would improve anyway. So
 attendees are compared with others who had the same results, in the fortnight before the course and
-in the weeks before that. This assumes that nothing else which foretells results decides who attends.
+in the weeks before that. This assumes that attendance depends on nothing else that matters.
 """
 
 from __future__ import annotations
@@ -23,7 +23,7 @@ _Z_95 = 1.96
 
 
 def attendees(sessions: DataFrame, topic: str, held: DateWindow) -> DataFrame:
-    """The `expert_id` of everyone with a session on `topic` held within the dates, in any spelling."""
+    """Each `expert_id` with a session on `topic` held within the dates, in any spelling."""
     went = (normalized_key("status") == "held") & (normalized_key("topic") == topic.lower())
     return sessions.filter(went & held.covers(F.col("session_date"))).select("expert_id").distinct()
 
@@ -61,7 +61,10 @@ def course_effect(
             F.count_if(went).alias("attended"),
             F.count_if(~went).alias("others"),
             (F.avg(F.when(went, change)) - F.avg(F.when(~went, change))).alias("naive"),
-            *(F.covar_pop(a, b).alias(f"{a}_{b}") for a, b in combinations_with_replacement(variables, 2)),
+            *(
+                F.covar_pop(a, b).alias(f"{a}_{b}")
+                for a, b in combinations_with_replacement(variables, 2)
+            ),
         )
     )
     for done, control in enumerate(_CONTROLS, start=1):

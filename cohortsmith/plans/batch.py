@@ -69,7 +69,7 @@ class JobBatch:
     def details(self) -> DataFrame:
         """Every job's final rows with their own figures, their labels and their `example_link`.
 
-        The columns of a comparison start with `second_`. `sort_value` is least for the most extreme.
+        The columns of a comparison start with `second_`. `sort_value` puts the most extreme first.
         """
         labels = ("cohort", "coaching_override", "reference_link", "exemplar_no", "min_seconds")
         sound = self._settings.filter(~F.col("job_no").isin(list(self.failures)))
@@ -178,7 +178,8 @@ class JobBatch:
 
     @cached_property
     def _measured(self) -> Measured:
-        return self._accepted(measure_all(METRIC_KINDS, self._sources, self.tables, _MEASURED_SCHEMA))
+        found = measure_all(METRIC_KINDS, self._sources, self.tables, _MEASURED_SCHEMA)
+        return self._accepted(found)
 
     @cached_property
     def _settings(self) -> DataFrame:

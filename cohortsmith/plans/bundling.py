@@ -58,7 +58,9 @@ def stage_together(
         )
         for job in map(jobs.get, sound):
             rows, counts = staged[job.job_no], batch.counts[job.job_no]
-            outcomes[job.job_no] = StagedJob(job.job_no, job.name, job.labels.cohort_id, rows, counts)
+            outcomes[job.job_no] = StagedJob(
+                job.job_no, job.name, job.labels.cohort_id, rows, counts
+            )
     return outcomes
 
 

@@ -232,7 +232,9 @@ def _stage_in_order(
         if job_no not in outcomes:
             try:
                 done = plan.stage(folder, format, kinds)
-                outcomes[job_no] = StagedJob(job_no, plan.job.name, plan.job.labels.cohort_id, *done)
+                outcomes[job_no] = StagedJob(
+                    job_no, plan.job.name, plan.job.labels.cohort_id, *done
+                )
             except Exception as error:
                 raise_if_cancelled(error)
                 outcomes[job_no] = error

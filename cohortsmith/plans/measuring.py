@@ -100,7 +100,9 @@ def _number(
     rows: DataFrame, numbers: Mapping[Measurement, int], dimensions: Sequence[str]
 ) -> DataFrame:
     scopes = [(number, measurement.scope) for measurement, number in numbers.items()]
-    listed = [(n, s.window.start, s.window.end, s.client, s.business_unit, s.metric) for n, s in scopes]
+    listed = [
+        (n, s.window.start, s.window.end, s.client, s.business_unit, s.metric) for n, s in scopes
+    ]
     keys = {f"_{d}": F.lower(d) if d == "metric" else F.col(d) for d in dimensions}
     wanted = parameter_frame(rows.sparkSession, listed, _SCOPE_SCHEMA).withColumns(keys)
     return rows.withColumns(keys).join(wanted.select("source_no", *WINDOW, *keys), [*WINDOW, *keys])

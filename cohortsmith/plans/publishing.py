@@ -45,7 +45,7 @@ class Publisher:
         return JobReport.success(job_no, name, StageCounts(**receipt["counts"]), receipt["name"])
 
     def publish(self, jobs: Sequence[StagedJob]) -> list[JobReport]:
-        """Give each job the next free version of its name. One that cannot be placed fails alone."""
+        """Give each job its next free version. One that cannot be placed fails alone."""
         wanted = {job.job_no: output_name(job.name, job.cohort_id, self._run_date) for job in jobs}
         versions = self._ledger.reserve(wanted)
         return [self._place(job, versions[job.job_no]) for job in jobs]

@@ -84,7 +84,7 @@ class JobPlan:
     def run(
         self, output_dir: str, run_date: date | None = None, format: str = "parquet"
     ) -> JobResult:
-        """Publish the cohort as a new dated version under `output_dir`, its counts in the receipt."""
+        """Publish the cohort as a new dated version, with its counts in the receipt."""
         folder = OutputFolder(self._tables.spark, output_dir)
         staged, counts = self.stage(folder, check_format(format))
         name = output_name(self.job.name, self.job.labels.cohort_id, run_date or date.today())
@@ -138,7 +138,8 @@ class JobPlan:
         key, cohort = self.job.key, members
         for step in self.job.enrichments:
             tables = self._with_cohort(members)
-            if key == "expert_id" and isinstance(self._kinds.built_in(step.source), BuiltInExemplar):
+            is_example = isinstance(self._kinds.built_in(step.source), BuiltInExemplar)
+            if is_example and key == "expert_id":
                 tables = for_members(tables, members)
             lookup = open_source(step.source, self.job.inputs, tables)
             theirs = restrict_to_cohort(lookup, members, key) if key in lookup.columns else lookup

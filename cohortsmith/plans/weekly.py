@@ -37,8 +37,8 @@ def preview_weekly(
     reports, cohorts = [], []
     for jobs, faulty in job_pages(job_specs, only):
         batch = JobBatch(jobs, tables, tolerant=True)
-        done = [job for job in jobs if job.job_no in batch.counts]
-        reports += [JobReport.success(job.job_no, job.name, batch.counts[job.job_no]) for job in done]
+        names = {job.job_no: job.name for job in jobs}
+        reports += [JobReport.success(n, names[n], counts) for n, counts in batch.counts.items()]
         reports += [*faulty, *_failures(batch)]
         cohorts.append(batch.cohorts)
     return _result(reports, cohorts)
@@ -104,11 +104,13 @@ def _failures(batch: JobBatch) -> list[JobReport]:
 def _stage(batch: JobBatch, folder: OutputFolder, format: str) -> list[StagedJob]:
     order = cohort_order(F.col("sort_value"), ["expert_id", "site", *MEASURES])
     counts = batch.counts
-    staged = folder.stage_each(batch.cohorts, F.col("job_no"), counts, order, COHORT_COLUMNS, format)
+    staged = folder.stage_each(
+        batch.cohorts, F.col("job_no"), counts, order, COHORT_COLUMNS, format
+    )
+    jobs = {job.job_no: job for job in batch.jobs if job.job_no in counts}
     return [
-        StagedJob(job.job_no, job.name, job.labels.cohort_id, staged[job.job_no], counts[job.job_no])
-        for job in batch.jobs
-        if job.job_no in counts
+        StagedJob(job_no, job.name, job.labels.cohort_id, staged[job_no], counts[job_no])
+        for job_no, job in jobs.items()
     ]
 
 

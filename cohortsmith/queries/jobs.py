@@ -203,7 +203,9 @@ TRANSFERS_AND_CALLBACKS = Job(
     comparisons=[
         Comparison(
             "callback",
-            Source("metric", {"metric": "CALLBACK RATE"}, f"{_THIS_FOLDER}/against_cohort_rate.sql"),
+            Source(
+                "metric", {"metric": "CALLBACK RATE"}, f"{_THIS_FOLDER}/against_cohort_rate.sql"
+            ),
             Selection("calc", 0, "lower_is_good", "worst"),
         )
     ],

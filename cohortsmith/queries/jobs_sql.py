@@ -170,7 +170,7 @@ STAGE_COUNTS = f"""
 {_counted(1, "long holds", "long_holds_cohort_7", *_HOLD_STAGES)}
 UNION ALL {_counted(2, "hotline share", "hotline_share_cohort_3", *_HOTLINE_STAGES)}"""
 
-_CALLBACK_RATE = "CASE WHEN sum(denominator) > 0 THEN coalesce(sum(numerator), 0) / sum(denominator) END"
+_CALLBACK_RATE = "if(sum(denominator) > 0, coalesce(sum(numerator), 0) / sum(denominator), NULL)"
 
 TEMPLATE_JOB = f"""
 WITH members AS (SELECT * FROM ({_ranked("transfer rate", 10)}) WHERE percentile >= 0.75),

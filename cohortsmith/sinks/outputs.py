@@ -54,7 +54,8 @@ class Staged:
     schema: StructType
 
     def read(self) -> DataFrame:
-        return _reader(self.location.spark, self.format).schema(self.schema).load(str(self.location))
+        reader = _reader(self.location.spark, self.format)
+        return reader.schema(self.schema).load(str(self.location))
 
 
 class OutputFolder:
@@ -192,7 +193,9 @@ def read_note(location: Location) -> dict[str, Any] | None:
 
 
 def _reader(spark: SparkSession, format: str) -> DataFrameReader:
-    return csv_reader(spark).option("lineSep", "\n") if format == "csv" else spark.read.format(format)
+    if format == "csv":
+        return csv_reader(spark).option("lineSep", "\n")
+    return spark.read.format(format)
 
 
 def _writer(df: DataFrame, format: str) -> DataFrameWriter:

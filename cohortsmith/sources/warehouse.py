@@ -101,7 +101,9 @@ class Warehouse:
     def bind(self, **bindings: Binding | DataFrame) -> Warehouse:
         """A copy in which the given names are added or bound anew."""
         bound = Warehouse(self.spark, {**self._bindings, **bindings})
-        bound._opened = {name: df for name, df in dict(self._opened).items() if name not in bindings}
+        bound._opened = {
+            name: df for name, df in dict(self._opened).items() if name not in bindings
+        }
         return bound
 
     def check(self, names: Iterable[str]) -> list[DataFrame]:

@@ -59,7 +59,9 @@ SHAPES = [
 ]
 
 
-def test_twenty_jobs_equal_separate_runs_and_resume_after_a_stop(spark, tangled_dir, tmp_path, caplog):
+def test_twenty_jobs_equal_separate_runs_and_resume_after_a_stop(
+    spark, tangled_dir, tmp_path, caplog
+):
     usual = {
         "name": "weekly",
         "query": {"query_type": "metric"},
@@ -69,7 +71,9 @@ def test_twenty_jobs_equal_separate_runs_and_resume_after_a_stop(spark, tangled_
         "reference_link": "report",
     }
     metrics = ("Resolution Time", "Sales Rate")
-    jobs = [usual | {"inputs": {"metric": metric}} | shape for metric in metrics for shape in SHAPES]
+    jobs = [
+        usual | {"inputs": {"metric": metric}} | shape for metric in metrics for shape in SHAPES
+    ]
     defaults = {"inputs": {**DATES, "client": "SUP-Quelvo", "cohort_id": 1}}
     job_file = JobFile.of({"defaults": defaults, "jobs": jobs}, str(tmp_path))
     tables, kinds = Warehouse.from_folder(spark, tangled_dir), SourceKinds()
@@ -115,11 +119,18 @@ def template(tmp_path):
         (None, "metric", [{}, {}, {}], "Pace"),
         ("longest_call", "min_outdial_seconds", [{}, {}, {}], 90),
         ("longest_call", "min_outdial_seconds", [{"min_seconds": 0}, {}, {}], 0),
-        ("longest_transfer", "min_seconds", [{"min_seconds": 5}, {"min_outdial_seconds": 6}, {}], 6),
+        (
+            "longest_transfer",
+            "min_seconds",
+            [{"min_seconds": 5}, {"min_outdial_seconds": 6}, {}],
+            6,
+        ),
         ("longest_call", "min_seconds", [{}, {"min_seconds": 6}, {"min_outdial_seconds": 7}], 7),
     ],
 )
-def test_a_kind_prepares_the_parameters_of_its_template(warehouse, template, kind, name, layers, expected):
+def test_a_kind_prepares_the_parameters_of_its_template(
+    warehouse, template, kind, name, layers, expected
+):
     of_job, own, extra = layers
     source = Source(kind, own, template(f"SELECT :{name} AS given"), extra)
     inputs = {**DATES, **SUPPORT, "metric": "Pace", **of_job}
@@ -129,7 +140,9 @@ def test_a_kind_prepares_the_parameters_of_its_template(warehouse, template, kin
 def test_comparisons_read_the_members_and_lookups_those_who_remain(warehouse, template):
     facts = [fact("1", 10), fact("2", 20), fact("3", 30), fact("3", 30, site="t"), fact(None, 40)]
     sized = "SELECT expert_id, (SELECT count(*) FROM {cohort}) AS size"
-    scored = Source(sql_template=template(sized + ", 1 AS den, int(expert_id) AS calc FROM {cohort}"))
+    scored = Source(
+        sql_template=template(sized + ", 1 AS den, int(expert_id) AS calc FROM {cohort}")
+    )
     job = Job(
         Source("metric"),
         {**DATES, "metric": "pace", "client": "P"},

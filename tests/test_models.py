@@ -218,10 +218,15 @@ def test_a_course_effect_is_found_although_attendees_were_booked_for_a_bad_fortn
         for expert, level in enumerate(levels)
     ]
     facts += [fact("1", 5, metric="lone", metric_date=day) for day in days]
-    sessions = [(n, str(n), held.end, "HELD" if went else "missed", "pace ") for n, went in enumerate(attends)]
+    sessions = [
+        (n, str(n), held.end, "HELD" if went else "missed", "pace ")
+        for n, went in enumerate(attends)
+    ]
     tables = warehouse(metric_facts=facts, coaching_sessions=sessions * 2)
     attendees = course.attendees(tables["coaching_sessions"], "Pace", held)
-    found = {r.metric: r for r in course.course_effect(tables["metric_facts"], attendees, held).collect()}
+    found = {
+        r.metric: r for r in course.course_effect(tables["metric_facts"], attendees, held).collect()
+    }
     for metric, effect in [("pace", -0.1), ("placebo", 0.0)]:
         assert found[metric].attended == attends.sum()
         assert found[metric].low - 0.005 < effect < found[metric].high + 0.005 < effect + 0.03

@@ -92,7 +92,9 @@ class TestKeyedTable:
         assert not table.upsert(frame(self.SCHEMA, ("a", 9)), "load 1/0,x")
         assert_rows(table.read(), [("a", 2)])
 
-    def test_only_busy_parts_are_rewritten_and_buckets_outlive_the_setting(self, frame, table, settings):
+    def test_only_busy_parts_are_rewritten_and_buckets_outlive_the_setting(
+        self, frame, table, settings
+    ):
         table.upsert(frame(self.SCHEMA, *((f"key {n}", 0) for n in range(200))), "history")
         settings({"spark.sql.shuffle.partitions": "3"})
         again = KeyedTable(table.spark, str(table._root), table.schema, ["key"], snapshot_every=2)

@@ -154,7 +154,9 @@ def measured(monkeypatch):
 
     for kinds in (METRIC_KINDS, EXEMPLAR_KINDS):
         for name, kind in kinds.items():
-            monkeypatch.setitem(kinds, name, replace(kind, measure=partial(record, name, kind.measure)))
+            monkeypatch.setitem(
+                kinds, name, replace(kind, measure=partial(record, name, kind.measure))
+            )
     return calls
 
 

@@ -28,7 +28,8 @@ def route(key, **more):
 
 def segment(call, by, talk, **more):
     usual = {"routing_key": "k", "direction": "inbound", "disposition": "handled", "segstart": NOON}
-    return {"reservation_id": call, "answering_id": by, "talk_sec": talk, "event_date": DAY} | usual | more
+    own = {"reservation_id": call, "answering_id": by, "talk_sec": talk, "event_date": DAY}
+    return {**own, **usual, **more}
 
 
 def leg(own, parent, talk, **more):
@@ -78,14 +79,23 @@ def calls(spark, tmp_path_factory):
             leg("B1", "B", 800),
             leg("C1", "C", 801),
             leg("E1", "E", 50, disposition="abandoned"),
-            leg("E2", "E", 1, disposition="canceled", abandon_sec=2, routing_key="mob", segstart=EARLIER),
+            leg(
+                "E2",
+                "E",
+                1,
+                disposition="canceled",
+                abandon_sec=2,
+                routing_key="mob",
+                segstart=EARLIER,
+            ),
             leg("E3", "E", 1_000, disposition="timed_out"),
             leg("E4", "E", 1_000, routing_key="K"),
             leg("Z1", "Z", 50, disposition="abandoned", routing_key="mob"),
         ],
         "call_tags": [tag("A", "b"), tag("A", "a"), *[tag("E2", "e")] * 2],
         "call_transfers": [
-            {"reservation_id": call, "dialed_number": "1", "event_date": DAY} for call in ("A", "B", None)
+            {"reservation_id": call, "dialed_number": "1", "event_date": DAY}
+            for call in ("A", "B", None)
         ],
         "sales_funnel": [
             sale("A", 1, 0, 0),
@@ -111,7 +121,9 @@ def test_funnel_figures_are_maxima_from_any_row(spark, calls):
     assert_rows(metrics.funnel_rollup(spark, calls), expected)
 
 
-def test_repeated_tags_and_routes_multiply_time_and_the_first_segment_wins_even_if_null(spark, calls):
+def test_repeated_tags_and_routes_multiply_time_and_the_first_segment_wins_even_if_null(
+    spark, calls
+):
     columns = ("reservation_id", "total_sec", "employee", "recording_link")
     assert_rows(
         metrics.inbound_rollup(spark, calls).select(*columns),
@@ -185,7 +197,9 @@ def test_a_checklist_may_be_longer_than_a_machine_word(spark, calls):
     tables = Warehouse.from_folder(spark, calls)
     stitched = stitch_calls(tables, [THIS_WEEK], CallRules(checklist=checklist))
     assert_rows(stitched.select("reservation_id", "behaviours"), zip("ABDE", [2, 2, 0, 0]))
-    flags = behaviour_flags(tables["behaviour_events"], THIS_WEEK, checklist).filter("call_id = 'A'")
+    flags = behaviour_flags(tables["behaviour_events"], THIS_WEEK, checklist).filter(
+        "call_id = 'A'"
+    )
     assert rows_of(flags, "pitch", "step 62", "price", "bridge") == [(1, 0, 1, 1)]
 
 
@@ -218,12 +232,18 @@ def test_the_three_day_boundaries(spark, tmp_path):
     )
     assert_rows(
         metrics.behaviour_flags(spark, folder).select("call_id", "pitch", "price"),
-        [(time, int(local), int(utc)) for time, (local, utc, _) in local_utc_shifted.items() if local or utc],
+        [
+            (time, int(local), int(utc))
+            for time, (local, utc, _) in local_utc_shifted.items()
+            if local or utc
+        ],
     )
 
 
 def action(contact, line, by, **more):
-    return {"interaction_id": contact, "line_id": line, "created_by": by, "created_at": NOON, **more}
+    return {
+        "interaction_id": contact, "line_id": line, "created_by": by, "created_at": NOON, **more
+    }
 
 
 def test_actions_are_credited_by_staging_and_then_by_the_roster(spark, tmp_path):
@@ -248,7 +268,8 @@ def test_actions_are_credited_by_staging_and_then_by_the_roster(spark, tmp_path)
             *({"expert_id": expert, "login": "shared", **YEAR} for expert in "34"),
         ],
     }
-    resolved, unknown = warehouse.resolve_entity(spark, write_tables(tmp_path, rows)), "Client Unknown"
+    resolved = warehouse.resolve_entity(spark, write_tables(tmp_path, rows))
+    unknown = "Client Unknown"
     assert_rows(
         resolved.select("interaction_id", "expert_id", "resolved_by", "client"),
         [
@@ -294,17 +315,22 @@ def test_the_longest_recording_wins_then_the_latest_then_the_least_link(spark, t
     ]
     rows = {"call_segments": [], "call_transfers": [], "call_tags": []}
     for number, (expert, link, seconds, day, start) in enumerate(recordings):
-        call, stop = {"reservation_id": str(number), "event_date": day}, start + timedelta(seconds=seconds)
+        call = {"reservation_id": str(number), "event_date": day}
+        stop = start + timedelta(seconds=seconds)
         dial = {"outdial_type": "client", "disposition": "transfer", "outdial_segstart": start}
         rows["call_segments"].append({**call, "segstart": start, "segstop": stop})
         rows["call_transfers"].append({**call, **dial})
         rows["call_tags"].append(tag(str(number), link, expert, segstop=stop))
     folder = write_tables(tmp_path, rows)
     assert_rows(metrics.longest_call(spark, folder), [("1", "longest"), ("2", "Z")])
-    assert_rows(metrics.longest_transfer(spark, folder), [("1", "longest"), ("2", "Z"), ("3", "short")])
+    assert_rows(
+        metrics.longest_transfer(spark, folder), [("1", "longest"), ("2", "Z"), ("3", "short")]
+    )
     assert_rows(
         metrics.top_per_entity(spark, folder).select("expert_id", "place", "recording_link"),
-        zip("112223", [1, 2, 1, 2, 3, 1], ["longest", "nearly", "Z", "b", "earlier start", "short"]),
+        zip(
+            "112223", [1, 2, 1, 2, 3, 1], ["longest", "nearly", "Z", "b", "earlier start", "short"]
+        ),
     )
     assert_rows(
         live.stream_longest_call(spark, folder),

@@ -51,7 +51,9 @@ def team(spark, tmp_path_factory):
         of_call = {
             "call_segments": [segment(call, str(n), 60, segstop=stop)],
             "call_tags": [tag(call, call, str(n), segstop=NOON + timedelta(seconds=40 * n))],
-            "call_transfers": [{"reservation_id": call, "event_date": DAY, "outdial_segstart": NOON, **dial}],
+            "call_transfers": [
+                {"reservation_id": call, "event_date": DAY, "outdial_segstart": NOON, **dial}
+            ],
             "sales_funnel": [sale(call, 1, 0, 0)],
             "behaviour_events": [hit(call, name) for name in shown[: 2 * n]],
         }
@@ -72,7 +74,11 @@ def team(spark, tmp_path_factory):
         (jobs.job_high_result_low_adherence, ["calc"], [("1", 0.2), ("2", 0.4)]),
         (jobs.job_low_result_low_adherence, ["primary__calc", "calc"], [("3", 0, 0.6)]),
         (jobs.job_adherence, ["num", "den"], [("1", 20, 100)]),
-        (jobs.job_transfer_exemplar, ["calc", "recording_link"], [("4", 160, "4-0"), ("3", 120, "3-0")]),
+        (
+            jobs.job_transfer_exemplar,
+            ["calc", "recording_link"],
+            [("4", 160, "4-0"), ("3", 120, "3-0")],
+        ),
         (jobs.template_job, ["callback__cohort_rate", "example_rank"], [("4", 0.6, 1)]),
     ],
     ids=lambda value: getattr(value, "__name__", ""),
@@ -91,9 +97,10 @@ def test_the_trace_names_the_stage_that_settled_each_row(warehouse):
     job = spec(1, denominator_limit=0, site_exclude=["trn"], comparison=comparison)
     tables = warehouse(metric_facts=facts, job_specs=[job])
     ((table_jobs, _),) = job_pages(tables["job_specs"])
-    verdicts = "below_denominator_limit site_excluded not_measured missed_cut failed_comparison selected"
+    verdicts = ["below_denominator_limit", "site_excluded", "not_measured", "missed_cut"]
+    verdicts += ["failed_comparison", "selected"]
     trace = JobBatch(table_jobs, tables).trace()
-    assert_rows(trace.select("expert_id", "verdict"), zip("123456", verdicts.split()))
+    assert_rows(trace.select("expert_id", "verdict"), zip("123456", verdicts))
 
 
 def test_churn_and_streaks(frame):
@@ -105,7 +112,12 @@ def test_churn_and_streaks(frame):
     )
     assert_rows(
         movement.cohort_churn(members, fridays[1:5]).drop("client"),
-        [(fridays[1], 1, 1, 0), (fridays[2], 0, 2, 0), (fridays[3], 0, 0, 2), (fridays[4], 1, 0, 0)],
+        [
+            (fridays[1], 1, 1, 0),
+            (fridays[2], 0, 2, 0),
+            (fridays[3], 0, 0, 2),
+            (fridays[4], 1, 0, 0),
+        ],
     )
     assert_rows(
         movement.cohort_streaks(members, latest_week=fridays[6]).drop("client"),
@@ -123,15 +135,25 @@ def test_a_site_that_fills_the_whole_cohort(frame):
 def test_trimming_uncovers_an_outlier_that_a_larger_one_hid(spark, tmp_path):
     """Among only ten values, none can lie three deviations from their mean."""
     values = {"P": [0] * 20 + [100, -10_000], "small": [0] * 9 + [100]}
-    facts = [fact(str(n), 10 * v, client=client) for client in values for n, v in enumerate(values[client])]
-    trimmed = analysis.iterative_outlier_trim(spark, write_tables(tmp_path, {"metric_facts": facts}))
-    assert_rows(trimmed.select("calc", "trim_round", "side"), [(-10_000.0, 1, "low"), (100.0, 2, "high")])
+    facts = [
+        fact(str(n), 10 * v, client=client)
+        for client in values
+        for n, v in enumerate(values[client])
+    ]
+    trimmed = analysis.iterative_outlier_trim(
+        spark, write_tables(tmp_path, {"metric_facts": facts})
+    )
+    assert_rows(
+        trimmed.select("calc", "trim_round", "side"), [(-10_000.0, 1, "low"), (100.0, 2, "high")]
+    )
 
 
 def test_day_effects_close_three_quarters_of_the_gap_in_each_pass(spark, tmp_path):
     """Levels go from 15 and 30 through 16.25 and 27.5 towards 50/3 and 80/3."""
     cells = [("a", 1, 10), ("a", 2, 20), ("b", 2, 30)]
-    facts = [fact(e, v, 1, metric="Talk Time", metric_date=date(2026, 3, day)) for e, day, v in cells]
+    facts = [
+        fact(e, v, 1, metric="Talk Time", metric_date=date(2026, 3, day)) for e, day, v in cells
+    ]
     assert_rows(
         analysis.day_adjusted_metric(spark, write_tables(tmp_path, {"metric_facts": facts})),
         [("P", "a", 2, 15.0, (50 - 5 / 4**9) / 3), ("P", "b", 1, 30.0, (80 + 10 / 4**9) / 3)],
@@ -140,12 +162,18 @@ def test_day_effects_close_three_quarters_of_the_gap_in_each_pass(spark, tmp_pat
 
 def test_rates_shrink_by_the_strength_of_their_prior(spark, tmp_path):
     """The mean is 0.2 and the variance 0.0084, so the strength is 0.16 / 0.0084 - 1."""
-    facts = [fact(e, num, 100, metric="Sales Rate") for e, num in [("a", 10), ("b", 30), ("c", 101)]]
+    facts = [
+        fact(e, num, 100, metric="Sales Rate") for e, num in [("a", 10), ("b", 30), ("c", 101)]
+    ]
     facts += [fact(e, 20, 100, metric="Callback Rate") for e in "xy"]
     shrunk = models.shrunk_rates(spark, write_tables(tmp_path, {"metric_facts": facts}))
     assert_rows(
         shrunk.select("expert_id", "prior_strength", "shrunk_rate"),
-        [("a", 379 / 21, 285.8 / 2479), ("b", 379 / 21, 705.8 / 2479), *((e, 1000.0, 0.2) for e in "xy")],
+        [
+            ("a", 379 / 21, 285.8 / 2479),
+            ("b", 379 / 21, 705.8 / 2479),
+            *((e, 1000.0, 0.2) for e in "xy"),
+        ],
     )
 
 
@@ -174,7 +202,9 @@ def test_follow_through_looks_at_the_fortnight_after_the_window(frame, warehouse
         "expert_id string, job_no long, coaching_override string, date_end date",
         *((expert, 1, "Pace", DAY) for expert in "abcd"),
     )
-    found = coaching.follow_through(assigned, warehouse(coaching_sessions=rows)["coaching_sessions"])
+    found = coaching.follow_through(
+        assigned, warehouse(coaching_sessions=rows)["coaching_sessions"]
+    )
     assert_rows(
         found.drop("job_no", "coaching_override"),
         [
