@@ -5,9 +5,9 @@ from __future__ import annotations
 import html
 import re
 from collections import Counter
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import lru_cache
-from itertools import groupby
+from itertools import groupby, pairwise
 from typing import NamedTuple
 
 # Element names, as the HTML standard classes them.
@@ -39,9 +39,11 @@ FURNITURE_WORDS = frozenset(
 # A class such as `has-sidebar` or `tag-social` describes content, and is not furniture itself.
 DESCRIBING_WORDS = frozenset("category has no tag with without".split())
 
-# Where a token lies, relative to the element that the page itself marks as its main content.
+# Where a token lies, as far as the page tells: within its main content, beyond it, or unknown.
 INSIDE, OUTSIDE, UNMARKED = "inside", "outside", "unmarked"
 WORDS, LINK_WORDS, FURNITURE = "#words", "#link", "#furniture"
+# Fewer words than this beside a headline may be only a byline or a summary.
+STORY_WORDS = 80
 
 _MARKUP = re.compile(
     r"""<(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+)(?:>|\Z)"""
@@ -71,13 +73,15 @@ class _Element:
     parent: _Element | None
     furniture: bool = False
     landmark: str | None = None
+    attributes: str = ""
     container: _Element | None = None
+    blocks: list[_Element] = field(default_factory=list)
     hidden: bool = False
     in_link: bool = False
-    inside: bool = False
+    place: str = UNMARKED
+    acts_as: str | None = None
     has_title: bool = False
     wraps_content: bool = False
-    lays_out_page: bool = False
     words: int = 0
 
 
@@ -89,20 +93,21 @@ def tokenize(page: str) -> list[Token]:
     for element, kind, text in events:
         if not element.hidden:
             words = len(text.split())
-            element.words += words
+            element.words += 0 if element.in_link else words
             visible.append((element, kind, text, words))
         elif not element.parent.hidden and kind == element.name:
             visible.append((element, FURNITURE, "", 0))
-    elsewhere = OUTSIDE if _mark_main_content(elements) else UNMARKED
+    _assign_places(elements)
+    _recognise_stand_ins(elements)
     tokens, block = [], 0
     for element, kind, text, words in visible:
         if kind != WORDS:
             block += element.name not in INLINE
-            if element.name == "td" and element.parent.lays_out_page:
-                kind = kind.replace("td", "div")
+            if element.acts_as and kind != FURNITURE:
+                kind = kind.replace(element.name, element.acts_as)
         elif element.in_link:
             kind = LINK_WORDS
-        tokens.append(Token(INSIDE if element.inside else elsewhere, kind, block, text, words))
+        tokens.append(Token(element.place, kind, block, text, words))
     return tokens
 
 
@@ -150,10 +155,10 @@ def _parse(page: str) -> tuple[list[_Element], list[tuple[_Element, str, str]]]:
             if _ends_container(name, current.container.name):
                 ended = close(current.container.name)
                 events.append((ended, "/" + ended.name, ""))
-            if current.container.name == "td" and name in PAGE_SECTIONS:
-                current.container.parent.lays_out_page = True
-            element = _Element(name, current, *_classify(name, attributes))
+            element = _Element(name, current, *_classify(name, attributes), attributes)
             element.container = current.container if name in INLINE else element
+            if name not in INLINE and name not in VOID:
+                current.container.blocks.append(element)
             elements.append(element)
             events.append((element, name, ""))
             self_closing = attributes == "/" or attributes.endswith(('"/', "'/", " /"))
@@ -208,15 +213,49 @@ def _hide_furniture(elements: list[_Element]) -> None:
         element.in_link = parent.in_link or element.name == "a"
 
 
-def _mark_main_content(elements: list[_Element]) -> bool:
-    """Mark the page's only or dominant article, else its main part. False if it has neither."""
+def _assign_places(elements: list[_Element]) -> None:
     for element in reversed(elements[1:]):
         element.parent.words += element.words
+    marked = _marked_content(elements)
+    if region := marked or _headline_section(elements):
+        elements[0].place = OUTSIDE
+        for element in elements[1:]:
+            own = INSIDE if marked else UNMARKED
+            element.place = own if element is region else element.parent.place
+
+
+def _marked_content(elements: list[_Element]) -> _Element | None:
+    """The page's only, titled or dominant article, or else its main part."""
     for kind in ("article", "main"):
         claims = [element for element in elements if element.landmark == kind and element.words]
         best = max(claims, key=lambda claim: (claim.has_title, claim.words), default=None)
         if best and (len(claims) == 1 or best.has_title or 3 * best.words >= elements[0].words):
-            for element in elements[1:]:
-                element.inside = element is best or element.parent.inside
-            return True
-    return False
+            return best
+    return None
+
+
+def _headline_section(elements: list[_Element]) -> _Element | None:
+    """The innermost element that holds a headline together with running text."""
+    sections = [
+        e for e in elements[1:] if e.has_title and e.blocks and _body_words(e) >= STORY_WORDS
+    ]
+    outer = {section.parent for section in sections}
+    return max((s for s in sections if s not in outer), key=_body_words, default=None)
+
+
+def _body_words(element: _Element) -> int:
+    return element.words - sum(block.words for block in element.blocks if block.name == "h1")
+
+
+def _recognise_stand_ins(elements: list[_Element]) -> None:
+    """Cells that lay out the page act as divisions, and a run of like divisions as paragraphs."""
+    for element in elements[1:]:
+        blocks = [block for block in element.blocks if not block.hidden]
+        if element.name == "tr":
+            if any(inner.name in PAGE_SECTIONS for cell in blocks for inner in cell.blocks):
+                for cell in blocks:
+                    cell.acts_as = "div"
+        elif element.name != "body" and not any(block.blocks for block in blocks):
+            for one, other in pairwise(block for block in blocks if block.name == "div"):
+                if one.attributes == other.attributes:
+                    one.acts_as = other.acts_as = "p"

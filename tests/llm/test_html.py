@@ -27,6 +27,8 @@ LAYOUTS = {
     f"<div class='x has-sidebar'>{STORY}</div>"
     f"<div class='comment-list'><p>{ONE} {TWO} {ONE}</p></div>",
     "no hints": f"<div>{MENU}</div><div>{NOISE}</div><div>{STORY}</div><div>{NOISE}</div>",
+    "unnamed comments": f"<div><div>{STORY}</div><div><p>{ONE} {TWO} {ONE}</p></div></div>",
+    "divisions as paragraphs": f"<div>{MENU}</div><div>{STORY.replace('p>', 'div>')}</div>",
     "table": f"<table><tr><td>{MENU}<td>{STORY}<td>{NOISE}</table>",
     "advert inside": f"<div><h1>Title</h1><p>{ONE}<div class=ad><p>{NOISE}</div><p>{TWO}"
     f"<form><label>Mail</label><input></form><p>End.</div>",
