@@ -3,7 +3,8 @@
 The model grows with the corpus, so it is never broadcast or collected. It is a folder of tries,
 each holding the n-grams of some first words. Training sends each block's counted windows to their
 tries. Scoring sends each block's distinct windows there and gathers the answers by block again.
-Windows travel in compressed bundles, one for each block and trie.
+Windows travel in compressed bundles, one for each block and trie. A block's layout, which tells how
+its answers fit together again, waits in the shared scratch folder and takes part in no shuffle.
 """
 
 from __future__ import annotations
@@ -13,9 +14,11 @@ from dataclasses import dataclass, replace
 from functools import partial
 from itertools import groupby, pairwise
 from operator import itemgetter
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -45,8 +48,6 @@ from cohortsmith.sinks.location import Location
 from cohortsmith.sinks.scratch import scratch_folder
 
 _VOCABULARY_FILE = "vocabulary.npz"
-# The bundle under this shard number holds no windows, but how to put a block's answers together.
-_LAYOUT = -1
 # A bundle is crowded if it has this many windows, and this many times the mean of its block.
 _CROWDED_WINDOWS, _CROWDED_FACTOR = 4096, 8
 _SCORES = "doc_id long, n_tokens long, n_known long, base_score double, score double"
@@ -104,22 +105,25 @@ class LanguageModel:
         A null or empty text is one end token. Ids may be null or repeat; other columns are ignored.
         """
         require_columns(docs, ["doc_id", "text"], "language-model scoring")
-        shared = docs.sparkSession.sparkContext.broadcast(self.vocabulary)
+        spark = docs.sparkSession
+        shared = spark.sparkContext.broadcast(self.vocabulary)
+        layouts = Location(spark, scratch_folder(spark, "layouts"))
+        layouts.make_folder()
         # Sorted, so that a task that is run again cuts the same blocks.
         texts = docs.select(utf8("text").alias("text"), F.col("doc_id").cast("long"))
         requests = map_batches(
             texts.sortWithinPartitions("doc_id", "text"),
-            partial(_ask, shared),
-            "shard long, salt long, block long, payload binary",
+            partial(_ask, shared, layouts.qualified),
+            "shard long, salt string, block string, payload binary",
         )
         answers = map_batches(
             requests.repartition("shard", "salt").sortWithinPartitions("shard"),
             partial(_answer, shared, self.folder),
-            "block long, shard long, payload binary",
+            "block string, shard long, payload binary",
         )
         mass = self.vocabulary.tokens + self.vocabulary.distinct_tokens + 1
         gathered = answers.repartition("block").sortWithinPartitions("block", "shard")
-        return map_batches(gathered, partial(_add_up, mass), _SCORES)
+        return map_batches(gathered, partial(_add_up, mass, layouts.qualified), _SCORES)
 
 
 class _Block:
@@ -182,7 +186,7 @@ def _unpack_windows(packed: bytes) -> np.ndarray:
     return table
 
 
-def _by_first_column(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, Iterator[tuple]]]:
+def _by_first_column(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[Any, Iterator[tuple]]]:
     rows = (row for batch in batches for row in zip(*batch.columns))
     return groupby((tuple(value.as_py() for value in row) for row in rows), itemgetter(0))
 
@@ -243,27 +247,27 @@ def _merge_counts(tables: Iterable[np.ndarray], limit: int = 1 << 21) -> list[np
     return merge()
 
 
-def _ask(shared: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-    """Each block's requests, and its layout. Crowded bundles are salted: any task can map a trie."""
+def _ask(shared: Broadcast, layouts: str, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    """Each block's requests. Crowded bundles are salted, since any task can map any trie."""
     vocabulary = shared.value
     for number, (texts, rows) in enumerate(text_slices(batches)):
-        block, name = _Block(texts, vocabulary), TaskContext.get().partitionId() << 32 | number
-        shards, sizes, payloads = block.bundles()
-        crowded = sizes > max(_CROWDED_WINDOWS, _CROWDED_FACTOR * sizes.sum() / vocabulary.shards)
-        yield shards, np.where(crowded, name, 0), [name] * len(shards), payloads
-        ids = rows["doc_id"]
+        block, ids = _Block(texts, vocabulary), rows["doc_id"]
         halves = ids.fill_null(0).to_numpy().view(np.uint32)
         unnamed = ids.is_null().to_numpy(zero_copy_only=False)
         layout = pack_columns([halves, unnamed, block.lengths, block.places])
-        yield [_LAYOUT], [name], [name], [layout]
+        name = f"{TaskContext.get().partitionId()}-{number}-{xxhash.xxh3_64_hexdigest(layout)}"
+        write_file(f"{layouts}/{name}", layout)
+
+        shards, sizes, payloads = block.bundles()
+        crowded = sizes > max(_CROWDED_WINDOWS, _CROWDED_FACTOR * sizes.sum() / vocabulary.shards)
+        yield shards, np.where(crowded, name, ""), [name] * len(shards), payloads
 
 
 def _answer(shared: Broadcast, folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
     for shard, requests in _by_first_column(batches):
-        trie = None if shard == _LAYOUT else NgramTrie(map_file(_trie_file(folder, shard)))
+        trie = NgramTrie(map_file(_trie_file(folder, shard)))
         for _, _, block, payload in requests:
-            answer = payload if trie is None else _look_up(trie, shared.value, payload)
-            yield [block], [shard], [answer]
+            yield [block], [shard], [_look_up(trie, shared.value, payload)]
 
 
 def _look_up(trie: NgramTrie, vocabulary: Vocabulary, request: bytes) -> bytes:
@@ -275,10 +279,10 @@ def _look_up(trie: NgramTrie, vocabulary: Vocabulary, request: bytes) -> bytes:
     return pack_columns([counts, backoffs, *deeper])
 
 
-def _add_up(unigram_mass: int, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-    for _, bundles in _by_first_column(batches):
-        layout, *answers = (unpack_columns(payload) for _, _, payload in bundles)
-        halves, unnamed, lengths, places = layout
+def _add_up(unigram_mass: int, layouts: str, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    for block, bundles in _by_first_column(batches):
+        halves, unnamed, lengths, places = unpack_columns(map_file(f"{layouts}/{block}"))
+        answers = [unpack_columns(payload) for _, _, payload in bundles]
         counts, *codes = (np.concatenate(parts) for parts in zip(*answers))
         counts, begins = counts[places], bounds_of(lengths)[:-1]
         base = (counts + 1) / unigram_mass
