@@ -111,13 +111,14 @@ class LanguageModel:
         layouts.make_folder()
         # Sorted, so that a task that is run again cuts the same blocks.
         texts = docs.select(utf8("text").alias("text"), F.col("doc_id").cast("long"))
+        tasks = max(self.vocabulary.shards, int(spark.conf.get("spark.sql.shuffle.partitions")))
         requests = map_batches(
             texts.sortWithinPartitions("doc_id", "text"),
-            partial(_ask, shared, layouts.qualified),
-            "shard long, salt string, block string, payload binary",
+            partial(_ask, shared, layouts.qualified, tasks),
+            "shard long, task int, block string, payload binary",
         )
         answers = map_batches(
-            requests.repartition("shard", "salt").sortWithinPartitions("shard"),
+            requests.repartitionById(tasks, F.col("task")).sortWithinPartitions("shard"),
             partial(_answer, shared, self.folder),
             "block string, shard long, payload binary",
         )
@@ -220,7 +221,7 @@ def _write_tries(
     bundles = map_batches(texts, count, "shard long, payload binary").union(
         spark.range(vocabulary.shards, numPartitions=1).select("id", F.lit(nothing))
     )
-    by_shard = bundles.repartition("shard").sortWithinPartitions("shard")
+    by_shard = bundles.repartitionById(vocabulary.shards, F.col("shard").cast("int"))
     parts = map_batches(by_shard, build, "word long, followers long")
     summed = parts.groupBy("word").agg(F.sum("followers").alias("followers")).toArrow()
     followers = np.zeros(len(totals), np.int64)
@@ -247,8 +248,14 @@ def _merge_counts(tables: Iterable[np.ndarray], limit: int = 1 << 21) -> list[np
     return merge()
 
 
-def _ask(shared: Broadcast, layouts: str, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-    """Each block's requests. Crowded bundles are salted, since any task can map any trie."""
+def _ask(
+    shared: Broadcast, layouts: str, tasks: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[tuple]:
+    """Each block's requests, with the task that is to answer each.
+
+    Every trie has an equal share of the tasks. Any task can map any trie, so the crowded bundles
+    of a hot context are spread over all of them.
+    """
     vocabulary = shared.value
     for number, (texts, rows) in enumerate(text_slices(batches)):
         block, ids = _Block(texts, vocabulary), rows["doc_id"]
@@ -260,7 +267,10 @@ def _ask(shared: Broadcast, layouts: str, batches: Iterator[pa.RecordBatch]) ->
 
         shards, sizes, payloads = block.bundles()
         crowded = sizes > max(_CROWDED_WINDOWS, _CROWDED_FACTOR * sizes.sum() / vocabulary.shards)
-        yield shards, np.where(crowded, name, ""), [name] * len(shards), payloads
+        salt = xxhash.xxh32_intdigest(name.encode())
+        own = shards + vocabulary.shards * (salt % (tasks // vocabulary.shards))
+        task = np.where(crowded, (shards + salt) % tasks, own)
+        yield shards, task, [name] * len(shards), payloads
 
 
 def _answer(shared: Broadcast, folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
