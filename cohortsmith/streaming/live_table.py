@@ -19,11 +19,12 @@ from cohortsmith.sources.parameters import without_rows
 Transform = Callable[[DataFrame], DataFrame]
 
 # State is never evicted, so it belongs on disk and not on the heap.
+_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
 STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
+    _PROVIDER: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # A join then keeps one database per partition, and not four.
+    "spark.sql.streaming.join.stateFormatVersion": "3",
 }
 
 
@@ -37,7 +38,8 @@ class LiveTable:
 
     def start(self, **trigger: Any) -> StreamingQuery:
         """Run under a trigger of Spark's, such as `processingTime="5 minutes"`."""
-        with with_defaults(self.spark, STATE_SETTINGS):
+        own_store = self.spark.conf.get(_PROVIDER, None)
+        with with_defaults(self.spark, {} if own_store else STATE_SETTINGS):
             return self.writer.trigger(**trigger).start()
 
 
