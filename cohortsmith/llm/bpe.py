@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortsmith.errors import InvalidJobError, require_columns
-from cohortsmith.llm.arrays import bounds_of, hash_strings, ranges
+from cohortsmith.llm.arrays import bounds_of, hash_strings
 from cohortsmith.llm.perfect_hash import MinimalPerfectHash
 from cohortsmith.llm.tasks import annotate, ship_package
 from cohortsmith.sinks.location import Location
@@ -31,8 +31,9 @@ from cohortsmith.sinks.location import Location
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 MAX_VOCABULARY = 1 << 21
-CACHED_PIECES = 1 << 19
-CACHED_PIECE_BYTES = 32
+# Each worker remembers this much of the pre-tokens that it has merged, with their ids.
+MEMO_BYTES = 24 << 20
+_ID_LISTS = pa.list_(pa.int32())
 
 
 class ByteBpe:
@@ -51,7 +52,7 @@ class ByteBpe:
         self._perfect_hash = MinimalPerfectHash(keys)
         self._slot_ids = np.empty(len(ranks), np.int32)
         self._slot_ids[self._perfect_hash.slots(keys)] = list(ranks.values())
-        self._merged: dict[bytes, bytes] = {}
+        self._forget()
 
     @classmethod
     def from_file(cls, spark: SparkSession, path: str, pattern: str = SPLIT_PATTERN) -> ByteBpe:
@@ -68,10 +69,9 @@ class ByteBpe:
             pieces = self._splitter.findall(text.decode(errors="replace"), concurrent=False)
             sequence.extend(map(numbers.__getitem__, pieces))
             ends.append(len(sequence))
-        ids, starts, sizes = self._encode_pieces([piece.encode() for piece in numbers])
-        used = np.asarray(sequence)
-        offsets = bounds_of(sizes[used])[ends]
-        return pa.ListArray.from_arrays(offsets, ids[ranges(starts[used], sizes[used])])
+        distinct = self._encode_pieces([piece.encode() for piece in numbers])
+        by_piece = distinct.take(np.asarray(sequence))
+        return pa.ListArray.from_arrays(by_piece.offsets.take(ends), by_piece.values)
 
     def decode(self, id_lists: pa.ListArray) -> pa.Array:
         """The bytes of each list; null for a null list or one with a null or unknown id."""
@@ -81,26 +81,31 @@ class ByteBpe:
         lists = pa.ListArray.from_arrays(offsets, tokens, mask=id_lists.is_null())
         return pc.binary_join(lists, b"")
 
-    def _encode_pieces(self, pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """A pool of ids, and the start and size of each piece's run in it."""
+    def _encode_pieces(self, pieces: list[bytes]) -> pa.ListArray:
+        """The ids of each piece. The hash names a token for any piece, so bytes are compared."""
+        spelled = pa.array(pieces, pa.binary())
         guesses = self._slot_ids[self._perfect_hash.slots(hash_strings(pieces))]
-        whole = pc.equal(self._tokens.take(guesses), pa.array(pieces, pa.binary()))
-        misses = np.flatnonzero(~whole.to_numpy(zero_copy_only=False))
-        merged = [self._merge_cached(pieces[miss]) for miss in misses.tolist()]
-        starts, sizes = np.arange(len(pieces)), np.ones(len(pieces), np.int64)
-        sizes[misses] = np.fromiter(map(len, merged), np.int64) // guesses.itemsize
-        starts[misses] = len(pieces) + bounds_of(sizes[misses])[:-1]
-        return np.concatenate([guesses, np.frombuffer(b"".join(merged), np.int32)]), starts, sizes
-
-    def _merge_cached(self, piece: bytes) -> bytes:
-        packed = self._merged.get(piece)
-        if packed is None:
-            packed = array("i", self._merge(piece)).tobytes()
-            if len(self._merged) >= CACHED_PIECES:
-                self._merged.clear()
-            if len(piece) <= CACHED_PIECE_BYTES:
-                self._merged[piece] = packed
-        return packed
+        missed = pc.not_equal(self._tokens.take(guesses), spelled).to_numpy(zero_copy_only=False)
+        whole = pa.ListArray.from_arrays(np.arange(len(pieces) + 1), guesses)
+        both = pa.concat_arrays([whole, self._merge_all(spelled.filter(missed))])
+        return both.take(
+            np.where(missed, len(pieces) + missed.cumsum() - 1, np.arange(len(pieces)))
+        )
+
+    def _merge_all(self, pieces: pa.Array) -> pa.ListArray:
+        if self._seen.nbytes + self._seen_ids.nbytes > MEMO_BYTES:
+            self._forget()
+        wanted = pc.is_in(self._seen, pieces)
+        known, known_ids = self._seen.filter(wanted), self._seen_ids.filter(wanted)
+        new = pieces.filter(pc.invert(pc.is_in(pieces, known)))
+        new_ids = pa.array(map(self._merge, new.to_pylist()), _ID_LISTS)
+        self._seen = pa.concat_arrays([self._seen, new])
+        self._seen_ids = pa.concat_arrays([self._seen_ids, new_ids])
+        places = pc.index_in(pieces, pa.concat_arrays([known, new]))
+        return pa.concat_arrays([known_ids, new_ids]).take(places)
+
+    def _forget(self) -> None:
+        self._seen, self._seen_ids = pa.array([], pa.binary()), pa.array([], _ID_LISTS)
 
     def _merge(self, piece: bytes) -> list[int]:
         """Join the adjacent pair of lowest rank, leftmost first, until no pair is a token.
@@ -143,7 +148,7 @@ def encode_texts(docs: DataFrame, tokenizer: ByteBpe, round_trip: bool = False)
         return [ids, shared.value.decode(ids)] if round_trip else [ids]
 
     schema = "token_ids array<int>, decoded binary" if round_trip else "token_ids array<int>"
-    return annotate(docs, "text", encode, schema)
+    return annotate(docs, "text", encode, schema, max_bytes=2 << 20)
 
 
 def decode_tokens(encoded: DataFrame, tokenizer: ByteBpe) -> DataFrame:

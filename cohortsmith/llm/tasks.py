@@ -71,6 +71,8 @@ def text_slices(
         for row, size in enumerate(pc.binary_length(batch.column(0)).to_pylist()):
             if used and used + size > max_bytes:
                 yield batch.column(0)[start:row].to_pylist(), batch[start:row]
+                # Arrow's allocator would keep its peak for the life of the worker.
+                pa.default_memory_pool().release_unused()
                 start, used = row, 0
             used += size + ROW_OVERHEAD_BYTES
         if used:
