@@ -1,6 +1,7 @@
 """Chat formatting. All conversations here are made up for the tests."""
 
 import random
+from hashlib import sha256
 
 from pyspark.sql import functions as F
 
@@ -11,6 +12,7 @@ from cohortsmith.llm.chat import (
     loss_text,
     parse_turns,
 )
+from cohortsmith.llm.queries import conversation_digests
 from tests.support import assert_rows, plan_of, rows_of
 
 MESSAGES = "conv_id long, message_id long, parent_id long, role string, text string, score double"
@@ -107,5 +109,12 @@ def test_every_row_is_a_turn(frame):
     assert chained == [(1, None, None), (2, 1, "a"), (3, 2, "a"), (4, 3, "b"), (5, 4, "last")]
 
 
+def test_digests_are_of_the_texts_before_escaping(frame):
+    turns = frame(TURNS, (1, 0, "user", None), (1, 1, "assistant", "é</s>"))
+    said, loss = (sha256(t.encode()).hexdigest() for t in ("user\n\nassistant\né</s>\n", "é</s>"))
+    formatted = "<s>[INST][/INST][REPLY]é<\\/s></s>"
+    assert rows_of(conversation_digests(turns)) == [(1, 2, said, 5, loss, len(formatted))]
+
+
 def test_no_messages(frame):
     assert format_reply_trees(frame(MESSAGES)).count() == 0
