@@ -92,11 +92,13 @@ def job_pages(
     specs = check_schema(job_specs, "job_specs")
     if size < 1:
         raise InvalidJobError("a plan needs room for at least one job")
-    if not specs.groupBy("job_no").count().filter("job_no IS NULL OR count > 1").isEmpty():
-        raise InvalidJobError("every job needs a job_no of its own")
     name = F.coalesce("job_name", F.lit(UNNAMED))
     wanted = specs if only is None else specs.filter(name == only)
     rows = wanted.orderBy("job_no").take(size + 1)
+    numbers = {row.job_no for row in rows} - {None}
+    repeats = wanted.groupBy("job_no").count().filter("count > 1")
+    if len(numbers) < len(rows) or (len(rows) > size and not repeats.isEmpty()):
+        raise InvalidJobError("every job needs a job_no of its own")
     if only is not None and not rows:
         require_job_name(only, [found for (found,) in specs.select(name).distinct().take(size)])
     while True:
