@@ -9,16 +9,19 @@ import numpy as np
 from cohortsmith.llm.arrays import pack_bits
 
 _HEADER_WORDS = 2
+# Low bits are read with one 64-bit load from the byte in which they start.
+_WIDEST = 56
 
 
 def encode(values: np.ndarray) -> np.ndarray:
     """64-bit words: the count and low width, the packed low bits, then the high bits in unary."""
     count, largest = len(values), int(values.max(initial=0))
-    width = max(0, (largest // max(count, 1)).bit_length() - 1)
+    width = min(max(0, (largest // max(count, 1)).bit_length() - 1), _WIDEST)
     high = np.zeros(count + (largest >> width) + 1, bool)
     high[(values >> width) + np.arange(count)] = True
     low = np.zeros(_low_words(count, width), np.uint64)
-    word, shift = _bit_address(np.arange(count), width)
+    offsets = np.arange(count) * width
+    word, shift = offsets >> 6, (offsets & 63).view(np.uint64)
     bits = (values & ((1 << width) - 1)).astype(np.uint64)
     np.add.at(low, word, bits << shift)
     np.add.at(low, word + 1, bits >> (np.uint64(64) - shift))
@@ -34,7 +37,8 @@ class EliasFano:
     def __init__(self, words: np.ndarray):
         self._count, self._width = words[:_HEADER_WORDS].tolist()
         split = _HEADER_WORDS + _low_words(self._count, self._width)
-        self._low, self._high = words[_HEADER_WORDS:split], words[split:]
+        low, self._high = words[_HEADER_WORDS:split], words[split:]
+        self._low_from_byte = np.ndarray(low.nbytes - 7, "<i8", low, strides=1)
 
     def __len__(self) -> int:
         return self._count
@@ -50,24 +54,23 @@ class EliasFano:
         starts = self._bucket_starts
         bucket = np.minimum(targets >> self._width, len(starts) - 1)
         first, end = starts[bucket], starts.take(bucket + 1, mode="clip")
-        equal = np.zeros(len(targets), bool)
+        wanted = targets & ((1 << self._width) - 1)
         live = np.flatnonzero(first < end)
-        low, high, wanted = first[live], end[live], targets[live] & ((1 << self._width) - 1)
+        sizes = (end - first)[live]
         while live.size:
-            middle = (low + high) >> 1
-            seen = self._low_bits(middle)
-            equal[live.compress(seen == wanted)] = True
-            smaller = seen < wanted
-            low, high = np.where(smaller, middle + 1, low), np.where(smaller, high, middle)
+            low, goal = first[live], wanted[live]
+            # Finished searches idle along until dropping them is worth the copying.
+            while 2 * np.count_nonzero(sizes) > len(sizes):
+                half = sizes >> 1
+                low += (self._low_bits(low + half) < goal) * (sizes - half)
+                sizes = half
             first[live] = low
-            more = np.flatnonzero(low < high)
-            live, low, high, wanted = live[more], low[more], high[more], wanted[more]
-        return first, equal
+            live, sizes = live.compress(sizes > 0), sizes.compress(sizes > 0)
+        return first, (first < end) & (self._low_bits(first) == wanted)
 
     def _low_bits(self, positions: np.ndarray) -> np.ndarray:
-        word, shift = _bit_address(positions, self._width)
-        bits = self._low[word] >> shift | self._low[1:][word] << (np.uint64(64) - shift)
-        return bits.view(np.int64) & ((1 << self._width) - 1)
+        offsets = positions * self._width
+        return (self._low_from_byte[offsets >> 3] >> (offsets & 7)) & ((1 << self._width) - 1)
 
     def _high_bits(self) -> np.ndarray:
         return np.unpackbits(self._high.view(np.uint8), bitorder="little").view(bool)
@@ -84,8 +87,3 @@ class EliasFano:
 
 def _low_words(count: int, width: int) -> int:
     return count * width // 64 + 2
-
-
-def _bit_address(positions: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
-    offsets = positions * width
-    return offsets >> 6, (offsets & 63).view(np.uint64)

@@ -12,7 +12,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
 from functools import partial
-from itertools import groupby, pairwise
+from itertools import batched, groupby, pairwise
 from operator import itemgetter
 from typing import Any
 
@@ -50,6 +50,7 @@ from cohortsmith.sinks.scratch import scratch_folder
 _VOCABULARY_FILE = "vocabulary.npz"
 # A bundle is crowded if it has this many windows, and this many times the mean of its block.
 _CROWDED_WINDOWS, _CROWDED_FACTOR = 4096, 8
+_BUNDLES_PER_LOOKUP = 8
 _SCORES = "doc_id long, n_tokens long, n_known long, base_score double, score double"
 
 
@@ -276,17 +277,22 @@ def _ask(
 def _answer(shared: Broadcast, folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
     for shard, requests in _by_first_column(batches):
         trie = NgramTrie(map_file(_trie_file(folder, shard)))
-        for _, _, block, payload in requests:
-            yield [block], [shard], [_look_up(trie, shared.value, payload)]
+        for several in batched(requests, _BUNDLES_PER_LOOKUP):
+            shards, _, blocks, payloads = zip(*several)
+            yield blocks, shards, _look_up(trie, shared.value, payloads)
 
 
-def _look_up(trie: NgramTrie, vocabulary: Vocabulary, request: bytes) -> bytes:
-    windows = _unpack_windows(request)
+def _look_up(trie: NgramTrie, vocabulary: Vocabulary, requests: Iterable[bytes]) -> list[bytes]:
+    tables = list(map(_unpack_windows, requests))
+    windows = np.concatenate(tables, axis=1)
     counts, backoffs, *deeper = trie.lookup(windows)
     spread = np.flatnonzero(windows[0] < len(vocabulary.totals))
     counts[spread] = vocabulary.totals[windows[0, spread]]
     backoffs[spread] = vocabulary.backoffs[windows[0, spread]]
-    return pack_columns([counts, backoffs, *deeper])
+    return [
+        pack_columns([values[start:end] for values in (counts, backoffs, *deeper)])
+        for start, end in pairwise(bounds_of([table.shape[1] for table in tables]))
+    ]
 
 
 def _add_up(unigram_mass: int, layouts: str, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
