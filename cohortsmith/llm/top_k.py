@@ -1,8 +1,8 @@
 """Exact top-k search by integer inner product.
 
 Queries are cut into blocks and the corpus into shards. Each block meets each shard in one task,
-which multiplies them tile by tile and keeps only k candidates per query. These lists are merged
-in a tree, so no group ever holds more than `fan_in` lists of one query vector.
+which multiplies them tile by tile and keeps only k candidates per query id. These lists are merged
+in a tree, so no group ever holds more than `fan_in` lists, however many rows share an id.
 """
 
 from __future__ import annotations
@@ -17,14 +17,14 @@ from pyspark.sql import functions as F
 
 from cohortsmith.errors import InvalidJobError, require_columns
 from cohortsmith.functions.columns import ColumnOrName, column
-from cohortsmith.llm.arrays import bounds_of
+from cohortsmith.llm.arrays import bounds_of, ranges
 from cohortsmith.llm.tasks import ship_package
 from cohortsmith.sinks.scratch import materialize
 
 SCORES_PER_TILE = 1 << 21
 LARGEST_SCORE = 2**63 - 1
 _EXCLUDED = -(2**63)
-_TOP_LISTS = "query_id long, shard long, top array<struct<loss long, vec_id long>>"
+_TOP_LISTS = "query_id long, block long, shard long, top array<struct<loss long, vec_id long>>"
 
 
 def quantize(embedding: ColumnOrName, scale: int = 64) -> Column:
@@ -68,7 +68,8 @@ def top_k_search(
         .cogroup(offered.withColumn("block", _each_of(blocks)).groupBy("block", "shard"))
         .applyInArrow(search, _TOP_LISTS)
     )
-    ranked = _merge(lists, shards, k, fan_in).select("query_id", F.posexplode("top"))
+    by_block = _merge(lists, "shard", shards, k, fan_in)
+    ranked = _merge(by_block, "block", blocks, k, fan_in).select("query_id", F.posexplode("top"))
     return ranked.select(
         "query_id",
         (F.col("pos") + 1).alias("rank"),
@@ -94,14 +95,18 @@ def _each_of(parts: int) -> Column:
     return F.explode(F.sequence(F.lit(0).cast("long"), F.lit(parts - 1)))
 
 
-def _merge(lists: DataFrame, shards: int, k: int, fan_in: int) -> DataFrame:
+def _merge(lists: DataFrame, part: str, parts: int, k: int, fan_in: int) -> DataFrame:
+    """Merge the lists that differ only in the column `part`, `fan_in` of them at a time."""
+    if parts == 1:
+        return lists
     best = F.slice(F.sort_array(F.flatten(F.collect_list("top"))), 1, k).alias("top")
-    merged = lists.groupBy("query_id", F.floor(F.col("shard") / fan_in).alias("shard")).agg(best)
-    return merged if shards <= fan_in else _merge(merged, ceil(shards / fan_in), k, fan_in)
+    coarser = lists.withColumn(part, F.floor(F.col(part) / fan_in))
+    merged = coarser.groupBy("query_id", "block", "shard").agg(best)
+    return _merge(merged, part, ceil(parts / fan_in), k, fan_in)
 
 
 def _search_shard(block: pa.Table, shard: pa.Table, k: int, exclude_own: bool) -> pa.Table:
-    """Each query's best candidates in one shard. `loss` is the negated score, which sorts first."""
+    """Each query id's best matches in one shard. `loss`, the negated score, sorts best first."""
     shard = shard.sort_by("vec_id")
     query_ids, ids = block["vec_id"].to_numpy(), shard["vec_id"].to_numpy()
     queries, candidates = _exact_operands(_matrix(block["vector"]), _matrix(shard["vector"]))
@@ -115,13 +120,20 @@ def _search_shard(block: pa.Table, shard: pa.Table, k: int, exclude_own: bool) -
         if exclude_own:
             scores[query_ids[start : start + step, None] == ids] = _EXCLUDED
         rows, columns = _select(scores, k)
-        found.append(np.stack([start + rows, -scores[rows, columns], ids[columns]]))
-    rows, losses, winners = np.concatenate(found, axis=1)
-    top = pa.ListArray.from_arrays(
-        bounds_of(np.bincount(rows, minlength=len(query_ids))),
-        pa.StructArray.from_arrays([losses, winners], ["loss", "vec_id"]),
-    )
-    return pa.table({"query_id": block["vec_id"], "shard": block["shard"], "top": top})
+        found.append(np.stack([query_ids[start + rows], -scores[rows, columns], ids[columns]]))
+    answered, top = _top_lists(np.concatenate(found, axis=1), k)
+    parts = {name: block[name][: len(answered)] for name in ("block", "shard")}
+    return pa.table({"query_id": answered, **parts, "top": top})
+
+
+def _top_lists(found: np.ndarray, k: int) -> tuple[np.ndarray, pa.ListArray]:
+    """The distinct query ids, and the `k` best of each in order, from ids, losses and matches."""
+    askers, losses, matches = found[:, np.lexsort(found[::-1])]
+    query_ids, firsts, counts = np.unique(askers, return_index=True, return_counts=True)
+    sizes = np.minimum(counts, k)
+    kept = ranges(firsts, sizes)
+    entries = pa.StructArray.from_arrays([losses[kept], matches[kept]], ["loss", "vec_id"])
+    return query_ids, pa.ListArray.from_arrays(bounds_of(sizes), entries)
 
 
 def _matrix(vectors: pa.ChunkedArray) -> np.ndarray:

@@ -41,6 +41,18 @@ def test_odd_rows(frame):
     assert_rows(found, brute_force(usable[:2], usable, 20))
 
 
+@pytest.mark.parametrize("block_rows", [8, 1_000])
+def test_many_vectors_under_one_query_id_share_one_list(frame, block_rows):
+    draw = random.Random(1)
+    corpus = [(n if n % 3 else 0, [draw.randint(-4, 4) for _ in range(3)]) for n in range(90)]
+    queries = [row for row in corpus if row[0] == 0]
+    best = sorted((-score, vec_id) for _, _, vec_id, score in brute_force(queries, corpus, 5))[:5]
+    found = top_k_search(
+        frame(VECTORS, *queries), frame(VECTORS, *corpus), 5, block_rows=block_rows, fan_in=3
+    )
+    assert_rows(found, [(0, rank, vec_id, -loss) for rank, (loss, vec_id) in enumerate(best, 1)])
+
+
 def test_nothing_to_find(frame):
     one, none = frame(VECTORS, (0, [1])), frame(VECTORS)
     assert all(
