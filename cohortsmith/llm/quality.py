@@ -127,9 +127,9 @@ class QualityModel:
     ) -> QualityModel:
         """Fit on the `text` of `docs` and the `quality`, 0 or 1, of `labels`, joined by `doc_id`.
 
-        At most `max_examples` labelled ids are used, chosen by their hashes. Null ids and other
-        label values are ignored, repeated rows count once, and the labels of one id are averaged.
-        A null text is empty. Without examples, every score is 0.5.
+        At most `max_examples` labelled ids are used, chosen by their hashes. Each gives one
+        example: the text of least hash among its rows, with the mean of its labels. Null ids and
+        other label values are ignored. A null text is empty. Without examples, every score is 0.5.
         """
         require_columns(docs, ["doc_id", "text"], "training a quality classifier")
         require_columns(labels, ["doc_id", "quality"], "quality labels")
@@ -174,7 +174,12 @@ def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFram
         .limit(max_examples)
     )
     texts = docs.select("doc_id", utf8("text").alias("text"))
-    return texts.join(F.broadcast(sample), "doc_id").select("text", "label", "doc_id").distinct()
+    return (
+        texts.join(F.broadcast(sample), "doc_id")
+        .groupBy("doc_id", "label")
+        .agg(F.min_by("text", F.xxhash64("text")).alias("text"))
+        .select("text", "label", "doc_id")
+    )
 
 
 def _train_epoch(

@@ -95,6 +95,14 @@ def test_junk_of_unseen_words_is_recognised_among_odd_rows(frame):
     assert 0 < scores[400] == scores[401] < 1 and scores[None] > 0.5
 
 
+def test_an_id_with_many_texts_gives_one_example(frame):
+    texts = [f"word{number}" for number in range(300)]
+    docs = frame(DOCS, *((1, text, None) for text in texts))
+    model = QualityModel.train(docs, frame(LABELS, (1, 1)), epochs=1)
+    scores = model.predict([text.encode() for text in texts])
+    assert np.count_nonzero(scores > scores.min()) == 1
+
+
 def test_quality_with_empty_tables(frame):
     model = QualityModel.train(frame(DOCS), frame(LABELS))
     assert model.score(frame(DOCS)).collect() == []
