@@ -5,6 +5,7 @@ from __future__ import annotations
 import html
 import re
 from collections import Counter
+from collections.abc import Iterable
 from dataclasses import dataclass, field
 from functools import lru_cache
 from itertools import groupby, pairwise
@@ -37,7 +38,9 @@ FURNITURE_WORDS = frozenset(
     "sharing side sidebar signup social sponsor sponsored subscribe toolbar topbar widget".split()
 )
 # A class such as `has-sidebar` or `tag-social` describes content, and is not furniture itself.
-DESCRIBING_WORDS = frozenset("category has no tag with without".split())
+DESCRIBING_WORDS = frozenset("category disabled enabled has no tag with without".split())
+# With one of these, as in `entry-header`, a header is the story's and not the site's.
+STORY_NAMES = frozenset("article entry post story".split())
 
 # Where a token lies, as far as the page tells: within its main content, beyond it, or unknown.
 INSIDE, OUTSIDE, UNMARKED = "inside", "outside", "unmarked"
@@ -80,19 +83,23 @@ class _Element:
     in_link: bool = False
     place: str = UNMARKED
     acts_as: str | None = None
-    has_title: bool = False
+    # The first `h1` within this element, and the first within the nearest landmark around it.
+    title: _Element | None = None
+    headline: _Element | None = None
     wraps_content: bool = False
+    furniture_around: int = 0
     words: int = 0
 
 
 def tokenize(page: str) -> list[Token]:
     """The tokens of a page in order. Scripts, styles and comments leave no trace."""
     elements, events = _parse(page)
+    sizes = [len(text.split()) for _, _, text in events]
+    _find_wrappers(elements, zip((element for element, _, _ in events), sizes))
     _hide_furniture(elements)
     visible = []
-    for element, kind, text in events:
+    for (element, kind, text), words in zip(events, sizes):
         if not element.hidden:
-            words = len(text.split())
             element.words += 0 if element.in_link else words
             visible.append((element, kind, text, words))
         elif not element.parent.hidden and kind == element.name:
@@ -143,25 +150,29 @@ def _parse(page: str) -> tuple[list[_Element], list[tuple[_Element, str, str]]]:
         if not name:
             continue
         name = name.lower()
+        self_closing = attributes == "/" or attributes.endswith(('"/', "'/", " /"))
         if closing:
             closed = close(name) if open_names[name] else _Element(name, current)
             if not closed.container:
                 elements.append(closed)
             events.append((closed, "/" + name, ""))
         elif name in RAW_TEXT:
-            if not attributes.endswith("/"):
+            if not self_closing:
                 position = _RAW_TEXT_END[name].search(page, position).end()
         else:
             if _ends_container(name, current.container.name):
                 ended = close(current.container.name)
                 events.append((ended, "/" + ended.name, ""))
-            element = _Element(name, current, *_classify(name, attributes), attributes)
+            # In a listing, a class such as `comment` only colours the code.
+            highlights = name == "span" and (open_names["pre"] or open_names["code"])
+            classified = _classify(name, "" if highlights else attributes)
+            element = _Element(name, current, *classified, attributes)
+            element.in_link = current.in_link or name == "a"
             element.container = current.container if name in INLINE else element
             if name not in INLINE and name not in VOID:
                 current.container.blocks.append(element)
             elements.append(element)
             events.append((element, name, ""))
-            self_closing = attributes == "/" or attributes.endswith(('"/', "'/", " /"))
             if name not in VOID and not self_closing:
                 current = element
                 open_names[name] += 1
@@ -182,35 +193,63 @@ def _decode(text: str) -> str:
 
 @lru_cache(maxsize=4096)
 def _classify(name: str, attributes: str) -> tuple[bool, str | None]:
-    """Whether an element is furniture, and whether it claims to be the `article` or `main` part."""
+    """Whether an element is furniture, and any claim to be an `article`, `main` or `story head`."""
     values = {key.lower(): "".join(value) for key, *value in _ATTRIBUTE.findall(attributes)}
     role = values.get("role", "").lower()
-    labels = f"{values.get('class', '')} {values.get('id', '')}".split()
-    named = any(
-        not FURNITURE_WORDS.isdisjoint(words) and DESCRIBING_WORDS.isdisjoint(words)
-        for words in ([word.lower() for word in _NAME_WORD.findall(label)] for label in labels)
-    )
+    labels = [
+        {word.lower() for word in _NAME_WORD.findall(label)}
+        for label in f"{values.get('class', '')} {values.get('id', '')}".split()
+    ]
+    named = any(words & FURNITURE_WORDS and not words & DESCRIBING_WORDS for words in labels)
     invisible = "hidden" in values or _INVISIBLE_STYLE.search(values.get("style", ""))
     furniture = name in FURNITURE_ELEMENTS or role in FURNITURE_ROLES or named or invisible
     landmark = next((kind for kind in ("article", "main") if kind in (name, role)), None)
+    if not landmark and any("header" in words and words & STORY_NAMES for words in labels):
+        landmark = "story head"
     return bool(furniture) and name not in ("html", "body"), landmark
 
 
+def _find_wrappers(elements: list[_Element], texts: Iterable[tuple[_Element, int]]) -> None:
+    """Mark all that lies around the main part, a titled article or a story buried in furniture."""
+    words = Counter()
+    for element, count in texts:
+        if count and not element.in_link:
+            words[element] += count
+    story = None
+    for element in reversed(elements[1:]):
+        parent = element.parent
+        if element.name == "h1":
+            element.title = element
+        parent.title = element.title or parent.title
+        if element.landmark == "main" or (element.landmark == "article" and element.title):
+            _unwrap(element)
+        if not element.furniture or element.wraps_content:
+            words[parent] += words[element]
+        elif element.title and words[element] > words[story]:
+            story = element
+    # A page-wide form or a layout such as `content-sidebar` holds more text than all the rest.
+    root = elements[0]
+    if not root.wraps_content and words[story] >= max(STORY_WORDS, 2 * words[root]):
+        _unwrap(story)
+
+
+def _unwrap(element: _Element | None) -> None:
+    while element and not element.wraps_content:
+        element.wraps_content = True
+        element = element.parent
+
+
 def _hide_furniture(elements: list[_Element]) -> None:
     """Hide furniture and all it holds, unless it wraps the content or is the article's headline."""
-    for element in reversed(elements[1:]):
-        element.has_title |= element.name == "h1"
-        titled_article = element.landmark == "article" and element.has_title
-        element.wraps_content |= titled_article or element.landmark == "main"
-        element.parent.has_title |= element.has_title
-        element.parent.wraps_content |= element.wraps_content
     for element in elements[1:]:
         parent = element.parent
-        is_headline = element.has_title and (parent.landmark == "article" or parent.furniture)
+        element.headline = element.title if element.landmark else parent.headline
+        is_headline = element.title is not None and element.title is element.headline
         beside_headline = parent.furniture and not parent.wraps_content and parent.name != "h1"
-        unwanted = (element.furniture or beside_headline) and not is_headline
-        element.hidden = parent.hidden or (unwanted and not element.wraps_content)
-        element.in_link = parent.in_link or element.name == "a"
+        element.furniture |= beside_headline
+        unwanted = element.furniture and not is_headline and not element.wraps_content
+        element.hidden = parent.hidden or unwanted
+        element.furniture_around = parent.furniture_around + parent.furniture
 
 
 def _assign_places(elements: list[_Element]) -> None:
@@ -228,17 +267,17 @@ def _marked_content(elements: list[_Element]) -> _Element | None:
     """The page's only, titled or dominant article, or else its main part."""
     for kind in ("article", "main"):
         claims = [element for element in elements if element.landmark == kind and element.words]
-        best = max(claims, key=lambda claim: (claim.has_title, claim.words), default=None)
-        if best and (len(claims) == 1 or best.has_title or 3 * best.words >= elements[0].words):
+        best = max(
+            claims, key=lambda e: (e.title is not None, -e.furniture_around, e.words), default=None
+        )
+        if best and (len(claims) == 1 or best.title or 3 * best.words >= elements[0].words):
             return best
     return None
 
 
 def _headline_section(elements: list[_Element]) -> _Element | None:
     """The innermost element that holds a headline together with running text."""
-    sections = [
-        e for e in elements[1:] if e.has_title and e.blocks and _body_words(e) >= STORY_WORDS
-    ]
+    sections = [e for e in elements[1:] if e.title and e.blocks and _body_words(e) >= STORY_WORDS]
     outer = {section.parent for section in sections}
     return max((s for s in sections if s not in outer), key=_body_words, default=None)
 
@@ -248,10 +287,12 @@ def _body_words(element: _Element) -> int:
 
 
 def _recognise_stand_ins(elements: list[_Element]) -> None:
-    """Cells that lay out the page act as divisions, and a run of like divisions as paragraphs."""
-    for element in elements[1:]:
+    """Layout cells act as divisions; a story's head and a run of like divisions as paragraphs."""
+    for element in (element for element in elements[1:] if element.blocks):
         blocks = [block for block in element.blocks if not block.hidden]
-        if element.name == "tr":
+        if element.landmark == "story head":
+            element.acts_as = "p"
+        elif element.name == "tr":
             if any(inner.name in PAGE_SECTIONS for cell in blocks for inner in cell.blocks):
                 for cell in blocks:
                     cell.acts_as = "div"

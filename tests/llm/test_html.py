@@ -17,7 +17,8 @@ from tests.support import assert_rows
 
 ONE, TWO, NOISE = prose(60, seed=1), prose(50, seed=2), prose(8, seed=3)
 MENU = "<ul>" + "<li><a href='/'>Home page</a></li>" * 8 + "</ul>"
-STORY = f"<h1>Title</h1><p>{ONE}</p><p>{TWO}</p><p>End.</p>"
+BODY = f"<p>{ONE}</p><p>{TWO}</p><p>End.</p>"
+STORY = f"<h1>Title</h1>{BODY}"
 STORY_TEXT = f"Title {ONE} {TWO} End."
 
 LAYOUTS = {
@@ -41,6 +42,21 @@ LAYOUTS = {
     "unclosed menu": f"<nav>{MENU}<article>{STORY}",
     "notice": f"<div role=dialog>{ONE}</div><p hidden>{TWO}</p><BODY>{STORY}"
     "<p style='display: none'>x",
+    "layout named for its sidebar": f"<div class=content-sidebar-wrap><div>{STORY}</div>"
+    f"<div class=sidebar><p>{ONE} {TWO} {ONE}</p></div></div>",
+    "unmarked in a form": f"<form><div id=header><h1>Site</h1></div><div class=with-menu>{STORY}"
+    f"</div><div class=footer>{NOISE}</div></form>",
+    "unmarked after an unclosed menu": f"<nav>{MENU}<div>{STORY}</div>",
+    "class of a feature": f"<article class='share-enabled'>{STORY.replace('h1', 'h2')}</article>",
+    "nested header": f"<main><div><header><div><h1><b>Title</b></h1><p>By someone</p></div>"
+    f"</header>{BODY}</div></main>",
+    "header of the story": f"<div class=site-header><h1>Site</h1></div><div>"
+    f"<div class=entry-header><h1>Title</h1><p>By someone</p></div>{BODY}</div>",
+    "titled furniture inside": f"<article>{STORY}<aside><h1>Related</h1>{NOISE}</aside></article>",
+    "titled article beside": f"<aside><article><h1>Other</h1><p>{ONE} {TWO} {ONE}</p></article>"
+    f"</aside><article>{STORY}</article>",
+    "talkative header": f"<header><h1>Site</h1><p>{TWO} {ONE}</p></header>"
+    f"<div>{STORY.replace('h1', 'h2')}</div>",
 }
 
 
@@ -65,8 +81,11 @@ def test_the_story_is_found_in_any_layout(learned, layout):
         ("<p>&#" + "9" * 5_000 + "; &#0000000000065;", "� A"),
         ("only text", "only text"),
         ("<nav>only a menu</nav><article></article>", ""),
+        (f"<div class=comments><p>{ONE}</p><p>{TWO}</p></div>", ""),
+        ("<pre>x = 1 <span class=comment># why</span></pre>", "x = 1 # why"),
+        ("<script src=/scripts/>var x</script><script src='y'/><p>text", "text"),
     ],
-    ids=["references", "inline", "scripts", "truncated", "long reference", "plain", "no content"],
+    ids=lambda value: value[:20],
 )
 def test_text_within_blocks(learned, html, text):
     assert learned.main_text(html) == text
