@@ -69,7 +69,7 @@ def find_contamination(
     - `n_words`;
     - `spans`, the merged runs of words to remove (`first_word` from 0, `end_word` exclusive);
     - `item_ids`, the distinct items found, as sorted strings;
-    - `clean_text`, the text without those spans.
+    - `clean_text`, the text without those spans. Words that meet at a cut are not searched again.
 
     They replace columns of the same names. Every row is judged alone and whole, so ids may be
     null or repeat. Null and empty texts have no words and stay as they are. An item without an id
