@@ -39,7 +39,8 @@ FURNITURE_WORDS = frozenset(
 )
 # A class such as `has-sidebar` or `tag-social` describes content, and is not furniture itself.
 DESCRIBING_WORDS = frozenset("category disabled enabled has no tag with without".split())
-# With one of these, as in `entry-header`, a header is the story's and not the site's.
+# Only a header may hold the headline. One named like `entry-header` is surely the story's own.
+HEADER_WORDS = frozenset("banner header masthead".split())
 STORY_NAMES = frozenset("article entry post story".split())
 
 # Where a token lies, as far as the page tells: within its main content, beyond it, or unknown.
@@ -75,6 +76,7 @@ class _Element:
     name: str
     parent: _Element | None
     furniture: bool = False
+    header: bool = False
     landmark: str | None = None
     attributes: str = ""
     container: _Element | None = None
@@ -83,13 +85,18 @@ class _Element:
     in_link: bool = False
     place: str = UNMARKED
     acts_as: str | None = None
-    # The first `h1` within this element, and the first within the nearest landmark around it.
+    # The first `h1` in this element's text or headers, and that of the nearest landmark around it.
     title: _Element | None = None
     headline: _Element | None = None
     wraps_content: bool = False
     furniture_around: int = 0
     words: int = 0
 
+    @property
+    def only_frames(self) -> bool:
+        """Whether this is furniture of which at most the headline is shown."""
+        return self.furniture and not self.wraps_content and self.name != "h1"
+
 
 def tokenize(page: str) -> list[Token]:
     """The tokens of a page in order. Scripts, styles and comments leave no trace."""
@@ -99,6 +106,8 @@ def tokenize(page: str) -> list[Token]:
     _hide_furniture(elements)
     visible = []
     for (element, kind, text), words in zip(events, sizes):
+        if text and element.only_frames:
+            continue
         if not element.hidden:
             element.words += 0 if element.in_link else words
             visible.append((element, kind, text, words))
@@ -192,8 +201,8 @@ def _decode(text: str) -> str:
 
 
 @lru_cache(maxsize=4096)
-def _classify(name: str, attributes: str) -> tuple[bool, str | None]:
-    """Whether an element is furniture, and any claim to be an `article`, `main` or `story head`."""
+def _classify(name: str, attributes: str) -> tuple[bool, bool, str | None]:
+    """Whether an element is furniture, whether it is a header, and which landmark it is, if any."""
     values = {key.lower(): "".join(value) for key, *value in _ATTRIBUTE.findall(attributes)}
     role = values.get("role", "").lower()
     labels = [
@@ -204,9 +213,11 @@ def _classify(name: str, attributes: str) -> tuple[bool, str | None]:
     invisible = "hidden" in values or _INVISIBLE_STYLE.search(values.get("style", ""))
     furniture = name in FURNITURE_ELEMENTS or role in FURNITURE_ROLES or named or invisible
     landmark = next((kind for kind in ("article", "main") if kind in (name, role)), None)
-    if not landmark and any("header" in words and words & STORY_NAMES for words in labels):
+    if not landmark and any(words & HEADER_WORDS and words & STORY_NAMES for words in labels):
         landmark = "story head"
-    return bool(furniture) and name not in ("html", "body"), landmark
+    names = {name}.union(*labels)
+    header = name == "h1" or bool(names & HEADER_WORDS and "site" not in names)
+    return bool(furniture) and name not in ("html", "body"), header, landmark
 
 
 def _find_wrappers(elements: list[_Element], texts: Iterable[tuple[_Element, int]]) -> None:
@@ -215,21 +226,27 @@ def _find_wrappers(elements: list[_Element], texts: Iterable[tuple[_Element, int
     for element, count in texts:
         if count and not element.in_link:
             words[element] += count
-    story = None
+    story, showing_title = None, set()
     for element in reversed(elements[1:]):
         parent = element.parent
         if element.name == "h1":
             element.title = element
-        parent.title = element.title or parent.title
+            showing_title.add(element)
         if element.landmark == "main" or (element.landmark == "article" and element.title):
             _unwrap(element)
-        if not element.furniture or element.wraps_content:
+        shown = not element.furniture or element.wraps_content
+        if shown:
             words[parent] += words[element]
+            if element in showing_title:
+                showing_title.add(parent)
+        if shown or element.header:
+            parent.title = element.title or parent.title
         elif element.title and words[element] > words[story]:
             story = element
-    # A page-wide form or a layout such as `content-sidebar` holds more text than all the rest.
+    # A page-wide form or a layout such as `content-sidebar` holds the title and most of the text.
     root = elements[0]
-    if not root.wraps_content and words[story] >= max(STORY_WORDS, 2 * words[root]):
+    has_story = root.wraps_content or root in showing_title
+    if not has_story and words[story] >= max(STORY_WORDS, 2 * words[root]):
         _unwrap(story)
 
 
@@ -245,8 +262,7 @@ def _hide_furniture(elements: list[_Element]) -> None:
         parent = element.parent
         element.headline = element.title if element.landmark else parent.headline
         is_headline = element.title is not None and element.title is element.headline
-        beside_headline = parent.furniture and not parent.wraps_content and parent.name != "h1"
-        element.furniture |= beside_headline
+        element.furniture |= parent.only_frames
         unwanted = element.furniture and not is_headline and not element.wraps_content
         element.hidden = parent.hidden or unwanted
         element.furniture_around = parent.furniture_around + parent.furniture

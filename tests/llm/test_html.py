@@ -55,6 +55,12 @@ LAYOUTS = {
     "titled furniture inside": f"<article>{STORY}<aside><h1>Related</h1>{NOISE}</aside></article>",
     "titled article beside": f"<aside><article><h1>Other</h1><p>{ONE} {TWO} {ONE}</p></article>"
     f"</aside><article>{STORY}</article>",
+    "site header in the main part": "<main><header class=site-header><h1>Site</h1></header>"
+    f"<div>{STORY}</div></main>",
+    "titled advert first": f"<main><div class=ad><h1>Buy</h1></div>{STORY}</main>",
+    "only the comments have a title": f"<article>{STORY.replace('h1', 'h2')}"
+    f"<div id=comments><h1>Comments</h1>{NOISE}</div></article>",
+    "bare byline": f"<article><header><a><h1>Title</h1></a> by someone</header>{BODY}</article>",
     "talkative header": f"<header><h1>Site</h1><p>{TWO} {ONE}</p></header>"
     f"<div>{STORY.replace('h1', 'h2')}</div>",
 }
@@ -82,6 +88,7 @@ def test_the_story_is_found_in_any_layout(learned, layout):
         ("only text", "only text"),
         ("<nav>only a menu</nav><article></article>", ""),
         (f"<div class=comments><p>{ONE}</p><p>{TWO}</p></div>", ""),
+        (f"<h1>Hi</h1><p>all<div id=comments><h1>Comments</h1>{ONE} {TWO}</div>", "Hi all"),
         ("<pre>x = 1 <span class=comment># why</span></pre>", "x = 1 # why"),
         ("<script src=/scripts/>var x</script><script src='y'/><p>text", "text"),
     ],
