@@ -28,8 +28,8 @@ from cohortsmith.llm.arrays import (
     bounds_of,
     pack_columns,
     ranges,
-    row_order,
     run_heads,
+    sort_order,
     unpack_columns,
 )
 from cohortsmith.llm.ngram_trie import (
@@ -42,8 +42,8 @@ from cohortsmith.llm.ngram_trie import (
 )
 from cohortsmith.llm.shared_files import map_file, write_file
 from cohortsmith.llm.tasks import map_batches, text_slices, transient_shuffles, utf8
-from cohortsmith.llm.vocabulary import BEGIN, END, FIRST_WORD, Vocabulary
-from cohortsmith.llm.words import NOT_BLANK, split_words
+from cohortsmith.llm.vocabulary import BEGIN, END, Vocabulary
+from cohortsmith.llm.words import NOT_BLANK, hash_words
 from cohortsmith.sinks.location import Location
 from cohortsmith.sinks.scratch import scratch_folder
 
@@ -129,39 +129,41 @@ class LanguageModel:
 
 
 class _Block:
-    """The distinct windows of a slice of texts, sorted by shard and then by words.
+    """The counted windows of a slice of texts, sorted by shard and then by their first words.
 
     A window starts at each position of a text, its begin and end marks included. `places` gives
     each position's window, and `lengths` the number of positions in each text.
     """
 
     def __init__(self, texts: list[bytes], vocabulary: Vocabulary):
-        words = split_words(texts, NOT_BLANK)
-        ids = np.append([PADDING, BEGIN, END], vocabulary.ids_of(words.vocabulary_hashes()))
-        ids, ranks = np.unique(ids, return_inverse=True)
-        self.lengths = words.counts + 2
+        hashes, word_counts = hash_words(texts, NOT_BLANK)
+        ids, ranks = vocabulary.number(hashes)
+        self.lengths = word_counts + 2
         bounds = bounds_of(self.lengths)
         stream = np.full(bounds[-1], END, np.int32)
         stream[bounds[:-1]] = BEGIN
-        stream[ranges(bounds[:-1] + 1, words.counts)] = ranks[FIRST_WORD:][words.ids]
+        stream[ranges(bounds[:-1] + 1, word_counts)] = ranks
         columns = [stream]
         for _ in range(1, vocabulary.order):
             columns.append(np.roll(columns[-1], -1))
             columns[-1][bounds[1:] - 1] = PADDING
 
-        shards = vocabulary.shards_of(ids[columns[0]], ids[columns[1]])
-        self._order = row_order([shards, *columns])
-        columns = [values[self._order] for values in columns]
-        self._heads = run_heads(*columns)
+        self._order = sort_order(_sort_keys(columns, len(ids).bit_length()))
+        self._heads = run_heads(*(values.take(self._order) for values in columns))
         firsts = np.flatnonzero(self._heads)
-        self.windows = [ids[values[firsts]] for values in columns]
-        self.counts = np.diff(firsts, append=len(stream))
-        self._shards = shards[self._order[firsts]]
+        starts = self._order.take(firsts)
+        windows = [ids.take(values.take(starts)) for values in columns]
+        shards = vocabulary.shards_of(*windows[:2])
+        self._by_shard = shards.astype(np.min_scalar_type(vocabulary.shards)).argsort(kind="stable")
+        self.windows = [words.take(self._by_shard) for words in windows]
+        self.counts = np.diff(firsts, append=len(stream)).take(self._by_shard)
+        self._shards = shards.take(self._by_shard)
 
     @property
     def places(self) -> np.ndarray:
-        places = np.empty_like(self._order)
-        places[self._order] = np.cumsum(self._heads) - 1
+        numbers, places = np.empty_like(self._by_shard), np.empty_like(self._order)
+        numbers[self._by_shard] = np.arange(len(numbers))
+        places[self._order] = numbers.take(np.cumsum(self._heads) - 1)
         return places
 
     def bundles(self, *more: np.ndarray) -> tuple[np.ndarray, np.ndarray, list[bytes]]:
@@ -172,6 +174,18 @@ class _Block:
         return self._shards[bounds[:-1]], np.diff(bounds), packed
 
 
+def _sort_keys(columns: list[np.ndarray], word_bits: int) -> np.ndarray:
+    """As many bits of each window as one pass can sort; a word that is cut keeps its low bits.
+
+    Windows that share a key may interleave and be listed twice, which changes no count or score.
+    """
+    keys, room = np.zeros(len(columns[0]), np.int64), 63 - len(columns[0]).bit_length()
+    for words in columns:
+        bits = min(word_bits, room)
+        keys, room = (keys << bits) | (words & ((1 << bits) - 1)), room - bits
+    return keys
+
+
 def _pack_windows(table: np.ndarray) -> bytes:
     """The few wide values, which are hashed ids, are set aside so that the rest packs narrowly."""
     narrow = table.flatten()

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import io
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, fields
+from functools import cached_property
 from math import ceil
 
 import numpy as np
@@ -12,10 +13,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortsmith.llm.arrays import mix
-from cohortsmith.llm.ngram_trie import HASHED_IDS
+from cohortsmith.llm.arrays import bounds_of, mix
+from cohortsmith.llm.ngram_trie import HASHED_IDS, PADDING
 from cohortsmith.llm.tasks import map_batches, summed_counts, text_slices
-from cohortsmith.llm.words import NOT_BLANK, split_words
+from cohortsmith.llm.words import NOT_BLANK, hash_words
 from cohortsmith.sinks.scratch import materialize
 
 BEGIN, END, FIRST_WORD = 1, 2, 3
@@ -76,15 +77,43 @@ class Vocabulary:
             order=order,
         )
 
-    def ids_of(self, hashes: np.ndarray) -> np.ndarray:
+    def number(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The sorted ids of the marks and of these words, and each word's place among them."""
         hashes = hashes.view(np.int64)
-        hashed = HASHED_IDS | (hashes & (HASHED_IDS - 1))
+        ids = self._listed_ids(hashes)
+        unlisted = np.flatnonzero(ids == PADDING)
+        occurs = np.zeros(FIRST_WORD + len(self.ids), bool)
+        occurs[:FIRST_WORD] = occurs[ids] = True
+        listed, place_of = np.flatnonzero(occurs), np.empty(len(occurs), np.int32)
+        place_of[listed] = np.arange(len(listed))
+        hashed, among_hashed = np.unique(hashes[unlisted] & (HASHED_IDS - 1), return_inverse=True)
+        places = place_of.take(ids)
+        places[unlisted] = len(listed) + among_hashed
+        return np.append(listed, HASHED_IDS | hashed), places
+
+    def _listed_ids(self, hashes: np.ndarray) -> np.ndarray:
+        """Padding for a word that is not listed. A search walks on from the start of its bucket."""
         if not len(self.hashes):
-            return hashed
-        # Searching in order keeps the large array in the processor's cache.
-        order, place = np.argsort(hashes), np.empty(len(hashes), np.int64)
-        place[order] = np.minimum(np.searchsorted(self.hashes, hashes[order]), len(self.hashes) - 1)
-        return np.where(self.hashes[place] == hashes, self.ids[place], hashed)
+            return np.full(len(hashes), PADDING)
+        place = self._bucket_starts.take(self._buckets(hashes)).astype(np.int64)
+        met = self.hashes.take(place, mode="clip")
+        early = np.flatnonzero(met < hashes)
+        while early.size:
+            place[early] = onward = place[early] + 1
+            met[early] = reached = self.hashes.take(onward, mode="clip")
+            early = early.compress((reached < hashes[early]) & (onward < len(self.hashes)))
+        return np.where(met == hashes, self.ids.take(place, mode="clip"), PADDING)
+
+    def _buckets(self, hashes: np.ndarray) -> np.ndarray:
+        """The leading bits of signed hashes, of which there are enough for a bucket per word."""
+        bits = len(self.hashes).bit_length()
+        return (hashes >> (64 - bits)) + (1 << (bits - 1))
+
+    @cached_property
+    def _bucket_starts(self) -> np.ndarray:
+        buckets = 1 << len(self.hashes).bit_length()
+        sizes = np.bincount(self._buckets(self.hashes), minlength=buckets)
+        return bounds_of(sizes).astype(np.int32)
 
     def shards_of(self, first: np.ndarray, second: np.ndarray) -> np.ndarray:
         """A window goes to its first word's shard; if that has several, the second picks."""
@@ -96,7 +125,7 @@ class Vocabulary:
 
     def to_bytes(self) -> bytes:
         content = io.BytesIO()
-        np.savez(content, **vars(self))
+        np.savez(content, **{field.name: getattr(self, field.name) for field in fields(self)})
         return content.getvalue()
 
     @classmethod
@@ -107,8 +136,8 @@ class Vocabulary:
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[list[pa.Array]]:
     def of_slice(texts: list[bytes]) -> pa.Table:
-        words = split_words(texts, NOT_BLANK)
-        hashes = words.vocabulary_hashes().view(np.int64)
-        return pa.table({"word": hashes, "count": np.bincount(words.ids)})
+        hashes, _ = hash_words(texts, NOT_BLANK)
+        words, counts = np.unique(hashes.view(np.int64), return_counts=True)
+        return pa.table({"word": words, "count": counts})
 
     return summed_counts(of_slice(texts) for texts, _ in text_slices(batches))

@@ -9,7 +9,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-from cohortsmith.llm.arrays import bounds_of, hash_strings
+from cohortsmith.llm.arrays import GOLDEN_GAMMA, bounds_of, hash_strings, mix
 
 
 def alphabet(byte_class: bytes) -> bytes:
@@ -20,6 +20,9 @@ def alphabet(byte_class: bytes) -> bytes:
 NOT_BLANK = alphabet(rb"[^\x20\x09-\x0D]")
 ALPHANUMERIC = alphabet(rb"[0-9A-Za-z\x80-\xFF]")
 
+_CHUNK_BYTES, _LONG_WORD_BYTES = 8, 64
+_FIRST_BYTES = np.array([(1 << 8 * size) - 1 for size in range(_CHUNK_BYTES + 1)], np.uint64)
+
 
 @dataclass(frozen=True)
 class Words:
@@ -50,10 +53,7 @@ class Words:
 
 def split_words(texts: Sequence[bytes], word_bytes: bytes, lower: bool = True) -> Words:
     """The longest runs of `word_bytes` in each text. `lower` folds A-Z and nothing else."""
-    joined = b" ".join([b"", *texts, b""])
-    inside = np.frombuffer(joined.translate(word_bytes), bool)
-    edges = np.flatnonzero(inside[1:] != inside[:-1]) + 1
-    origins = bounds_of([len(text) + 1 for text in texts]) + 1
+    joined, edges, origins = _find_words(texts, word_bytes)
     # Words and gaps alternate in one Arrow array over the same bytes, with the gaps set to null.
     buffers = [b"\x55" * (len(edges) // 8 + 1), np.append(edges, len(joined))]
     buffers.append(joined.lower() if lower else joined)
@@ -62,3 +62,38 @@ def split_words(texts: Sequence[bytes], word_bytes: bytes, lower: bool = True) -
     ids = np.frombuffer(encoded.indices.buffers()[1] or b"", np.int32)[: len(edges) : 2]
     bounds = np.searchsorted(edges, origins) // 2
     return Words(encoded.dictionary, ids.astype(np.int64), bounds, edges.reshape(-1, 2), origins)
+
+
+def hash_words(texts: Sequence[bytes], word_bytes: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """A 64-bit hash of each word in order, with A-Z lower-cased, and each text's number of words.
+
+    All words are hashed at once, eight bytes at a time. Only very long ones are taken singly.
+    """
+    joined, edges, origins = _find_words(texts, word_bytes)
+    joined = joined.lower() + bytes(_CHUNK_BYTES)
+    chunk_at = np.ndarray(len(joined) - _CHUNK_BYTES, "<u8", joined, strides=1)
+    sizes = edges[1::2] - edges[::2]
+    hashes = _absorb(sizes.view(np.uint64) * GOLDEN_GAMMA, chunk_at, edges[::2], sizes)
+    long = np.flatnonzero(sizes > _LONG_WORD_BYTES)
+    hashes[long] = hash_strings([joined[a:b] for a, b in edges.reshape(-1, 2)[long].tolist()])
+    return hashes, np.diff(np.searchsorted(edges, origins)) // 2
+
+
+def _absorb(
+    state: np.ndarray, chunk_at: np.ndarray, starts: np.ndarray, sizes: np.ndarray
+) -> np.ndarray:
+    """Mix the chunks of each word into its state, from the one at its start on."""
+    state = mix(state ^ (chunk_at[starts] & _FIRST_BYTES.take(sizes, mode="clip")))
+    more = np.flatnonzero((sizes > _CHUNK_BYTES) & (sizes <= _LONG_WORD_BYTES))
+    if more.size:
+        rest = starts[more] + _CHUNK_BYTES, sizes[more] - _CHUNK_BYTES
+        state[more] = _absorb(state[more], chunk_at, *rest)
+    return state
+
+
+def _find_words(texts: Sequence[bytes], word_bytes: bytes) -> tuple[bytes, np.ndarray, np.ndarray]:
+    """The texts joined by spaces, the start and end of each word there, and each text's start."""
+    joined = b" ".join([b"", *texts, b""])
+    inside = np.frombuffer(joined.translate(word_bytes), bool)
+    edges = np.flatnonzero(inside[1:] != inside[:-1]) + 1
+    return joined, edges, bounds_of([len(text) + 1 for text in texts]) + 1

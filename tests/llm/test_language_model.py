@@ -68,6 +68,7 @@ def sentences(count, seed):
         (3, {"shard_tokens": 100, "listed_words": 15}),
         (2, {"shard_tokens": 500, "listed_words": 0}),
         (5, {"shard_tokens": 700}),
+        (10, {"listed_words": 1}),
     ],
 )
 def test_scores_match_a_plain_model_however_it_is_sharded(frame, order, sizes):
@@ -89,6 +90,12 @@ def test_the_smoothing_is_a_distribution_and_rounding_changes_little():
     assert rounded.score(text)[-1] == pytest.approx(exact.score(text)[-1], rel=0.005)
 
 
+def test_windows_too_wide_for_one_sort_key_still_count_exactly(frame):
+    text = " ".join(f"of the {n % 40_000}" for n in range(80_000))
+    docs = frame(DOCS, (1, text))
+    assert_rows(LanguageModel.train(docs).score(docs), [(1, *PlainModel([text], 3).score(text))])
+
+
 def test_a_stored_model_scores_odd_rows(spark, frame, tmp_path):
     hot_pair = " ".join(f"of the {n}" for n in range(30_000))
     folder = str(tmp_path / "a model")

@@ -13,7 +13,7 @@ from cohortsmith.llm.arrays import mix, pack_columns, row_order, unpack_columns
 from cohortsmith.llm.fm_index import FmIndex, WaveletTree, suffix_array
 from cohortsmith.llm.perfect_hash import MinimalPerfectHash
 from cohortsmith.llm.tasks import summed_counts, text_slices
-from cohortsmith.llm.words import ALPHANUMERIC, split_words
+from cohortsmith.llm.words import ALPHANUMERIC, NOT_BLANK, hash_words, split_words
 
 quick = settings(max_examples=100, deadline=None, database=None)
 naturals = st.integers(0, 9) | st.integers(0, 70_000) | st.integers(0, 2**61)
@@ -33,6 +33,18 @@ def test_words_are_those_of_the_pattern(texts):
     assert [found[a:b] for a, b in zip(words.bounds, words.bounds[1:])] == expected
 
 
+@quick
+@given(st.lists(st.binary(max_size=90), min_size=1, max_size=5))
+def test_words_share_a_hash_only_if_they_are_equal(texts):
+    # Made-up words that differ in one byte or in length, on both sides of every chunk boundary.
+    endings = [b"", b"\0", b"a", b"A", b"b"]
+    texts = [b" ".join(b"x" * size + end for size in range(75) for end in endings), *texts]
+    hashes, counts = hash_words(texts, NOT_BLANK)
+    words = [word for text in texts for word in text.lower().split()]
+    assert counts.tolist() == [len(text.split()) for text in texts]
+    assert len(set(zip(words, hashes))) == len(set(words)) == len(set(hashes))
+
+
 @quick
 @given(st.lists(st.tuples(naturals, naturals, naturals), min_size=1))
 def test_rows_sort_lexically(rows):
