@@ -7,9 +7,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, DataFrameWriter
 
 
-def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Write `df` to `path`, which must not exist, and return the written table."""
-    _writer(df, partition_by).save(path)
+def write_table(
+    df: DataFrame, path: str, partition_by: Sequence[str] = (), group_rows: int | None = None
+) -> DataFrame:
+    """Write `df` to `path`, which must not exist, and return the written table.
+
+    A new row group, the least that a task can read, begins after at most `group_rows` rows.
+    """
+    options = {"parquet.block.row.count.limit": group_rows} if group_rows else {}
+    _writer(df, partition_by).options(**options).save(path)
     return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
 
 

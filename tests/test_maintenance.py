@@ -1,6 +1,8 @@
+from dataclasses import replace
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from cohortsmith import MissingColumnError, Selection
 from cohortsmith.maintenance.history import CohortHistory
@@ -8,6 +10,7 @@ from cohortsmith.maintenance.ingest import ingest_events
 from cohortsmith.maintenance.totals import WeeklyTotals
 from cohortsmith.maintenance.validation import validate_facts
 from cohortsmith.plans.rolling import RollingCohort, weeks_of
+from cohortsmith.session import with_defaults
 from cohortsmith.streaming.feeds import follow
 from tests.support import assert_rows, fact, rows_of
 
@@ -68,6 +71,22 @@ def test_validation_checks_columns_before_it_writes(warehouse, tmp_path):
     assert rows_of(validated.quarantined, "verdict") == [("no_expert",)]
 
 
+def test_a_load_that_compresses_well_is_not_counted_in_one_task(spark, tmp_path):
+    usual = {name: F.lit(value) for name, value in fact("1", 5, load_date=LATE).items()}
+    varied = {
+        "expert_id": F.expr("CASE WHEN id >= 3000 THEN string(id DIV 1000 % 2000) END"),
+        "numerator": F.col("id") % 1000,
+    }
+    facts = spark.range(2_503_000).withColumns(usual | varied).drop("id")
+    validated = validate_facts(facts, str(tmp_path))
+    row_in_task = F.monotonically_increasing_id() % (1 << 33)
+    site = F.when(row_in_task < 1_500_000, F.col("site")).otherwise(F.raise_error("task too large"))
+    guarded = replace(validated, accepted=validated.accepted.withColumn("site", site))
+    with with_defaults(spark, {"spark.sql.leafNodeDefaultParallelism": "1"}):
+        counts = rows_of(guarded.summary())
+    assert_rows(counts, [(LATE, "ok", 2_500_000, 2_000_000), (LATE, "no_expert", 3000, 1000)])
+
+
 def test_ingest_takes_each_file_once(spark, warehouse, tmp_path):
     def deliver(*payloads):
         events = warehouse(behaviour_events=[{"feed": "desk", "payload": p} for p in payloads])

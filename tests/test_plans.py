@@ -17,8 +17,9 @@ from cohortsmith.operators.joins import (
 from cohortsmith.operators.ranking import percentile_rank
 from cohortsmith.queries import metrics, standard
 from cohortsmith.queries.warehouse import resolve_entity
-from cohortsmith.sinks.tables import write_catalog_table
-from tests.support import plan_of
+from cohortsmith.session import tasks_by_rows
+from cohortsmith.sinks.tables import write_catalog_table, write_table
+from tests.support import plan_of, values_of
 
 
 @pytest.fixture
@@ -87,6 +88,18 @@ def test_sketches_of_heavy_keys_are_merged_in_two_levels(spark, skewed):
     assert heavy_keys(skewed.filter("key < 0"), F.col("key").cast("string")).collect() == []
 
 
+def test_tasks_are_sized_by_rows_on_both_sides_of_a_shuffle(spark, settings, tmp_path):
+    settings({"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"})
+    keys = spark.range(400_000, numPartitions=1).select(F.xxhash64("id"), F.xxhash64(-F.col("id")))
+    table = write_table(keys.toDF("one", "other"), f"{tmp_path}/keys", group_rows=2500)
+    before = spark.conf.getAll
+    with tasks_by_rows(table, 10_000):
+        for rows in (table, table.distinct()):
+            sizes = values_of(rows.groupBy(F.spark_partition_id()).count(), "count")
+            assert sum(sizes) == 400_000 and max(sizes) <= 15_000
+    assert spark.conf.getAll == before
+
+
 def test_override_filters_reach_both_sides_of_the_join(spark, small_dir):
     plan = plan_of(metrics.override_rate(spark, small_dir))
     assert "GreaterThanOrEqual(created_at" in scan_of(plan, "override_actions")
